@@ -1,0 +1,47 @@
+"""Merge a batch of rows into a stored table by key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeferry.operators.latest import latest
+from lakeferry.operators.reuse import cached, materialize
+from lakeferry.storage.table import Table
+
+
+def upsert(table: Table, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    """Keep, for each key, the row that is greatest by `order`, whether stored or in the batch.
+
+    Only the partitions that change are rewritten, in one commit. A batch that comes twice or out
+    of turn changes nothing. If the table's partition column is one of the keys, no other partition
+    is even read; otherwise keys may not be null, and a newer row may move to another partition.
+    """
+    if not table.exists():
+        table.replace(latest(batch, keys, order))
+    elif table.partition_by in keys:
+        _merge_in_place(table, batch, keys, order)
+    else:
+        _merge_across_partitions(table, batch, list(keys), order)
+
+
+def _merge_in_place(table: Table, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    with cached(batch):
+        if touched := table.partitions_of(batch):
+            table.replace_partitions(latest(batch.unionByName(table.read(touched)), keys, order), touched)
+
+
+def _merge_across_partitions(table: Table, batch: DataFrame, keys: list[str], order: Sequence[str]) -> None:
+    partition = table.partition_by
+    stored = table.read().select(*keys, F.struct(*order).alias("_stored"), F.col(partition).alias("_stored_in"))
+    winners = materialize(
+        latest(batch, keys, order)
+        .join(stored, keys, "left")
+        .where(F.isnull("_stored") | (F.struct(*order) > F.col("_stored")))
+        .selectExpr(*batch.columns, f"if(_stored IS NULL, {partition}, _stored_in) AS _vacated")
+    )
+    if touched := table.partitions_of(winners.select(F.explode(F.array(partition, "_vacated")).alias(partition))):
+        kept = table.read(touched).join(winners, keys, "left_anti")
+        table.replace_partitions(winners.drop("_vacated").unionByName(kept), touched)

@@ -1,0 +1,74 @@
+"""The silver customer table: typed, with one current row per CRM id."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakeferry.functions.json_values import json_integer_or_digits, json_string
+from lakeferry.operators.conform import split_by_contract, with_fields
+from lakeferry.operators.latest import latest
+from lakeferry.operators.reuse import cached
+from lakeferry.shop import CUSTOMER_ATTRIBUTES, CUSTOMERS, LANDING_ORDER, current_customers, under_prefix
+from lakeferry.sources.json_files import array_elements, json_refusals, open_arrays
+from lakeferry.sources.tables import read_table
+from lakeferry.storage.lake import Lake
+
+CURRENT_CUSTOMERS = "silver/current_customers"
+
+_LANDED_READERS = {
+    "customer_id": lambda value: F.nullif(F.trim(json_string(value)), F.lit("")),
+    "age": json_integer_or_digits,
+}
+
+
+def build_silver_customers(lines: DataFrame, lake: Lake) -> DataFrame:
+    """Store each trimmed id's last landed line, and quarantine the lines that have no usable id."""
+    accepted, rejected = split_by_contract(under_prefix(lines, CUSTOMERS), "line", CUSTOMERS, _LANDED_READERS)
+    lake.table("quarantine/customer_lines").replace(rejected)
+    newest = latest(accepted, CUSTOMERS.primary_keys, LANDING_ORDER, count_as="versions")
+    return lake.store("silver/customers", newest.select(*CUSTOMERS.columns, "versions"))
+
+
+def silver_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Build the silver customer table from the landed CRM lines, in which every export appears again."""
+    return build_silver_customers(read_table(spark, data_dir, "bronze_lines"), Lake(spark, lake_dir))
+
+
+def merge_customers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Let incoming records replace stored ones whole; `outcome` is 'inserted', 'updated', 'unchanged' or 'kept'."""
+    attributes = F.struct(*CUSTOMER_ATTRIBUTES)
+    old = stored.select("customer_id", attributes.alias("old"))
+    new = incoming.select("customer_id", attributes.alias("new"))
+    outcome = (
+        F.when(F.isnull("new"), "kept")
+        .when(F.isnull("old"), "inserted")
+        .when(F.expr("old = new"), "unchanged")
+        .otherwise("updated")
+    )
+    merged = old.join(new, "customer_id", "full").withColumn("row", F.coalesce("new", "old"))
+    return merged.select("customer_id", "row.*", outcome.alias("outcome"))
+
+
+def apply_file_drop(files: DataFrame, lake: Lake) -> DataFrame:
+    """Merge each id's newest record in a drop of JSON files into the current customers; report what was unusable."""
+    with cached(open_arrays(files, CUSTOMERS.primary_keys)) as opened:
+        objects = array_elements(opened).where("key IS NOT NULL")
+        has_id = json_string(F.col("key.customer_id")).isNotNull()
+        keyless = objects.where(~has_id).selectExpr("file_path", "element_no", "'keyless'", "text")
+        lake.table("quarantine/crm_drop").replace(json_refusals(opened).union(keyless))
+
+        # A file is opened by one task; the rebalance spreads a large file's records for typing.
+        records = with_fields(objects.where(has_id).drop("key").hint("rebalance"), F.col("text"), CUSTOMERS)
+        newest_last = ["modified_at", "file_path", "element_no"]
+        incoming = latest(records.select(*CUSTOMERS.columns, *newest_last), CUSTOMERS.primary_keys, newest_last)
+        return lake.store(CURRENT_CUSTOMERS, merge_customers(lake.read(CURRENT_CUSTOMERS), incoming))
+
+
+def crm_file_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Upsert the newest CRM drop into the current customer table, which starts from the CRM's exports."""
+    lake = Lake(spark, lake_dir)
+    table = lake.table(CURRENT_CUSTOMERS)
+    if not table.exists():
+        table.replace(current_customers(read_table(spark, data_dir, CUSTOMERS.entity), CUSTOMER_ATTRIBUTES))
+    return apply_file_drop(read_table(spark, data_dir, "crm_files"), lake)

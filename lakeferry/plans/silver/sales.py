@@ -1,0 +1,70 @@
+"""The silver sales table: typed, with one row per invoice and product."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakeferry.operators.conform import split_by_contract
+from lakeferry.operators.latest import latest
+from lakeferry.operators.upsert import upsert
+from lakeferry.shop import LANDING_ORDER, SALES, SALES_READERS, period_start, under_prefix
+from lakeferry.sources.literals import literal
+from lakeferry.sources.tables import read_for_parsing, read_table
+from lakeferry.storage.lake import Lake
+from lakeferry.storage.table import Table
+
+MERGES_BEGIN = datetime(2024, 10, 1)
+
+# A key's newest row is the greatest by these columns; those after the first only break ties.
+NEWEST_LAST = ["loaded_at", "invoicedate", "quantity", "unitprice", "description", "customerid", "country"]
+
+
+def build_silver_sales(lines: DataFrame, lake: Lake) -> DataFrame:
+    """Store each key's last landed line that keeps the contract, by invoice date, and quarantine the other lines."""
+    accepted, rejected = split_by_contract(under_prefix(lines, SALES), "line", SALES, SALES_READERS)
+    lake.table("quarantine/sales_lines").replace(rejected)
+    newest = latest(accepted, SALES.primary_keys, LANDING_ORDER, count_as="versions")
+    silver = newest.select(*SALES.columns, "versions", F.to_date("invoicedate").alias("sale_date"))
+    return lake.store("silver/transactions", silver, partition_by="sale_date")
+
+
+def silver_transactions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Build the silver sales table from the landed lines; `versions` counts each key's good lines."""
+    lines = read_for_parsing(spark, data_dir, "bronze_lines")
+    return build_silver_sales(lines, Lake(spark, lake_dir)).drop("sale_date")
+
+
+def merge_sales(table: Table, rows: DataFrame) -> None:
+    """Merge source rows into a table that is divided by `sale_month`; a row replaces a stored one only if newer."""
+    keyed = rows.dropna(subset=SALES.primary_keys).withColumn("sale_month", period_start("month"))
+    upsert(table, keyed, SALES.primary_keys, NEWEST_LAST)
+
+
+def changes_since(table: Table, version: int) -> DataFrame:
+    """The sales table's rows with their `outcome` since a version: 'inserted', 'updated' or 'unchanged'."""
+    keys, record = list(SALES.primary_keys), F.struct(*SALES.columns)
+    before = table.read(version=version).select(*keys, record.alias("before"))
+    outcome = F.when(F.isnull("before"), "inserted").when(record == F.col("before"), "unchanged").otherwise("updated")
+    return table.read().join(before, keys, "left").select(*SALES.columns, "loaded_at", outcome.alias("outcome"))
+
+
+def silver_transactions_merge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Start a silver table from the earlier loads, then merge each later month of loads into it.
+
+    The first month is delivered once more at the end, as after a retry, and changes nothing.
+    """
+    sales = read_table(spark, data_dir, SALES.entity)
+    table = Lake(spark, lake_dir).table("silver/merged_transactions", partition_by="sale_month")
+    loaded_at = F.col("loaded_at")
+    if not table.exists():
+        merge_sales(table, sales.where(loaded_at < literal(MERGES_BEGIN)))
+
+    later = sales.where(loaded_at >= literal(MERGES_BEGIN))
+    months = sorted(later.agg(F.collect_set(period_start("month", "loaded_at").cast("timestamp_ntz"))).first()[0])
+    for month in months + months[:1]:
+        next_month = (month + timedelta(days=31)).replace(day=1)
+        merge_sales(table, later.where((loaded_at >= literal(month)) & (loaded_at < literal(next_month))))
+    return changes_since(table, version=1)
