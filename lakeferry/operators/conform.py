@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.contracts import Contract
-from lakeferry.functions.json_values import is_missing, json_typed, member, object_shape, with_json, with_members
+from lakeferry.functions.json_values import (
+    is_missing,
+    json_integer_or_digits,
+    json_typed,
+    member,
+    object_shape,
+    with_json,
+    with_members,
+)
 from lakeferry.functions.text import utf8_text
 from lakeferry.operators.reuse import materialize, with_computed
 
@@ -52,7 +60,12 @@ def split_by_contract(
 
     Accepted rows have typed fields in place of the payload. Rejected rows are unchanged, with a
     `reason` and `field_name`. The payloads are parsed in one pass that both sides share.
+
+    An optional field never causes a rejection. Optional integers may come as strings of digits,
+    because sources often keep ids as text.
     """
+    optional_integers = (f.name for f in contract.fields if f.spark_type == "int" and f.name not in contract.required)
+    readers = {**dict.fromkeys(optional_integers, json_integer_or_digits), **(readers or {})}
     typed = with_fields(rows, utf8_text(F.col(payload)), contract, readers).drop("members")
     marked = typed.withColumn("_accepted", keeps_contract(contract))
     checked = materialize(marked.withColumn(payload, F.expr(f"if(_accepted, NULL, {payload})")))

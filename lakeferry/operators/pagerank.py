@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.operators.reuse import materialize
+from lakeferry.operators.reuse import cached, materialize
+from lakeferry.session import shuffle_tasks
 
 # A lost executor costs at most this many iterations, and plans stay small.
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -14,19 +15,23 @@ _ITERATIONS_PER_CHECKPOINT = 5
 def pagerank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """From links `a`, `b` and `weight`, each given once: every `node` with its `neighbours`, `strength` and `score`.
 
-    Scores start equal and sum to 1. In each iteration a node passes its score on in proportion to
-    its links' weights; contributions are summed within tasks before they are shuffled.
+    Scores start equal and sum to 1. The links are shuffled once and stay where they are. Each
+    iteration is then a single stage, which sums the contributions within a task before it
+    shuffles them to the task that holds their target's links.
     """
-    arcs = materialize(links.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight"))
-    nodes = materialize(arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength")))
-    count = max(nodes.count(), 1)
-
-    # Iterating on score / strength needs one join a step: a node's incoming weights add up to its strength.
-    shares = nodes.select("node", (F.lit(1 / count) / F.col("strength")).alias("share"))
-    new_score = (1 - damping) / count + damping * F.expr("sum(share * weight)")
-    target, new_share = F.col("target").alias("node"), (new_score / F.sum("weight")).alias("share")
-    for done in range(1, iterations + 1):
-        shares = arcs.join(shares, "node").groupBy(target).agg(new_share)
-        if done % _ITERATIONS_PER_CHECKPOINT == 0:
-            shares = materialize(shares)
+    tasks = shuffle_tasks(links.sparkSession)
+    both_ways = materialize(links).selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
+    with cached(both_ways.repartition(tasks, "node")) as arcs:
+        totals = F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
+        nodes = materialize(arcs.groupBy("node").agg(*totals))
+        count = max(nodes.count(), 1)
+
+        # Iterating on score / strength needs one join a step: a node's incoming weights add up to its strength.
+        shares = nodes.select("node", (F.lit(1 / count) / F.col("strength")).alias("share"))
+        new_score = (1 - damping) / count + damping * F.expr("sum(share * weight)")
+        target, new_share = F.col("target").alias("node"), (new_score / F.sum("weight")).alias("share")
+        for done in range(1, iterations + 1):
+            shares = arcs.join(shares.hint("shuffle_hash"), "node").groupBy(target).agg(new_share)
+            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                shares = materialize(shares)
     return nodes.join(shares, "node").selectExpr("node", "neighbours", "strength", "share * strength AS score")

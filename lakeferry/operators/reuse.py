@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.session import shuffle_tasks
 from lakeferry.storage.files import new_work_folder
 
 
@@ -46,5 +47,4 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def in_fixed_order(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Rows laid out by their key alone, so that a seeded model doesn't depend on the order in which they were read."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *unique_key).sortWithinPartitions(*unique_key)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *unique_key).sortWithinPartitions(*unique_key)

@@ -20,31 +20,35 @@ LINES_PER_FILE = 100_000
 _BLOCKS_PER_FOLDER = 16_384
 
 
-def compact(lines: DataFrame, lake: Lake, prefix: str = "", lines_per_file: int = LINES_PER_FILE) -> DataFrame:
-    """Store each folder's lines in the fewest files, in place of what the lake has under `prefix`.
-
-    `lines` has object_path, line_no, line and landed_at; it may be the lake's own, or another
-    loader's to take over. Lines are shuffled by their new file, so no task holds a whole large folder.
+def compact(
+    lines: DataFrame, lake: Lake, prefix: str = "", before: str | None = None, lines_per_file: int = LINES_PER_FILE
+) -> DataFrame:
+    """Store each folder's lines in the fewest files, as the lake's rewrite of `prefix`.
+
+    `lines` has object_path, line_no, line and landed_at. They are another loader's lines to take
+    over, or the lake's own `settled_lines` together with the time that those lie `before`. Lines
+    are shuffled by their new file, so no task holds a whole large folder.
     """
     folder = folder_of("object_path").alias("folder")
     last_landed = F.max("landed_at").alias("landed_at")
     objects = lines.groupBy("object_path").agg(F.count("*").alias("lines"), last_landed)
     totals = F.count("*").alias("objects_before"), F.sum("lines").alias("line_count")
-    before = materialize(objects.groupBy(folder).agg(*totals, last_landed))
+    folders = materialize(objects.groupBy(folder).agg(*totals, last_landed))
 
     filed = lines.select(folder, F.xxhash64("object_path").alias("object"), "line_no", "line")
     block = F.expr(f"pmod(xxhash64(object, shiftright(line_no, 10)), {_BLOCKS_PER_FOLDER})")
     # The order is total, so a task that runs again puts every line into the same file.
     placed = numbered(filed, "position", ["folder"], block, ["object", "line_no", "line"])
     by_file = placed.repartition("folder", F.expr(f"(position - 1) div {lines_per_file}"))
-    after = lake.bronze.rewrite(prefix, by_file, before, lines_per_file)
-    return before.select("folder", "objects_before").join(after.withColumnRenamed("files", "files_after"), "folder")
+    after = lake.bronze.rewrite(prefix, by_file, folders, lines_per_file, before)
+    return folders.select("folder", "objects_before").join(after.withColumnRenamed("files", "files_after"), "folder")
 
 
-def refile(lines: DataFrame, lake: Lake, contract: Contract) -> DataFrame:
+def refile(lines: DataFrame, lake: Lake, contract: Contract, before: str | None = None) -> DataFrame:
     """Store a dataset with every line in the folder of its own event date; undated lines stay where they are.
 
-    Returns, per pair of from_folder and to_folder, the lines and the objects that they came from.
+    `lines` and `before` are as for `compact`. Returns, per pair of from_folder and to_folder, the
+    lines and the objects that they came from.
     """
     dated = with_event_time(under_prefix(lines, contract), F.col("line"), contract.event_time)
     from_folder = folder_of("object_path", contract.prefix)
@@ -56,7 +60,7 @@ def refile(lines: DataFrame, lake: Lake, contract: Contract) -> DataFrame:
         moves = materialize(routed.groupBy(*routes).agg(*totals, last_landed))
         expected = moves.groupBy(folder).agg(F.sum("line_count").alias("line_count"), last_landed)
         by_folder = routed.select(folder, "line").hint("rebalance", "folder")
-        lake.bronze.rewrite(contract.prefix, by_folder, expected, LINES_PER_FILE)
+        lake.bronze.rewrite(contract.prefix, by_folder, expected, LINES_PER_FILE, before)
     return moves.selectExpr(*routes, "line_count", "objects", "from_folder != to_folder AS moved")
 
 

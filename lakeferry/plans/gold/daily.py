@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.operators.conform import split_by_contract
 from lakeferry.operators.latest import latest
-from lakeferry.shop import SALES, SALES_READERS, money_sum, on_topic, period_start, priced_lines
+from lakeferry.shop import SALES, money_sum, on_topic, period_start, priced_lines
 from lakeferry.sources.literals import is_among, literal
 from lakeferry.sources.tables import read_for_parsing, read_table
 from lakeferry.storage.lake import Lake
@@ -91,7 +91,7 @@ def run_all_layers(messages: DataFrame, lake: Lake) -> DataFrame:
     """
     bronze = lake.store("bronze/sales_messages", on_topic(messages, SALES))
 
-    accepted, rejected = split_by_contract(bronze, "msg_value", SALES, SALES_READERS)
+    accepted, rejected = split_by_contract(bronze, "msg_value", SALES)
     lake.table("quarantine/sales_messages").replace(rejected)
     newest_last = ["msg_offset", "partition_id"]
     newest = latest(accepted.select(*SALES.columns, *newest_last), SALES.primary_keys, newest_last)

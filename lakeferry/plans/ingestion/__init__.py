@@ -4,7 +4,7 @@ from lakeferry.plans.ingestion.bulk_load import csv_bulk_load, csv_repair_and_lo
 from lakeferry.plans.ingestion.files import crm_json_file_ingest, csv_file_ingest
 from lakeferry.plans.ingestion.polling import continuous_ingestion_service, transactions_polling_ingest
 from lakeferry.plans.ingestion.repair import dataset_reset_reload, late_rows_backfill
-from lakeferry.plans.ingestion.service import ingest_all_contracts
+from lakeferry.plans.ingestion.service import ingest_all_contracts, ingestion_backlog
 from lakeferry.plans.ingestion.tables import (
     all_columns_publish,
     integer_watermark_ingest,
@@ -22,6 +22,7 @@ __all__ = [
     "csv_repair_and_load",
     "dataset_reset_reload",
     "ingest_all_contracts",
+    "ingestion_backlog",
     "integer_watermark_ingest",
     "late_rows_backfill",
     "ordered_extract_batches",

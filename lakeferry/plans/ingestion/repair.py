@@ -33,7 +33,7 @@ def backfill(ingestion: Ingestion, table: DataFrame, landed_lines: DataFrame, lo
     candidates = window.dropna(subset=keys).select(*contract.columns).distinct()
     parsed = with_members(landed_lines, F.col("line"), keys)
     landed_keys = parsed.select(*(json_string(member(name)).alias(name) for name in keys))
-    missed = materialize(candidates.join(materialize(landed_keys.distinct()), keys, "left_anti"))
+    missed = materialize(candidates.join(materialize(landed_keys.dropna().distinct()), keys, "left_anti"))
     ingestion.land(expected=ingestion.publish_rows(missed.select(*contract.columns)))
     return missed.select(*contract.columns)
 
@@ -47,10 +47,10 @@ def late_rows_backfill(spark: SparkSession, data_dir: str, lake_dir: str | None
     return backfill(ingestion, read_table(spark, data_dir, SALES.entity), landed, LOOK_BACK)
 
 
-def reset_dataset(contract: Contract, lake: Lake) -> Ingestion:
-    """Drop a dataset's landed lines, its topic in the lake and its saved mark; other datasets stay as they are."""
+def reset_dataset(contract: Contract, lake: Lake, kafka: bool = False) -> Ingestion:
+    """Drop a dataset's landed lines, its topic's messages and its saved mark; other datasets stay as they are."""
     lake.bronze.reset(contract.prefix)
-    ingestion = Ingestion(contract, lake)
+    ingestion = Ingestion(contract, lake, kafka)
     # State of its own, however empty, keeps an earlier loader's mark from being adopted again.
     ingestion.state.adopt("{}", origin="reset")
     return ingestion

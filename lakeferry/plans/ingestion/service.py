@@ -6,17 +6,20 @@ import logging
 import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeferry.contracts import Contract, parse_contract
-from lakeferry.errors import ContractError
-from lakeferry.plans.ingestion.dataset import Ingestion
+from lakeferry.errors import ContractError, LakeError
+from lakeferry.plans.ingestion.dataset import Ingestion, column_drift
 from lakeferry.plans.ingestion.polling import poll_until_quiet, wall_clock
 from lakeferry.sources.catalog import Sources, StoredSources
-from lakeferry.sources.literals import local_frame
+from lakeferry.sources.literals import literal, local_frame
 from lakeferry.sources.tables import read_settings_files
 from lakeferry.storage.lake import Lake
 
@@ -90,6 +93,48 @@ def ingest_all_contracts(spark: SparkSession, data_dir: str, lake_dir: str | Non
     )
 
 
+def backlog(ingestion: Ingestion, sources: Sources) -> DataFrame:
+    """One row on what the next run of a table's contract would extract. Nothing is published."""
+    contract, mark = ingestion.contract, ingestion.mark()
+    table = sources.table(contract, None)
+    drift = column_drift(table, contract)
+    if mark is None:
+        pending, unreachable, marks = F.lit(True), F.lit(False), (F.lit(None), F.lit(None))
+    else:
+        value = F.col(contract.watermark.column)
+        pending, unreachable = value > literal(mark), value.isNull()
+        marks = literal(mark), F.greatest(F.max(value), literal(mark))
+    return table.agg(
+        F.lit(contract.entity).alias("entity_name"),
+        F.count("*").alias("source_rows"),
+        F.count_if(pending).alias("pending_rows"),
+        F.count_if(unreachable).alias("unreachable_rows"),
+        *(value.cast("string").alias(name) for name, value in zip(("mark", "next_mark"), marks)),
+        F.lit(",".join(drift.undeclared)).alias("undeclared_columns"),
+        F.lit(",".join(drift.missing)).alias("missing_columns"),
+    )
+
+
+def ingestion_backlog(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """A dry run of all table contracts: pending rows, rows that no mark can reach, the next mark, and column drift.
+
+    A contract whose table or state can't be read has only its `problem`.
+    """
+    lake, sources = Lake(spark, lake_dir), StoredSources(spark, data_dir)
+    usable, _ = validate_contracts(read_settings_files(spark, data_dir, "contract_files"))
+    state_files = read_settings_files(spark, data_dir, "state_files")
+    reports, problems = [], []
+    for contract in (contract for contract in usable.values() if contract.source_type == "rdbms"):
+        try:
+            ingestion = Ingestion(contract, lake)
+            ingestion.adopt_state(state_files)
+            reports.append(backlog(ingestion, sources))
+        except (LakeError, AnalysisException) as error:
+            problems.append((contract.entity, str(error)))
+    reports.append(local_frame(spark, problems, "entity_name string, problem string"))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports)
+
+
 def _run(ingestion: Ingestion, sources: Sources, stop: threading.Event | None) -> int:
     contract = ingestion.contract
     if stop is None or contract.watermark is None:

@@ -55,7 +55,8 @@ def forecast_demand(sales: DataFrame, first_week: date, weeks: int = 4) -> DataF
 
     # Summed as decimals, which gives the same result in any order.
     faded = F.expr(f"double(sum(CAST(units * pow(0.5, -week / {_HALF_LIFE_WEEKS}) AS decimal(28,8)))) AS faded")
-    forecasts = history.groupBy("stockcode").agg(faded).select("*", F.posexplode(F.lit(factors)).alias("week", "factor"))
+    products = history.groupBy("stockcode").agg(faded)
+    forecasts = products.select("*", F.posexplode(F.lit(factors)).alias("week", "factor"))
     return forecasts.join(weekly.where("week >= 0"), ["stockcode", "week"], "left").select(
         "stockcode",
         F.date_add(F.lit(first_week), F.col("week") * 7).alias("week_start"),

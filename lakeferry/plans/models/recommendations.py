@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,16 +32,14 @@ _PRIOR_CUSTOMERS = 20
 
 
 def taste_groups(owned: DataFrame, groups: int, seed: int) -> DataFrame:
-    """Each customer's `taste` group and number of `products`, by spherical k-means on TF-IDF of their products."""
-    feature = F.expr(f"sort_array(collect_set(pmod(xxhash64(stockcode), {_FEATURES}))) AS terms")
-    profiles = owned.groupBy("customerid").agg(feature, F.count("*").alias("products"))
-    # One term that everybody has keeps a vector from being all zeros.
-    counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_FEATURES, binary=True).transform(profiles)
-    with cached(in_fixed_order(counts.drop("terms"), "customerid")) as customers:
-        weighted = IDF(inputCol="counts", outputCol="weights").fit(customers).transform(customers)
-        points = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-        model = KMeans(k=groups, seed=seed, maxIter=10, initMode="random", distanceMeasure="cosine", predictionCol="taste").fit(points)
-        return materialize(model.transform(points).select("customerid", "taste", "products"))
+    """Each customer's `taste` group and number of `products`, by k-means on the cosine between their products."""
+    terms = F.expr(f"collect_set(pmod(xxhash64(stockcode), {_FEATURES})) AS terms")
+    profiles = owned.groupBy("customerid").agg(terms, F.count("*").alias("products"))
+    points = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True).transform(profiles)
+    clustering = KMeans(k=groups, seed=seed, maxIter=8, initMode="random", distanceMeasure="cosine")
+    with cached(in_fixed_order(points.drop("terms"), "customerid")) as customers:
+        grouped = clustering.fit(customers).transform(customers)
+        return materialize(grouped.selectExpr("customerid", "prediction AS taste", "products"))
 
 
 def group_rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:
@@ -56,7 +54,8 @@ def group_rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:
     score = f"(coalesce(buyers[taste], 0) + {_PRIOR_CUSTOMERS} * overall) / (members + {_PRIOR_CUSTOMERS}) AS score"
     scored = products.select("*", F.explode(members).alias("taste", "members")).selectExpr("taste", "stockcode", score)
     order = [F.desc("score"), "stockcode"]
-    return numbered(with_range_blocks(scored, ["taste", *order]), "rank", ["taste"], F.col("block"), order).drop("block")
+    blocked = with_range_blocks(scored, ["taste", *order])
+    return numbered(blocked, "rank", ["taste"], F.col("block"), order).drop("block")
 
 
 def recommend(sales: DataFrame, cutoff: datetime, count: int = 10, seed: int = 1) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,17 +58,20 @@ def customer_snapshots(sales: DataFrame, cutoff: date) -> DataFrame:
 
 def score_repeat_purchases(sales: DataFrame, cutoff: date) -> DataFrame:
     """Per customer with a purchase before the cutoff: the predicted `probability`, and what really happened."""
-    features = array_to_vector(F.array(*(F.expr(f"log1p({feature})") for feature in _FEATURES)))
-    snapshots = materialize(customer_snapshots(sales, cutoff)).withColumn("features", features)
-    examples = snapshots.where("step > 0").withColumn("label", F.col("bought_again").cast("double"))
+    features = [F.expr(f"log1p({feature})") for feature in _FEATURES]
+    snapshots = materialize(customer_snapshots(sales, cutoff))
+    examples = snapshots.where("step > 0")
     count, repeats = examples.agg(F.count("*"), F.count_if("bought_again")).first()
-    scored = snapshots.where("step = 0")
+    probability = F.lit((repeats + 1) / (count + 2))
     if 0 < repeats < count:
-        model = LogisticRegression(regParam=0.001, maxIter=25).fit(in_fixed_order(examples, "customerid", "step"))
-        scored = model.transform(scored).withColumn("probability", F.round(vector_to_array("probability")[1], 6))
-    else:
-        scored = scored.withColumn("probability", F.lit((repeats + 1) / (count + 2)))
-    return scored.select("customerid", "last_purchase", "bought_again", "probability")
+        labelled = in_fixed_order(examples, "customerid", "step").select(
+            array_to_vector(F.array(*features)).alias("features"), F.expr("double(bought_again) AS label")
+        )
+        model = LogisticRegression(regParam=0.001, maxIter=25).fit(labelled)
+        log_odds = sum((x * float(weight) for x, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+        probability = F.round(1 / (1 + F.exp(-log_odds)), 6)
+    scored = snapshots.where("step = 0")
+    return scored.select("customerid", "last_purchase", "bought_again", probability.alias("probability"))
 
 
 def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:

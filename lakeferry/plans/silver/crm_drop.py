@@ -1,39 +1,21 @@
-"""The silver customer table: typed, with one current row per CRM id."""
+"""Upsert drops of CRM files into the current customer table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.json_values import json_integer_or_digits, json_string
-from lakeferry.operators.conform import split_by_contract, with_fields
+from lakeferry.functions.json_values import json_string
+from lakeferry.operators.conform import with_fields
 from lakeferry.operators.latest import latest
 from lakeferry.operators.reuse import cached
-from lakeferry.shop import CUSTOMER_ATTRIBUTES, CUSTOMERS, LANDING_ORDER, current_customers, under_prefix
+from lakeferry.shop import CUSTOMER_ATTRIBUTES, CUSTOMERS, current_customers
 from lakeferry.sources.json_files import array_elements, json_refusals, open_arrays
 from lakeferry.sources.tables import read_table
 from lakeferry.storage.lake import Lake
 
 CURRENT_CUSTOMERS = "silver/current_customers"
 
-_LANDED_READERS = {
-    "customer_id": lambda value: F.nullif(F.trim(json_string(value)), F.lit("")),
-    "age": json_integer_or_digits,
-}
-
-
-def build_silver_customers(lines: DataFrame, lake: Lake) -> DataFrame:
-    """Store each trimmed id's last landed line, and quarantine the lines that have no usable id."""
-    accepted, rejected = split_by_contract(under_prefix(lines, CUSTOMERS), "line", CUSTOMERS, _LANDED_READERS)
-    lake.table("quarantine/customer_lines").replace(rejected)
-    newest = latest(accepted, CUSTOMERS.primary_keys, LANDING_ORDER, count_as="versions")
-    return lake.store("silver/customers", newest.select(*CUSTOMERS.columns, "versions"))
-
-
-def silver_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Build the silver customer table from the landed CRM lines, in which every export appears again."""
-    return build_silver_customers(read_table(spark, data_dir, "bronze_lines"), Lake(spark, lake_dir))
-
 
 def merge_customers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Let incoming records replace stored ones whole; `outcome` is 'inserted', 'updated', 'unchanged' or 'kept'."""

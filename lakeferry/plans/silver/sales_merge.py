@@ -1,4 +1,4 @@
-"""The silver sales table: typed, with one row per invoice and product."""
+"""Merge batches of new, repeated and corrected sales into a stored silver table."""
 
 from __future__ import annotations
 
@@ -7,12 +7,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.operators.conform import split_by_contract
-from lakeferry.operators.latest import latest
 from lakeferry.operators.upsert import upsert
-from lakeferry.shop import LANDING_ORDER, SALES, SALES_READERS, period_start, under_prefix
+from lakeferry.shop import SALES, period_start
 from lakeferry.sources.literals import literal
-from lakeferry.sources.tables import read_for_parsing, read_table
+from lakeferry.sources.tables import read_table
 from lakeferry.storage.lake import Lake
 from lakeferry.storage.table import Table
 
@@ -22,21 +20,6 @@ MERGES_BEGIN = datetime(2024, 10, 1)
 NEWEST_LAST = ["loaded_at", "invoicedate", "quantity", "unitprice", "description", "customerid", "country"]
 
 
-def build_silver_sales(lines: DataFrame, lake: Lake) -> DataFrame:
-    """Store each key's last landed line that keeps the contract, by invoice date, and quarantine the other lines."""
-    accepted, rejected = split_by_contract(under_prefix(lines, SALES), "line", SALES, SALES_READERS)
-    lake.table("quarantine/sales_lines").replace(rejected)
-    newest = latest(accepted, SALES.primary_keys, LANDING_ORDER, count_as="versions")
-    silver = newest.select(*SALES.columns, "versions", F.to_date("invoicedate").alias("sale_date"))
-    return lake.store("silver/transactions", silver, partition_by="sale_date")
-
-
-def silver_transactions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Build the silver sales table from the landed lines; `versions` counts each key's good lines."""
-    lines = read_for_parsing(spark, data_dir, "bronze_lines")
-    return build_silver_sales(lines, Lake(spark, lake_dir)).drop("sale_date")
-
-
 def merge_sales(table: Table, rows: DataFrame) -> None:
     """Merge source rows into a table that is divided by `sale_month`; a row replaces a stored one only if newer."""
     keyed = rows.dropna(subset=SALES.primary_keys).withColumn("sale_month", period_start("month"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.contracts import Contract
+from lakeferry.functions.encoding import json_object
+from lakeferry.functions.json_values import object_shape, with_json, with_members
 from lakeferry.functions.text import micros, utf8_text
 from lakeferry.operators.conform import with_event_time
 from lakeferry.operators.quantiles import cumulative_counts, percentiles
@@ -48,6 +52,33 @@ def topic_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_profile(read_table(spark, data_dir, "topic_messages"))
 
 
+def key_faults(messages: DataFrame, contract: Contract) -> DataFrame:
+    """Per partition of a contract's topic, its records by whether their key is the primary key in their value.
+
+    Compaction and upserts go by the key, and silver tables by the value, so they disagree on every
+    record that is `keyless`, has a `foreign_key` that is no JSON object, or a `mismatched_key`.
+    """
+    keys = contract.primary_keys
+    keyed = with_json(on_topic(messages, contract), "key", utf8_text(F.col("msg_key")), object_shape(keys))
+    records = with_members(keyed, utf8_text(F.col("msg_value")), keys).where("members IS NOT NULL")
+
+    def as_json(side: str) -> Column:
+        return json_object({name: F.col(side)[name] for name in keys})
+
+    return records.groupBy(*PARTITION).agg(
+        F.expr("count(*) AS records"),
+        F.expr("count_if(coalesce(length(msg_key), 0) = 0) AS keyless"),
+        F.expr("count_if(length(msg_key) > 0 AND key IS NULL) AS foreign_key"),
+        F.count_if(F.isnotnull("key") & (as_json("key") != as_json("members"))).alias("mismatched_key"),
+    )
+
+
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the messages of every topic with a contract are keyed by their own primary key."""
+    messages = read_for_parsing(spark, data_dir, "topic_messages")
+    return reduce(DataFrame.union, (key_faults(messages, contract) for contract in BROKER_DATASETS.values()))
+
+
 def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Each group's position and pending messages on every partition of the topics that it commits to.
 

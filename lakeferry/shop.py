@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.contracts import Contract, Field, Watermark
-from lakeferry.functions.json_values import json_integer_or_digits
 from lakeferry.operators.latest import latest
 
 SALES = Contract(
@@ -80,12 +79,6 @@ EVENTS = Contract(
 CUSTOMER_ATTRIBUTES = CUSTOMERS.columns[1:]
 BUYER_ATTRIBUTES = ["age", "city", "occupation"]
 
-# The source keeps customer ids as text, although the contract declares an integer.
-SALES_READERS = {"customerid": json_integer_or_digits}
-
-# Of two landed lines, the later one is the greater by these columns.
-LANDING_ORDER = ["landed_at", "object_path", "line_no"]
-
 # The datasets that travel through the shop's broker, by topic.
 BROKER_DATASETS = {contract.topic: contract for contract in (SALES, CUSTOMERS)}
 

@@ -34,6 +34,9 @@ SCHEMAS = {
     "state_files": "file_name string, content string",
 }
 
+# By default a file stream silently skips files that are a week older than the newest one it has seen.
+NO_AGE_LIMIT = "36500d"
+
 # Spark doesn't split a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -56,10 +59,13 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return rows if fills_half else rows.repartition(cores)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of its files."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table as a stream of its files, oldest first."""
+    reader = configure(spark).readStream.schema(SCHEMAS[name])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a folder or a pattern but not one file; the braces make the name a pattern.
-    return configure(spark).readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.option("maxFileAge", NO_AGE_LIMIT).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_settings_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:

@@ -10,6 +10,9 @@ from lakeferry.storage.files import Folder
 
 OBJECT_LINE_SCHEMA = "object_path string, line string, landed_at timestamp_ntz, object_bytes bigint, split_start bigint"
 
+# Everything up to a line feed outside quotes. Only a quote at the start of a field opens any.
+_CSV_RECORD = r'(?!\z)((?:(?<![\w ])"[^"]*+"|[^"\n]++|")*+)\n?'
+
 
 def percent_decoded(path: Column) -> Column:
     return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
@@ -20,9 +23,8 @@ def read_objects(spark: SparkSession, folder: str, prefix: str = "") -> DataFram
 
     In a folder that a stream writes to, only the files that it has committed are read.
     """
-    base = Folder(spark, folder).uri_path()
-    uri = F.col("_metadata.file_path")
-    path = F.concat(F.lit(prefix), percent_decoded(F.substr(uri, F.instr(uri, base) + len(base))))
+    below = F.expr(f"substring(_metadata.file_path, {len(Folder(spark, folder).uri()) + 1})")
+    path = F.concat(F.lit(prefix), percent_decoded(below))
     return _lines(spark.read.option("recursiveFileLookup", "true").text(folder, lineSep="\n"), path)
 
 
@@ -42,10 +44,21 @@ def read_whole_files(spark: SparkSession, pattern: str, streaming: bool = False)
     )
 
 
+def read_multiline_records(spark: SparkSession, pattern: str) -> DataFrame:
+    """Like `read_file_lines`, for CSV files whose quoted fields hold line breaks: a `line` is a whole record.
+
+    Where such a record ends can only be told from the start of its file, so these files aren't split.
+    """
+    records = F.regexp_extract_all("content", F.lit(_CSV_RECORD), 1)
+    split = read_whole_files(spark, pattern).select("file_path", F.posexplode(records).alias("position", "line"))
+    return split.selectExpr("file_path AS file_name", "position + 1L AS line_no", "line")
+
+
 def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Add `line_no` to freshly read lines. A large file stays divided into the splits that it was read in."""
-    as_read = lines.withColumn("_read_order", F.monotonically_increasing_id())
-    return numbered(as_read, "line_no", ["object_path"], F.col("split_start"), ["_read_order"]).drop("_read_order")
+    """Freshly read lines as object_path, line_no, line and landed_at. A large file stays divided into its splits."""
+    as_read = lines.withColumn("read_order", F.monotonically_increasing_id())
+    counted = numbered(as_read, "line_no", ["object_path"], F.col("split_start"), ["read_order"])
+    return counted.select("object_path", "line_no", "line", "landed_at")
 
 
 def _lines(scan: DataFrame, path: Column) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -110,13 +111,16 @@ class KafkaTopic:
 
     Spark publishes to Kafka at least once, so a retry can repeat messages. Silver tables keep one
     row per key, and `stream_drop_replays` removes the copies from the topic itself.
+
+    Spark can't empty a Kafka topic. After a reset, `since` makes readers skip its older messages.
     """
 
-    def __init__(self, spark: SparkSession, contract: Contract):
+    def __init__(self, spark: SparkSession, contract: Contract, since: datetime | None = None):
         if not contract.brokers:
             raise ContractError("bootstrap_servers is missing")
         self.spark = spark
         self._contract = contract
+        self._since = since
         self._connection = {"kafka.bootstrap.servers": resolve_secret(contract.brokers)}
 
     def publish(self, messages: DataFrame, memo: Callable[[], dict] = dict) -> int:
@@ -136,13 +140,16 @@ class KafkaTopic:
         return from_kafka(self.spark.readStream.format("kafka").options(**self.stream_options(small_batches)).load())
 
     def read_options(self) -> dict[str, str]:
-        return self._connection | {
+        options = self._connection | {
             "subscribe": self._contract.topic,
-            "startingOffsets": "earliest",
             "includeHeaders": "true",
             # Cuts a busy partition into several offset ranges, so that no single task has to read it.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
+        if self._since is None:
+            return options | {"startingOffsets": "earliest"}
+        millis = str(int(self._since.timestamp() * 1000))
+        return options | {"startingTimestamp": millis, "startingOffsetsByTimestampStrategy": "latest"}
 
     def stream_options(self, small_batches: bool = False) -> dict[str, str]:
         """A batch starts once the contract's flush count is waiting, or its flush interval has passed."""

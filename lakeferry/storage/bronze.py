@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from copy import deepcopy
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ from lakeferry.storage.journal import Journal
 # Characters that would hide a folder from Spark, leave the lake, or not survive in a Hadoop path.
 _UNSAFE_IN_FOLDER = re.compile(r"[%:]|(?:^|(?<=/))[_./]")
 
+_EMPTY_CATALOG = {"homes": {}, "resets": {}, "rewrites": []}
+
 
 class Bronze:
     """Knows which files make up each dataset, a dataset being named by its prefix.
@@ -45,40 +49,41 @@ class Bronze:
         """Give a dataset an empty home, which drops its lines, topic, state and checkpoints at once."""
         with self._catalog() as catalog:
             catalog["homes"][prefix] = f"reloads/{unique_name('home')}"
-            catalog["rewrites"].append({"prefix": prefix, "folder": None, "through": None})
+            catalog["resets"][prefix] = datetime.now(timezone.utc).isoformat()
+            catalog["rewrites"].append({"prefix": prefix, "folder": None, "before": None})
+
+    def last_reset(self, prefix: str) -> datetime | None:
+        time = self._journal.read().get("resets", {}).get(prefix)
+        return datetime.fromisoformat(time) if time else None
 
     def lines(self, prefix: str = "") -> DataFrame:
         """The current lines under a prefix, as `read_objects` gives them, with paths from the lake's root."""
-        catalog = self._journal.read()
-        rewrites = catalog.get("rewrites", [])
-        path = F.col("object_path")
-        scans = []
-        for number, rewrite in enumerate(rewrites):
-            if rewrite["folder"] and _overlap(prefix, rewrite["prefix"]):
-                scan = self._read_rewrite(rewrite["folder"])
-                for later in rewrites[number + 1 :]:
-                    scan = scan.where(~path.startswith(later["prefix"]))
-                scans.append(scan)
-        for dataset, home in catalog.get("homes", {}).items():
-            landing = f"{home}/{dataset}".lstrip("/")
-            if _overlap(prefix, dataset) and self._root.exists(landing):
-                scan = read_objects(self.spark, self._root / landing, dataset)
-                replaced = [r["through"] for r in rewrites if r["through"] and dataset.startswith(r["prefix"])]
-                scans.append(scan.where(F.col("landed_at") > max(replaced)) if replaced else scan)
-        if not scans:
-            return local_frame(self.spark, [], OBJECT_LINE_SCHEMA)
-        return reduce(DataFrame.union, scans).where(path.startswith(prefix))
+        catalog = _EMPTY_CATALOG | self._journal.read()
+        return self._union([*self._rewritten(catalog, prefix), *self._landed(catalog, prefix)])
 
     def numbered_lines(self, prefix: str = "") -> DataFrame:
         """`lines` as the silver and audit jobs take them: object_path, line_no, line and landed_at."""
-        return with_line_numbers(self.lines(prefix)).select("object_path", "line_no", "line", "landed_at")
+        return with_line_numbers(self.lines(prefix))
+
+    def settled_lines(self, dataset: str) -> tuple[DataFrame, str | None]:
+        """The `numbered_lines` of one dataset that can be rewritten while it lands, and the time that they precede.
+
+        The newest objects are left out, because one that a stream has yet to commit may carry the same time.
+        """
+        catalog = _EMPTY_CATALOG | self._journal.read()
+        landed = self._union(self._landed(catalog, dataset))
+        newest = landed.agg(F.max("landed_at").cast("string")).first()[0]
+        settled = self._union([*self._rewritten(catalog, dataset), landed.where(F.col("landed_at") < newest)])
+        return with_line_numbers(settled), newest
 
-    def rewrite(self, prefix: str, lines: DataFrame, expected: DataFrame, lines_per_file: int) -> DataFrame:
-        """Replace what has landed under a prefix, and describe the new files by `folder`.
+    def rewrite(
+        self, prefix: str, lines: DataFrame, expected: DataFrame, lines_per_file: int, before: str | None = None
+    ) -> DataFrame:
+        """Put lines in place of the earlier rewrites under a prefix, and of the objects that landed `before` a time.
 
         `lines` has each `line` with its `folder`, already divided into tasks. `expected` has one row
-        per folder, with the `line_count` that the new files must hold before they replace the old,
-        and its last `landed_at`; objects that landed after all of those stay in place.
+        per folder, with its last `landed_at` and the `line_count` that the new files must hold before
+        they replace anything. Returns `describe_folders` of the new files.
         """
         target = f"rewrites/{unique_name('lines')}"
         staging = f"{target}-staging"
@@ -95,28 +100,52 @@ class Bronze:
         self._root.create(target)
 
         described = describe_folders(self._read_rewrite(target))
-        written = described.toArrow()
-        counts = dict(zip(written["folder"].to_pylist(), written["line_count"].to_pylist()))
-        if counts != {folder.folder: folder.line_count for folder in folders}:
+        written = described.collect()
+        if {row.folder: row.line_count for row in written} != {row.folder: row.line_count for row in folders}:
             raise CommitError(f"the files in {self._root / target} don't hold the expected lines; nothing was replaced")
         if folders:
+            landed_at = max(folder.landed_at for folder in folders)
             with self._catalog() as catalog:
-                surviving = [r for r in catalog["rewrites"] if not r["prefix"].startswith(prefix)]
-                through = max(folder.landed_at for folder in folders)
-                catalog["rewrites"] = [*surviving, {"prefix": prefix, "folder": target, "through": through}]
-        return self.spark.createDataFrame(written, described.schema)
+                catalog["rewrites"] = [r for r in catalog["rewrites"] if not r["prefix"].startswith(prefix)]
+                catalog["rewrites"].append(dict(prefix=prefix, folder=target, landed_at=landed_at, before=before))
+        return local_frame(self.spark, written, described.schema)
+
+    def _rewritten(self, catalog: dict, prefix: str) -> Iterator[DataFrame]:
+        rewrites = catalog["rewrites"]
+        for number, rewrite in enumerate(rewrites):
+            if rewrite["folder"] and _overlap(prefix, rewrite["prefix"]):
+                scan = self._read_rewrite(rewrite["folder"])
+                for later in rewrites[number + 1 :]:
+                    scan = scan.where(~F.col("object_path").startswith(later["prefix"]))
+                # The files are new, but their lines must still count as older than all that landed since.
+                scan = scan.withColumn("landed_at", F.lit(rewrite["landed_at"]).cast("timestamp_ntz"))
+                yield _narrowed(scan, rewrite["prefix"], prefix)
+
+    def _landed(self, catalog: dict, prefix: str) -> Iterator[DataFrame]:
+        for dataset, home in catalog["homes"].items():
+            landing = f"{home}/{dataset}".lstrip("/")
+            if _overlap(prefix, dataset) and self._root.exists(landing):
+                scan = read_objects(self.spark, self._root / landing, dataset)
+                for rewrite in catalog["rewrites"]:
+                    if rewrite["before"] and rewrite["prefix"] == dataset:
+                        scan = scan.where(F.col("landed_at") >= rewrite["before"])
+                yield _narrowed(scan, dataset, prefix)
 
     def _read_rewrite(self, folder: str) -> DataFrame:
         objects = read_objects(self.spark, self._root / folder)
         return objects.withColumn("object_path", percent_decoded(F.col("object_path")))
 
+    def _union(self, scans: Iterable[DataFrame]) -> DataFrame:
+        scans = list(scans)
+        return reduce(DataFrame.union, scans) if scans else local_frame(self.spark, [], OBJECT_LINE_SCHEMA)
+
     @contextmanager
     def _catalog(self) -> Iterator[dict]:
         """The catalog for editing; changes are committed on leaving."""
         with self._lock:
             version = self._journal.version()
             before = self._journal.read(version)
-            catalog = {"homes": dict(before.get("homes", {})), "rewrites": list(before.get("rewrites", []))}
+            catalog = deepcopy(_EMPTY_CATALOG | before)
             yield catalog
             if catalog != before:
                 self._journal.commit(catalog, after=version)
@@ -132,3 +161,7 @@ def describe_folders(lines: DataFrame) -> DataFrame:
 
 def _overlap(prefix: str, other: str) -> bool:
     return prefix.startswith(other) or other.startswith(prefix)
+
+
+def _narrowed(lines: DataFrame, covered: str, wanted: str) -> DataFrame:
+    return lines if covered.startswith(wanted) else lines.where(F.col("object_path").startswith(wanted))

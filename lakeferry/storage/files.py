@@ -58,9 +58,10 @@ class Folder:
     def size(self) -> int:
         return self._fs.getContentSummary(self._locate("")).getLength()
 
-    def uri_path(self) -> str:
-        """The absolute path as it appears in the URIs of the files below it."""
-        return self._fs.makeQualified(self._locate("")).toUri().getRawPath().rstrip("/") + "/"
+    def uri(self) -> str:
+        """The text with which Spark's `_metadata.file_path` starts for the files below this folder."""
+        qualified = self._fs.makeQualified(self._locate("")).toString()
+        return self._hadoop_path(qualified).toUri().toString().rstrip("/") + "/"
 
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._locate(name))

@@ -48,6 +48,9 @@ class Table:
         """The labels of the current partitions: their values as text."""
         return {label for write in self._journal.read().get("writes", []) for label in write["current"]}
 
+    def last_written_partitions(self) -> list[str]:
+        return self._journal.read()["writes"][-1]["current"]
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions that rows belong to."""
         return set(rows.agg(F.collect_set(F.expr(_label(self.partition_by)))).first()[0])
@@ -93,6 +96,12 @@ class Table:
                 kept.append(write | {"current": current})
         return self._commit(rows, version, [*kept, new], notes)
 
+    def compact(self) -> Table:
+        """Rewrite the table as a single write. Worth doing, between a stream's runs, once it has made very many."""
+        commit = self._journal.read()
+        same_layout = Table(self.spark, self.path, commit["partition_by"], commit["writes"][-1]["nested"])
+        return same_layout.replace(self.read(), **commit["notes"])
+
     def _write(self, rows: DataFrame, version: int) -> dict:
         folder = unique_name(f"v{version + 1}")
         if self.partition_by is None:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeferry.shop import SALES
-from lakeferry.sources.tables import read_table
 from lakeferry.sources.topics import PARTITION
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.replay import Replay, by_offset
+from lakeferry.streaming.replay import replay_table
 from lakeferry.streaming.runner import Writers, is_new_batch
 
 ACTIVITY_PERIODS = "audit/activity_periods"
@@ -64,6 +63,6 @@ def track_activity(messages: DataFrame, lake: Lake, idle_seconds: int) -> Writer
 def stream_activity_periods(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the topics and return each partition's periods of activity, which the ingestion timeout ends."""
     lake = Lake(spark, lake_dir)
-    replay = Replay(lake, ACTIVITY_PERIODS, by_offset(read_table(spark, data_dir, "topic_messages").drop("msg_key")))
-    replay.run(track_activity(replay.stream(), lake, SALES.idle_seconds))
+    replay = replay_table(lake, ACTIVITY_PERIODS, data_dir, "topic_messages", lambda rows: rows.drop("msg_key"))
+    replay.run(track_activity(replay.stream, lake, SALES.idle_seconds))
     return lake.read(ACTIVITY_PERIODS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,10 @@ from lakeferry.operators.reuse import cached, materialize
 from lakeferry.operators.upsert import upsert
 from lakeferry.shop import BUYER_ATTRIBUTES, CUSTOMER_ATTRIBUTES, CUSTOMERS, SALES, current_customers, on_topic
 from lakeferry.sources.json_files import array_elements, file_ledger, open_arrays
-from lakeferry.sources.tables import read_for_parsing, read_table
+from lakeferry.sources.tables import read_table
 from lakeferry.storage.lake import Lake
 from lakeferry.streaming.landing import line_writer
-from lakeferry.streaming.replay import Replay, by_time
+from lakeferry.streaming.replay import replay_table
 from lakeferry.streaming.runner import Writers, is_new_batch
 
 LIVE_CUSTOMERS = "silver/live_customers"
@@ -66,9 +68,9 @@ def keep_customers(messages: DataFrame, lake: Lake) -> Writers:
 def stream_customer_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the CRM topic into the customer table; returns the customers that aren't deleted."""
     lake = Lake(spark, lake_dir)
-    messages = on_topic(read_table(spark, data_dir, "topic_messages"), CUSTOMERS)
-    replay = Replay(lake, LIVE_CUSTOMERS, by_time(messages, "broker_ts", deliveries=3))
-    replay.run(keep_customers(replay.stream(), lake))
+    crm_topic = partial(on_topic, contract=CUSTOMERS)
+    replay = replay_table(lake, LIVE_CUSTOMERS, data_dir, "topic_messages", crm_topic, deliveries=3)
+    replay.run(keep_customers(replay.stream, lake))
     return lake.read(LIVE_CUSTOMERS).where("NOT deleted").select(*CUSTOMERS.columns, "msg_offset")
 
 
@@ -90,9 +92,8 @@ def with_buyers(messages: DataFrame, crm: DataFrame) -> DataFrame:
 def stream_sales_enrichment(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the sales topic into a table of enriched messages, each exactly once, and return it."""
     lake = Lake(spark, lake_dir)
-    messages = on_topic(read_for_parsing(spark, data_dir, "topic_messages"), SALES)
-    replay = Replay(lake, ENRICHED_SALES, by_time(messages.drop("msg_key"), "broker_ts"))
-    enriched = with_buyers(replay.stream(), read_table(spark, data_dir, CUSTOMERS.entity))
+    replay = replay_table(lake, ENRICHED_SALES, data_dir, "topic_messages", partial(on_topic, contract=SALES))
+    enriched = with_buyers(replay.stream, read_table(spark, data_dir, CUSTOMERS.entity))
     replay.run([lake.append_stream(ENRICHED_SALES, enriched)])
     return lake.read(ENRICHED_SALES)
 
@@ -107,6 +108,6 @@ def ingest_arrivals(files: DataFrame, lake: Lake) -> Writers:
 def stream_file_arrivals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Ingest the CRM's files once each, in their order of arrival and across restarts; returns the ledger."""
     lake = Lake(spark, lake_dir)
-    replay = Replay(lake, FILE_LEDGER, by_time(read_table(spark, data_dir, "crm_files"), "modified_at", deliveries=3))
-    replay.run(ingest_arrivals(replay.stream(), lake))
+    replay = replay_table(lake, FILE_LEDGER, data_dir, "crm_files", deliveries=3)
+    replay.run(ingest_arrivals(replay.stream, lake))
     return lake.read(FILE_LEDGER)

@@ -3,10 +3,16 @@
 Spark's `dropDuplicatesWithinWatermark` forgets by the stream's clock, so its result depends on
 batching and it loses messages whose producer's clock ran behind. Here a message is compared with
 its nearest earlier twin, whose time a table remembers.
+
+Sightings are filed under the newest day that the stream had reached, so none lies under a day
+before its own. A batch therefore reads only the days from 14 before its oldest message: normally
+two weeks, and more only if a message's time really is that old.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +21,7 @@ from lakeferry.operators.running import max_before
 from lakeferry.sources.tables import read_table
 from lakeferry.sources.topics import PARTITION
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.replay import Replay, by_offset
+from lakeferry.streaming.replay import StagedReplay, by_offset
 from lakeferry.streaming.runner import Writers, is_new_batch
 
 CLEAN_MESSAGES = "silver/clean_messages"
@@ -34,27 +40,33 @@ def fingerprint() -> Column:
 
 def find_replays(sightings: DataFrame) -> DataFrame:
     """The positions of the sightings that come no more than the memory span after their nearest earlier twin."""
+    # Most messages have no twin at all, and only the others have to be put in order.
+    repeated = materialize(sightings.groupBy(*_TWINS).count().where("count > 1"))
     twin = {"twin": F.struct("msg_offset", "broker_ts")}
-    compared = max_before(sightings, twin, _TWINS, F.shiftright("msg_offset", 20), ["msg_offset"])
+    twins = sightings.join(repeated, _TWINS, "left_semi")
+    compared = max_before(twins, twin, _TWINS, F.shiftright("msg_offset", 20), ["msg_offset"])
     return compared.where(f"broker_ts <= twin.broker_ts + INTERVAL {MEMORY_DAYS} DAYS").select(*PARTITION, "msg_offset")
 
 
 def drop_replays(messages: DataFrame, lake: Lake) -> Writers:
     """Writers that append every message that is no replay, unchanged and exactly once, to the clean log."""
-    clean, seen = lake.table(CLEAN_MESSAGES), lake.table(SEEN_MESSAGES)
+    clean = lake.table(CLEAN_MESSAGES)
+    seen = lake.table(SEEN_MESSAGES, partition_by="stream_day", partition_folders=False)
 
     def sift(batch: DataFrame, batch_no: int) -> None:
         if not is_new_batch(seen, batch_no):
             return
         sightings = materialize(batch.select(*PARTITION, fingerprint().alias("fingerprint"), "msg_offset", "broker_ts"))
+        horizon, newest = sightings.selectExpr(f"date(min(broker_ts)) - {MEMORY_DAYS}", "date(max(broker_ts))").first()
+        days = seen.partitions()
         if is_new_batch(clean, batch_no):
-            known = sightings
-            if seen.exists():
-                known = known.union(seen.read().join(materialize(sightings.select(*_TWINS).distinct()), _TWINS, "semi"))
-            kept = batch.join(materialize(find_replays(known)), [*PARTITION, "msg_offset"], "left_anti")
-            clean.append(kept, batch_no=batch_no)
+            recent = {day for day in days if horizon and day >= str(horizon)}
+            known = sightings.union(seen.read(recent).drop("stream_day")) if recent else sightings
+            replays = materialize(find_replays(known))
+            clean.append(batch.join(replays, [*PARTITION, "msg_offset"], "left_anti"), batch_no=batch_no)
         # Remembered last, so that a batch which runs again doesn't meet itself.
-        seen.append(sightings, batch_no=batch_no)
+        stream_day = max({str(newest or date.min), *days})
+        seen.append(sightings.withColumn("stream_day", F.lit(stream_day)), batch_no=batch_no)
 
     return [messages.writeStream.option("checkpointLocation", lake.checkpoint(CLEAN_MESSAGES)).foreachBatch(sift)]
 
@@ -62,6 +74,6 @@ def drop_replays(messages: DataFrame, lake: Lake) -> Writers:
 def stream_drop_replays(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the topics into a clean log without replays; returns the kept messages' positions and times."""
     lake = Lake(spark, lake_dir)
-    replay = Replay(lake, CLEAN_MESSAGES, by_offset(read_table(spark, data_dir, "topic_messages")))
-    replay.run(drop_replays(replay.stream(), lake))
+    replay = StagedReplay(lake, CLEAN_MESSAGES, by_offset(read_table(spark, data_dir, "topic_messages")))
+    replay.run(drop_replays(replay.stream, lake))
     return lake.read(CLEAN_MESSAGES).select(*PARTITION, "msg_offset", "broker_ts")

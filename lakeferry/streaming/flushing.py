@@ -23,7 +23,7 @@ from lakeferry.shop import topic_setting
 from lakeferry.sources.tables import read_table
 from lakeferry.sources.topics import PARTITION
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.replay import Replay, by_count
+from lakeferry.streaming.replay import StagedReplay, by_count
 from lakeferry.streaming.runner import Writers
 
 ship_with_tasks(__name__)
@@ -119,6 +119,6 @@ def stream_flush_by_count_or_time(spark: SparkSession, data_dir: str, lake_dir:
     """Stream the topics through their flush buffers; returns every batch and what closed it."""
     lake = Lake(spark, lake_dir)
     stamps = read_table(spark, data_dir, "topic_messages").select(*PARTITION, "msg_offset", "broker_ts")
-    replay = Replay(lake, FLUSHED_BATCHES, by_count(stamps, MOST_MESSAGES_PER_MICRO_BATCH))
-    replay.run(record_flushes(replay.stream(), lake))
+    replay = StagedReplay(lake, FLUSHED_BATCHES, by_count(stamps, MOST_MESSAGES_PER_MICRO_BATCH))
+    replay.run(record_flushes(replay.stream, lake))
     return flush_remaining(lake)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from lakeferry.shop import SALES, topic_contract
 from lakeferry.sources.tables import read_table, stream_table
 from lakeferry.sources.topics import PARTITION
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.replay import Replay, by_time
+from lakeferry.streaming.replay import replay_table
 from lakeferry.streaming.runner import Writers, drain
 
 LANDING_GROUP = "s3_ingestion_group"
@@ -34,11 +35,16 @@ def line_defect() -> Column:
     )
 
 
-def line_writer(lines: DataFrame, lake: Lake, contract: Contract) -> DataStreamWriter:
-    """Writes each `line` of a stream exactly once, under the day of `filed_at`, a flush count per file at most."""
+def line_writer(lines: DataFrame, lake: Lake, contract: Contract, mixed_days: bool = True) -> DataStreamWriter:
+    """Writes each `line` of a stream exactly once, under the day of `filed_at`, a flush count per file at most.
+
+    Lines of `mixed_days` are first gathered by day, or every task would open a file for every day;
+    a hot day is still split over several tasks. Lines that arrive day by day need no shuffle.
+    """
     home = lake.bronze.home(contract.prefix)
-    # Without the rebalance every task would open a file for every day; a hot day is still split.
-    filed = lines.withColumns(date_partitions("filed_at")).select("line", *DATE_PARTS).hint("rebalance", *DATE_PARTS)
+    filed = lines.withColumns(date_partitions("filed_at")).select("line", *DATE_PARTS)
+    if mixed_days:
+        filed = filed.hint("rebalance", *DATE_PARTS)
     writer = filed.observe("landed", F.count("*").alias("lines")).writeStream.format("text").partitionBy(*DATE_PARTS)
     return writer.options(
         path=f"{home}/{contract.prefix}",
@@ -62,7 +68,7 @@ def landing_writers(messages: DataFrame, lake: Lake, contract: Contract, event_t
         path=set_aside_path(lake, contract),
         checkpointLocation=f"{lake.bronze.home(contract.prefix)}/_checkpoints/{contract.prefix}set_aside",
     )
-    return [line_writer(lines, lake, contract), set_aside]
+    return [line_writer(lines, lake, contract, mixed_days=event_time is not None), set_aside]
 
 
 def set_aside_path(lake: Lake, contract: Contract) -> str:
@@ -94,13 +100,18 @@ def landed_folders(lake: Lake, contracts: Sequence[Contract], event_time: str) -
     )
 
 
-def topic_to_bronze_stream(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Land the broker's whole log, with a stop and restart on the way; returns `landed_folders`."""
+def topic_to_bronze_stream(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, flush_count: int | None = None
+) -> DataFrame:
+    """Land the broker's whole log, with a stop and restart on the way; returns `landed_folders`.
+
+    `flush_count` replaces the contracts' own limits on the lines of a file.
+    """
     lake = Lake(spark, lake_dir)
-    messages = read_table(spark, data_dir, "topic_messages")
-    contracts = _contracts_of(messages)
-    replay = Replay(lake, "landing", by_time(messages, "broker_ts"))
-    replay.run(_writers_per_topic(replay.stream(), lake, contracts))
+    contracts = _contracts_of(read_table(spark, data_dir, "topic_messages"))
+    contracts = [replace(contract, flush_count=flush_count or contract.flush_count) for contract in contracts]
+    replay = replay_table(lake, "landing", data_dir, "topic_messages")
+    replay.run(_writers_per_topic(replay.stream, lake, contracts))
     return landed_folders(lake, contracts, SALES.event_time)
 
 
@@ -115,7 +126,8 @@ def take_over_landing(log: DataFrame, stream: DataFrame, commits: DataFrame, gro
     known = commits.withColumn("takeover_no", F.lit(0))
     if own_commits.exists():
         known = known.unionByName(own_commits.read())
-    positions = latest(known.where(F.col("group_id") == group), PARTITION, ["takeover_no", "committed_at", "next_offset"])
+    newest_last = ["takeover_no", "committed_at", "next_offset"]
+    positions = latest(known.where(F.col("group_id") == group), PARTITION, newest_last)
     starts = materialize(positions.selectExpr(*PARTITION, "next_offset AS start_offset"))
 
     unread = F.expr("start_offset IS NULL OR msg_offset >= start_offset")

@@ -15,9 +15,8 @@ from lakeferry.functions.json_values import with_members
 from lakeferry.functions.text import utf8_text
 from lakeferry.operators.upsert import upsert
 from lakeferry.shop import SALES, money_sum, priced_lines
-from lakeferry.sources.tables import read_for_parsing, read_table
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.replay import Replay, by_time
+from lakeferry.streaming.replay import replay_table
 from lakeferry.streaming.runner import Writers
 
 HOURLY_SALES = "gold/hourly_sales"
@@ -55,10 +54,9 @@ def hourly_sales(sales: DataFrame) -> DataFrame:
 def stream_hourly_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the sales in their order of loading into the hourly table, and return it."""
     lake = Lake(spark, lake_dir)
-    sales = read_table(spark, data_dir, SALES.entity)
-    needed = sales.select("invoicedate", "quantity", "unitprice", "country", "loaded_at")
-    replay = Replay(lake, HOURLY_SALES, by_time(needed, "loaded_at"))
-    replay.run(keep_stored(hourly_sales(replay.stream()), lake, HOURLY_SALES, "hour_start", ["country"]))
+    columns = ["invoicedate", "quantity", "unitprice", "country", "loaded_at"]
+    replay = replay_table(lake, HOURLY_SALES, data_dir, SALES.entity, lambda sales: sales.select(*columns))
+    replay.run(keep_stored(hourly_sales(replay.stream), lake, HOURLY_SALES, "hour_start", ["country"]))
     return lake.read(HOURLY_SALES).drop("day", "batch_no")
 
 
@@ -82,6 +80,6 @@ def message_quality(messages: DataFrame) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the topics into the table of window counts, and return it."""
     lake = Lake(spark, lake_dir)
-    replay = Replay(lake, MESSAGE_QUALITY, by_time(read_for_parsing(spark, data_dir, "topic_messages"), "broker_ts"))
-    replay.run(keep_stored(message_quality(replay.stream()), lake, MESSAGE_QUALITY, "window_start", ["topic"]))
+    replay = replay_table(lake, MESSAGE_QUALITY, data_dir, "topic_messages")
+    replay.run(keep_stored(message_quality(replay.stream), lake, MESSAGE_QUALITY, "window_start", ["topic"]))
     return lake.read(MESSAGE_QUALITY).drop("day", "batch_no")

@@ -1,4 +1,4 @@
-"""Feed stored history to a streaming job in the order in which it once arrived.
+"""Feed stored history to a streaming job, in several batches and with a restart between them.
 
 This is how a streaming table is first filled, or rebuilt, with the very code that keeps it up to
 date afterwards. Rows are only divided into deliveries; none is added, changed or left out.
@@ -6,16 +6,23 @@ date afterwards. Rows are only divided into deliveries; none is added, changed o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.text import micros
 from lakeferry.operators.reuse import materialize
 from lakeferry.operators.running import numbered, offset_block
+from lakeferry.sources.tables import read_table, stream_table
 from lakeferry.sources.topics import PARTITION
 from lakeferry.storage.files import Folder, unique_name
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.runner import Writers, drain
+from lakeferry.streaming.runner import Writers, drain, run_one_batch
+
+# The column that says when a table's rows arrived.
+ARRIVAL = {"retail_transactions": "loaded_at", "topic_messages": "broker_ts", "crm_files": "modified_at"}
 
 
 def by_time(rows: DataFrame, arrival: str, deliveries: int = 2) -> DataFrame:
@@ -46,13 +53,11 @@ def by_count(messages: DataFrame, most_per_partition: int, deliveries: int = 2)
     )
 
 
-class Replay:
+class StagedReplay:
     """Rows with a `delivery` number as a stream. A replay that was cut short continues where it was."""
 
     def __init__(self, lake: Lake, name: str, rows: DataFrame):
-        self._spark = lake.spark
-        self._folder = Folder(lake.spark, f"{lake.root}/replays/{name}")
-        self._schema = rows.drop("delivery").schema
+        self._folder = _staging_folder(lake, name)
         if not self._folder.exists("waiting"):
             staging = unique_name("staging")
             rows.write.partitionBy("delivery").parquet(self._folder / staging)
@@ -60,9 +65,7 @@ class Replay:
                 # One batch without rows still lets the job create its tables.
                 rows.drop("delivery").limit(0).write.parquet(self._folder / f"{staging}/delivery=0")
             self._folder.rename(staging, "waiting")
-
-    def stream(self) -> DataFrame:
-        return self._spark.readStream.schema(self._schema).parquet(self._folder / "arrived-*")
+        self.stream = lake.spark.readStream.schema(rows.drop("delivery").schema).parquet(self._folder / "arrived-*")
 
     def run(self, writers: Writers) -> None:
         """Release the deliveries in turn. The writers stop after each, and restart from their checkpoints."""
@@ -72,3 +75,38 @@ class Replay:
         for number in waiting:
             self._folder.rename(f"waiting/delivery={number}", f"arrived-{number}")
             drain(writers)
+
+
+@dataclass(frozen=True)
+class FileReplay:
+    """A table's own files as a stream, which copies nothing and picks up new files on a later run."""
+
+    stream: DataFrame
+
+    def run(self, writers: Writers) -> None:
+        """Stop after the first batch, and restart from the checkpoints for the rest."""
+        run_one_batch(writers)
+        drain(writers)
+
+
+def replay_table(
+    lake: Lake,
+    name: str,
+    data_dir: str,
+    table: str,
+    needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    deliveries: int = 2,
+) -> FileReplay | StagedReplay:
+    """The `needed` rows and columns of a table, for a job whose result doesn't depend on their order.
+
+    Only a table with fewer files than `deliveries` is staged, divided by its time of arrival.
+    """
+    spark = lake.spark
+    files = len(read_table(spark, data_dir, table).inputFiles())
+    if files >= deliveries and not _staging_folder(lake, name).exists():
+        return FileReplay(needed(stream_table(spark, data_dir, table, files // deliveries)))
+    return StagedReplay(lake, name, by_time(needed(read_table(spark, data_dir, table)), ARRIVAL[table], deliveries))
+
+
+def _staging_folder(lake: Lake, name: str) -> Folder:
+    return Folder(lake.spark, f"{lake.root}/replays/{name}")

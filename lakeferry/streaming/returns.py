@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from lakeferry.operators.reuse import materialize
 from lakeferry.operators.running import running_sum
 from lakeferry.shop import SALES
-from lakeferry.sources.tables import read_table
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.replay import Replay, by_time
+from lakeferry.streaming.replay import replay_table
 from lakeferry.streaming.runner import Writers, is_new_batch
 
 RETURN_CHECKS = "audit/return_checks"
@@ -72,10 +71,9 @@ def watch_returns(sales: DataFrame, lake: Lake) -> Writers:
     checks = lake.table(RETURN_CHECKS, partition_by="day", partition_folders=False)
 
     def recheck(batch: DataFrame, batch_no: int) -> None:
-        moved = movements(batch)
         if is_new_batch(history, batch_no):
-            history.append(moved, batch_no=batch_no)
-        first_day = moved.agg(F.min("day")).first()[0] or date.max
+            history.append(movements(batch), batch_no=batch_no)
+        first_day = min(map(date.fromisoformat, history.last_written_partitions()), default=date.max)
         horizon = str(first_day - timedelta(days=RETURN_DAYS))
         recent = history.read({day for day in history.partitions() if day >= horizon})
         checked = check_returns(recent).withColumn("day", F.to_date("returned_at"))
@@ -87,7 +85,7 @@ def watch_returns(sales: DataFrame, lake: Lake) -> Writers:
 def stream_return_check(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the sales in their order of loading, and flag the returns that exceed recent purchases."""
     lake = Lake(spark, lake_dir)
-    sales = read_table(spark, data_dir, SALES.entity).select(*_KEYS, "invoicedate", "quantity", "loaded_at")
-    replay = Replay(lake, RETURN_CHECKS, by_time(sales, "loaded_at"))
-    replay.run(watch_returns(replay.stream(), lake))
+    columns = [*_KEYS, "invoicedate", "quantity", "loaded_at"]
+    replay = replay_table(lake, RETURN_CHECKS, data_dir, SALES.entity, lambda sales: sales.select(*columns))
+    replay.run(watch_returns(replay.stream, lake))
     return lake.read(RETURN_CHECKS).drop("day")
