@@ -12,6 +12,7 @@ whose cost would be quadratic, don't travel at all: each is one bit in the ids o
 
 from __future__ import annotations
 
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -33,31 +34,40 @@ _BITS_SET = np.array([bits.bit_count() for bits in range(_LARGE_BASKET_MASK + 1)
 
 
 class SharedBaskets(NamedTuple):
-    """`items` has item, id and baskets; `pairs` has each pair once, as ids a and b with the number `shared`."""
+    """`pairs` has each pair once, as ids a > b with the number of baskets `shared`.
+
+    `items` has the item, id and baskets of every item that reaches the threshold by itself, and
+    `members` has the distinct rows of basket and item.
+    """
 
-    items: DataFrame
     pairs: DataFrame
+    items: DataFrame
+    members: DataFrame
     basket_count: int
+    threshold: int
 
 
-def shared_baskets(lines: DataFrame, at_least: int) -> SharedBaskets:
-    """The pairs of items that share `at_least` so many baskets, from rows of non-null `basket` and `item`."""
+def shared_baskets(lines: DataFrame, at_least: int, percent: int = 0) -> SharedBaskets:
+    """The pairs of items that share `at_least` so many baskets and `percent` of all, from non-null basket and item."""
     members = materialize(lines.select("basket", "item").distinct())
     sizes = members.groupBy("basket").count()
-    basket_count, occurrences = sizes.agg(F.count("*"), F.sum("count")).first()
+    basket_count, occurrences = sizes.agg(F.count("*"), F.expr("coalesce(sum(count), 0)")).first()
+    at_least = max(at_least, ceil(basket_count * percent / 100))
     largest = sizes.orderBy(F.desc("count"), "basket").take(min(at_least - 1, _LARGE_BASKET_BITS))
     bit = F.coalesce(*(F.when(F.col("basket") == row.basket, 1 << n) for n, row in enumerate(largest)), F.lit(0))
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    lane_size = min(MAX_LANE_OCCURRENCES, (occurrences or 0) // (4 * cores) + 1)
+    lane_size = min(MAX_LANE_OCCURRENCES, occurrences // (4 * cores) + 1)
 
     counted = members.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(bit).alias("bits"))
     items = materialize(_ranked(counted.where(F.col("baskets") >= at_least)))
     slot = f"start + if(baskets > {lane_size}, pmod(xxhash64(basket), baskets), 0)"
     entry = f"struct(id, ({slot}) div {lane_size} AS lane, baskets > {lane_size} AS spread)"
     trips = _trips(members.where(bit == 0).join(items, "item").selectExpr("basket", f"{entry} AS entry"))
-    tallies = trips.groupBy("lane").applyInArrow(lambda lane: _tally(lane, at_least), "a long, b long, shared long")
+    # Lanes are small but costly, so they aren't left to be merged by their size.
+    lanes = trips.repartition(max(cores, occurrences // (4 * lane_size)), "lane").groupBy("lane")
+    tallies = lanes.applyInArrow(lambda lane: _tally(lane, at_least), "a long, b long, shared long")
     pairs = tallies.groupBy("a", "b").agg(F.expr(f"sum(shared) + bit_count(a & b & {_LARGE_BASKET_MASK}) AS shared"))
-    return SharedBaskets(items.drop("start"), pairs.where(F.col("shared") >= at_least), basket_count)
+    return SharedBaskets(pairs.where(F.col("shared") >= at_least), items.drop("start"), members, basket_count, at_least)
 
 
 def _ranked(items: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.session import shuffle_tasks
-from lakeferry.storage.files import new_work_folder
+from lakeferry.storage.files import new_work_folder, without_checksum_files
 
 
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -31,7 +31,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_work_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.options(**without_checksum_files(spark)).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

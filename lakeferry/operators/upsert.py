@@ -35,10 +35,12 @@ def _merge_in_place(table: Table, batch: DataFrame, keys: Sequence[str], order:
 
 def _merge_across_partitions(table: Table, batch: DataFrame, keys: list[str], order: Sequence[str]) -> None:
     partition = table.partition_by
-    stored = table.read().select(*keys, F.struct(*order).alias("_stored"), F.col(partition).alias("_stored_in"))
+    incoming = materialize(latest(batch, keys, order))
+    # Only the key columns of the whole table are read, to find the partitions that hold any of the batch's keys.
+    holding = table.partitions_of(table.read().join(incoming, keys, "left_semi"))
+    stored = table.read(holding).select(*keys, F.struct(*order).alias("_stored"), F.col(partition).alias("_stored_in"))
     winners = materialize(
-        latest(batch, keys, order)
-        .join(stored, keys, "left")
+        incoming.join(stored, keys, "left")
         .where(F.isnull("_stored") | (F.struct(*order) > F.col("_stored")))
         .selectExpr(*batch.columns, f"if(_stored IS NULL, {partition}, _stored_in) AS _vacated")
     )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import threading
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from lakeferry.sources.tables import read_table, read_table_as_found
 from lakeferry.storage.files import Folder
 from lakeferry.storage.lake import Lake
 
+# Views belong to the whole session, so two statements must not bind the same name at once.
+_VIEW_NAMES = threading.Lock()
+
 SALES_ROLLUP = """
 WITH per_customer AS (
     SELECT year(invoicedate) AS sale_year, month(invoicedate) AS sale_month, country, customerid,
@@ -36,17 +41,19 @@ FROM per_customer
 
 def answer_sql(spark: SparkSession, text: str, data_dir: str | None = None, lake_dir: str | None = None) -> DataFrame:
     """Run an analyst's SQL. A data folder's tables go by their own names, a lake's by LAYER_NAME."""
-    words = set(re.findall(r"\w+", text.lower()))
+    readers = {}
     if data_dir:
-        for file_name in Folder(spark, data_dir).names("*.parquet"):
-            if (name := file_name.removesuffix(".parquet")).lower() in words:
-                read_table_as_found(spark, data_dir, name).createOrReplaceTempView(name)
+        names = (file_name.removesuffix(".parquet") for file_name in Folder(spark, data_dir).names("*.parquet"))
+        readers |= {name: partial(read_table_as_found, spark, data_dir, name) for name in names}
     if lake_dir:
         lake = Lake(spark, lake_dir)
-        for name in lake.table_names():
-            if (view := name.replace("/", "_")).lower() in words:
-                lake.read(name).createOrReplaceTempView(view)
-    return spark.sql(text)
+        readers |= {name.replace("/", "_"): partial(lake.read, name) for name in lake.table_names()}
+    words = set(re.findall(r"\w+", text.lower()))
+    with _VIEW_NAMES:
+        for view, read in readers.items():
+            if view.lower() in words:
+                read().createOrReplaceTempView(view)
+        return spark.sql(text)
 
 
 def sql_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from math import ceil
-
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeferry.operators.cooccurrence import shared_baskets
+from lakeferry.operators.itemsets import frequent_itemsets
 from lakeferry.operators.pagerank import pagerank
-from lakeferry.operators.reuse import cached, materialize
 from lakeferry.shop import SALES
 from lakeferry.sources.tables import read_table
 
@@ -21,9 +17,10 @@ def basket_lines(sales: DataFrame) -> DataFrame:
 
 def bought_together(sales: DataFrame, at_least: int = 5) -> DataFrame:
     """The pairs of products that share `at_least` so many baskets, with confidence and lift."""
-    items, pairs, basket_count = shared_baskets(basket_lines(sales), at_least)
+    counted = shared_baskets(basket_lines(sales), at_least)
+    pairs = counted.pairs
     for end in "ab":
-        pairs = pairs.join(items.selectExpr(f"id AS {end}", f"struct(item, baskets) AS {end}_product"), end)
+        pairs = pairs.join(counted.items.selectExpr(f"id AS {end}", f"struct(item, baskets) AS {end}_product"), end)
     ordered = pairs.selectExpr("least(a_product, b_product) AS a", "greatest(a_product, b_product) AS b", "shared")
     return ordered.selectExpr(
         "a.item AS product_a",
@@ -32,7 +29,7 @@ def bought_together(sales: DataFrame, at_least: int = 5) -> DataFrame:
         "a.baskets AS baskets_a",
         "b.baskets AS baskets_b",
         "shared / a.baskets AS confidence_a_to_b",
-        f"double(shared) * {basket_count} / (double(a.baskets) * b.baskets) AS lift",
+        f"double(shared) * {counted.basket_count} / (double(a.baskets) * b.baskets) AS lift",
     )
 
 
@@ -43,23 +40,12 @@ def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_sets(sales: DataFrame, percent: int = 1, at_least: int = 5) -> DataFrame:
     """All sets of products that lie together in `percent` of the baskets, and in `at_least` so many."""
-    members = materialize(basket_lines(sales).distinct())
-    basket_count = max(members.select("basket").distinct().count(), 1)
-    needed = max(at_least, ceil(basket_count * percent / 100))
-    # Only frequent products stay in a basket. There are at most 100 / percent times as many as an
-    # average basket holds, which bounds the largest one.
-    frequent = materialize(members.groupBy("item").count().where(F.col("count") >= needed))
-    baskets = members.join(frequent, "item", "left_semi").groupBy("basket").agg(F.collect_list("item").alias("items"))
-    with cached(baskets.select("items")) as transactions:
-        # FP-growth takes a share and rounds the count up; half a basket less keeps that exact.
-        support = min((needed - 0.5) / max(transactions.count(), 1), 1.0)
-        miner = FPGrowth(minSupport=support, numPartitions=sales.sparkSession.sparkContext.defaultParallelism)
-        sets = materialize(miner.fit(transactions).freqItemsets)
-    return sets.selectExpr(
-        "array_join(sort_array(items), '|') AS products",
+    counted = shared_baskets(basket_lines(sales), at_least, percent)
+    return frequent_itemsets(counted).selectExpr(
+        "array_join(items, '|') AS products",
         "size(items) AS set_size",
-        "freq AS baskets",
-        f"freq / {basket_count} AS support",
+        "baskets",
+        f"baskets / {counted.basket_count} AS support",
     )
 
 
@@ -70,9 +56,9 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copurchase_rank(sales: DataFrame, at_least: int = 2, iterations: int = 20) -> DataFrame:
     """Weighted PageRank of the products, two being linked if they share `at_least` so many baskets."""
-    items, pairs, _ = shared_baskets(basket_lines(sales), at_least)
-    ranks = pagerank(pairs.withColumnRenamed("shared", "weight"), iterations)
-    return items.selectExpr("id AS node", "item AS stockcode").join(ranks, "node").drop("node")
+    counted = shared_baskets(basket_lines(sales), at_least)
+    ranks = pagerank(counted.pairs.withColumnRenamed("shared", "weight"), iterations)
+    return counted.items.selectExpr("id AS node", "item AS stockcode").join(ranks, "node").drop("node")
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from lakeferry.operators.reuse import cached, materialize
 from lakeferry.operators.running import numbered
 from lakeferry.shop import SALES, under_prefix
 from lakeferry.sources.tables import read_for_parsing, read_table
+from lakeferry.storage.files import gathered
 from lakeferry.storage.lake import Lake
 
 LINES_PER_FILE = 100_000
@@ -59,7 +60,7 @@ def refile(lines: DataFrame, lake: Lake, contract: Contract, before: str | None
         totals = F.count("*").alias("line_count"), F.count_distinct("object_path").alias("objects")
         moves = materialize(routed.groupBy(*routes).agg(*totals, last_landed))
         expected = moves.groupBy(folder).agg(F.sum("line_count").alias("line_count"), last_landed)
-        by_folder = routed.select(folder, "line").hint("rebalance", "folder")
+        by_folder = gathered(routed.select(folder, "line"), "folder")
         lake.bronze.rewrite(contract.prefix, by_folder, expected, LINES_PER_FILE, before)
     return moves.selectExpr(*routes, "line_count", "objects", "from_folder != to_folder AS moved")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,15 @@ from lakeferry.sources.tables import read_for_parsing, read_table
 from lakeferry.storage.lake import Lake
 
 
-def crm_json_file_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Publish and land every customer object of the CRM's JSON files.
+def crm_json_file_ingest(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, flush_count: int = CUSTOMERS.flush_count
+) -> DataFrame:
+    """Publish and land every customer object of the CRM's JSON files, at most `flush_count` to a file.
 
     Returns one row per message: its file and array position, the contract's fields where they have
     the declared type, and the object's number of `members`.
     """
-    ingestion = Ingestion(CUSTOMERS, Lake(spark, lake_dir))
+    ingestion = Ingestion(replace(CUSTOMERS, flush_count=flush_count), Lake(spark, lake_dir))
     ingestion.land(expected=ingestion.publish_json_files(read_table(spark, data_dir, "crm_files")))
     messages = with_json(ingestion.topic.read(), "record", F.col("msg_value").cast("string"), "map<string,variant>")
     return messages.select(

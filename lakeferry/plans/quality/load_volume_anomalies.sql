@@ -1,5 +1,5 @@
 WITH calendar AS (
-    SELECT CAST(unnest(generate_series(min(loaded_at::DATE), max(loaded_at::DATE), INTERVAL 1 DAY)) AS DATE) AS load_date
+    SELECT unnest(generate_series(min(loaded_at::DATE), max(loaded_at::DATE), INTERVAL 1 DAY))::DATE AS load_date
     FROM retail_transactions
 ), daily AS (
     SELECT load_date, count(loaded_at) AS row_count

@@ -8,7 +8,8 @@ WITH exports AS (
     WHERE customer_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY customer_id, exported_at ORDER BY record_no DESC) = 1
 ), runs AS (
-    SELECT *, export_no - row_number() OVER (PARTITION BY customer_id, city, occupation, email ORDER BY export_no) AS run
+    SELECT *,
+           export_no - row_number() OVER (PARTITION BY customer_id, city, occupation, email ORDER BY export_no) AS run
     FROM records
 )
 SELECT customer_id,

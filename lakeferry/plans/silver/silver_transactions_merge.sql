@@ -2,8 +2,9 @@ WITH ranked AS (
     SELECT *, (description, quantity, invoicedate, unitprice, customerid, country) AS record,
            row_number() OVER (
                PARTITION BY invoiceno, stockcode
-               ORDER BY loaded_at DESC, invoicedate DESC NULLS LAST, quantity DESC NULLS LAST, unitprice DESC NULLS LAST,
-                        description DESC NULLS LAST, customerid DESC NULLS LAST, country DESC NULLS LAST
+               ORDER BY loaded_at DESC, invoicedate DESC NULLS LAST, quantity DESC NULLS LAST,
+                        unitprice DESC NULLS LAST, description DESC NULLS LAST, customerid DESC NULLS LAST,
+                        country DESC NULLS LAST
            ) AS age
     FROM retail_transactions
     WHERE invoiceno IS NOT NULL AND stockcode IS NOT NULL

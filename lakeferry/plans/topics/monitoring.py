@@ -15,7 +15,7 @@ from lakeferry.operators.conform import with_event_time
 from lakeferry.operators.quantiles import cumulative_counts, percentiles
 from lakeferry.operators.reuse import materialize
 from lakeferry.operators.running import max_before, offset_block
-from lakeferry.shop import SALES, on_topic
+from lakeferry.shop import BROKER_DATASETS, SALES, on_topic
 from lakeferry.sources.tables import read_for_parsing, read_table
 from lakeferry.sources.topics import PARTITION
 

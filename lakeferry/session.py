@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import sys
 
 from pyspark import cloudpickle
@@ -14,17 +13,18 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# On one machine, creating files costs more than starting tasks: keep every core busy in small
-# shuffles, which often feed hundreds of day folders, and list folders without starting a job.
+# Spark's own sizes suit a cluster. On one machine the data is small but often feeds hundreds of day
+# folders, so smaller pieces keep every core busy, and folders are listed without starting a job.
 SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this session's own JVM."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -35,7 +35,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to an existing session; tuning that the user chose is left alone."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    if spark.sparkContext.master.startswith("local"):
+    if runs_on_one_machine(spark):
         cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         for key, value in (SINGLE_MACHINE_DEFAULTS | cores).items():
             if spark.conf.get(key, None) is None:

@@ -37,8 +37,8 @@ SCHEMAS = {
 # By default a file stream silently skips files that are a week older than the newest one it has seen.
 NO_AGE_LIMIT = "36500d"
 
-# Spark doesn't split a scan into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# A table with less than this for each core has too few splits to keep them all busy.
+_BYTES_PER_CORE = 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,8 +55,8 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     """`read_table` for work that is costly per row: a table too small to give every core a split is dealt out."""
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    fills_half = Folder(spark, f"{data_dir}/{name}.parquet").size() * 2 >= cores * _SMALLEST_SPLIT_BYTES
-    return rows if fills_half else rows.repartition(cores)
+    is_small = Folder(spark, f"{data_dir}/{name}.parquet").size() < cores * _BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from lakeferry.errors import CommitError
 from lakeferry.functions.paths import folder_of
 from lakeferry.sources.literals import local_frame
 from lakeferry.sources.text_files import OBJECT_LINE_SCHEMA, percent_decoded, read_objects, with_line_numbers
-from lakeferry.storage.files import Folder, unique_name
+from lakeferry.storage.files import Folder, unique_name, without_checksum_files
 from lakeferry.storage.journal import Journal
 
 # Characters that would hide a folder from Spark, leave the lake, or not survive in a Hadoop path.
@@ -88,7 +88,7 @@ class Bronze:
         target = f"rewrites/{unique_name('lines')}"
         staging = f"{target}-staging"
         writer = lines.select("line", F.md5("folder").alias("key")).write.option("maxRecordsPerFile", lines_per_file)
-        writer.partitionBy("key").text(self._root / staging)
+        writer.options(**without_checksum_files(self.spark)).partitionBy("key").text(self._root / staging)
 
         # One row per day and dataset. Parents sort first, so every destination is still free.
         folders = expected.selectExpr("folder", "md5(folder) AS key", "line_count", "string(landed_at)").collect()

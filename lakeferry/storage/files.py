@@ -1,14 +1,14 @@
-"""Small file operations on any file system that Spark can reach."""
+"""Files and folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.errors import CommitError, LakeError
-from lakeferry.session import runs_in_one_process
+from lakeferry.session import runs_on_one_machine, shuffle_tasks
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -22,13 +22,26 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not runs_in_one_process(spark):
+        if not runs_on_one_machine(spark):
             raise LakeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="lakeferry-"))
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/lakeferry/{unique_name(label)}"
 
 
+def gathered(rows: DataFrame, *by: str) -> DataFrame:
+    """Bring the rows of each folder together, so that it gets few files; a hot one is still split over tasks."""
+    # With many shuffle partitions an ordinary folder never lies in one that is large enough to be split.
+    return rows.hint("rebalance", max(shuffle_tasks(rows.sparkSession), 256), *by)
+
+
+def without_checksum_files(spark: SparkSession) -> dict[str, str]:
+    """Writer options that keep Hadoop from putting a hidden .crc file beside every file on a local or NFS disk."""
+    if spark._jsc.hadoopConfiguration().get("fs.file.impl") or spark.conf.get("fs.file.impl", None):
+        return {}
+    return {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
 class Folder:
     """A folder, which needn't exist yet. Names are relative to it."""
 

@@ -15,8 +15,9 @@ from lakeferry.operators.upsert import upsert
 from lakeferry.shop import BUYER_ATTRIBUTES, CUSTOMER_ATTRIBUTES, CUSTOMERS, SALES, current_customers, on_topic
 from lakeferry.sources.json_files import array_elements, file_ledger, open_arrays
 from lakeferry.sources.tables import read_table
+from lakeferry.storage.files import gathered
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.landing import line_writer
+from lakeferry.streaming.landing import file_run, line_writer
 from lakeferry.streaming.replay import replay_table
 from lakeferry.streaming.runner import Writers, is_new_batch
 
@@ -101,7 +102,10 @@ def stream_sales_enrichment(spark: SparkSession, data_dir: str, lake_dir: str |
 def ingest_arrivals(files: DataFrame, lake: Lake) -> Writers:
     """Writers that land each arriving file's objects by its date of arrival, and enter the file in the ledger."""
     opened = open_arrays(files, CUSTOMERS.primary_keys)
-    lines = array_elements(opened).where("key IS NOT NULL").selectExpr("text AS line", "modified_at AS filed_at")
+    objects = array_elements(opened).where("key IS NOT NULL")
+    salt = F.xxhash64("file_path", file_run("element_no", CUSTOMERS))
+    placed = objects.select(F.col("text").alias("line"), F.to_date("modified_at").alias("filed_on"), salt.alias("salt"))
+    lines = gathered(placed, "filed_on", "salt")
     return [line_writer(lines, lake, CUSTOMERS), lake.append_stream(FILE_LEDGER, file_ledger(opened, "customer_id"))]
 
 

@@ -18,12 +18,15 @@ from lakeferry.operators.reuse import materialize
 from lakeferry.shop import SALES, topic_contract
 from lakeferry.sources.tables import read_table, stream_table
 from lakeferry.sources.topics import PARTITION
+from lakeferry.storage.files import gathered, without_checksum_files
 from lakeferry.storage.lake import Lake
 from lakeferry.streaming.replay import replay_table
 from lakeferry.streaming.runner import Writers, drain
 
 LANDING_GROUP = "s3_ingestion_group"
 
+_FILES_PER_RUN = 8
+
 
 def line_defect() -> Column:
     """Why `msg_value` can't be one line of text; null if it can."""
@@ -35,40 +38,45 @@ def line_defect() -> Column:
     )
 
 
-def line_writer(lines: DataFrame, lake: Lake, contract: Contract, mixed_days: bool = True) -> DataStreamWriter:
-    """Writes each `line` of a stream exactly once, under the day of `filed_at`, a flush count per file at most.
-
-    Lines of `mixed_days` are first gathered by day, or every task would open a file for every day;
-    a hot day is still split over several tasks. Lines that arrive day by day need no shuffle.
-    """
+def line_writer(lines: DataFrame, lake: Lake, contract: Contract) -> DataStreamWriter:
+    """Writes each `line` of a stream exactly once, under its day `filed_on`, a flush count per file at most."""
     home = lake.bronze.home(contract.prefix)
-    filed = lines.withColumns(date_partitions("filed_at")).select("line", *DATE_PARTS)
-    if mixed_days:
-        filed = filed.hint("rebalance", *DATE_PARTS)
+    filed = lines.withColumns(date_partitions("filed_on")).select("line", *DATE_PARTS)
     writer = filed.observe("landed", F.count("*").alias("lines")).writeStream.format("text").partitionBy(*DATE_PARTS)
     return writer.options(
         path=f"{home}/{contract.prefix}",
         checkpointLocation=f"{home}/_checkpoints/{contract.prefix}lines",
         maxRecordsPerFile=contract.flush_count,
+        **without_checksum_files(lake.spark),
     )
 
 
+def file_run(position: str, contract: Contract) -> Column:
+    """Numbers runs of consecutive positions that fill a few files each; a salt that leaves files full."""
+    return F.expr(f"{position} div {max(contract.flush_count, 1) * _FILES_PER_RUN}")
+
+
 def landing_writers(messages: DataFrame, lake: Lake, contract: Contract, event_time: str | None) -> Writers:
     """Writers that land each message of a stream, or set it aside if it can't be one line.
 
     A line is the unchanged value. It is filed by its own `event_time` member, or by the broker's
-    time if it has no usable one.
+    time if it has no usable one. Without an `event_time`, lines already come day by day and aren't shuffled.
     """
-    lines = messages.where(line_defect().isNull()).selectExpr("string(msg_value) AS line", "broker_ts AS filed_at")
+    lines = messages.where(line_defect().isNull()).selectExpr(
+        "string(msg_value) AS line", "date(broker_ts) AS filed_on", "msg_offset"
+    )
     if event_time is not None:
-        lines = with_event_time(lines, F.col("line"), event_time)
-        lines = lines.withColumn("filed_at", F.coalesce("event_time", "filed_at"))
+        dated = with_event_time(lines, F.col("line"), event_time)
+        # A dataset that declares no event time comes as whole exports, which make one hot day each.
+        salt = F.lit(0) if contract.event_time else file_run("msg_offset", contract)
+        placed = dated.select("line", F.expr("coalesce(date(event_time), filed_on) AS filed_on"), salt.alias("salt"))
+        lines = gathered(placed, "filed_on", "salt")
     defective = messages.withColumn("reason", line_defect()).where("reason IS NOT NULL")
     set_aside = defective.writeStream.format("parquet").options(
         path=set_aside_path(lake, contract),
         checkpointLocation=f"{lake.bronze.home(contract.prefix)}/_checkpoints/{contract.prefix}set_aside",
     )
-    return [line_writer(lines, lake, contract, mixed_days=event_time is not None), set_aside]
+    return [line_writer(lines, lake, contract), set_aside]
 
 
 def set_aside_path(lake: Lake, contract: Contract) -> str:

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -49,9 +51,31 @@ def largest_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def locate(shop_dir):
+    """A function from the name of a data folder to its path."""
+    return lambda name: shop_dir if name == ODD_SHOP else os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture
-def data_dir(request, shop_dir) -> str:
-    return shop_dir if request.param == ODD_SHOP else os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+def data_dir(request, locate) -> str:
+    return locate(request.param)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start `work` for all selected tests that use a fixture; returns a future for each test's name.
+
+    On small data a job mostly waits for Spark, so running a few at once saves most of the time.
+    """
+    pool = ThreadPoolExecutor(4)
+
+    def start(fixture: str, work: Callable) -> dict[str, Future]:
+        tests = (test for test in request.session.items if fixture in test.fixturenames)
+        return {test.name: pool.submit(work, **test.callspec.params) for test in tests}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

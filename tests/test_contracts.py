@@ -68,7 +68,8 @@ def test_field_types_keep_fractions_and_unknown_ones_are_rejected():
 def test_marks_are_typed_by_the_contract():
     by_id, by_time = Watermark("id", "integer", "0"), Watermark("at", "timestamp", "2023-01-01")
     assert by_id.parse("20230101") == by_id.parse(20230101) == 20230101
-    assert by_time.parse("2023-01-01T12:00:00.000000") == by_time.parse("2023-01-01T13:00+01:00") == datetime(2023, 1, 1, 12)
+    noon = datetime(2023, 1, 1, 12)
+    assert by_time.parse("2023-01-01T12:00:00.000000") == by_time.parse("2023-01-01T13:00+01:00") == noon
     for watermark, value in [(by_id, "7.5"), (by_id, True), (by_id, None), (by_time, 20230101), (by_time, "soon")]:
         with pytest.raises(ValueError):
             watermark.parse(value)

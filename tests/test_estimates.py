@@ -69,14 +69,15 @@ def test_quantiles_are_real_values_near_their_position(spark, data_dir):
         values = sorted(line.quantity * line.unitprice for line in groups[row.country, row.month_start])
         assert (row.line_count, row.max_value) == (len(values), values[-1]) and row.p50 <= row.p90 <= row.p99
         for estimate, share in ((row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)):
-            first, last, slack = bisect_left(values, estimate) + 1, bisect_right(values, estimate), len(values) / 1000 + 1
+            first, last = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+            slack = len(values) / 1000 + 1
             assert first <= last and first - slack <= share * len(values) <= last + slack
 
 
 def test_the_sample_has_whole_invoices_in_exact_quotas_whatever_the_row_order(spark, data_dir, lake_dir):
     sales = (row for row in stored(data_dir, "retail_transactions") if row.invoiceno is not None)
     invoices = grouped(sales, lambda row: row.invoiceno)
-    country = {number: min({line.country for line in lines} - {None}, default=None) for number, lines in invoices.items()}
+    country = {key: min({line.country for line in lines} - {None}, default=None) for key, lines in invoices.items()}
     sizes = Counter(country.values())
 
     sample = analytics.notebook_invoice_sample(spark, data_dir, lake_dir)

@@ -82,7 +82,7 @@ def test_members_convert_only_from_their_own_json_type(spark):
 
 
 def test_month_first_times_put_twelve_at_the_start_of_its_half_day(spark):
-    clock = [f"{hour}:{minute} {half}" for hour in (0, 1, 11, 12, 13) for minute in ("09", "60") for half in ("AM", "PM")]
+    clock = [f"{hour}:{rest}" for hour in (0, 1, 11, 12, 13) for rest in ("09 AM", "09 PM", "60 AM", "60 PM")]
     lines = [f"{day} {time}" for day in ("1/1/2023", "02/29/2024", "2/29/2023", "13/1/2023") for time in clock]
     parsed = texts(spark, lines).select("line", text.month_first_to_time(F.col("line")))
     assert_same_rows(parsed, [(line, plain.month_first_time(line)) for line in lines])
@@ -108,7 +108,8 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 
 def test_object_names_state_the_offsets_that_they_were_made_from(spark):
-    batch = local_frame(spark, [(datetime(2023, 7, 25, 10, 1), 0, 100, 2**40)], "t timestamp_ntz, p long, a long, b long")
+    last_event = datetime(2023, 7, 25, 10, 1)
+    batch = local_frame(spark, [(last_event, 0, 100, 2**40)], "t timestamp_ntz, p long, a long, b long")
     named = batch.select(paths.object_name("t", "p", "a", "b").alias("path"))
     assert rows(named) == [(f"year=2023/month=07/day=25/20230725100100-0-100-{2**40}.jsonl",)]
     landed = named.select(F.replace("path", F.lit(".jsonl"), F.lit("-1-2.jsonl")).alias("path"))

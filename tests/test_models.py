@@ -22,8 +22,8 @@ FIRST_WEEK = datetime(2024, 12, 2)
 
 
 def sold(data_dir, *known):
-    sales = stored(data_dir, "retail_transactions")
-    return [row for row in sales if row.invoicedate and (row.quantity or 0) > 0 and None not in map(vars(row).get, known)]
+    sales = (row for row in stored(data_dir, "retail_transactions") if row.invoicedate and (row.quantity or 0) > 0)
+    return [row for row in sales if None not in map(vars(row).get, known)]
 
 
 def only_before(spark, data_dir, time):
@@ -121,7 +121,8 @@ def test_forecasts_cover_every_known_product_and_are_blind_to_the_future(spark,
 
 
 def test_forecasts_beat_last_week_and_zero(spark, largest_dir):
-    in_last_week = f"invoicedate >= '{FIRST_WEEK - timedelta(weeks=1)}' AND invoicedate < '{FIRST_WEEK}' AND quantity > 0"
+    week_before = FIRST_WEEK - timedelta(weeks=1)
+    in_last_week = f"invoicedate >= '{week_before}' AND invoicedate < '{FIRST_WEEK}' AND quantity > 0"
     statement = f"SELECT stockcode, sum(quantity)::BIGINT FROM retail_transactions WHERE {in_last_week} GROUP BY ALL"
     last_week = dict(rows(run_sql(largest_dir, statement)))
     forecast = records(models.weekly_demand_forecast(spark, largest_dir))

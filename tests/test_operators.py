@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeferry.operators.as_of import join_as_of
 from lakeferry.operators.components import connected_components
 from lakeferry.operators.cooccurrence import shared_baskets
+from lakeferry.operators.itemsets import frequent_itemsets
 from lakeferry.operators.latest import latest
 from lakeferry.operators.quantiles import cumulative_counts, percentiles
 from lakeferry.operators.running import max_before, running_sum
@@ -34,13 +35,15 @@ def test_running_values_equal_those_of_a_whole_window(spark):
 
 
 def test_latest_takes_a_whole_row_and_puts_nulls_first(spark):
-    frame = local_frame(spark, [("a", None, "x"), ("a", 2, None), ("a", 1, "y"), (None, 1, "z")], "k string, n int, v string")
+    values = [("a", None, "x"), ("a", 2, None), ("a", 1, "y"), (None, 1, "z")]
+    frame = local_frame(spark, values, "k string, n int, v string")
     assert_same_rows(latest(frame, ["k"], ["n"], count_as="rows"), [("a", 2, None, 3), (None, 1, "z", 1)])
 
 
 def test_percentiles_are_exact(spark):
     random = Random(2)
-    values = [(random.choice("aaab"), random.choice([0, 0, random.randrange(-99, 999)])) for _ in range(700)] + [("c", 5)]
+    values = [(random.choice("aaab"), random.choice([0, 0, random.randrange(-99, 999)])) for _ in range(700)]
+    values.append(("c", 5))
     counts = cumulative_counts(local_frame(spark, values, "key string, value long"), ["key"], "value")
     result = counts.groupBy("key").agg(*percentiles("value", {"p1": 1, "p80": 80, "p100": 100}))
     groups = grouped(sorted(values), lambda row: row[0])
@@ -76,20 +79,28 @@ def test_shared_baskets_are_exact_with_hot_items_and_huge_baskets(spark, at_leas
     random = Random(at_least)
     baskets = [set(range(60))] * 3 + [{0, *random.choices(range(60), range(60, 0, -1), k=5)} for _ in range(200)]
     lines = [(f"b{number}", item) for number, basket in enumerate(baskets) for item in basket]
-    items, pairs, count = shared_baskets(local_frame(spark, lines + lines[:50], "basket string, item int"), at_least)
+    result = shared_baskets(local_frame(spark, lines + lines[:50], "basket string, item int"), at_least)
 
-    item_of = dict(rows(items.select("id", "item")))
-    found = [(*sorted((item_of[a], item_of[b])), shared) for a, b, shared in rows(pairs)]
+    item_of = dict(rows(result.items.select("id", "item")))
+    found = [(*sorted((item_of[a], item_of[b])), shared) for a, b, shared in rows(result.pairs)]
     counted = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    assert count == len(baskets)
+    assert result.basket_count == len(baskets)
     assert_same_rows(found, [(*pair, shared) for pair, shared in counted.items() if shared >= at_least])
 
 
+def test_frequent_sets_count_a_basket_that_holds_every_frequent_item(spark):
+    triples = [(f"{item // 3}-{copy}", item) for item in range(1500) for copy in range(2)]
+    lines = local_frame(spark, triples + [("everything", item) for item in range(1500)], "basket string, item int")
+    sets = rows(frequent_itemsets(shared_baskets(lines, at_least=3)))
+    assert Counter((baskets, len(items)) for baskets, items in sets) == {(3, 1): 1500, (3, 2): 1500, (3, 3): 500}
+
+
 def test_components_join_long_chains_and_stars_that_span_many_tasks(spark):
     edges = [(n, n + 1) for n in range(300)] + [(1000, 1001 + n) for n in range(300)] + [(5000, 5001), (5001, 5000)]
     result = connected_components(local_frame(spark, edges, "a long, b long"), edges_per_task=100)
     members = grouped(rows(result), lambda row: row[1]).values()
-    assert sorted(sorted(node for node, _ in own) for own in members) == [[*range(301)], [*range(1000, 1301)], [5000, 5001]]
+    components = sorted(sorted(node for node, _ in own) for own in members)
+    assert components == [[*range(301)], [*range(1000, 1301)], [5000, 5001]]
 
 
 def test_upsert_moves_keys_between_partitions_and_rewrites_no_others(spark, lake_dir):

@@ -89,8 +89,9 @@ def test_a_span_too_small_to_divide_takes_one_connection():
 def test_connection_settings_come_from_the_contract(spark, monkeypatch):
     # These credentials are made up for the test.
     monkeypatch.setenv("SHOP_SECRET", "plum-kettle")
-    source = {"db_type": "PostgreSQL", "host": "db.invalid", "port": 5432, "database": "shop", "password": "${SHOP_SECRET}"}
-    contract = parse_contract(contract_text("items", ITEM_FIELDS, ["id"], source, bucket_name="b", secret_key="${SHOP_SECRET}"))
+    secret = "${SHOP_SECRET}"
+    source = {"db_type": "PostgreSQL", "host": "db.invalid", "port": 5432, "database": "shop", "password": secret}
+    contract = parse_contract(contract_text("items", ITEM_FIELDS, ["id"], source, bucket_name="b", secret_key=secret))
     assert Database.of(contract) == Database("jdbc:postgresql://db.invalid:5432/shop", {"password": "plum-kettle"})
     assert connect_bucket(spark, contract) == "s3a://b"
     assert spark._jsc.hadoopConfiguration().get("fs.s3a.bucket.b.secret.key") == "plum-kettle"
@@ -132,9 +133,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, spark_s
 def test_a_folder_topic_keeps_equal_keys_together_and_offsets_rising(spark, lake_dir):
     topic = FolderTopic(spark, "items", lake_dir)
     assert topic.read().isEmpty()
+    keys = spark.range(0, 60, numPartitions=3).selectExpr("string(id % 20) AS msg_key")
     for value in ("first", "second"):
-        messages = spark.range(0, 60, numPartitions=3).selectExpr("string(id % 20) AS msg_key", f"'{value}' AS msg_value")
-        assert topic.publish(messages) == 60
+        assert topic.publish(keys.withColumn("msg_value", F.lit(value))) == 60
     log = sorted(records(topic.read()), key=lambda m: m.msg_offset)
     assert [m.msg_value for m in log] == [b"first"] * 60 + [b"second"] * 60
     assert len({m.msg_offset for m in log}) == 120
@@ -145,14 +146,15 @@ def test_a_folder_topic_keeps_equal_keys_together_and_offsets_rising(spark, lake
 def test_kafka_batches_by_the_contracts_count_or_interval_and_skips_what_preceded_a_reset(spark):
     contract = replace(SALES, brokers="broker.invalid:9092")
     options = KafkaTopic(spark, contract).stream_options()
-    assert options.items() >= {"minOffsetsPerTrigger": "1000", "maxTriggerDelay": "30s", "startingOffsets": "earliest"}.items()
+    assert (options["minOffsetsPerTrigger"], options["maxTriggerDelay"]) == ("1000", "30s")
+    assert options["startingOffsets"] == "earliest"
     after_reset = KafkaTopic(spark, contract, since=datetime.fromtimestamp(7, timezone.utc)).read_options()
     assert after_reset["startingTimestamp"] == "7000" and "startingOffsets" not in after_reset
 
 
 def test_messages_survive_the_conversion_to_kafkas_columns_and_back(spark):
     sent = to_kafka(spark.sql("SELECT 'k' AS msg_key, 'v' AS msg_value, map('file', 'a.csv') AS headers"))
-    assert sent.schema.simpleString() == "struct<key:binary,value:binary,headers:array<struct<key:string,value:binary>>>"
+    assert dict(sent.dtypes) == dict(key="binary", value="binary", headers="array<struct<key:string,value:binary>>")
     received = sent.withColumn("headers", F.concat("headers", "headers")).selectExpr(
         "*", "'t' AS topic", "2 AS partition", "5L AS offset", "TIMESTAMP'2023-01-01' AS timestamp"
     )

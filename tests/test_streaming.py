@@ -41,13 +41,23 @@ def lose_last_commits(lake_dir):
             (commits / name).unlink(missing_ok=True)
 
 
+@pytest.fixture(scope="module")
+def disturbed_runs(spark, scattered_dir, tmp_path_factory, side_by_side):
+    lakes = tmp_path_factory.mktemp("lakes")
+
+    def run(name):
+        JOBS[name](spark, scattered_dir, str(lakes / name))
+        lose_last_commits(lakes / name)
+        return rows(JOBS[name](spark, scattered_dir, str(lakes / name)))
+
+    return side_by_side("disturbed_runs", run)
+
+
 @pytest.mark.parametrize("name", sorted(set(streaming.__all__) - {"topic_resume_from_commits"}))
-def test_disorder_and_a_repeated_batch_change_nothing(spark, shop_dir, scattered_dir, lake_dir, name):
-    job = JOBS[name]
-    job(spark, scattered_dir, lake_dir)
-    lose_last_commits(lake_dir)
-    expected = rows(run_sql(shop_dir, stated_sql(job))) if stated_sql(job) else brute_force.EXPECTED[name](shop_dir)
-    assert_same_rows(job(spark, scattered_dir, lake_dir), expected)
+def test_disorder_and_a_repeated_batch_change_nothing(request, disturbed_runs, shop_dir, name):
+    statement = stated_sql(JOBS[name])
+    expected = rows(run_sql(shop_dir, statement)) if statement else brute_force.EXPECTED[name](shop_dir)
+    assert_same_rows(disturbed_runs[request.node.name].result(), expected)
 
 
 def test_every_message_lands_unchanged_or_is_set_aside(spark, shop_dir, lake_dir):
