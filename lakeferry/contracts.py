@@ -71,7 +71,11 @@ class Watermark:
 
 @dataclass(frozen=True)
 class Contract:
-    """A validated contract. `watermark` is None for datasets that are loaded whole on every run."""
+    """A validated contract. `watermark` is None for datasets that are loaded whole on every run.
+
+    `ordered` publishes a table in the order of its watermark, at the price of a sort, and
+    `all_columns` also publishes the columns that aren't declared.
+    """
 
     entity: str
     source_type: str
@@ -80,6 +84,8 @@ class Contract:
     topic: str
     prefix: str
     watermark: Watermark | None = None
+    ordered: bool = False
+    all_columns: bool = False
     fetch_size: int = 10_000
     flush_count: int = 1_000
     flush_seconds: int = 30
@@ -115,17 +121,21 @@ def parse_contract(text: str) -> Contract:
     source_type = _choice(producer, "source_type")
     source = _setting(producer, "source_config", dict)
     _setting(source, "db_type" if source_type == "rdbms" else "file_path", str)
+    if len(_setting(source, "delimiter", str, ",")) != 1:
+        raise ContractError("delimiter must be one character")
     _choice(store, "data_format")
-    watermark = _watermark(_setting(dataset, "incremental_load", dict))
-    fields = _setting(_setting(dataset, "data_schema", dict), "fields", list)
+    load, schema = _setting(dataset, "incremental_load", dict), _setting(dataset, "data_schema", dict)
+    watermark = _watermark(load)
     return Contract(
         entity=_name(dataset, "entity_name"),
         source_type=source_type,
-        fields=tuple(_field(entry) for entry in fields),
+        fields=tuple(_field(entry) for entry in _setting(schema, "fields", list)),
         primary_keys=tuple(map(str, _setting(dataset, "primary_keys", list))),
         topic=_name(broker, "topic"),
         prefix=_prefix(store),
         watermark=watermark if source_type == "rdbms" else None,
+        ordered=_setting(load, "ordered", bool, False),
+        all_columns=_setting(schema, "all_columns", bool, False),
         fetch_size=_setting(dataset, "fetch_size", int, Contract.fetch_size),
         flush_count=_setting(store, "flush_message_count", int, Contract.flush_count),
         flush_seconds=_setting(store, "flush_interval_seconds", int, Contract.flush_seconds),

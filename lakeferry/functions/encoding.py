@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 from lakeferry.functions.text import iso_text, text_or_hex
 
+EVENT_DATE_HEADER = "event_date"
+
 
 def json_object(members: Mapping[str, Column]) -> Column:
     """Compact JSON text with the members in the given order and explicit nulls."""
@@ -35,8 +37,14 @@ def message_form(value: Column, data_type: T.DataType) -> Column:
     return value
 
 
-def encode_messages(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One `msg_key` and `msg_value` per row. A key column that the rows lack is null in the key."""
+def encode_messages(rows: DataFrame, keys: Sequence[str], event_time: str | None = None) -> DataFrame:
+    """One `msg_key` and `msg_value` per row. A key column that the rows lack is null in the key.
+
+    The date of the `event_time` column also goes into `headers`, so that landing needn't parse the value again.
+    """
     members = {f.name: message_form(rows[f"`{f.name}`"], f.dataType) for f in rows.schema}
     key = {name: members.get(name, F.lit(None).cast("string")) for name in keys}
-    return rows.select(json_object(key).alias("msg_key"), json_object(members).alias("msg_value"))
+    columns = [json_object(key).alias("msg_key"), json_object(members).alias("msg_value")]
+    if event_time in members:
+        columns.append(F.create_map(F.lit(EVENT_DATE_HEADER), F.to_date(event_time).cast("string")).alias("headers"))
+    return rows.select(*columns)

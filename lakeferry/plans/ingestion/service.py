@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 CONTRACT_SUFFIX = ".yaml"
 
+_DATASETS_AT_ONCE = 16
+
 
 class Outcome(NamedTuple):
     file_name: str
@@ -75,7 +77,8 @@ def ingest_contracts(
             return Outcome(name, "failed", 0, str(error).partition("\n\tat ")[0])
         return Outcome(name, "done", rows, f"landed under {usable[name].prefix}")
 
-    with ThreadPoolExecutor(len(usable)) as pool:
+    # A dataset that is polled keeps its thread, so then all of them need one.
+    with ThreadPoolExecutor(_DATASETS_AT_ONCE if stop is None else len(usable)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(ingest), name) for name in usable]
     outcomes += [run.result() for run in runs]
     return local_frame(spark, sorted(outcomes), "file_name string, status string, rows_landed bigint, message string")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +17,7 @@ from lakeferry.sources.tables import read_table
 
 ship_with_tasks(__name__)
 
+PEEK_MESSAGES = 10
 PREVIEW_CHARACTERS = 500
 
 _JSON_TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|\{\s*\}|\[\s*\]|[{}\[\],:]|[^\s"{}\[\],:]+')
@@ -39,11 +42,28 @@ def _indent_all(texts: pd.Series) -> pd.Series:
     return texts.map(indented, na_action="ignore")
 
 
-def peek(messages: DataFrame, count: int = 10) -> DataFrame:
-    """The first `count` messages of each topic, by partition and offset, with a readable key and preview."""
+def _first_of_each_topic(messages: DataFrame, count: int) -> DataFrame:
     # Spark turns the filter on this rank into a limit inside every scan task, so no topic is sorted whole.
     rank = F.row_number().over(Window.partitionBy("topic").orderBy("partition_id", "msg_offset"))
-    first = messages.withColumn("message_no", rank).where(F.col("message_no") <= count)
+    return messages.withColumn("message_no", rank).where(F.col("message_no") <= count)
+
+
+def topic_heads(messages: DataFrame, count: int) -> DataFrame:
+    """Narrow a stored log to the first `count` messages of each topic, by a filter that reaches the scan.
+
+    Finding them reads only positions, so nearly all keys and values are never read at all.
+    """
+    ends = _first_of_each_topic(messages, count).groupBy("topic", "partition_id").max("msg_offset").collect()
+    heads = (
+        (F.col("topic") == topic) & (F.col("partition_id") == partition) & (F.col("msg_offset") <= last)
+        for topic, partition, last in ends
+    )
+    return messages.where(reduce(or_, heads, F.lit(False)))
+
+
+def peek(messages: DataFrame, count: int = PEEK_MESSAGES) -> DataFrame:
+    """The first `count` messages of each topic, by partition and offset, with a readable key and preview."""
+    first = _first_of_each_topic(messages, count)
     key, value = F.col("msg_key"), F.col("msg_value")
     is_json = F.isnotnull("parsed")
     shown = F.coalesce(F.pandas_udf(_indent_all, "string")(F.when(is_json, utf8_text(value))), text_or_hex(value))
@@ -61,7 +81,7 @@ def peek(messages: DataFrame, count: int = 10) -> DataFrame:
 
 def topic_peek(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first ten messages of each topic."""
-    return peek(read_table(spark, data_dir, "topic_messages"))
+    return peek(topic_heads(read_table(spark, data_dir, "topic_messages"), PEEK_MESSAGES))
 
 
 def payloads_as_text(messages: DataFrame) -> DataFrame:

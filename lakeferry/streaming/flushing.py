@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakeferry.functions.text import micros
+from lakeferry.operators.latest import latest
 from lakeferry.session import ship_with_tasks
 from lakeferry.shop import topic_setting
 from lakeferry.sources.tables import read_table
@@ -31,7 +32,7 @@ ship_with_tasks(__name__)
 FLUSHED_BATCHES = "audit/flushed_batches"
 FINAL_BATCHES = "audit/final_batches"
 
-MOST_MESSAGES_PER_MICRO_BATCH = 5_000_000
+MOST_MESSAGES_PER_MICRO_BATCH = 2_000_000
 
 _BATCH_SCHEMA = "min_offset bigint, max_offset bigint, messages bigint"
 _BUFFER_SCHEMA = f"{_BATCH_SCHEMA}, arrival bigint, deadline bigint"
@@ -77,16 +78,19 @@ def _buffer_partition(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupSt
     messages = pd.concat(chunk[["msg_offset", "time"]] for chunk in chunks).sort_values("msg_offset")
     offsets, times = messages["msg_offset"].to_numpy(), messages["time"].to_numpy()
     buffer = Buffer(*state.get) if state.exists else Buffer(0, 0, 0, int(times[0]), int(times[0]) + interval)
-    closed = pd.DataFrame(
-        buffer.feed(offsets, times, size, interval),
-        columns=["min_offset", "max_offset", "messages", "flushed_at", "closed_by"],
-    )
+    batches = list(buffer.feed(offsets, times, size, interval))
+    if buffer.messages:
+        batches.append((buffer.min_offset, buffer.max_offset, buffer.messages, buffer.deadline, None))
     state.update(astuple(buffer))
-    yield closed.assign(topic=topic, partition_id=partition_id)
+    columns = ["min_offset", "max_offset", "messages", "flushed_at", "closed_by"]
+    yield pd.DataFrame(batches, columns=columns).assign(topic=topic, partition_id=partition_id)
 
 
 def flushed_batches(messages: DataFrame) -> DataFrame:
-    """The stream of closed batches, by each topic's own flush limits."""
+    """The stream of batches, by each topic's own flush limits.
+
+    After every micro-batch, a buffer that is still open is listed too, with its deadline and a null `closed_by`.
+    """
     timed = messages.select(
         *PARTITION,
         topic_setting("flush_count").alias("size"),
@@ -101,18 +105,16 @@ def flushed_batches(messages: DataFrame) -> DataFrame:
 
 
 def record_flushes(messages: DataFrame, lake: Lake) -> Writers:
-    """Writers that append each closed batch once; open batches live on in the checkpoint."""
+    """Writers that log each flush exactly once; open buffers live on in the checkpoint."""
     return [lake.append_stream(FLUSHED_BATCHES, flushed_batches(messages))]
 
 
 def flush_remaining(lake: Lake) -> DataFrame:
     """When the stream has ended: store what its buffers still hold as last batches, and return all batches."""
-    buffers = lake.spark.read.format("statestore").load(lake.checkpoint(FLUSHED_BATCHES))
-    remaining = buffers.select("key.*", "value.groupState.*").where("messages > 0")
-    final = remaining.select(*PARTITION, "min_offset", "max_offset", "messages").withColumns(
-        {"flushed_at": F.lit(None).cast("timestamp_ntz"), "closed_by": F.lit("end")}
-    )
-    return lake.read(FLUSHED_BATCHES).unionByName(lake.store(FINAL_BATCHES, final))
+    flushes = lake.read(FLUSHED_BATCHES)
+    still_open = latest(flushes, PARTITION, ["max_offset"]).where("closed_by IS NULL")
+    final = still_open.withColumns({"flushed_at": F.lit(None).cast("timestamp_ntz"), "closed_by": F.lit("end")})
+    return flushes.where("closed_by IS NOT NULL").unionByName(lake.store(FINAL_BATCHES, final))
 
 
 def stream_flush_by_count_or_time(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakeferry.contracts import Contract
+from lakeferry.functions.encoding import EVENT_DATE_HEADER
 from lakeferry.functions.paths import DATE_PARTS, date_partitions, folder_of
 from lakeferry.operators.conform import with_event_time
 from lakeferry.operators.latest import latest
@@ -62,15 +63,14 @@ def landing_writers(messages: DataFrame, lake: Lake, contract: Contract, event_t
     A line is the unchanged value. It is filed by its own `event_time` member, or by the broker's
     time if it has no usable one. Without an `event_time`, lines already come day by day and aren't shuffled.
     """
-    lines = messages.where(line_defect().isNull()).selectExpr(
-        "string(msg_value) AS line", "date(broker_ts) AS filed_on", "msg_offset"
-    )
-    if event_time is not None:
-        dated = with_event_time(lines, F.col("line"), event_time)
+    lines = messages.where(line_defect().isNull()).withColumn("line", F.col("msg_value").cast("string"))
+    if event_time is None:
+        lines = lines.withColumn("filed_on", F.to_date("broker_ts"))
+    else:
         # A dataset that declares no event time comes as whole exports, which make one hot day each.
         salt = F.lit(0) if contract.event_time else file_run("msg_offset", contract)
-        placed = dated.select("line", F.expr("coalesce(date(event_time), filed_on) AS filed_on"), salt.alias("salt"))
-        lines = gathered(placed, "filed_on", "salt")
+        dated = _with_filing_day(lines, event_time).select("line", "filed_on", salt.alias("salt"))
+        lines = gathered(dated, "filed_on", "salt")
     defective = messages.withColumn("reason", line_defect()).where("reason IS NOT NULL")
     set_aside = defective.writeStream.format("parquet").options(
         path=set_aside_path(lake, contract),
@@ -173,6 +173,13 @@ def topic_resume_from_commits(spark: SparkSession, data_dir: str, lake_dir: str
     )
 
 
+def _with_filing_day(lines: DataFrame, event_time: str) -> DataFrame:
+    """Add `filed_on`. Only the lines whose publisher didn't announce their date in a header are parsed."""
+    announced = (F.col("headers")[EVENT_DATE_HEADER] if "headers" in lines.columns else F.lit(None)).try_cast("date")
+    dated = with_event_time(lines, F.when(announced.isNull(), F.col("line")), event_time)
+    return dated.withColumn("filed_on", F.coalesce(announced, F.to_date("event_time"), F.to_date("broker_ts")))
+
+
 def _contracts_of(rows: DataFrame) -> list[Contract]:
     """One contract per topic in the rows; the sales topic is there even before its first message."""
     topics = {SALES.topic, *rows.agg(F.collect_set("topic")).first()[0]}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.text import micros
 from lakeferry.operators.reuse import materialize
 from lakeferry.operators.running import numbered, offset_block
-from lakeferry.sources.tables import read_table, stream_table
+from lakeferry.sources.tables import read_for_parsing, read_table, stream_table
 from lakeferry.sources.topics import PARTITION
 from lakeferry.storage.files import Folder, unique_name
 from lakeferry.storage.lake import Lake
@@ -105,7 +105,8 @@ def replay_table(
     files = len(read_table(spark, data_dir, table).inputFiles())
     if files >= deliveries and not _staging_folder(lake, name).exists():
         return FileReplay(needed(stream_table(spark, data_dir, table, files // deliveries)))
-    return StagedReplay(lake, name, by_time(needed(read_table(spark, data_dir, table)), ARRIVAL[table], deliveries))
+    rows = needed(read_for_parsing(spark, data_dir, table))
+    return StagedReplay(lake, name, by_time(rows, ARRIVAL[table], deliveries))
 
 
 def _staging_folder(lake: Lake, name: str) -> Folder:

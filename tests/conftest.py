@@ -34,7 +34,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, as it does when its executor is lost.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

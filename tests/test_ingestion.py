@@ -8,10 +8,11 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from lakeferry.contracts import Contract, Field, Watermark
-from lakeferry.errors import CommitError, ContractError, StateError
+from lakeferry.errors import CommitError, ContractError, SourceError, StateError
 from lakeferry.plans import ingestion as jobs
 from lakeferry.plans.bronze.rewrite import compact
 from lakeferry.plans.ingestion.dataset import Ingestion
@@ -23,7 +24,8 @@ from lakeferry.shop import CUSTOMERS, SALES
 from lakeferry.sources.catalog import StoredSources
 from lakeferry.sources.literals import local_frame
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.runner import run_one_batch, run_until_idle
+from lakeferry.streaming.landing import landing_writers, lines_landed
+from lakeferry.streaming.runner import drain, run_one_batch, run_until_idle
 from tests import brute_force, odd_shop
 from tests.compare import assert_same_rows, files_below, lines_below, records, rows, stored
 
@@ -73,6 +75,27 @@ def test_a_failed_publication_shows_no_message_and_leaves_the_mark(spark, number
     assert numbers.mark() == 0 and numbers.topic.read().isEmpty()
 
 
+def test_tasks_that_die_halfway_and_run_again_count_and_land_every_row_once(spark, numbers, spark_settings):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    assert numbers.publish_table(up_to(spark, 200).mapInArrow(dying_once, "id long")) == 200
+    stream = numbers.topic.stream()
+    landing = landing_writers(stream.mapInArrow(dying_once, stream.schema), numbers.lake, NUMBERS, event_time=None)
+    assert lines_landed(drain(landing)) == 200
+    assert (landed_ids(numbers), numbers.mark()) == ([*range(1, 201)], 200)
+
+
+def test_an_ordered_contract_gives_later_rows_higher_offsets(spark, numbers):
+    ordered = Ingestion(replace(NUMBERS, ordered=True), numbers.lake)
+    ordered.publish_table(up_to(spark, 300).selectExpr("301 - id AS id"))
+    log = sorted(records(ordered.topic.read()), key=lambda m: m.msg_offset)
+    assert [json.loads(m.msg_value)["id"] for m in log] == [*range(1, 301)]
+
+
 def test_a_stop_between_publishing_and_saving_the_mark_repeats_nothing(spark, numbers, monkeypatch):
     def stop(_mark):
         raise KeyboardInterrupt
@@ -86,6 +109,16 @@ def test_a_stop_between_publishing_and_saving_the_mark_repeats_nothing(spark, nu
     assert landed_ids(restarted) == [*range(1, 13)]
 
 
+def test_dates_and_whole_decimals_can_be_watermarks_but_fractions_are_refused(spark, numbers):
+    with pytest.raises(SourceError, match="decimal"):
+        numbers.publish_table(spark.sql("SELECT 1.5 AS id"))
+    numbers.publish_table(spark.sql("SELECT CAST(7 AS decimal(20,0)) AS id"))
+    by_day = replace(NUMBERS, entity="days", topic="days", watermark=Watermark("id", "timestamp", "2023-01-01"))
+    days = Ingestion(by_day, numbers.lake)
+    assert [days.publish_table(spark.sql("SELECT DATE'2023-01-02' AS id")) for _ in range(2)] == [1, 0]
+    assert (numbers.mark(), days.mark()) == (7, datetime(2023, 1, 2))
+
+
 def test_a_stop_while_landing_loses_and_repeats_nothing(spark, numbers):
     numbers.publish_table(up_to(spark, 50))
     run_one_batch(numbers.landing(small_batches=True))

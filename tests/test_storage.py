@@ -45,10 +45,10 @@ def test_a_second_writer_of_one_version_is_refused(spark, lake_dir):
 
 
 def test_state_starts_at_the_initial_mark_and_keeps_other_members(spark, lake_dir):
-    state = WatermarkStore(spark, lake_dir)
-    assert state.load(BY_TIME) == datetime(2009, 12, 1)
+    state = WatermarkStore(spark, lake_dir, BY_TIME)
+    assert state.load() == datetime(2009, 12, 1)
     state.adopt('{"owner": "shop"}', origin="test")
-    assert state.load(BY_TIME) == datetime(2009, 12, 1)
+    assert state.load() == datetime(2009, 12, 1)
     state.save(datetime(2023, 1, 2, 10, 30))
     state.adopt('{"last_watermark_value": "2001-01-01T00:00:00"}', origin="test")
     assert Journal(spark, lake_dir).read() == {"owner": "shop", "last_watermark_value": "2023-01-02T10:30:00"}
@@ -57,10 +57,15 @@ def test_state_starts_at_the_initial_mark_and_keeps_other_members(spark, lake_di
 # These damaged state files are made up for the test.
 @pytest.mark.parametrize("text", ["", '{"last_watermark_value": "2023', "[]", '{"last_watermark_value": "soon"}'])
 def test_damaged_state_is_an_error_and_never_a_fresh_start(spark, lake_dir, text):
-    state = WatermarkStore(spark, lake_dir)
+    state = WatermarkStore(spark, lake_dir, BY_TIME)
     with pytest.raises(StateError):
         state.adopt(text, origin="test")
-        state.load(BY_TIME)
+    state.adopt('{"last_watermark_value": "2023-01-01T12:00:00"}', origin="corrected")
+    assert state.load() == datetime(2023, 1, 1, 12)
+
+    Path(lake_dir, "000000000002.json").write_text(text)
+    with pytest.raises(StateError):
+        state.load()
 
 
 @pytest.mark.parametrize("folders", [True, False])
