@@ -18,7 +18,6 @@ from lakeferry.plans.analytics.adhoc import answer_sql
 from lakeferry.plans.bronze.rewrite import compact, refile
 from lakeferry.plans.ingestion.bulk_load import load_whole_files, load_with_repairs
 from lakeferry.plans.ingestion.dataset import Ingestion
-from lakeferry.plans.ingestion.repair import reset_dataset
 from lakeferry.plans.ingestion.service import CONTRACT_SUFFIX, ingest_contracts, validate_contracts
 from lakeferry.plans.silver.typed import build_silver
 from lakeferry.plans.topics.inspection import peek
@@ -78,7 +77,7 @@ def peek_command(spark: SparkSession, args: Arguments) -> None:
 def reset_command(spark: SparkSession, args: Arguments) -> None:
     """Drop a dataset's landed lines, messages and watermark, so that the next run reloads it."""
     ingestion = _open(spark, args)
-    reset_dataset(ingestion.contract, ingestion.lake)
+    ingestion.lake.bronze.reset(ingestion.contract.prefix)
 
 
 def compact_command(spark: SparkSession, args: Arguments) -> None:

@@ -7,13 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.contracts import Contract
 from lakeferry.functions.json_values import json_string, member, with_members
 from lakeferry.functions.paths import folder_of
 from lakeferry.operators.reuse import materialize
 from lakeferry.plans.bronze.rewrite import compact
 from lakeferry.plans.ingestion.dataset import Ingestion, above_mark
-from lakeferry.shop import SALES
+from lakeferry.shop import SALES, under_prefix
 from lakeferry.sources.literals import literal
 from lakeferry.sources.tables import read_for_parsing, read_settings_files, read_table
 from lakeferry.storage.lake import Lake
@@ -21,39 +20,37 @@ from lakeferry.storage.lake import Lake
 LOOK_BACK = timedelta(days=30)
 
 
-def backfill(ingestion: Ingestion, table: DataFrame, landed_lines: DataFrame, look_back: timedelta) -> DataFrame:
-    """Land the rows of the `look_back` up to the mark whose text keys are in none of the `landed_lines`.
+def backfill(
+    ingestion: Ingestion, table: DataFrame, look_back: timedelta, elsewhere: DataFrame | None = None
+) -> DataFrame:
+    """Land the rows of the `look_back` up to the mark whose text keys are in no line of the lake, or `elsewhere`.
 
     Such rows reached the source after the mark had passed their time. Exact copies land once, and
     the mark stays where it is. Returns the appended rows.
     """
     contract, mark = ingestion.contract, ingestion.mark()
     keys = list(contract.primary_keys)
+    # What a stopped run left in the topic isn't missing; it only has yet to land.
+    ingestion.land()
+    landed = ingestion.lake.bronze.lines(contract.prefix).select("line")
+    if elsewhere is not None:
+        landed = landed.union(elsewhere.select("line"))
+    landed_keys = with_members(landed, F.col("line"), keys).select(*(json_string(member(k)).alias(k) for k in keys))
+
     window = above_mark(table, contract, mark - look_back).where(F.col(contract.watermark.column) <= literal(mark))
     candidates = window.dropna(subset=keys).select(*contract.columns).distinct()
-    parsed = with_members(landed_lines, F.col("line"), keys)
-    landed_keys = parsed.select(*(json_string(member(name)).alias(name) for name in keys))
-    missed = materialize(candidates.join(materialize(landed_keys.dropna().distinct()), keys, "left_anti"))
-    ingestion.land(expected=ingestion.publish_rows(missed.select(*contract.columns)))
-    return missed.select(*contract.columns)
+    absent = candidates.join(materialize(landed_keys.dropna().distinct()), keys, "left_anti")
+    missed = materialize(absent.select(*contract.columns))
+    ingestion.land(expected=ingestion.publish_rows(missed))
+    return missed
 
 
 def late_rows_backfill(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Append the sales of the 30 days before the saved mark that neither the earlier loader nor this lake has."""
     ingestion = Ingestion(SALES, Lake(spark, lake_dir))
     ingestion.adopt_state(read_settings_files(spark, data_dir, "state_files"))
-    earlier = read_for_parsing(spark, data_dir, "bronze_lines").where(F.col("object_path").startswith(SALES.prefix))
-    landed = earlier.select("line").union(ingestion.lake.bronze.lines(SALES.prefix).select("line"))
-    return backfill(ingestion, read_table(spark, data_dir, SALES.entity), landed, LOOK_BACK)
-
-
-def reset_dataset(contract: Contract, lake: Lake, kafka: bool = False) -> Ingestion:
-    """Drop a dataset's landed lines, its topic's messages and its saved mark; other datasets stay as they are."""
-    lake.bronze.reset(contract.prefix)
-    ingestion = Ingestion(contract, lake, kafka)
-    # State of its own, however empty, keeps an earlier loader's mark from being adopted again.
-    ingestion.state.adopt("{}", origin="reset")
-    return ingestion
+    earlier = under_prefix(read_for_parsing(spark, data_dir, "bronze_lines"), SALES)
+    return backfill(ingestion, read_table(spark, data_dir, SALES.entity), LOOK_BACK, elsewhere=earlier)
 
 
 def dataset_reset_reload(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -67,7 +64,8 @@ def dataset_reset_reload(spark: SparkSession, data_dir: str, lake_dir: str | Non
         Ingestion(SALES, lake).adopt_state(read_settings_files(spark, data_dir, "state_files"))
     before = lake.bronze.lines().selectExpr("object_path", "true AS before")
 
-    ingestion = reset_dataset(SALES, lake)
+    lake.bronze.reset(SALES.prefix)
+    ingestion = Ingestion(SALES, lake)
     ingestion.land(expected=ingestion.publish_table(read_table(spark, data_dir, SALES.entity)))
 
     after = lake.bronze.lines().selectExpr("object_path", "false AS before")

@@ -70,7 +70,7 @@ class Table:
             if whole and not write["nested"]:
                 plain_folders.append(folder)
             elif wanted:
-                scan = reader.parquet(folder).selectExpr(*schema.names)
+                scan = reader.parquet(folder).select(*schema.names)
                 scans.append(scan if whole else scan.where(is_among(_label(commit["partition_by"]), wanted)))
         if plain_folders:
             scans.append(reader.parquet(*plain_folders))

@@ -1,7 +1,7 @@
 """Feed stored history to a streaming job, in several batches and with a restart between them.
 
-This is how a streaming table is first filled, or rebuilt, with the very code that keeps it up to
-date afterwards. Rows are only divided into deliveries; none is added, changed or left out.
+This runs the very writers of a live stream over history. Rows are only divided into deliveries;
+none is added, changed or left out.
 """
 
 from __future__ import annotations

@@ -17,7 +17,6 @@ from lakeferry.plans import ingestion as jobs
 from lakeferry.plans.bronze.rewrite import compact
 from lakeferry.plans.ingestion.dataset import Ingestion
 from lakeferry.plans.ingestion.polling import poll_until_quiet, wall_clock
-from lakeferry.plans.ingestion.repair import reset_dataset
 from lakeferry.plans.ingestion.service import ingest_contracts
 from lakeferry.plans.ingestion.tables import describe_fetches, in_fetches, ingest_whole_table
 from lakeferry.shop import CUSTOMERS, SALES
@@ -233,7 +232,8 @@ def test_a_reset_clears_one_dataset_and_no_other(spark, numbers):
     for ingestion in (numbers, other):
         ingestion.land(ingestion.publish_table(up_to(spark, 5)))
 
-    fresh = reset_dataset(NUMBERS, numbers.lake)
+    numbers.lake.bronze.reset(NUMBERS.prefix)
+    fresh = Ingestion(NUMBERS, numbers.lake)
     fresh.adopt_state({"numbers_load_state.json": '{"last_watermark_value": 99}'})
     assert (landed_ids(fresh), fresh.mark(), fresh.topic.read().count()) == ([], 0, 0)
     fresh.land(fresh.publish_table(up_to(spark, 3)))

@@ -68,16 +68,19 @@ def test_a_growing_database_table_lands_each_row_above_the_mark_once(spark, data
 
 
 def test_a_database_read_is_divided_and_its_filter_runs_in_the_database(spark, database_url):
-    items = [(n, "x", START + timedelta(minutes=n)) for n in range(40)] + [(None, "keyless", None)]
-    insert_items(spark, database_url, items)
+    def rows_per_connection(table):
+        return sorted(count for _, count in rows(table.groupBy(F.spark_partition_id()).count()))
+
+    items = [(n, "x", START + timedelta(minutes=n)) for n in range(200)] + [(None, "keyless", None)]
+    insert_items(spark, database_url, [*items, (-1000, "far from the others", None)])
     whole = LiveSources(spark).table(item_contract(database_url), None)
-    assert "[numPartitions=4]" in plan_of(whole)
-    assert_same_rows(whole, items)
+    assert_same_rows(whole, [*items, (-1000, "far from the others", None)])
+    assert len(rows_per_connection(whole)) == 4 and max(rows_per_connection(whole)) < 70
 
-    contract, mark = item_contract(database_url, BY_UPDATE), items[31][2]
+    contract, mark = item_contract(database_url, BY_UPDATE), items[135][2]
     fresh = above_mark(LiveSources(spark).table(contract, mark), contract, mark)
     assert "GreaterThan(updated_at" in plan_of(fresh)
-    assert sorted(count for _, count in rows(fresh.groupBy(F.spark_partition_id()).count())) == [1, 2, 2, 3]
+    assert rows_per_connection(fresh) == [15, 16, 16, 17]
 
 
 def test_a_span_too_small_to_divide_takes_one_connection():
