@@ -22,7 +22,7 @@ from lakeferry.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 100_000) -> DataFrame:
     """For edges between the columns `a` and `b`: each `node` with its `component`, named by one of its nodes."""
     node_type = edges.schema["a"].dataType.simpleString()
     passes = []

@@ -51,7 +51,11 @@ def typed_records(
         typed = typed.withColumn(name, F.coalesce(name, f"_repair_{name}"))
         repaired |= F.isnotnull(f"_repair_{name}")
 
-    reason = F.when(F.isnull("fields"), "broken_quoting").when(F.size("fields") != len(types), "field_count")
+    reason = (
+        F.when(~F.is_valid_utf8("line"), "not_utf8")
+        .when(F.isnull("fields"), "broken_quoting")
+        .when(F.size("fields") != len(types), "field_count")
+    )
     for name in types:
         if name in widths:
             reason = reason.when(F.length(name) > widths[name], f"long_{name}")

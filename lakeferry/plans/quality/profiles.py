@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeferry.operators.reuse import materialize
 from lakeferry.shop import MONEY, SALES, amount, period_start
 from lakeferry.sources.tables import read_table
 
@@ -95,10 +96,12 @@ def line_value_quantiles(sales: DataFrame) -> DataFrame:
     period = F.struct("country", period_start("month").alias("month_start"))
     sold = sales.where("invoicedate IS NOT NULL AND quantity > 0 AND unitprice > 0")
     lines = sold.select(period.alias("period"), "quantity", amount().alias("value"))
-    estimates = lines.groupBy("period").agg(
-        F.count("*").alias("line_count"),
-        F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("estimates"),
-        F.max("value").cast(MONEY).alias("max_value"),
+    estimates = materialize(
+        lines.groupBy("period").agg(
+            F.count("*").alias("line_count"),
+            F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("estimates"),
+            F.max("value").cast(MONEY).alias("max_value"),
+        )
     )
     # The sketch holds doubles, which keep 15 digits. Prices have ten, so only a quantity of six
     # digits can make a value that has to be looked up again; Parquet statistics skip the rest.

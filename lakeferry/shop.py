@@ -91,13 +91,14 @@ MONEY = "decimal(38,4)"
 
 def topic_contract(topic: str) -> Contract:
     """The topic's contract; an unknown topic declares nothing and lands under its own name."""
+    name = f"topic_{quote(topic, safe='')}"
     return BROKER_DATASETS.get(topic) or Contract(
-        entity=topic,
+        entity=name,
         source_type="topic",
         fields=(),
         primary_keys=(),
         topic=topic,
-        prefix=f"bronze/other/topic-{quote(topic, safe='')}/",
+        prefix=f"bronze/other/{name}/",
         flush_count=DEFAULT_FLUSH_COUNT,
         flush_seconds=DEFAULT_FLUSH_SECONDS,
     )

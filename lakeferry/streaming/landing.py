@@ -81,7 +81,7 @@ def landing_writers(messages: DataFrame, lake: Lake, contract: Contract, event_t
 
 def set_aside_path(lake: Lake, contract: Contract) -> str:
     """The Parquet folder of a dataset's messages that couldn't land, with their original bytes and a `reason`."""
-    return f"{lake.bronze.home(contract.prefix)}/quarantine/{contract.prefix}"
+    return f"{lake.bronze.home(contract.prefix)}/quarantine/{contract.entity}_unlanded"
 
 
 def lines_landed(queries: Sequence[StreamingQuery]) -> int:

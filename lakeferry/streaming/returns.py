@@ -45,8 +45,10 @@ def movements(sales: DataFrame) -> DataFrame:
 
 def check_returns(moved: DataFrame) -> DataFrame:
     """Each instant with returns, with the sales of the span that ends there."""
-    returners = materialize(moved.where("returned > 0").select(*_KEYS).distinct())
-    steps = moved.join(returners, _KEYS, "left_semi").selectExpr(
+    # With periods as long as the span, a sale matters only if its own or the next one has a return.
+    dated = moved.withColumn("period", F.floor(F.unix_date("day") / RETURN_DAYS))
+    relevant = dated.where("returned > 0").selectExpr(*_KEYS, "explode(array(period - 1, period)) AS period")
+    steps = dated.join(materialize(relevant.distinct()), [*_KEYS, "period"], "left_semi").selectExpr(
         *_KEYS,
         f"""stack(2,
             invoicedate, returned, lines, bought,

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -37,9 +35,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as output:
-        result.explain("formatted")
-    return output.getvalue()
+    """What `explain("formatted")` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def files_below(folder: str | Path) -> list[Path]:

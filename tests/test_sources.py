@@ -43,7 +43,7 @@ def item_contract(url, load=None):
 
 
 def ingest_file(spark, tmp_path, name, content, **source):
-    (tmp_path / name).write_bytes(content.encode())
+    (tmp_path / name).write_bytes(content.encode(errors="surrogateescape"))
     text = contract_text("items", ITEM_FIELDS, ["id"], {"file_path": str(tmp_path / name), **source})
     ingestion = Ingestion(parse_contract(text), Lake(spark, str(tmp_path / "lake")))
     ingestion.run(LiveSources(spark))
@@ -109,7 +109,7 @@ def test_a_json_file_lands_its_objects_with_order_types_and_nesting(spark, tmp_p
 
 
 def test_a_csv_file_lands_strings_under_its_own_header(spark, tmp_path):
-    content = 'id|Name\r\n1|""\r\n\r\n2|\r\n3\r\n4|"a|b"|x|\r\n5|"cut\r\n'
+    content = 'id|Name\r\n1|""\r\n\r\n2|\r\n3\r\n4|"a|b"|x|\r\n5|"cut\r\n6|\udca3\r\n'
     ingestion, lines = ingest_file(spark, tmp_path, "items.csv", content, delimiter="|")
     assert list(map(json.loads, lines)) == [
         {"id": "1", "Name": ""},
@@ -117,7 +117,7 @@ def test_a_csv_file_lands_strings_under_its_own_header(spark, tmp_path):
         {"id": "3", "Name": None},
         {"id": "4", "Name": "a|b", "null": ["x", ""]},
     ]
-    assert rows(ingestion.refusals.read().select("position", "reason")) == [(7, "broken_quoting")]
+    assert_same_rows(ingestion.refusals.read().select("position", "reason"), [(7, "broken_quoting"), (8, "not_utf8")])
 
 
 def test_quoted_line_breaks_are_read_if_the_contract_says_so(spark, tmp_path):
