@@ -61,10 +61,10 @@ def shared_baskets(lines: DataFrame, at_least: int, percent: int = 0) -> SharedB
     counted = members.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(bit).alias("bits"))
     items = materialize(_ranked(counted.where(F.col("baskets") >= at_least)))
     slot = f"start + if(baskets > {lane_size}, pmod(xxhash64(basket), baskets), 0)"
-    entry = f"struct(id, ({slot}) div {lane_size} AS lane, baskets > {lane_size} AS spread)"
+    entry = f"struct(id, int(({slot}) div {lane_size}) AS lane, baskets > {lane_size} AS spread)"
     trips = _trips(members.where(bit == 0).join(items, "item").selectExpr("basket", f"{entry} AS entry"))
-    # Lanes are small but costly, so they aren't left to be merged by their size.
-    lanes = trips.repartition(max(cores, occurrences // (4 * lane_size)), "lane").groupBy("lane")
+    # Lanes are small but costly, so they are dealt out in turn rather than merged by their size.
+    lanes = trips.repartitionById(max(cores, occurrences // (4 * lane_size)), "lane").groupBy("lane")
     tallies = lanes.applyInArrow(lambda lane: _tally(lane, at_least), "a long, b long, shared long")
     pairs = tallies.groupBy("a", "b").agg(F.expr(f"sum(shared) + bit_count(a & b & {_LARGE_BASKET_MASK}) AS shared"))
     return SharedBaskets(pairs.where(F.col("shared") >= at_least), items.drop("start"), members, basket_count, at_least)

@@ -80,6 +80,8 @@ def _scan(
     )
     return (
         blocked.unionByName(carried, allowMissingColumns=True)
+        # Stated outright, since the window would also accept rows that are merely divided by their keys.
+        .repartition(*keys, "_block")
         .withColumns({name: combine(name).over(in_block) for name in values})
         .where("_carried IS NULL")
         .drop("_block", "_carried")

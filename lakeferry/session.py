@@ -7,12 +7,18 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# Results depend on these: times carry no zone, and of a repeated JSON name the last one counts.
+# Results depend on these.
 REQUIRED_SETTINGS = {
+    # Times carry no zone, and of a repeated JSON name the last one counts.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # In Spark 4.1 a union over unions can claim a partitioning that it doesn't keep, which breaks groups apart.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
+# Spark otherwise leaves a hot key unsplit whenever the next step groups by the join's own keys.
+DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # Spark's own sizes suit a cluster. On one machine the data is small but often feeds hundreds of day
 # folders, so smaller pieces keep every core busy, and folders are listed without starting a job.
 SINGLE_MACHINE_DEFAULTS = {
@@ -35,11 +41,13 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to an existing session; tuning that the user chose is left alone."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    defaults = DEFAULTS
     if runs_on_one_machine(spark):
         cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        for key, value in (SINGLE_MACHINE_DEFAULTS | cores).items():
-            if spark.conf.get(key, None) is None:
-                spark.conf.set(key, value)
+        defaults = DEFAULTS | SINGLE_MACHINE_DEFAULTS | cores
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -8,8 +8,7 @@ import pytest
 
 from lakeferry.session import build_session
 from tests import odd_shop
-
-ODD_SHOP = "odd_shop"
+from tests.odd_shop import ODD_SHOP
 
 
 def pytest_addoption(parser):

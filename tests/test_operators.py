@@ -15,6 +15,7 @@ from lakeferry.operators.cooccurrence import shared_baskets
 from lakeferry.operators.itemsets import frequent_itemsets
 from lakeferry.operators.latest import latest
 from lakeferry.operators.quantiles import cumulative_counts, percentiles
+from lakeferry.operators.reuse import materialize
 from lakeferry.operators.running import max_before, running_sum
 from lakeferry.operators.upsert import upsert
 from lakeferry.sources.literals import local_frame
@@ -34,6 +35,15 @@ def test_running_values_equal_those_of_a_whole_window(spark):
     assert_same_rows(result, rows(expected))
 
 
+def test_running_values_carry_across_blocks_after_a_shuffled_join_of_a_union(spark, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = materialize(spark.range(200).selectExpr("id % 10 AS key", "id AS n"))
+    both_halves = stored.where("n % 20 < 10").union(stored.where("n % 20 >= 10"))
+    joined = both_halves.join(materialize(stored.groupBy("key").count()), "key", "left_semi")
+    counted = running_sum(joined, {"position": F.lit(1)}, ["key"], F.expr("n div 30"), ["n"])
+    assert_same_rows(counted, [(n % 10, n, n // 10 + 1) for n in range(200)])
+
+
 def test_latest_takes_a_whole_row_and_puts_nulls_first(spark):
     values = [("a", None, "x"), ("a", 2, None), ("a", 1, "y"), (None, 1, "z")]
     frame = local_frame(spark, values, "k string, n int, v string")
