@@ -106,7 +106,9 @@ class Contract:
     @property
     def event_time(self) -> str | None:
         """The field whose date files a line in the lake; without one, lines go by their load date."""
-        return self.watermark.column if self.watermark and self.watermark.kind == "timestamp" else None
+        if self.watermark is None or self.watermark.kind != "timestamp":
+            return None
+        return next((name for name in self.columns if name.lower() == self.watermark.column.lower()), None)
 
 
 def parse_contract(text: str) -> Contract:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from lakeferry.functions.text import to_decimal, to_integer, to_type
 from lakeferry.operators.reuse import with_computed
 
+MEMBERS = "_members"
+
 
 def sealed(text: Column) -> Column:
     """The JSON array [TEXT,[SEAL]], where the seal is a hash of the text.
@@ -41,13 +43,18 @@ def object_shape(names: Iterable[str]) -> str:
 
 
 def with_members(rows: DataFrame, text: Column, names: Iterable[str]) -> DataFrame:
-    """Add `members`, a struct of the named members as variants; null unless `text` is a JSON object."""
-    return with_json(rows, "members", text, object_shape(names))
+    """Add the column MEMBERS, a struct of the named members as variants; null unless `text` is a JSON object."""
+    return with_json(rows, MEMBERS, text, object_shape(names))
 
 
 def member(name: str) -> Column:
     """One of the members that `with_members` extracted."""
-    return F.col("members")[name]
+    return F.col(MEMBERS)[name]
+
+
+def is_object() -> Column:
+    """Whether the text that `with_members` read is a JSON object."""
+    return F.isnotnull(MEMBERS)
 
 
 def is_missing(value: Column) -> Column:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from lakeferry.contracts import Contract
 from lakeferry.functions.json_values import (
+    MEMBERS,
     is_missing,
+    is_object,
     json_integer_or_digits,
     json_typed,
     member,
@@ -25,7 +27,7 @@ Readers = Mapping[str, Callable[[Column], Column]]
 
 
 def with_fields(rows: DataFrame, text: Column, contract: Contract, readers: Readers | None = None) -> DataFrame:
-    """Add the raw `members` of a JSON object, and a typed column for each field of the contract.
+    """Add the raw members of a JSON object, and a typed column for each field of the contract.
 
     A member that doesn't fit its type gives null. `readers` replaces the rule for single fields.
     """
@@ -40,7 +42,7 @@ def with_fields(rows: DataFrame, text: Column, contract: Contract, readers: Read
 def with_event_time(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add `event_time`: the named member if `text` is a JSON object and it holds an ISO time, else null."""
     parsed = with_members(rows, text, [name])
-    return parsed.withColumn("event_time", json_typed(member(name), "timestamp_ntz")).drop("members")
+    return parsed.withColumn("event_time", json_typed(member(name), "timestamp_ntz")).drop(MEMBERS)
 
 
 def keeps_contract(contract: Contract) -> Column:
@@ -66,7 +68,7 @@ def split_by_contract(
     """
     optional_integers = (f.name for f in contract.fields if f.spark_type == "int" and f.name not in contract.required)
     readers = {**dict.fromkeys(optional_integers, json_integer_or_digits), **(readers or {})}
-    typed = with_fields(rows, utf8_text(F.col(payload)), contract, readers).drop("members")
+    typed = with_fields(rows, utf8_text(F.col(payload)), contract, readers).drop(MEMBERS)
     marked = typed.withColumn("_accepted", keeps_contract(contract))
     checked = materialize(marked.withColumn(payload, F.expr(f"if(_accepted, NULL, {payload})")))
     rejected = _with_reason(checked.where("NOT _accepted"), payload, contract)
@@ -80,16 +82,16 @@ def _with_reason(rejected: DataFrame, payload: str, contract: Contract) -> DataF
     """
     text = utf8_text(F.col(payload))
     members = F.try_variant_get("_value", "$", object_shape(contract.required))
-    examined = with_computed(with_json(rejected, "_value", text), {"members": members})
+    examined = with_computed(with_json(rejected, "_value", text), {MEMBERS: members})
     missing = F.coalesce(*(F.when(is_missing(member(name)), name) for name in contract.required))
     mistyped = F.coalesce(*(F.when(F.isnull(name), name) for name in contract.required))
     reason = (
         F.when(F.isnull(payload) | (F.length(payload) == 0), "no_value")
         .when(text.isNull(), "not_utf8")
         .when(F.isnull("_value"), "not_json")
-        .when(F.isnull("members"), "not_object")
+        .when(~is_object(), "not_object")
         .when(missing.isNotNull(), "missing_field")
         .otherwise("bad_type")
     )
-    field_name = F.when(F.isnotnull("members"), F.coalesce(missing, mistyped))
+    field_name = F.when(is_object(), F.coalesce(missing, mistyped))
     return examined.withColumns({"reason": reason, "field_name": field_name})

@@ -89,7 +89,7 @@ def count_on_both_sides(table: DataFrame, lines: DataFrame, contract: Contract)
 
 
 def source_bronze_reconciliation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Reconcile the sales with their landed lines record by record; stores the differences, returns days' totals."""
+    """Reconcile the sales with their landed lines record by record, storing the differences; returns day totals."""
     sales, lines = read_table(spark, data_dir, SALES.entity), read_for_parsing(spark, data_dir, "bronze_lines")
     records = materialize(count_on_both_sides(sales, lines, SALES)).selectExpr(
         "*",

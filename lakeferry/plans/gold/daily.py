@@ -15,6 +15,7 @@ from lakeferry.sources.tables import read_for_parsing, read_table
 from lakeferry.storage.lake import Lake
 from lakeferry.storage.table import Table
 
+# The daily revenue table is first built from the rows loaded before this time.
 FIRST_BUILD_BEFORE = datetime(2024, 12, 1)
 
 _DAY_AND_COUNTRY = ["sale_date", "country"]

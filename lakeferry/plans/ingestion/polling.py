@@ -22,7 +22,9 @@ from lakeferry.streaming.runner import drain, in_background, raise_if_failed
 
 log = logging.getLogger(__name__)
 
+# Polling ends after this many empty polls in a row.
 MAX_EMPTY_POLLS = 5
+
 FIRST_QUARTERLY_POLL = datetime(2023, 4, 1)
 
 _POLL_SCHEMA = (

@@ -14,6 +14,7 @@ from lakeferry.sources.tables import read_table
 from lakeferry.storage.lake import Lake
 from lakeferry.storage.table import Table
 
+# Rows loaded before this time make the starting table; later ones are merged into it.
 MERGES_BEGIN = datetime(2024, 10, 1)
 
 # A key's newest row is the greatest by these columns; those after the first only break ties.

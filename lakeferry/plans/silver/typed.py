@@ -16,25 +16,31 @@ from lakeferry.storage.lake import Lake
 # Of two landed lines, the later one is the greater by these columns.
 LANDING_ORDER = ["landed_at", "object_path", "line_no"]
 
+PARTITION_DATE = "partition_date"
+
 
 def build_silver(lines: DataFrame, lake: Lake, contract: Contract, readers: Readers | None = None) -> DataFrame:
     """Store each key's last landed line that keeps the contract, and quarantine the lines that don't.
 
-    `versions` counts a key's good lines. The table is divided by `event_date` if the contract has an event time.
+    `versions` counts a key's good lines. If the contract has an event time, its date divides the table.
     """
-    accepted, rejected = split_by_contract(under_prefix(lines, contract), "line", contract, readers)
-    lake.table(f"quarantine/{contract.entity}_lines").replace(rejected)
-    newest = latest(accepted, contract.primary_keys, LANDING_ORDER, count_as="versions")
+    # Set apart, since a contract may well have fields called line or line_no.
+    own = under_prefix(lines, contract).select(F.struct(*LANDING_ORDER).alias("_landed"), F.col("line").alias("_line"))
+    accepted, rejected = split_by_contract(own, "_line", contract, readers)
+    lake.table(f"quarantine/{contract.entity}_lines").replace(
+        rejected.selectExpr("_landed.*", "_line AS line", "reason", "field_name")
+    )
+    newest = latest(accepted, contract.primary_keys, ["_landed"], count_as="versions")
     name, silver = f"silver/{contract.entity}", newest.select(*contract.columns, "versions")
     if contract.event_time is None:
         return lake.store(name, silver)
-    return lake.store(name, silver.withColumn("event_date", F.to_date(contract.event_time)), partition_by="event_date")
+    return lake.store(name, silver.select("*", F.to_date(contract.event_time).alias(PARTITION_DATE)), PARTITION_DATE)
 
 
 def silver_transactions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build the silver sales table from the landed lines, divided by invoice date."""
     lines = read_for_parsing(spark, data_dir, "bronze_lines")
-    return build_silver(lines, Lake(spark, lake_dir), SALES).drop("event_date")
+    return build_silver(lines, Lake(spark, lake_dir), SALES).drop(PARTITION_DATE)
 
 
 def silver_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from lakeferry.sources.tables import read_table
 
 ship_with_tasks(__name__)
 
+# How many messages of a topic a peek shows, and how much of each.
 PEEK_MESSAGES = 10
 PREVIEW_CHARACTERS = 500
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.contracts import Contract
 from lakeferry.functions.encoding import json_object
-from lakeferry.functions.json_values import object_shape, with_json, with_members
+from lakeferry.functions.json_values import MEMBERS, is_object, object_shape, with_json, with_members
 from lakeferry.functions.text import micros, utf8_text
 from lakeferry.operators.conform import with_event_time
 from lakeferry.operators.quantiles import cumulative_counts, percentiles
@@ -60,7 +60,7 @@ def key_faults(messages: DataFrame, contract: Contract) -> DataFrame:
     """
     keys = contract.primary_keys
     keyed = with_json(on_topic(messages, contract), "key", utf8_text(F.col("msg_key")), object_shape(keys))
-    records = with_members(keyed, utf8_text(F.col("msg_value")), keys).where("members IS NOT NULL")
+    records = with_members(keyed, utf8_text(F.col("msg_value")), keys).where(is_object())
 
     def as_json(side: str) -> Column:
         return json_object({name: F.col(side)[name] for name in keys})
@@ -69,7 +69,7 @@ def key_faults(messages: DataFrame, contract: Contract) -> DataFrame:
         F.expr("count(*) AS records"),
         F.expr("count_if(coalesce(length(msg_key), 0) = 0) AS keyless"),
         F.expr("count_if(length(msg_key) > 0 AND key IS NULL) AS foreign_key"),
-        F.count_if(F.isnotnull("key") & (as_json("key") != as_json("members"))).alias("mismatched_key"),
+        F.count_if(F.isnotnull("key") & (as_json("key") != as_json(MEMBERS))).alias("mismatched_key"),
     )
 
 

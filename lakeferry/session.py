@@ -28,6 +28,9 @@ SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
+# On a local disk Hadoop would put a hidden .crc file beside every file, which doubles the cost of landing.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -41,11 +44,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to an existing session; tuning that the user chose is left alone."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    defaults = DEFAULTS
-    if runs_on_one_machine(spark):
-        cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        defaults = DEFAULTS | SINGLE_MACHINE_DEFAULTS | cores
-    for key, value in defaults.items():
+    for key, value in _defaults(spark).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -69,3 +68,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors needn't have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _defaults(spark: SparkSession) -> dict[str, str]:
+    if not runs_on_one_machine(spark):
+        return DEFAULTS
+    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    has_own_file_system = spark._jsc.hadoopConfiguration().get("fs.file.impl") is not None
+    return DEFAULTS | SINGLE_MACHINE_DEFAULTS | cores | ({} if has_own_file_system else NO_CHECKSUM_FILES)

@@ -35,13 +35,6 @@ def gathered(rows: DataFrame, *by: str) -> DataFrame:
     return rows.hint("rebalance", max(shuffle_tasks(rows.sparkSession), 256), *by)
 
 
-def without_checksum_files(spark: SparkSession) -> dict[str, str]:
-    """Writer options that keep Hadoop from putting a hidden .crc file beside every file on a local or NFS disk."""
-    if spark._jsc.hadoopConfiguration().get("fs.file.impl") or spark.conf.get("fs.file.impl", None):
-        return {}
-    return {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
-
 class Folder:
     """A folder, which needn't exist yet. Names are relative to it."""
 

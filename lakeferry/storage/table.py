@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from lakeferry.errors import SourceError
 from lakeferry.sources.literals import is_among, local_frame
-from lakeferry.storage.files import gathered, unique_name, without_checksum_files
+from lakeferry.storage.files import gathered, unique_name
 from lakeferry.storage.journal import Journal
 
 
@@ -104,16 +104,15 @@ class Table:
 
     def _write(self, rows: DataFrame, version: int) -> dict:
         folder = unique_name(f"v{version + 1}")
-        options = without_checksum_files(self.spark)
         if self.partition_by is None:
-            rows.write.options(**options).parquet(f"{self.path}/{folder}")
+            rows.write.parquet(f"{self.path}/{folder}")
             return {"folder": folder, "nested": False, "current": [], "written": 0}
         nesting = [self.partition_by] if self._partition_folders else []
         if nesting:
             rows = gathered(rows, *nesting)
         written = Observation()
         observed = rows.observe(written, F.expr(f"to_json(collect_set({_label(self.partition_by)})) AS labels"))
-        observed.write.options(**options).partitionBy(*nesting).parquet(f"{self.path}/{folder}")
+        observed.write.partitionBy(*nesting).parquet(f"{self.path}/{folder}")
         labels = sorted(json.loads(written.get["labels"]))
         return {"folder": folder, "nested": bool(nesting), "current": labels, "written": len(labels)}
 

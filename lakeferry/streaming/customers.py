@@ -7,7 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.json_values import json_identifier, json_string, member, object_shape, with_json, with_members
+from lakeferry.functions.json_values import (
+    is_object,
+    json_identifier,
+    json_string,
+    member,
+    object_shape,
+    with_json,
+    with_members,
+)
 from lakeferry.functions.text import utf8_text
 from lakeferry.operators.conform import with_fields
 from lakeferry.operators.reuse import cached, materialize
@@ -34,7 +42,7 @@ def customer_changes(messages: DataFrame) -> DataFrame:
     """CRM messages with the id from their key, typed attributes, whether they delete, and a `reason` if unusable."""
     keyed = with_json(messages, "key", utf8_text(F.col("msg_key")), object_shape(CUSTOMERS.primary_keys))
     customer_id = json_string(F.col("key.customer_id"))
-    unreadable = F.expr("msg_value IS NOT NULL AND members IS NULL")
+    unreadable = F.isnotnull("msg_value") & ~is_object()
     return with_fields(keyed, utf8_text(F.col("msg_value")), CUSTOMERS).select(
         *messages.columns,
         customer_id.alias("customer_id"),
@@ -80,7 +88,7 @@ def with_buyers(messages: DataFrame, crm: DataFrame) -> DataFrame:
     # Worked out once, rather than in every micro-batch.
     buyers = materialize(current_customers(crm, BUYER_ATTRIBUTES))
     objects = with_members(messages, utf8_text(F.col("msg_value")), [*SALES.primary_keys, "customerid"])
-    sales = objects.where("members IS NOT NULL").select(
+    sales = objects.where(is_object()).select(
         "partition_id",
         "msg_offset",
         *(json_string(member(name)).alias(name) for name in SALES.primary_keys),
@@ -110,7 +118,7 @@ def ingest_arrivals(files: DataFrame, lake: Lake) -> Writers:
 
 
 def stream_file_arrivals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Ingest the CRM's files once each, in their order of arrival and across restarts; returns the ledger."""
+    """Ingest the CRM's files once each as they arrive, across restarts; returns the ledger."""
     lake = Lake(spark, lake_dir)
     replay = replay_table(lake, FILE_LEDGER, data_dir, "crm_files", deliveries=3)
     replay.run(ingest_arrivals(replay.stream, lake))

@@ -19,11 +19,12 @@ from lakeferry.operators.reuse import materialize
 from lakeferry.shop import SALES, topic_contract
 from lakeferry.sources.tables import read_table, stream_table
 from lakeferry.sources.topics import PARTITION
-from lakeferry.storage.files import gathered, without_checksum_files
+from lakeferry.storage.files import gathered
 from lakeferry.storage.lake import Lake
 from lakeferry.streaming.replay import replay_table
 from lakeferry.streaming.runner import Writers, drain
 
+# The consumer group of the loader that this library takes over from.
 LANDING_GROUP = "s3_ingestion_group"
 
 _FILES_PER_RUN = 8
@@ -48,7 +49,6 @@ def line_writer(lines: DataFrame, lake: Lake, contract: Contract) -> DataStreamW
         path=f"{home}/{contract.prefix}",
         checkpointLocation=f"{home}/_checkpoints/{contract.prefix}lines",
         maxRecordsPerFile=contract.flush_count,
-        **without_checksum_files(lake.spark),
     )
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.json_values import with_members
+from lakeferry.functions.json_values import is_object, with_members
 from lakeferry.functions.text import utf8_text
 from lakeferry.operators.upsert import upsert
 from lakeferry.shop import SALES, money_sum, priced_lines
@@ -52,7 +52,7 @@ def hourly_sales(sales: DataFrame) -> DataFrame:
 
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Stream the sales in their order of loading into the hourly table, and return it."""
+    """Stream the loaded sales into hourly figures per country, counting late rows apart."""
     lake = Lake(spark, lake_dir)
     columns = ["invoicedate", "quantity", "unitprice", "country", "loaded_at"]
     replay = replay_table(lake, HOURLY_SALES, data_dir, SALES.entity, lambda sales: sales.select(*columns))
@@ -62,12 +62,12 @@ def stream_hourly_sales(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 def message_quality(messages: DataFrame) -> DataFrame:
     """Per topic and sliding hour: deletions, unreadable and keyless messages, and an alert above 1% unreadable."""
-    flags = with_members(messages, utf8_text(F.col("msg_value")), names=[]).selectExpr(
+    flags = with_members(messages, utf8_text(F.col("msg_value")), names=[]).select(
         "topic",
         "broker_ts",
-        "msg_value IS NULL AS deletions",
-        "msg_value IS NOT NULL AND members IS NULL AS unreadable",
-        "coalesce(length(msg_key), 0) = 0 AS keyless",
+        F.isnull("msg_value").alias("deletions"),
+        (F.isnotnull("msg_value") & ~is_object()).alias("unreadable"),
+        F.expr("coalesce(length(msg_key), 0) = 0 AS keyless"),
     )
     kinds = ["deletions", "unreadable", "keyless"]
     counts = flags.groupBy("topic", F.window("broker_ts", "1 hour", "15 minutes")).agg(
@@ -78,7 +78,7 @@ def message_quality(messages: DataFrame) -> DataFrame:
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Stream the topics into the table of window counts, and return it."""
+    """Watch the topics for unreadable or keyless messages in sliding hours, with an alert above 1%."""
     lake = Lake(spark, lake_dir)
     replay = replay_table(lake, MESSAGE_QUALITY, data_dir, "topic_messages")
     replay.run(keep_stored(message_quality(replay.stream), lake, MESSAGE_QUALITY, "window_start", ["topic"]))

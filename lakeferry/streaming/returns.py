@@ -21,6 +21,7 @@ from lakeferry.streaming.runner import Writers, is_new_batch
 RETURN_CHECKS = "audit/return_checks"
 MOVEMENTS = "silver/customer_movements"
 
+# Sales count for returns within this many days, and rows only if they were loaded within that many.
 RETURN_DAYS = 30
 LATEST_LOAD_DAYS = 7
 
@@ -85,7 +86,7 @@ def watch_returns(sales: DataFrame, lake: Lake) -> Writers:
 
 
 def stream_return_check(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Stream the sales in their order of loading, and flag the returns that exceed recent purchases."""
+    """Stream the loaded sales, and flag the returns that exceed recent purchases."""
     lake = Lake(spark, lake_dir)
     columns = [*_KEYS, "invoicedate", "quantity", "loaded_at"]
     replay = replay_table(lake, RETURN_CHECKS, data_dir, SALES.entity, lambda sales: sales.select(*columns))

@@ -1,3 +1,5 @@
+"""The commands, from files on disk to their exit codes. All records and broken files are made up for the tests."""
+
 import pytest
 
 from lakeferry.cli import main

@@ -1,3 +1,5 @@
+"""Reading and validating contracts. The broken and hostile texts here are made up for the tests."""
+
 from datetime import datetime
 from pathlib import Path
 

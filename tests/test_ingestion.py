@@ -262,6 +262,7 @@ def test_fetches_are_in_order_and_flag_split_ties(spark):
 
 
 def test_a_bulk_load_reports_refused_files_and_replaces_the_table(spark, tmp_path, lake_dir):
+    # These till records, good and damaged, are made up for the test.
     good = "1,A,,2,2023-01-01 08:09:00,1.85,,Norvalia"
     files = {"a.csv": [good, good], "b.csv": [good, good.replace("1.85", "£1.85"), ""], "c.csv": ['1,"cut']}
     lines = [(name, n, line) for name, body in files.items() for n, line in enumerate(["Any,Header", *body], start=1)]
