@@ -2,7 +2,8 @@
 
 A single product's weeks are too noisy to show a season, but the shop's are not. So a forecast is
 the product's recent share of all units, times the shop's recent weekly level, times the change
-that the same weeks showed a year ago.
+that the same weeks showed a year ago. Bulk orders pull such a mean above the typical week, where
+absolute error is least, so it is scaled by the factor that would have been best in the weeks before.
 """
 
 from __future__ import annotations
@@ -23,12 +24,11 @@ _HALF_LIFE_WEEKS = 8
 _LEVEL_WEEKS = 4
 _YEAR_IN_WEEKS = 52
 
-# Bulk orders pull the mean above a typical week, and absolute error is least at the typical one.
-# Backtests on the summer and autumn before the forecast put it at about this part of the mean.
-_TYPICAL_TO_MEAN = 0.8
+# The factors that a backtest chooses from, in per cent.
+_PERCENTS = range(5, 151, 5)
 
 
-def expected_totals(totals: dict[int, int], weeks: int) -> list[float]:
+def expected_totals(totals: dict[int, int], weeks: int, max_season: float) -> list[float]:
     """The shop's expected units in weeks 0, 1, ..., from its units in weeks -1, -2, ..."""
 
     def level_before(week: int) -> float:
@@ -36,32 +36,50 @@ def expected_totals(totals: dict[int, int], weeks: int) -> list[float]:
 
     def season(week: int) -> float:
         then = level_before(-_YEAR_IN_WEEKS)
-        return min(max(totals.get(week - _YEAR_IN_WEEKS, 0) / then, 0.5), 2.0) if then else 1.0
+        return min(max(totals.get(week - _YEAR_IN_WEEKS, 0) / then, 1 / max_season), max_season) if then else 1.0
 
     return [level_before(0) * season(week) for week in range(weeks)]
 
 
-def forecast_demand(sales: DataFrame, first_week: date, weeks: int = 4) -> DataFrame:
-    """Forecast and actual units in the weeks from `first_week`, for every product that sold before it."""
-    week = F.floor(F.datediff(F.to_date("invoicedate"), F.lit(first_week)) / 7).cast("int").alias("week")
-    sold = sales.where("stockcode IS NOT NULL AND invoicedate IS NOT NULL AND quantity > 0")
-    weekly = materialize(sold.groupBy("stockcode", week).agg(F.sum("quantity").alias("units")))
+def mean_forecasts(weekly: DataFrame, weeks: int, max_season: float) -> DataFrame:
+    """For each product that sold before week 0, its `expected` and its real `units` in each `week` from there."""
     history = weekly.where("week < 0")
-
     # The shop's own series has one number per week.
     totals = dict(history.groupBy("week").sum("units").collect())
     faded_total = sum(units * 0.5 ** (-past / _HALF_LIFE_WEEKS) for past, units in sorted(totals.items())) or 1.0
-    factors = [_TYPICAL_TO_MEAN * total / faded_total for total in expected_totals(totals, weeks)]
+    factors = [total / faded_total for total in expected_totals(totals, weeks, max_season)]
 
     # Summed as decimals, which gives the same result in any order.
     faded = F.expr(f"double(sum(CAST(units * pow(0.5, -week / {_HALF_LIFE_WEEKS}) AS decimal(28,8)))) AS faded")
     products = history.groupBy("stockcode").agg(faded)
     forecasts = products.select("*", F.posexplode(F.lit(factors)).alias("week", "factor"))
-    return forecasts.join(weekly.where("week >= 0"), ["stockcode", "week"], "left").select(
+    return forecasts.join(weekly.where("week >= 0"), ["stockcode", "week"], "left").selectExpr(
+        "stockcode", "week", "faded * factor AS expected", "coalesce(units, 0) AS units"
+    )
+
+
+def best_factor(backtest: DataFrame) -> float:
+    """The multiple of the `expected` units with the least absolute error; the nearest to 1 among equals."""
+    errors = (F.expr(f"sum(CAST(abs(units - expected * {percent} / 100) AS decimal(28,4)))") for percent in _PERCENTS)
+    scored = zip(backtest.agg(*errors).first(), _PERCENTS)
+    return min(scored, key=lambda pair: (pair[0] or 0, abs(pair[1] - 100)))[1] / 100
+
+
+def forecast_demand(sales: DataFrame, first_week: date, weeks: int = 4, max_season: float = 2.0) -> DataFrame:
+    """Forecast and actual units in the weeks from `first_week`, for every product that sold before it.
+
+    Last year's season multiplies or divides the level by `max_season` at most, since one huge order can make a week.
+    """
+    week = F.floor(F.datediff(F.to_date("invoicedate"), F.lit(first_week)) / 7).cast("int").alias("week")
+    sold = sales.where("stockcode IS NOT NULL AND invoicedate IS NOT NULL AND quantity > 0")
+    weekly = materialize(sold.groupBy("stockcode", week).agg(F.sum("quantity").alias("units")))
+    one_horizon_earlier = weekly.where("week < 0").withColumn("week", F.col("week") + weeks)
+    factor = best_factor(mean_forecasts(one_horizon_earlier, weeks, max_season))
+    return mean_forecasts(weekly, weeks, max_season).select(
         "stockcode",
         F.date_add(F.lit(first_week), F.col("week") * 7).alias("week_start"),
-        F.expr("coalesce(units, 0) AS actual_units"),
-        F.expr("faded * factor AS forecast_units"),
+        F.col("units").alias("actual_units"),
+        (F.col("expected") * factor).alias("forecast_units"),
     )
 
 

@@ -22,21 +22,16 @@ from lakeferry.sources.tables import read_table
 
 CUTOFF = datetime(2024, 10, 1)
 
-TASTE_GROUPS = 32
-
-# Products are hashed into this many features, which bounds the model and each customer's vector.
-_FEATURES = 2**14
-
 # A group's ranking leans on the whole shop's as if that were this many more of its members.
 _PRIOR_CUSTOMERS = 20
 
 
-def taste_groups(owned: DataFrame, groups: int, seed: int) -> DataFrame:
+def taste_groups(owned: DataFrame, groups: int, features: int, iterations: int, seed: int) -> DataFrame:
     """Each customer's `taste` group and number of `products`, by k-means on the cosine between their products."""
-    terms = F.expr(f"collect_set(pmod(xxhash64(stockcode), {_FEATURES})) AS terms")
+    terms = F.expr(f"collect_set(pmod(xxhash64(stockcode), {features})) AS terms")
     profiles = owned.groupBy("customerid").agg(terms, F.count("*").alias("products"))
-    points = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True).transform(profiles)
-    clustering = KMeans(k=groups, seed=seed, maxIter=8, initMode="random", distanceMeasure="cosine")
+    points = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True).transform(profiles)
+    clustering = KMeans(k=groups, seed=seed, maxIter=iterations, initMode="random", distanceMeasure="cosine")
     with cached(in_fixed_order(points.drop("terms"), "customerid")) as customers:
         grouped = clustering.fit(customers).transform(customers)
         return materialize(grouped.selectExpr("customerid", "prediction AS taste", "products"))
@@ -58,13 +53,25 @@ def group_rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:
     return numbered(blocked, "rank", ["taste"], F.col("block"), order).drop("block")
 
 
-def recommend(sales: DataFrame, cutoff: datetime, count: int = 10, seed: int = 1) -> DataFrame:
-    """For each customer, the `count` best-scored products that others but not they bought before the cutoff."""
+def recommend(
+    sales: DataFrame,
+    cutoff: datetime,
+    count: int = 10,
+    seed: int = 1,
+    groups: int = 32,
+    features: int = 2**14,
+    iterations: int = 8,
+) -> DataFrame:
+    """For each customer, the `count` best-scored products that others but not they bought before the cutoff.
+
+    K-means finds the taste `groups` in at most so many `iterations`. For that step alone, products are
+    hashed into `features` dimensions, which bounds the model; all customers and products take part.
+    """
     earlier = purchases(sales).where(F.col("invoicedate") < literal(cutoff))
     owned = materialize(earlier.select("customerid", "stockcode").dropna().distinct())
     if owned.isEmpty():
         return owned.selectExpr("customerid", "1 AS place", "stockcode", "0D AS score")
-    customers = taste_groups(owned, TASTE_GROUPS, seed)
+    customers = taste_groups(owned, groups, features, iterations, seed)
     reach = customers.selectExpr("customerid", "taste", f"explode(sequence(1, products + {count})) AS rank")
     candidates = reach.join(materialize(group_rankings(owned, customers)), ["taste", "rank"])
     new = candidates.join(owned, ["customerid", "stockcode"], "left_anti")

@@ -19,9 +19,6 @@ from lakeferry.sources.tables import read_table
 CUTOFF = date(2024, 10, 1)
 HORIZON_DAYS = 90
 
-# Training looks back this many horizons, which covers the seasons of a year.
-_EARLIER_CUTOFFS = 4
-
 _FEATURES = (
     "recency",
     "tenure",
@@ -34,18 +31,18 @@ _FEATURES = (
 )
 
 
-def customer_snapshots(sales: DataFrame, cutoff: date) -> DataFrame:
+def customer_snapshots(sales: DataFrame, cutoff: date, earlier_cutoffs: int) -> DataFrame:
     """Each customer as known at the cutoff (`step` 0) and at whole horizons before it, and if they `bought_again`."""
     visits = purchases(sales).groupBy("customerid", F.to_date("invoicedate").alias("day"))
     aged = (
         visits.agg(F.max("invoicedate").alias("time"))
-        .withColumn("step", F.explode(F.lit(list(range(_EARLIER_CUTOFFS + 1)))))
+        .withColumn("step", F.explode(F.lit(list(range(earlier_cutoffs + 1)))))
         .withColumn("age", F.datediff(F.lit(cutoff), "day") - F.col("step") * HORIZON_DAYS)
     )
     snapshots = aged.groupBy("customerid", "step").agg(
         F.expr("max(time) FILTER (WHERE age > 0) AS last_purchase"),
         F.expr("min(age) FILTER (WHERE age > 0) AS recency"),
-        F.expr("least(max(age), 730) AS tenure"),
+        F.expr("max(age) AS tenure"),
         F.expr("count_if(age > 0) AS visits"),
         F.expr(f"count_if(age BETWEEN 1 AND {HORIZON_DAYS}) AS visits_in_horizon"),
         F.expr("count_if(age BETWEEN 1 AND 365) AS visits_in_year"),
@@ -56,10 +53,14 @@ def customer_snapshots(sales: DataFrame, cutoff: date) -> DataFrame:
     return snapshots.where("visits > 0")
 
 
-def score_repeat_purchases(sales: DataFrame, cutoff: date) -> DataFrame:
-    """Per customer with a purchase before the cutoff: the predicted `probability`, and what really happened."""
+def score_repeat_purchases(sales: DataFrame, cutoff: date, earlier_cutoffs: int = 4) -> DataFrame:
+    """Per customer with a purchase before the cutoff: the predicted `probability`, and what really happened.
+
+    Each customer gives at most `earlier_cutoffs` labelled rows, one horizon apart; four cover the seasons
+    of a year. The features of each row use the customer's whole history.
+    """
     features = [F.expr(f"log1p({feature})") for feature in _FEATURES]
-    snapshots = materialize(customer_snapshots(sales, cutoff))
+    snapshots = materialize(customer_snapshots(sales, cutoff, earlier_cutoffs))
     examples = snapshots.where("step > 0")
     count, repeats = examples.agg(F.count("*"), F.count_if("bought_again")).first()
     probability = F.lit((repeats + 1) / (count + 2))
