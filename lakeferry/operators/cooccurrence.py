@@ -1,13 +1,11 @@
-"""Exact counts of the baskets that two items share, without listing the pairs in each basket.
+"""Exact counts of the baskets that two items share.
 
-Items are ranked from frequent to rare, and a pair is counted at its rarer item. The ranking is cut
-into lanes with equally many item occurrences. A basket travels once to each lane that it has an
-item in, as an array, and the lane's task keeps one tally per item and returns only the partners
-that reach the threshold. An item with more baskets than fit a lane is spread over several, whose
-tallies are added up afterwards; such an item has only the few more frequent ones as partners.
+Items that are too rare by themselves are dropped first, and the others get integer ids. A basket's
+ids are gathered in chunks of bounded size, so a large basket is spread over many tasks. Pairs exist only
+inside generated code: each task adds up its own, and shuffles one row per distinct pair.
 
 A pair that shares k baskets shares one outside any k - 1 chosen baskets. So the largest baskets,
-whose cost would be quadratic, don't travel at all: each is one bit in the ids of its items.
+whose cost would be quadratic, aren't paired at all: each is one bit in the ids of its items.
 """
 
 from __future__ import annotations
@@ -15,22 +13,15 @@ from __future__ import annotations
 from math import ceil
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.operators.reuse import materialize
-from lakeferry.operators.running import running_sum
-from lakeferry.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-MAX_LANE_OCCURRENCES = 250_000
+from lakeferry.operators.running import numbered
+from lakeferry.session import shuffle_tasks
 
 _LARGE_BASKET_BITS = 4
 _LARGE_BASKET_MASK = 2**_LARGE_BASKET_BITS - 1
-_BITS_SET = np.array([bits.bit_count() for bits in range(_LARGE_BASKET_MASK + 1)])
 
 
 class SharedBaskets(NamedTuple):
@@ -47,70 +38,42 @@ class SharedBaskets(NamedTuple):
     threshold: int
 
 
-def shared_baskets(lines: DataFrame, at_least: int, percent: int = 0) -> SharedBaskets:
+def shared_baskets(lines: DataFrame, at_least: int, percent: int = 0, chunk_items: int = 512) -> SharedBaskets:
     """The pairs of items that share `at_least` so many baskets and `percent` of all, from non-null basket and item."""
     members = materialize(lines.select("basket", "item").distinct())
-    sizes = members.groupBy("basket").count()
-    basket_count, occurrences = sizes.agg(F.count("*"), F.expr("coalesce(sum(count), 0)")).first()
+    sizes = materialize(members.groupBy("basket").count())
+    basket_count = sizes.count()
     at_least = max(at_least, ceil(basket_count * percent / 100))
     largest = sizes.orderBy(F.desc("count"), "basket").take(min(at_least - 1, _LARGE_BASKET_BITS))
     bit = F.coalesce(*(F.when(F.col("basket") == row.basket, 1 << n) for n, row in enumerate(largest)), F.lit(0))
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    lane_size = min(MAX_LANE_OCCURRENCES, occurrences // (4 * cores) + 1)
 
     counted = members.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(bit).alias("bits"))
     items = materialize(_ranked(counted.where(F.col("baskets") >= at_least)))
-    slot = f"start + if(baskets > {lane_size}, pmod(xxhash64(basket), baskets), 0)"
-    entry = f"struct(id, int(({slot}) div {lane_size}) AS lane, baskets > {lane_size} AS spread)"
-    trips = _trips(members.where(bit == 0).join(items, "item").selectExpr("basket", f"{entry} AS entry"))
-    # Lanes are small but costly, so they are dealt out in turn rather than merged by their size.
-    lanes = trips.repartitionById(max(cores, occurrences // (4 * lane_size)), "lane").groupBy("lane")
-    tallies = lanes.applyInArrow(lambda lane: _tally(lane, at_least), "a long, b long, shared long")
-    pairs = tallies.groupBy("a", "b").agg(F.expr(f"sum(shared) + bit_count(a & b & {_LARGE_BASKET_MASK}) AS shared"))
-    return SharedBaskets(pairs.where(F.col("shared") >= at_least), items.drop("start"), members, basket_count, at_least)
+    divided = sizes.where(F.col("count") > chunk_items).selectExpr("basket", f"ceil(count / {chunk_items}) AS chunks")
+    chunks = materialize(
+        members.where(bit == 0)
+        .join(items, "item")
+        .join(divided, "basket", "left")
+        .groupBy("basket", F.pmod(F.xxhash64("id"), F.col("chunks")).alias("chunk"))
+        .agg(F.collect_list("id").alias("ids"))
+    )
+    shared = F.expr(f"count(*) + bit_count(a & b & {_LARGE_BASKET_MASK}) AS shared")
+    pairs = _pairs(chunks).groupBy("a", "b").agg(shared).where(F.col("shared") >= at_least)
+    return SharedBaskets(pairs, items, members, basket_count, at_least)
 
 
 def _ranked(items: DataFrame) -> DataFrame:
-    """Add ids that rise with rarity, and `start`, the number of occurrences of all more frequent items."""
+    """Add ids that rise with rarity."""
     block = F.expr("struct(-baskets AS rarity, pmod(xxhash64(item), 64) AS tie_block)")
-    ranked = running_sum(items, {"rank": F.lit(1), "through": F.col("baskets")}, [], block, ["item"])
-    return ranked.selectExpr(
-        "item", "baskets", f"shiftleft(rank, {_LARGE_BASKET_BITS}) + bits AS id", "through - baskets AS start"
-    )
-
-
-def _trips(placed: DataFrame) -> DataFrame:
-    """Per basket and lane, the basket's `ids` up to that lane's last.
-
-    The first `passed` of them belong to earlier lanes, and the first `spread` are spread over several.
-    """
-    baskets = placed.groupBy("basket").agg(F.expr("sort_array(collect_list(entry)) AS entries"))
-    columns = baskets.where("size(entries) > 1").selectExpr(
-        "entries.id AS ids", "entries.lane AS lanes", "size(array_remove(entries.spread, false)) AS spread"
-    )
-    return columns.selectExpr("*", "explode(array_distinct(lanes)) AS lane").selectExpr(
-        "lane",
-        "spread",
-        "array_position(lanes, lane) - 1 AS passed",
-        "slice(ids, 1, size(ids) + 1 - int(array_position(reverse(lanes), lane))) AS ids",
-    )
-
-
-def _tally(trips: pa.Table, at_least: int) -> pa.Table:
-    """Count, for each item of one lane, how often every more frequent item lies in the same basket."""
-    baskets = trips["ids"].combine_chunks()
-    ids = baskets.flatten().to_numpy()
-    lengths = baskets.value_lengths().to_numpy()
-    depths = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    is_spread = depths < np.repeat(trips["spread"].to_numpy(), lengths)
-    own = np.flatnonzero(depths >= np.repeat(trips["passed"].to_numpy(), lengths))
-    own = own[np.argsort(ids[own], kind="stable")]
-
-    found = []
-    for places in np.split(own, np.flatnonzero(np.diff(ids[own])) + 1):
-        item, before = ids[places[0]], depths[places]
-        earlier_in_basket = np.repeat(places - np.cumsum(before), before) + np.arange(before.sum())
-        partners, shared = np.unique(ids[earlier_in_basket], return_counts=True)
-        keep = is_spread[places[0]] | (shared + _BITS_SET[partners & item & _LARGE_BASKET_MASK] >= at_least)
-        found.append(np.stack([np.full(keep.sum(), item), partners[keep], shared[keep]]))
-    return pa.table(list(np.concatenate(found, axis=1)), names=["a", "b", "shared"])
+    ranked = numbered(items, "rank", [], block, ["item"])
+    return ranked.selectExpr("item", "baskets", f"shiftleft(rank, {_LARGE_BASKET_BITS}) + bits AS id")
+
+
+def _pairs(chunks: DataFrame) -> DataFrame:
+    """The pairs a > b within each basket. The `chunk` of an undivided basket is null."""
+    whole = chunks.where("chunk IS NULL").selectExpr("ids", "ids AS others")
+    parts = chunks.where("chunk IS NOT NULL")
+    tiles = parts.join(parts.toDF("basket", "other_chunk", "others"), "basket")
+    spread = tiles.repartition(shuffle_tasks(chunks.sparkSession), "basket", "chunk", "other_chunk")
+    firsts = whole.union(spread.select("ids", "others")).selectExpr("explode(ids) AS a", "others")
+    return firsts.selectExpr("a", "explode(others) AS b").where("a > b")

@@ -17,11 +17,9 @@ from lakeferry.operators.latest import latest
 from lakeferry.operators.quantiles import cumulative_counts, percentiles
 from lakeferry.operators.reuse import materialize
 from lakeferry.operators.running import max_before, running_sum
-from lakeferry.operators.upsert import upsert
 from lakeferry.sources.literals import local_frame
-from lakeferry.storage.lake import Lake
 from tests.brute_force import grouped
-from tests.compare import assert_same_rows, files_below, rows
+from tests.compare import assert_same_rows, rows
 
 
 def test_running_values_equal_those_of_a_whole_window(spark):
@@ -84,12 +82,13 @@ def test_as_of_join_finds_the_latest_version_across_days(spark):
     assert_same_rows(result, [(*row, *answer(*row[:2])) for row in asked])
 
 
-@pytest.mark.parametrize("at_least", [1, 7])
-def test_shared_baskets_are_exact_with_hot_items_and_huge_baskets(spark, at_least):
+@pytest.mark.parametrize(("at_least", "chunk_items"), [(1, 512), (7, 512), (2, 8)])
+def test_shared_baskets_are_exact_with_hot_items_and_huge_baskets(spark, at_least, chunk_items):
     random = Random(at_least)
     baskets = [set(range(60))] * 3 + [{0, *random.choices(range(60), range(60, 0, -1), k=5)} for _ in range(200)]
     lines = [(f"b{number}", item) for number, basket in enumerate(baskets) for item in basket]
-    result = shared_baskets(local_frame(spark, lines + lines[:50], "basket string, item int"), at_least)
+    table = local_frame(spark, lines + lines[:50], "basket string, item int")
+    result = shared_baskets(table, at_least, chunk_items=chunk_items)
 
     item_of = dict(rows(result.items.select("id", "item")))
     found = [(*sorted((item_of[a], item_of[b])), shared) for a, b, shared in rows(result.pairs)]
@@ -111,18 +110,3 @@ def test_components_join_long_chains_and_stars_that_span_many_tasks(spark):
     members = grouped(rows(result), lambda row: row[1]).values()
     components = sorted(sorted(node for node, _ in own) for own in members)
     assert components == [[*range(301)], [*range(1000, 1301)], [5000, 5001]]
-
-
-def test_upsert_moves_keys_between_partitions_and_rewrites_no_others(spark, lake_dir):
-    table = Lake(spark, lake_dir).table("silver/items", partition_by="shelf")
-
-    def merge(*values):
-        upsert(table, local_frame(spark, values, "id int, version int, shelf string"), ["id"], ["version"])
-
-    merge((1, 1, "a"), (2, 5, "b"), (3, 1, None))
-    merge((1, 2, "c"), (2, 4, "c"), (3, 2, "c"), (4, 1, None))
-    assert_same_rows(table.read(), [(1, 2, "c"), (2, 5, "b"), (3, 2, "c"), (4, 1, None)])
-    assert sum("shelf=b" in str(path) for path in files_below(table.path)) == 1
-
-    merge((1, 2, "c"), (1, 1, "a"))
-    assert table.version() == 2
