@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.contracts import parse_contract
 from lakeferry.plans.ingestion.dataset import Ingestion, above_mark
+from lakeferry.plans.ingestion.tables import ingest_whole_table
 from lakeferry.shop import SALES
 from lakeferry.sources.catalog import LiveSources
 from lakeferry.sources.database import Database, range_slices
@@ -67,6 +68,17 @@ def test_a_growing_database_table_lands_each_row_above_the_mark_once(spark, data
     ]
 
 
+def test_a_full_load_goes_through_jdbc_and_a_database_error_surfaces(spark, database_url, lake_dir):
+    contract, lake = item_contract(database_url), Lake(spark, lake_dir)
+    with pytest.raises(Exception, match="ITEMS"):
+        ingest_whole_table(contract, LiveSources(spark), lake)
+    assert lake.bronze.lines().isEmpty()
+
+    items = [(1, "", START), (1, "", START), (None, None, None), (7, " é ", START)]
+    insert_items(spark, database_url, items)
+    assert_same_rows(ingest_whole_table(contract, LiveSources(spark), lake), items)
+
+
 def test_a_database_read_is_divided_and_its_filter_runs_in_the_database(spark, database_url):
     def rows_per_connection(table):
         return sorted(count for _, count in rows(table.groupBy(F.spark_partition_id()).count()))
@@ -100,10 +112,11 @@ def test_connection_settings_come_from_the_contract(spark, monkeypatch):
     assert spark._jsc.hadoopConfiguration().get("fs.s3a.bucket.b.secret.key") == "plum-kettle"
 
 
-def test_a_json_file_lands_its_objects_with_order_types_and_nesting(spark, tmp_path):
-    content = '[\n {"z": 41.0, "id": {"b": [1, null]}},\n 7, "{\\"id\\": 1}", null,\n {"name": "\\u00e9\\n"}\n]'
+def test_a_json_file_lands_the_own_text_of_its_objects(spark, tmp_path):
+    numbers = '"z": 12345678901234567.89, "y": [10.50, {"x": 1e400}, -0]'
+    content = '[\n {%s, "id": {"b": [1, null]}},\n 7, "{\\"id\\": 1}", null,\n {"name": "\\u00e9 ], \\\\"}\n]' % numbers
     ingestion, lines = ingest_file(spark, tmp_path, "a b.json", content)
-    assert lines == ['{"name":"é\\n"}', '{"z":41.0,"id":{"b":[1,null]}}']
+    assert lines == ['{"name":"\\u00e9 ], \\\\"}', '{%s,"id":{"b":[1,null]}}' % numbers.replace(" ", "")]
     assert_same_rows(ingestion.topic.read().select("msg_key"), [(b'{"id":null}',), (b'{"id":{"b":[1,null]}}',)])
     assert_same_rows(ingestion.refusals.read().select("position", "reason"), [(n, "not_object") for n in (1, 2, 3)])
 
