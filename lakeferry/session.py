@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 
 from pyspark import cloudpickle
@@ -19,21 +20,9 @@ REQUIRED_SETTINGS = {
 # Spark otherwise leaves a hot key unsplit whenever the next step groups by the join's own keys.
 DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
-# Spark's own sizes suit a cluster. On one machine the data is small but often feeds hundreds of day
-# folders, so smaller pieces keep every core busy, and folders are listed without starting a job.
-SINGLE_MACHINE_DEFAULTS = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-}
-
-# On a local disk Hadoop would put a hidden .crc file beside every file, which doubles the cost of landing.
-NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -44,7 +33,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to an existing session; tuning that the user chose is left alone."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in _defaults(spark).items():
+    for key, value in DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -68,11 +57,3 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors needn't have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-def _defaults(spark: SparkSession) -> dict[str, str]:
-    if not runs_on_one_machine(spark):
-        return DEFAULTS
-    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    has_own_file_system = spark._jsc.hadoopConfiguration().get("fs.file.impl") is not None
-    return DEFAULTS | SINGLE_MACHINE_DEFAULTS | cores | ({} if has_own_file_system else NO_CHECKSUM_FILES)
