@@ -37,6 +37,18 @@ def with_json(rows: DataFrame, name: str, text: Column, shape: str = "variant")
     return with_computed(parsed, {name: F.when(whole, F.try_variant_get("_sealed", "$[0]", shape))}).drop("_sealed")
 
 
+def exceeds_parser(text: Column) -> Column:
+    """Whether a text looks beyond the limits of Spark's JSON parser: a number's digits, the nesting, or the size."""
+    openers = F.length(text) - F.length(F.translate(text, "[{", ""))
+    nests_deeply = (openers >= 1000) & text.rlike(r"(?:[\]}]\s*+){900}")
+    return text.rlike(r"[:,\[]\s*-?[0-9.]{1001}") | nests_deeply | (F.length(text) > 20_000_000)
+
+
+def has_long_fraction(text: Column, name: Column) -> Column:
+    """Whether the named member is a small unquoted number with more digits than the parser keeps exactly."""
+    return F.regexp_like(text, F.concat(F.lit(r'"\Q'), name, F.lit(r'\E"\s*:\s*-?[0-9]{1,6}\.[0-9]{33,}\s*[,}]')))
+
+
 def object_shape(names: Iterable[str]) -> str:
     """The type of a struct with one variant per name; only JSON objects convert to it."""
     return "struct<" + ",".join(f"`{name.replace('`', '``')}`:variant" for name in names) + ">"

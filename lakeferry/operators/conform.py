@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from lakeferry.contracts import Contract
 from lakeferry.functions.json_values import (
     MEMBERS,
+    exceeds_parser,
+    has_long_fraction,
     is_missing,
     is_object,
     json_integer_or_digits,
@@ -55,6 +57,12 @@ def required_part(contract: Contract) -> Contract:
     return replace(contract, fields=tuple(field for field in contract.fields if field.name in contract.required))
 
 
+def lenient_readers(contract: Contract) -> Readers:
+    """Lets optional integers come as strings of digits, because sources often keep ids as text."""
+    optional_integers = (f.name for f in contract.fields if f.spark_type == "int" and f.name not in contract.required)
+    return dict.fromkeys(optional_integers, json_integer_or_digits)
+
+
 def split_by_contract(
     rows: DataFrame, payload: str, contract: Contract, readers: Readers | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -62,12 +70,9 @@ def split_by_contract(
 
     Accepted rows have typed fields in place of the payload. Rejected rows are unchanged, with a
     `reason` and `field_name`. The payloads are parsed in one pass that both sides share.
-
-    An optional field never causes a rejection. Optional integers may come as strings of digits,
-    because sources often keep ids as text.
+    An optional field never causes a rejection.
     """
-    optional_integers = (f.name for f in contract.fields if f.spark_type == "int" and f.name not in contract.required)
-    readers = {**dict.fromkeys(optional_integers, json_integer_or_digits), **(readers or {})}
+    readers = {**lenient_readers(contract), **(readers or {})}
     typed = with_fields(rows, utf8_text(F.col(payload)), contract, readers).drop(MEMBERS)
     marked = typed.withColumn("_accepted", keeps_contract(contract))
     checked = materialize(marked.withColumn(payload, F.expr(f"if(_accepted, NULL, {payload})")))
@@ -78,19 +83,22 @@ def split_by_contract(
 def _with_reason(rejected: DataFrame, payload: str, contract: Contract) -> DataFrame:
     """Add why each payload breaks the contract: the first `reason` that applies, and its `field_name`.
 
-    This parses the payload again, which keeps the diagnosis off the path of the good records.
+    This parses the payload again, which keeps the diagnosis off the path of the good records. The
+    reason 'parser_limit' marks what may well be a good record, but is more than Spark can read.
     """
     text = utf8_text(F.col(payload))
     members = F.try_variant_get("_value", "$", object_shape(contract.required))
     examined = with_computed(with_json(rejected, "_value", text), {MEMBERS: members})
     missing = F.coalesce(*(F.when(is_missing(member(name)), name) for name in contract.required))
     mistyped = F.coalesce(*(F.when(F.isnull(name), name) for name in contract.required))
+    decimals = [field.name for field in contract.fields if field.spark_type.startswith("decimal")]
     reason = (
         F.when(F.isnull(payload) | (F.length(payload) == 0), "no_value")
         .when(text.isNull(), "not_utf8")
-        .when(F.isnull("_value"), "not_json")
+        .when(F.isnull("_value"), F.when(exceeds_parser(text), "parser_limit").otherwise("not_json"))
         .when(~is_object(), "not_object")
         .when(missing.isNotNull(), "missing_field")
+        .when(has_long_fraction(text, F.when(mistyped.isin(decimals), mistyped)), "parser_limit")
         .otherwise("bad_type")
     )
     field_name = F.when(is_object(), F.coalesce(missing, mistyped))
