@@ -11,18 +11,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.contracts import Contract, parse_contract
+from lakeferry.contracts import CONTRACT_SUFFIX, Contract, parse_contract
 from lakeferry.errors import LakeError
 from lakeferry.jobs import JOBS
 from lakeferry.plans.analytics.adhoc import answer_sql
 from lakeferry.plans.bronze.rewrite import compact, refile
+from lakeferry.plans.bronze.traceable import audit_landing
 from lakeferry.plans.ingestion.bulk_load import load_whole_files, load_with_repairs
 from lakeferry.plans.ingestion.dataset import Ingestion
-from lakeferry.plans.ingestion.service import CONTRACT_SUFFIX, ingest_contracts, validate_contracts
+from lakeferry.plans.ingestion.service import ingest_contracts
+from lakeferry.plans.ingestion.validation import review_contracts
 from lakeferry.plans.silver.typed import build_silver
 from lakeferry.plans.topics.inspection import peek
 from lakeferry.session import build_session
-from lakeferry.sources.catalog import LiveSources, StoredSources
+from lakeferry.sources.catalog import LiveSources, Sources, StoredSources
 from lakeferry.sources.text_files import read_file_lines, read_objects, with_line_numbers
 from lakeferry.storage.files import Folder
 from lakeferry.storage.lake import Lake, connect_bucket
@@ -45,7 +47,7 @@ def ingest_command(spark: SparkSession, args: Arguments) -> int:
     report = ingest_contracts(
         spark,
         _texts(spark, args.contracts, f"*{CONTRACT_SUFFIX}"),
-        StoredSources(spark, args.data) if args.data else LiveSources(spark),
+        _sources(spark, args),
         open_dataset,
         _texts(spark, args.state, state_file_name("*")) if args.state else None,
         _stop_on_signal() if args.follow else None,
@@ -55,10 +57,10 @@ def ingest_command(spark: SparkSession, args: Arguments) -> int:
 
 
 def validate_command(spark: SparkSession, args: Arguments) -> int:
-    """Check the contracts in a folder without reading any data."""
-    usable, skipped = validate_contracts(_texts(spark, args.contracts, f"*{CONTRACT_SUFFIX}"))
-    print(f"{len(usable)} usable, {len(skipped)} invalid")
-    return 0 if usable and not skipped else 1
+    """Name all invalid settings of the contracts in a folder, without ingesting anything."""
+    report = review_contracts(spark, _texts(spark, args.contracts, f"*{CONTRACT_SUFFIX}"), _sources(spark, args))
+    report.show(report.count(), truncate=False)
+    return 0 if not report.isEmpty() and report.where("message != ''").isEmpty() else 1
 
 
 def land_command(spark: SparkSession, args: Arguments) -> None:
@@ -74,20 +76,37 @@ def peek_command(spark: SparkSession, args: Arguments) -> None:
     first.orderBy("message_no").show(args.rows, truncate=False, vertical=True)
 
 
+def audit_command(spark: SparkSession, args: Arguments) -> int:
+    """Check a dataset's landed objects and commits against its topic: counts, offset gaps and lag."""
+    ingestion = _open(spark, args)
+    report = audit_landing(ingestion.topic.read(), ingestion.landed)
+    _show(report, args)
+    return 0 if report.where("NOT drained").isEmpty() else 1
+
+
+def locate_command(spark: SparkSession, args: Arguments) -> None:
+    """Print the folder that holds a dataset's current lines."""
+    ingestion = _open(spark, args)
+    print(ingestion.lake.bronze.location(ingestion.contract.prefix))
+
+
 def reset_command(spark: SparkSession, args: Arguments) -> None:
     """Drop a dataset's landed lines, messages and watermark, so that the next run reloads it."""
     ingestion = _open(spark, args)
-    ingestion.lake.bronze.reset(ingestion.contract.prefix)
+    for folder in ingestion.lake.bronze.reset(ingestion.contract.prefix):
+        print(f"superseded: {folder}")
 
 
 def compact_command(spark: SparkSession, args: Arguments) -> None:
-    """Merge a dataset's small objects into large files, or refile its lines by their own dates."""
+    """Merge a dataset's small objects into large files, or refile its lines. It must not be landing."""
     ingestion = _open(spark, args)
     contract, lake = ingestion.contract, ingestion.lake
     if args.refile and contract.event_time is None:
         raise LakeError(f"{contract.entity} has no timestamp watermark to refile by")
-    lines, before = lake.bronze.settled_lines(contract.prefix)
-    _show(refile(lines, lake, contract, before) if args.refile else compact(lines, lake, contract.prefix, before), args)
+    # A batch that a stopped run had begun must be finished first, or it would land its objects again.
+    ingestion.land()
+    lines = lake.bronze.numbered_lines(contract.prefix)
+    _show(refile(lines, lake, contract) if args.refile else compact(lines, lake, contract.prefix), args)
 
 
 def adopt_command(spark: SparkSession, args: Arguments) -> None:
@@ -114,7 +133,7 @@ def load_csv_command(spark: SparkSession, args: Arguments) -> None:
 
 
 def compact_table_command(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite a table that a stream has added to many times. The stream must not be running."""
+    """Rewrite a table as one folder, without superseded rows. Nothing else may be writing to it."""
     Lake(spark, args.lake).table(args.table).compact()
 
 
@@ -152,12 +171,14 @@ ARGUMENTS = {
 # Each command with the arguments that it takes; '!' marks an option that it can't do without.
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], int | None], str]] = {
     "ingest": (ingest_command, "contracts --lake --data --state --kafka --follow"),
-    "validate": (validate_command, "contracts"),
+    "validate": (validate_command, "contracts --data"),
     "land": (land_command, "contract --lake --kafka"),
     "peek": (peek_command, "contract --lake --kafka --rows"),
+    "audit": (audit_command, "contract --lake --kafka --rows --output"),
+    "locate": (locate_command, "contract --lake"),
     "reset": (reset_command, "contract --lake"),
     "adopt": (adopt_command, "contract earlier_root --lake --rows --output"),
-    "compact": (compact_command, "contract --lake --refile --rows --output"),
+    "compact": (compact_command, "contract --lake --kafka --refile --rows --output"),
     "silver": (silver_command, "contract --lake --rows --output"),
     "load-csv": (load_csv_command, "pattern --lake! --repair --rows --output"),
     "compact-table": (compact_table_command, "table --lake!"),
@@ -201,6 +222,10 @@ def _texts(spark: SparkSession, path: str, pattern: str) -> dict[str, str]:
     return {name: folder.read_text(name) for name in folder.names(pattern)}
 
 
+def _sources(spark: SparkSession, args: Arguments) -> Sources:
+    return StoredSources(spark, args.data) if args.data else LiveSources(spark)
+
+
 def _open(spark: SparkSession, args: Arguments) -> Ingestion:
     parent, _, name = args.contract.rpartition("/")
     folder = Folder(spark, parent or ".")

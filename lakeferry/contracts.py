@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import Any
@@ -15,10 +15,13 @@ from lakeferry.errors import ContractError
 
 Mark = datetime | int
 
+CONTRACT_SUFFIX = ".yaml"
+
 # The sections of a contract, and the values that its settings allow (in any letter case).
 SECTIONS = ("producer", "dataset", "kafka_config", "s3_landing_config")
 CHOICES = {
     "source_type": ("rdbms", "flat_file"),
+    "db_type": ("postgresql",),
     "mode": ("full", "watermark"),
     "watermark_type": ("timestamp", "integer", "na"),
     "data_format": ("json", "jsonl"),
@@ -111,31 +114,68 @@ class Contract:
         return next((name for name in self.columns if name.lower() == self.watermark.column.lower()), None)
 
 
+def find_problems(text: str, has_files: Callable[[str], bool] = lambda pattern: True) -> dict[str, str]:
+    """Check all settings of a contract at once: for each invalid one its name and what is wrong with it.
+
+    The settings of a missing section aren't checked. `has_files` says whether a source's pattern matches anything.
+    """
+    problems: dict[str, str] = {}
+
+    def check(name: str, read: Callable, *arguments: object) -> Any:
+        try:
+            return read(*arguments)
+        except ContractError as error:
+            problems[name] = str(error)
+
+    if (document := check("yaml", _load, text)) is None:
+        return problems
+    producer, dataset, broker, store = (check(name, _setting, document, name, dict) for name in SECTIONS)
+    if producer is not None:
+        source_type, source = check("source_type", _choice, producer, "source_type"), producer.get("source_config")
+        if source_type == "rdbms":
+            check("db_type", _choice, source, "db_type")
+        pattern = check("file_path", _setting, source, "file_path", str) if source_type == "flat_file" else None
+        if pattern is not None and not has_files(pattern):
+            problems["file_path"] = f"no file matches {pattern}"
+    if dataset is not None:
+        load = dataset.get("incremental_load")
+        if isinstance(load, dict) and "mode" in load:
+            check("mode", _choice, load, "mode")
+        check("watermark_type", _choice, load, "watermark_type")
+        check("entity_name", _setting, dataset, "entity_name", str)
+        check("primary_keys", _setting, dataset, "primary_keys", list)
+        check("fields", _setting, dataset.get("data_schema"), "fields", list)
+    if broker is not None:
+        check("topic", _setting, broker, "topic", str)
+    if store is not None:
+        check("data_format", _choice, store, "data_format")
+        check("prefix", _prefix, store)
+    return problems
+
+
 def parse_contract(text: str) -> Contract:
-    """Read and validate one YAML contract. Raises ContractError, without touching any data."""
-    try:
-        document = yaml.safe_load(text)
-    except (yaml.YAMLError, ValueError) as error:
-        # The parser's full message quotes the offending line, which may hold a password.
-        raise ContractError(f"unreadable YAML: {getattr(error, 'problem', 'bad value')}") from None
+    """Read one YAML contract. Raises ContractError for the first thing that keeps it from running."""
+    document = _load(text)
     producer, dataset, broker, store = (_setting(document, name, dict) for name in SECTIONS)
 
     source_type = _choice(producer, "source_type")
     source = _setting(producer, "source_config", dict)
-    _setting(source, "db_type" if source_type == "rdbms" else "file_path", str)
+    if source_type == "flat_file":
+        _setting(source, "file_path", str)
+    if ".." in _prefix(store).split("/"):
+        raise ContractError("prefix must name a folder inside the lake")
     if len(_setting(source, "delimiter", str, ",")) != 1:
         raise ContractError("delimiter must be one character")
     _choice(store, "data_format")
     load, schema = _setting(dataset, "incremental_load", dict), _setting(dataset, "data_schema", dict)
-    watermark = _watermark(load)
     return Contract(
         entity=_name(dataset, "entity_name"),
         source_type=source_type,
         fields=tuple(_field(entry) for entry in _setting(schema, "fields", list)),
-        primary_keys=tuple(map(str, _setting(dataset, "primary_keys", list))),
+        primary_keys=tuple(map(str, _setting(dataset, "primary_keys", list, []))),
         topic=_name(broker, "topic"),
         prefix=_prefix(store),
-        watermark=watermark if source_type == "rdbms" else None,
+        watermark=_watermark(load) if source_type == "rdbms" else None,
         ordered=_setting(load, "ordered", bool, False),
         all_columns=_setting(schema, "all_columns", bool, False),
         fetch_size=_setting(dataset, "fetch_size", int, Contract.fetch_size),
@@ -156,16 +196,29 @@ def resolve_secret(value: object) -> str:
         raise ContractError(f"environment variable {error.args[0]} is not set") from None
 
 
+def _load(text: str) -> dict:
+    try:
+        document = yaml.safe_load(text)
+    except (yaml.YAMLError, ValueError, RecursionError) as error:
+        # The parser's full message quotes the offending line, which may hold a password.
+        raise ContractError(f"unreadable YAML: {getattr(error, 'problem', 'bad value')}") from None
+    if not isinstance(document, dict):
+        raise ContractError("the contract is no YAML mapping")
+    return document
+
+
 def _setting(section: object, name: str, expected: type, default: Any = None) -> Any:
     value = section.get(name) if isinstance(section, dict) else None
     if value is None and default is None:
         raise ContractError(f"{name} is missing")
+    if expected is int and isinstance(value, str) and value.isdecimal():
+        return int(value)
     if value is not None and not isinstance(value, expected):
         raise ContractError(f"{name} must be of type {expected.__name__}")
     return default if value is None else value
 
 
-def _choice(section: dict, name: str, default: str | None = None) -> str:
+def _choice(section: object, name: str, default: str | None = None) -> str:
     value = _setting(section, name, str, default)
     if value.lower() not in CHOICES[name]:
         raise ContractError(f"{name} is {value!r}; allowed are {', '.join(CHOICES[name])}")
@@ -182,8 +235,8 @@ def _name(section: dict, name: str) -> str:
 
 def _prefix(store: dict) -> str:
     prefix = _setting(store, "prefix", str)
-    if not prefix.endswith("/") or ".." in prefix.split("/"):
-        raise ContractError(f"prefix {prefix!r} must name a folder inside the lake, ending with '/'")
+    if not prefix.endswith("/"):
+        raise ContractError(f"prefix {prefix!r} must end with '/'")
     return prefix
 
 
@@ -196,5 +249,5 @@ def _watermark(load: dict) -> Watermark | None:
         _choice(load, "watermark_type", default="na")
         return None
     kind = _choice(load, "watermark_type")
-    initial = _setting(load, "initial_watermark_value", object)
+    initial = _setting(load, "initial_watermark_value", object, "")
     return Watermark(_setting(load, "watermark_column", str), kind, str(initial))

@@ -20,9 +20,9 @@ def day_folder(time: Column | str) -> Column:
     return F.date_format(time, "'year='yyyy'/month='MM'/day='dd'/'")
 
 
-def object_name(time: str, partition: str, min_offset: str, max_offset: str) -> Column:
+def object_name(time: str, partition: str, min_offset: str, max_offset: str, *unique: Column) -> Column:
     """The name, below its dataset's prefix, of the object that holds one batch of a topic partition."""
-    stem = F.concat_ws("-", F.date_format(time, "yyyyMMddHHmmss"), partition, min_offset, max_offset)
+    stem = F.concat_ws("-", F.date_format(time, "yyyyMMddHHmmss"), partition, min_offset, max_offset, *unique)
     return F.concat(day_folder(time), stem, F.lit(".jsonl"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from lakeferry.operators.conform import keeps_contract, required_part, with_fiel
 from lakeferry.operators.reuse import materialize
 from lakeferry.operators.running import max_before, running_sum
 from lakeferry.shop import BROKER_DATASETS, SALES, under_prefix
-from lakeferry.sources.tables import read_for_parsing, read_table
+from lakeferry.sources.tables import read_table
 from lakeferry.sources.topics import PARTITION
 from lakeferry.storage.lake import Lake
 
@@ -42,20 +42,28 @@ def produced_landed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_counts(messages, lines, BROKER_DATASETS.values())
 
 
-def offset_gaps(lines: DataFrame) -> DataFrame:
-    """Runs of offsets that no object's name claims ('gap') or that several claim ('overlap').
-
-    Ranges are never expanded: a running sum over their ends gives the number of claims between them.
-    """
-    keys = ["dataset", "partition_id"]
-    block = F.shiftright("after", 24)
-    claims = (
+def object_claims(lines: DataFrame) -> DataFrame:
+    """Each dated object whose name states them, with its `dataset`, partition and range of offsets."""
+    return (
         lines.where(F.col("object_path").contains("year="))
         .select("object_path")
         .distinct()
         .withColumns({"dataset": F.substring_index("object_path", "year=", 1), **claimed_offsets("object_path")})
         .where("partition_id IS NOT NULL AND min_offset <= max_offset")
     )
+
+
+def offset_gaps(lines: DataFrame) -> DataFrame:
+    """Runs of offsets that no object's name claims ('gap') or that several claim ('overlap')."""
+    return uneven_runs(object_claims(lines), ["dataset", "partition_id"])
+
+
+def uneven_runs(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The maximal runs of offsets that lie between claims of `min_offset` to `max_offset`, or within several.
+
+    Ranges are never expanded: a running sum over their ends gives the number of claims between them.
+    """
+    block = F.shiftright("after", 24)
     ends = claims.selectExpr(*keys, "stack(2, min_offset - 1, 1, max_offset, -1) AS (after, change)")
     changes = materialize(ends.groupBy(*keys, "after").agg(F.sum("change").alias("change")).where("change != 0"))
     depths = running_sum(changes, {"claims": F.col("change")}, keys, block, ["after"])
@@ -90,7 +98,7 @@ def count_on_both_sides(table: DataFrame, lines: DataFrame, contract: Contract)
 
 def source_bronze_reconciliation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Reconcile the sales with their landed lines record by record, storing the differences; returns day totals."""
-    sales, lines = read_table(spark, data_dir, SALES.entity), read_for_parsing(spark, data_dir, "bronze_lines")
+    sales, lines = read_table(spark, data_dir, SALES.entity), read_table(spark, data_dir, "bronze_lines")
     records = materialize(count_on_both_sides(sales, lines, SALES)).selectExpr(
         "*",
         "least(source_rows, bronze_rows) AS matched",

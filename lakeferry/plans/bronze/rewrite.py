@@ -11,8 +11,8 @@ from lakeferry.operators.conform import with_event_time
 from lakeferry.operators.reuse import cached, materialize
 from lakeferry.operators.running import numbered
 from lakeferry.shop import SALES, under_prefix
-from lakeferry.sources.tables import read_for_parsing, read_table
-from lakeferry.storage.files import gathered
+from lakeferry.sources.tables import read_table
+from lakeferry.storage.bronze import origin_of
 from lakeferry.storage.lake import Lake
 
 LINES_PER_FILE = 100_000
@@ -21,50 +21,56 @@ LINES_PER_FILE = 100_000
 _BLOCKS_PER_FOLDER = 16_384
 
 
-def compact(
-    lines: DataFrame, lake: Lake, prefix: str = "", before: str | None = None, lines_per_file: int = LINES_PER_FILE
-) -> DataFrame:
-    """Store each folder's lines in the fewest files, as the lake's rewrite of `prefix`.
+def copy_objects(lines: DataFrame, lake: Lake, prefix: str = "") -> DataFrame:
+    """Take over another loader's objects as they are; `lines` has object_path, line_no, line and landed_at."""
+    expected = lines.groupBy(folder_of("object_path").alias("folder")).agg(F.count("*").alias("line_count"))
+    return lake.bronze.rewrite(prefix, lines.withColumn("origin", origin_of(lines)), expected)
 
-    `lines` has object_path, line_no, line and landed_at. They are another loader's lines to take
-    over, or the lake's own `settled_lines` together with the time that those lie `before`. Lines
-    are shuffled by their new file, so no task holds a whole large folder.
+
+def compact(lines: DataFrame, lake: Lake, prefix: str = "", lines_per_file: int = LINES_PER_FILE) -> DataFrame:
+    """Store each folder's lines in the fewest files, in place of all that the lake has under `prefix`.
+
+    `lines` are another loader's to take over, as for `copy_objects`, or the lake's own `numbered_lines`.
+    Every line keeps its place in the order of landing, so silver tables stay as they were.
     """
     folder = folder_of("object_path").alias("folder")
-    last_landed = F.max("landed_at").alias("landed_at")
-    objects = lines.groupBy("object_path").agg(F.count("*").alias("lines"), last_landed)
-    totals = F.count("*").alias("objects_before"), F.sum("lines").alias("line_count")
-    folders = materialize(objects.groupBy(folder).agg(*totals, last_landed))
-
-    filed = lines.select(folder, F.xxhash64("object_path").alias("object"), "line_no", "line")
-    block = F.expr(f"pmod(xxhash64(object, shiftright(line_no, 10)), {_BLOCKS_PER_FOLDER})")
-    # The order is total, so a task that runs again puts every line into the same file.
-    placed = numbered(filed, "position", ["folder"], block, ["object", "line_no", "line"])
-    by_file = placed.repartition("folder", F.expr(f"(position - 1) div {lines_per_file}"))
-    after = lake.bronze.rewrite(prefix, by_file, folders, lines_per_file, before)
+    objects = lines.groupBy("object_path").agg(F.count("*").alias("lines"))
+    folders = objects.groupBy(folder).agg(F.count("*").alias("objects_before"), F.sum("lines").alias("line_count"))
+    folders = materialize(folders)
+    filed = lines.select(folder, origin_of(lines).alias("origin"), "line")
+    after = lake.bronze.rewrite(prefix, _in_files(filed, lines_per_file), folders)
     return folders.select("folder", "objects_before").join(after.withColumnRenamed("files", "files_after"), "folder")
 
 
-def refile(lines: DataFrame, lake: Lake, contract: Contract, before: str | None = None) -> DataFrame:
+def refile(lines: DataFrame, lake: Lake, contract: Contract) -> DataFrame:
     """Store a dataset with every line in the folder of its own event date; undated lines stay where they are.
 
-    `lines` and `before` are as for `compact`. Returns, per pair of from_folder and to_folder, the
-    lines and the objects that they came from.
+    `lines` are as for `compact`. Returns, per pair of from_folder and to_folder, the lines and the
+    objects that they came from.
     """
-    dated = with_event_time(under_prefix(lines, contract), F.col("line"), contract.event_time)
+    own = under_prefix(lines, contract).select("object_path", origin_of(lines).alias("origin"), "line")
+    dated = with_event_time(own, F.col("line"), contract.event_time)
     from_folder = folder_of("object_path", contract.prefix)
     routes = {"from_folder": from_folder, "to_folder": F.coalesce(day_folder("event_time"), from_folder)}
     folder = F.concat(F.lit(contract.prefix), "to_folder").alias("folder")
-    last_landed = F.max("landed_at").alias("landed_at")
-    with cached(dated.withColumns(routes).drop("event_time", "line_no")) as routed:
+    with cached(dated.withColumns(routes).drop("event_time")) as routed:
         totals = F.count("*").alias("line_count"), F.count_distinct("object_path").alias("objects")
-        moves = materialize(routed.groupBy(*routes).agg(*totals, last_landed))
-        expected = moves.groupBy(folder).agg(F.sum("line_count").alias("line_count"), last_landed)
-        by_folder = gathered(routed.select(folder, "line"), "folder")
-        lake.bronze.rewrite(contract.prefix, by_folder, expected, LINES_PER_FILE, before)
+        moves = materialize(routed.groupBy(*routes).agg(*totals))
+        expected = moves.groupBy(folder).agg(F.sum("line_count").alias("line_count"))
+        filed = _in_files(routed.select(folder, "origin", "line"), LINES_PER_FILE)
+        lake.bronze.rewrite(contract.prefix, filed, expected)
     return moves.selectExpr(*routes, "line_count", "objects", "from_folder != to_folder AS moved")
 
 
+def _in_files(lines: DataFrame, lines_per_file: int) -> DataFrame:
+    """Give each line its new `object_path` in its `folder`. No task holds more of a large folder than one file."""
+    block = F.expr(f"pmod(xxhash64(origin.object_path, shiftright(origin.line_no, 10)), {_BLOCKS_PER_FOLDER})")
+    # The order is total, so a task that runs again puts every line into the same file.
+    placed = numbered(lines, "position", ["folder"], block, ["origin", "line"])
+    name = F.format_string("part-%06d.jsonl", F.expr(f"(position - 1) div {lines_per_file}"))
+    return placed.select(F.concat("folder", name).alias("object_path"), "origin", "line").repartition("object_path")
+
+
 def bronze_compaction(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge the many small objects of every folder; returns each folder's objects before and files after."""
     return compact(read_table(spark, data_dir, "bronze_lines"), Lake(spark, lake_dir))
@@ -72,4 +78,4 @@ def bronze_compaction(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 def bronze_refile_by_event_date(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Move sales lines that were filed under their batch's last date to their own invoice date."""
-    return refile(read_for_parsing(spark, data_dir, "bronze_lines"), Lake(spark, lake_dir), SALES)
+    return refile(read_table(spark, data_dir, "bronze_lines"), Lake(spark, lake_dir), SALES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from lakeferry.operators.conform import split_by_contract
 from lakeferry.operators.latest import latest
 from lakeferry.shop import SALES, money_sum, on_topic, period_start, priced_lines
-from lakeferry.sources.literals import is_among, literal
-from lakeferry.sources.tables import read_for_parsing, read_table
+from lakeferry.sources.literals import literal, on_days
+from lakeferry.sources.tables import read_table
 from lakeferry.storage.lake import Lake
 from lakeferry.storage.table import Table
 
@@ -49,23 +49,26 @@ def gold_daily_sales(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return Lake(spark, lake_dir).store("gold/daily_sales", daily_sales(read_table(spark, data_dir, SALES.entity)))
 
 
-def refresh_daily_revenue(table: Table, sales: DataFrame) -> list[str]:
-    """Bring a table that is divided by `sale_date` up to date, and return the days that were replaced.
+def revenue_on(sales: DataFrame, days: list[date]) -> DataFrame:
+    """The daily revenue of some days. Their ranges reach the scan, which skips all days between them."""
+    revenue = daily_sales(sales.where(on_days("invoicedate", days)))
+    return revenue.select(*_DAY_AND_COUNTRY, "line_count", "customers", "revenue")
+
+
+def refresh_daily_revenue(table: Table, sales: DataFrame) -> list[date]:
+    """Bring a table of daily revenue up to date, and return the days that were replaced.
 
     The table records up to which load time it is current. Distinct customers can't be added to, so
-    every day that has received rows since is recomputed, and no other.
+    every day that has received rows since is recomputed, and no other is read or written.
     """
     current_before = table.notes().get("loaded_before", datetime.min.isoformat())
     arrivals = priced_lines(sales).where(F.col("loaded_at") >= literal(datetime.fromisoformat(current_before)))
-    days, last_load = arrivals.agg(F.expr("collect_set(string(sale_date))"), F.max("loaded_at")).first()
+    days, last_load = arrivals.agg(F.collect_set("sale_date"), F.max("loaded_at")).first()
     if days:
-        # The plain comparison reaches the scan, which can then skip all earlier history.
-        sales = sales.where(F.col("invoicedate") >= literal(datetime.fromisoformat(min(days))))
         current_before = (last_load + timedelta(microseconds=1)).isoformat()
     if days or not table.exists():
-        touched = sales.where(is_among("string(date(invoicedate))", days))
-        revenue = daily_sales(touched).select(*_DAY_AND_COUNTRY, "line_count", "customers", "revenue")
-        table.replace_partitions(revenue, loaded_before=current_before)
+        revenue = revenue_on(sales, days).withColumn("refresh_no", F.lit(table.version()))
+        table.merge(revenue, _DAY_AND_COUNTRY, ["refresh_no"], loaded_before=current_before)
     return days
 
 
@@ -75,14 +78,15 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, lake_dir: str |
     Returns the table, with each row's `lines_before` the refresh and whether its day was `refreshed`.
     """
     sales = read_table(spark, data_dir, SALES.entity)
-    table = Lake(spark, lake_dir).table("gold/daily_revenue", partition_by="sale_date", partition_folders=False)
+    table = Lake(spark, lake_dir).table("gold/daily_revenue")
     if not table.exists():
         refresh_daily_revenue(table, sales.where(F.col("loaded_at") < literal(FIRST_BUILD_BEFORE)))
     key = F.struct(*_DAY_AND_COUNTRY)
     before = table.read().select(key.alias("key"), F.col("line_count").alias("lines_before"))
-    days = refresh_daily_revenue(table, sales)
-    compared = table.read().withColumn("key", key).join(before, "key", "left").drop("key")
-    return compared.fillna({"lines_before": 0}).withColumn("refreshed", is_among("string(sale_date)", days))
+    this_refresh = table.version()
+    refresh_daily_revenue(table, sales)
+    compared = table.read().withColumn("key", key).join(before, "key", "left").fillna({"lines_before": 0})
+    return compared.withColumn("refreshed", F.col("refresh_no") == this_refresh).drop("key", "refresh_no")
 
 
 def run_all_layers(messages: DataFrame, lake: Lake) -> DataFrame:
@@ -103,4 +107,4 @@ def run_all_layers(messages: DataFrame, lake: Lake) -> DataFrame:
 
 def topic_to_gold(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run all three lake layers in one job; returns gold."""
-    return run_all_layers(read_for_parsing(spark, data_dir, "topic_messages"), Lake(spark, lake_dir))
+    return run_all_layers(read_table(spark, data_dir, "topic_messages"), Lake(spark, lake_dir))

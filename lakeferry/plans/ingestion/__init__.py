@@ -12,10 +12,12 @@ from lakeferry.plans.ingestion.tables import (
     transactions_ingest,
     transactions_ingest_resume,
 )
+from lakeferry.plans.ingestion.validation import contract_validation_report
 
 __all__ = [
     "all_columns_publish",
     "continuous_ingestion_service",
+    "contract_validation_report",
     "crm_json_file_ingest",
     "csv_bulk_load",
     "csv_file_ingest",

@@ -12,7 +12,7 @@ from lakeferry.functions.text import month_first_to_time, to_decimal, to_type
 from lakeferry.operators.reuse import cached, with_computed
 from lakeferry.shop import SALES, till_delimiter
 from lakeferry.sources.csv_files import with_raw_fields, without_blank_lines, without_first_lines
-from lakeferry.sources.tables import read_for_parsing
+from lakeferry.sources.tables import read_table
 from lakeferry.storage.lake import Lake
 
 # The source table's columns in file order, with their types, and the longest text that each accepts.
@@ -87,12 +87,12 @@ def load_with_repairs(lines: DataFrame, lake: Lake) -> DataFrame:
 
 def csv_bulk_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Recreate the typed source table from the tills' exports, as a database's bulk copy would."""
-    return load_whole_files(read_for_parsing(spark, data_dir, "export_lines"), Lake(spark, lake_dir))
+    return load_whole_files(read_table(spark, data_dir, "export_lines"), Lake(spark, lake_dir))
 
 
 def csv_repair_and_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load the tills' exports after repairing month-first times and prices with a pound sign."""
-    return load_with_repairs(read_for_parsing(spark, data_dir, "export_lines"), Lake(spark, lake_dir))
+    return load_with_repairs(read_table(spark, data_dir, "export_lines"), Lake(spark, lake_dir))
 
 
 def _without_good_text(records: DataFrame) -> DataFrame:

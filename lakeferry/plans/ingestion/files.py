@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.json_values import json_typed, with_json
 from lakeferry.plans.ingestion.dataset import Ingestion
 from lakeferry.shop import CUSTOMERS, TILL_EXPORTS, till_delimiter
-from lakeferry.sources.tables import read_for_parsing, read_table
+from lakeferry.sources.tables import read_table
 from lakeferry.storage.lake import Lake
 
 
@@ -33,14 +33,16 @@ def crm_json_file_ingest(
     )
 
 
-def csv_file_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def csv_file_ingest(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, flush_count: int = TILL_EXPORTS.flush_count
+) -> DataFrame:
     """Publish and land the tills' CSV exports as text, each file under the names of its own header.
 
     Returns one row per message: its file and line, the contract's fields where the header names
     them, and how many fields the header has and the line has beyond them.
     """
-    ingestion = Ingestion(TILL_EXPORTS, Lake(spark, lake_dir))
-    lines = read_for_parsing(spark, data_dir, "export_lines")
+    ingestion = Ingestion(replace(TILL_EXPORTS, flush_count=flush_count), Lake(spark, lake_dir))
+    lines = read_table(spark, data_dir, "export_lines")
     ingestion.land(expected=ingestion.publish_csv_files(lines, till_delimiter()))
     as_text = ", ".join(f"{name} string" for name in TILL_EXPORTS.columns)
     return ingestion.topic.read().select(

@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Callable, Iterable, Iterator
-from datetime import datetime, timedelta, timezone
-from itertools import count, takewhile
+from datetime import datetime, timezone
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,22 +102,24 @@ def transactions_polling_ingest(spark: SparkSession, data_dir: str, lake_dir: st
 
 
 def continuous_ingestion_service(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, stop: threading.Event | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    stop: threading.Event | None = None,
+    poll_seconds: float | None = None,
 ) -> DataFrame:
-    """Run the polling service on the stored sales from their saved state; returns its polls and why it stopped.
+    """Poll the sales table on the wall clock from its saved state; returns the polls and why the service stopped.
 
-    The first poll comes just before the table's last load and catches up. The stored table says
-    what each later poll would find, so the service's clock moves on without waiting. For a live
-    source, `ingest_contracts(..., stop=...)` runs the same loop on the wall clock.
+    Each poll reads the table afresh, so it finds files added meanwhile. Polls are `poll_seconds` apart, by
+    default the contract's flush interval; on a table that doesn't grow the service waits five of these.
     """
     contract = read_contract(spark, data_dir, "retail_transactions.yaml")
     ingestion = Ingestion(contract, Lake(spark, lake_dir))
     ingestion.adopt_state(read_settings_files(spark, data_dir, "state_files"))
-    sales = read_table(spark, data_dir, SALES.entity)
-    start = sales.agg(F.max("loaded_at")).first()[0] or ingestion.mark()
-    ticks = (start + timedelta(seconds=seconds) for seconds in count(0, contract.flush_seconds))
-    times = takewhile(lambda _: stop is None or not stop.is_set(), ticks)
-    run = poll_until_quiet(ingestion, _as_loaded(sales), times, contract.idle_seconds)
+    times = wall_clock(contract.flush_seconds if poll_seconds is None else poll_seconds, stop or threading.Event())
+    run = poll_until_quiet(
+        ingestion, lambda _time, _mark: read_table(spark, data_dir, SALES.entity), times, contract.idle_seconds
+    )
     return local_frame(spark, run.polls, _POLL_SCHEMA).withColumn("stopped_by", F.lit(run.stopped_by))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,11 @@ from lakeferry.plans.bronze.rewrite import compact
 from lakeferry.plans.ingestion.dataset import Ingestion, above_mark
 from lakeferry.shop import SALES, under_prefix
 from lakeferry.sources.literals import literal
-from lakeferry.sources.tables import read_for_parsing, read_settings_files, read_table
+from lakeferry.sources.tables import read_settings_files, read_table
 from lakeferry.storage.lake import Lake
 
+log = logging.getLogger(__name__)
+
 LOOK_BACK = timedelta(days=30)
 
 
@@ -45,12 +48,14 @@ def backfill(
     return missed
 
 
-def late_rows_backfill(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def late_rows_backfill(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, contract: Contract = SALES
+) -> DataFrame:
     """Append the sales of the 30 days before the saved mark that neither the earlier loader nor this lake has."""
-    ingestion = Ingestion(SALES, Lake(spark, lake_dir))
+    ingestion = Ingestion(contract, Lake(spark, lake_dir))
     ingestion.adopt_state(read_settings_files(spark, data_dir, "state_files"))
-    earlier = under_prefix(read_for_parsing(spark, data_dir, "bronze_lines"), SALES)
-    return backfill(ingestion, read_table(spark, data_dir, SALES.entity), LOOK_BACK, elsewhere=earlier)
+    earlier = under_prefix(read_table(spark, data_dir, "bronze_lines"), contract)
+    return backfill(ingestion, read_table(spark, data_dir, contract.entity), LOOK_BACK, elsewhere=earlier)
 
 
 def dataset_reset_reload(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -59,12 +64,13 @@ def dataset_reset_reload(spark: SparkSession, data_dir: str, lake_dir: str | Non
     A new lake first takes over the earlier loader's lines and state, so that the originals stay untouched.
     """
     lake = Lake(spark, lake_dir)
-    if lake.bronze.lines().isEmpty():
+    if not lake.bronze.exists():
         compact(read_table(spark, data_dir, "bronze_lines"), lake)
         Ingestion(SALES, lake).adopt_state(read_settings_files(spark, data_dir, "state_files"))
     before = lake.bronze.lines().selectExpr("object_path", "true AS before")
 
-    lake.bronze.reset(SALES.prefix)
+    superseded = lake.bronze.reset(SALES.prefix)
+    log.info("the sales now land in %s; no longer read: %s", lake.bronze.location(SALES.prefix), ", ".join(superseded))
     ingestion = Ingestion(SALES, lake)
     ingestion.land(expected=ingestion.publish_table(read_table(spark, data_dir, SALES.entity)))
 

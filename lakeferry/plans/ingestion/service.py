@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.contracts import Contract, parse_contract
+from lakeferry.contracts import CONTRACT_SUFFIX, SECTIONS, Contract, find_problems, parse_contract
 from lakeferry.errors import ContractError, LakeError
 from lakeferry.plans.ingestion.dataset import Ingestion, column_drift
 from lakeferry.plans.ingestion.polling import poll_until_quiet, wall_clock
@@ -25,7 +25,8 @@ from lakeferry.storage.lake import Lake
 
 log = logging.getLogger(__name__)
 
-CONTRACT_SUFFIX = ".yaml"
+# A contract with one of these problems is skipped. Any other fault makes its dataset fail, if it matters at all.
+SKIPPING_PROBLEMS = {"yaml", *SECTIONS, "prefix", "source_type", "mode", "watermark_type", "data_format"}
 
 _DATASETS_AT_ONCE = 16
 
@@ -38,15 +39,20 @@ class Outcome(NamedTuple):
 
 
 def validate_contracts(contract_files: Mapping[str, str]) -> tuple[dict[str, Contract], list[Outcome]]:
-    """The usable contracts by file name, and an outcome 'skipped' for each of the others."""
-    usable, skipped = {}, []
+    """The usable contracts by file name, and an outcome 'skipped' or 'failed' for each of the others."""
+    usable, refused = {}, []
     for name in sorted(name for name in contract_files if name.endswith(CONTRACT_SUFFIX)):
+        problems = find_problems(contract_files[name])
+        if reasons := [reason for setting, reason in problems.items() if setting in SKIPPING_PROBLEMS]:
+            refused.append(Outcome(name, "skipped", 0, "; ".join(reasons)))
+            continue
         try:
             usable[name] = parse_contract(contract_files[name])
         except ContractError as error:
-            log.warning("skipping %s: %s", name, error)
-            skipped.append(Outcome(name, "skipped", 0, str(error)))
-    return usable, skipped
+            refused.append(Outcome(name, "failed", 0, str(error)))
+    for outcome in refused:
+        log.warning("%s %s: %s", outcome.file_name, outcome.status, outcome.message)
+    return usable, refused
 
 
 def ingest_contracts(
@@ -96,9 +102,9 @@ def ingest_all_contracts(spark: SparkSession, data_dir: str, lake_dir: str | Non
     )
 
 
-def backlog(ingestion: Ingestion, sources: Sources) -> DataFrame:
-    """One row on what the next run of a table's contract would extract. Nothing is published."""
-    contract, mark = ingestion.contract, ingestion.mark()
+def backlog(ingestion: Ingestion, sources: Sources, state_files: Mapping[str, str]) -> DataFrame:
+    """One row on what the next run of a table's contract would extract. Nothing is written."""
+    contract, mark = ingestion.contract, ingestion.preview_mark(state_files)
     table = sources.table(contract, None)
     drift = column_drift(table, contract)
     if mark is None:
@@ -129,9 +135,7 @@ def ingestion_backlog(spark: SparkSession, data_dir: str, lake_dir: str | None =
     reports, problems = [], []
     for contract in (contract for contract in usable.values() if contract.source_type == "rdbms"):
         try:
-            ingestion = Ingestion(contract, lake)
-            ingestion.adopt_state(state_files)
-            reports.append(backlog(ingestion, sources))
+            reports.append(backlog(Ingestion(contract, lake), sources, state_files))
         except (LakeError, AnalysisException) as error:
             problems.append((contract.entity, str(error)))
     reports.append(local_frame(spark, problems, "entity_name string, problem string"))

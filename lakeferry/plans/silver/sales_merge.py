@@ -7,7 +7,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.operators.upsert import upsert
 from lakeferry.shop import SALES, period_start
 from lakeferry.sources.literals import literal
 from lakeferry.sources.tables import read_table
@@ -22,9 +21,8 @@ NEWEST_LAST = ["loaded_at", "invoicedate", "quantity", "unitprice", "description
 
 
 def merge_sales(table: Table, rows: DataFrame) -> None:
-    """Merge source rows into a table that is divided by `sale_month`; a row replaces a stored one only if newer."""
-    keyed = rows.dropna(subset=SALES.primary_keys).withColumn("sale_month", period_start("month"))
-    upsert(table, keyed, SALES.primary_keys, NEWEST_LAST)
+    """Merge source rows into the table, writing only those; a row replaces a stored one only if newer."""
+    table.merge(rows.dropna(subset=SALES.primary_keys), SALES.primary_keys, NEWEST_LAST)
 
 
 def changes_since(table: Table, version: int) -> DataFrame:
@@ -41,7 +39,7 @@ def silver_transactions_merge(spark: SparkSession, data_dir: str, lake_dir: str
     The first month is delivered once more at the end, as after a retry, and changes nothing.
     """
     sales = read_table(spark, data_dir, SALES.entity)
-    table = Lake(spark, lake_dir).table("silver/merged_transactions", partition_by="sale_month")
+    table = Lake(spark, lake_dir).table("silver/merged_transactions")
     loaded_at = F.col("loaded_at")
     if not table.exists():
         merge_sales(table, sales.where(loaded_at < literal(MERGES_BEGIN)))

@@ -10,12 +10,10 @@ from lakeferry.functions.json_values import json_string
 from lakeferry.operators.conform import Readers, split_by_contract
 from lakeferry.operators.latest import latest
 from lakeferry.shop import CUSTOMERS, SALES, under_prefix
-from lakeferry.sources.tables import read_for_parsing, read_table
+from lakeferry.sources.tables import read_table
+from lakeferry.storage.bronze import origin_of
 from lakeferry.storage.lake import Lake
 
-# Of two landed lines, the later one is the greater by these columns.
-LANDING_ORDER = ["landed_at", "object_path", "line_no"]
-
 PARTITION_DATE = "partition_date"
 
 
@@ -25,7 +23,7 @@ def build_silver(lines: DataFrame, lake: Lake, contract: Contract, readers: Read
     `versions` counts a key's good lines. If the contract has an event time, its date divides the table.
     """
     # Set apart, since a contract may well have fields called line or line_no.
-    own = under_prefix(lines, contract).select(F.struct(*LANDING_ORDER).alias("_landed"), F.col("line").alias("_line"))
+    own = under_prefix(lines, contract).select(origin_of(lines).alias("_landed"), F.col("line").alias("_line"))
     accepted, rejected = split_by_contract(own, "_line", contract, readers)
     lake.table(f"quarantine/{contract.entity}_lines").replace(
         rejected.selectExpr("_landed.*", "_line AS line", "reason", "field_name")
@@ -37,13 +35,17 @@ def build_silver(lines: DataFrame, lake: Lake, contract: Contract, readers: Read
     return lake.store(name, silver.select("*", F.to_date(contract.event_time).alias(PARTITION_DATE)), PARTITION_DATE)
 
 
-def silver_transactions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_transactions(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, contract: Contract = SALES
+) -> DataFrame:
     """Build the silver sales table from the landed lines, divided by invoice date."""
-    lines = read_for_parsing(spark, data_dir, "bronze_lines")
-    return build_silver(lines, Lake(spark, lake_dir), SALES).drop(PARTITION_DATE)
+    lines = read_table(spark, data_dir, "bronze_lines")
+    return build_silver(lines, Lake(spark, lake_dir), contract).drop(PARTITION_DATE)
 
 
-def silver_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_customers(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, contract: Contract = CUSTOMERS
+) -> DataFrame:
     """Build the silver customer table from the landed CRM lines; ids are trimmed, and may not be empty."""
     readers = {"customer_id": lambda value: F.nullif(F.trim(json_string(value)), F.lit(""))}
-    return build_silver(read_table(spark, data_dir, "bronze_lines"), Lake(spark, lake_dir), CUSTOMERS, readers)
+    return build_silver(read_table(spark, data_dir, "bronze_lines"), Lake(spark, lake_dir), contract, readers)

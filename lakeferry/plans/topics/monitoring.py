@@ -16,7 +16,7 @@ from lakeferry.operators.quantiles import cumulative_counts, percentiles
 from lakeferry.operators.reuse import materialize
 from lakeferry.operators.running import max_before, offset_block
 from lakeferry.shop import BROKER_DATASETS, SALES, on_topic
-from lakeferry.sources.tables import read_for_parsing, read_table
+from lakeferry.sources.tables import read_table
 from lakeferry.sources.topics import PARTITION
 
 _HOUR_IN_MICROS = 3_600_000_000
@@ -75,7 +75,7 @@ def key_faults(messages: DataFrame, contract: Contract) -> DataFrame:
 
 def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the messages of every topic with a contract are keyed by their own primary key."""
-    messages = read_for_parsing(spark, data_dir, "topic_messages")
+    messages = read_table(spark, data_dir, "topic_messages")
     return reduce(DataFrame.union, (key_faults(messages, contract) for contract in BROKER_DATASETS.values()))
 
 
@@ -136,4 +136,4 @@ def daily_latency(messages: DataFrame, contract: Contract) -> DataFrame:
 
 def ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per day how long sales took from the till to the topic."""
-    return daily_latency(read_for_parsing(spark, data_dir, "topic_messages"), SALES)
+    return daily_latency(read_table(spark, data_dir, "topic_messages"), SALES)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
-from datetime import datetime
+from datetime import date, datetime
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +18,13 @@ def literal(value: datetime | int) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz") if isinstance(value, datetime) else F.lit(value)
 
 
-def is_among(expression: str, texts: Collection[str]) -> Column:
-    """Whether a SQL expression is one of many texts; `isin` would make a call into the JVM for each."""
-    quoted = ("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
-    return F.expr(f"{expression} IN ({', '.join(quoted)})") if texts else F.lit(False)
+def on_days(time: str, days: Collection[date]) -> Column:
+    """Whether a time lies on one of these days, as ranges of consecutive days that a scan can skip by."""
+    ordinals = sorted(day.toordinal() for day in days)
+    runs = ([day for _, day in run] for _, run in groupby(enumerate(ordinals), lambda entry: entry[1] - entry[0]))
+    bounds = ((date.fromordinal(run[0]), date.fromordinal(run[-1])) for run in runs)
+    terms = (f"{time} BETWEEN TIMESTAMP_NTZ'{low}' AND TIMESTAMP_NTZ'{high} 23:59:59.999999'" for low, high in bounds)
+    return F.expr(" OR ".join(terms) or "false")
 
 
 def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:

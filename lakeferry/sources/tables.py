@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeferry.contracts import Contract, parse_contract
 from lakeferry.errors import ContractError
 from lakeferry.session import configure
-from lakeferry.storage.files import Folder
 
 MESSAGE_SCHEMA = (
     "topic string, partition_id bigint, msg_offset bigint, msg_key binary, msg_value binary, broker_ts timestamp_ntz"
@@ -37,8 +36,8 @@ SCHEMAS = {
 # By default a file stream silently skips files that are a week older than the newest one it has seen.
 NO_AGE_LIMIT = "36500d"
 
-# A table with less than this for each core has too few splits to keep them all busy.
-_BYTES_PER_CORE = 1024 * 1024
+# A failure repeats one micro-batch, so a backlog is taken this many bytes of files at a time.
+BATCH_BYTES = 64 * 1024**3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,19 +50,14 @@ def read_table_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for work that is costly per row: a table too small to give every core a split is dealt out."""
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = Folder(spark, f"{data_dir}/{name}.parquet").size() < cores * _BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """A table as a stream of its files, read in place, oldest first.
 
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of its files, oldest first."""
+    Without `batch_bytes` all waiting files are one micro-batch, for jobs that must put their rows in order first.
+    """
     reader = configure(spark).readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A stream takes a folder or a pattern but not one file; the braces make the name a pattern.
     return reader.option("maxFileAge", NO_AGE_LIMIT).parquet(f"{data_dir}/{{{name}.parquet}}")
 

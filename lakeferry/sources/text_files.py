@@ -54,11 +54,11 @@ def read_multiline_records(spark: SparkSession, pattern: str) -> DataFrame:
     return split.selectExpr("file_path AS file_name", "position + 1L AS line_no", "line")
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Freshly read lines as object_path, line_no, line and landed_at. A large file stays divided into its splits."""
+def with_line_numbers(lines: DataFrame, *others: str) -> DataFrame:
+    """Freshly read lines as object_path, line_no, line, landed_at and `others`. A large file stays in its splits."""
     as_read = lines.withColumn("read_order", F.monotonically_increasing_id())
     counted = numbered(as_read, "line_no", ["object_path"], F.col("split_start"), ["read_order"])
-    return counted.select("object_path", "line_no", "line", "landed_at")
+    return counted.select("object_path", "line_no", "line", "landed_at", *others)
 
 
 def _lines(scan: DataFrame, path: Column) -> DataFrame:

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from lakeferry.contracts import Contract, resolve_secret
 from lakeferry.errors import ContractError
 from lakeferry.sources.literals import local_frame
-from lakeferry.sources.tables import MESSAGE_SCHEMA
+from lakeferry.sources.tables import BATCH_BYTES, MESSAGE_SCHEMA, NO_AGE_LIMIT
 from lakeferry.storage.files import Folder, unique_name
 from lakeferry.storage.journal import parse_document
 
 LOG_SCHEMA = f"{MESSAGE_SCHEMA}, headers map<string,string>"
 PARTITION = ["topic", "partition_id"]
 
+# A failure repeats one micro-batch, so a broker's backlog is taken this many messages at a time.
+BATCH_MESSAGES = 100_000_000
+
 
 class Topic(Protocol):
     def publish(self, messages: DataFrame, memo: Callable[[], dict] = dict) -> int:
@@ -96,7 +99,9 @@ class FolderTopic:
         reader = self.spark.readStream.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
         if small_batches:
             reader = reader.option("maxFilesPerTrigger", max(1, len(self.read().inputFiles()) // 2))
-        return reader.parquet(self._folder / self._SEGMENTS)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+        return reader.option("maxFileAge", NO_AGE_LIMIT).parquet(self._folder / self._SEGMENTS)
 
     def _last_receipt(self) -> dict:
         segment = self._folder.last_name(self._SEGMENTS)
@@ -155,7 +160,7 @@ class KafkaTopic:
         """A batch starts once the contract's flush count is waiting, or its flush interval has passed."""
         count = str(self._contract.flush_count)
         limits = {"minOffsetsPerTrigger": count, "maxTriggerDelay": f"{self._contract.flush_seconds}s"}
-        return self.read_options() | limits | ({"maxOffsetsPerTrigger": count} if small_batches else {})
+        return self.read_options() | limits | {"maxOffsetsPerTrigger": count if small_batches else str(BATCH_MESSAGES)}
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:

@@ -2,153 +2,157 @@
 
 from __future__ import annotations
 
-import re
 import threading
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from copy import deepcopy
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.errors import CommitError
 from lakeferry.functions.paths import folder_of
+from lakeferry.operators.reuse import materialize
 from lakeferry.sources.literals import local_frame
 from lakeferry.sources.text_files import OBJECT_LINE_SCHEMA, percent_decoded, read_objects, with_line_numbers
 from lakeferry.storage.files import Folder, unique_name
 from lakeferry.storage.journal import Journal
+from lakeferry.storage.objects import escaped, object_body, object_size, put_objects
+from lakeferry.storage.table import Table
 
-# Characters that would hide a folder from Spark, leave the lake, or not survive in a Hadoop path.
-_UNSAFE_IN_FOLDER = re.compile(r"[%:]|(?:^|(?<=/))[_./]")
-
-_EMPTY_CATALOG = {"homes": {}, "resets": {}, "rewrites": []}
+CATALOG = "catalog"
 
 
 class Bronze:
-    """Knows which files make up each dataset, a dataset being named by its prefix.
+    """The lines of each dataset, a dataset being named by its prefix.
 
-    Streams land lines under `home(prefix)/prefix`. The home is the lake's root until the dataset is
-    reset, and a fresh folder afterwards. A rewrite, such as a compaction, stands in for all that
-    had landed under a prefix up to some time. Both take effect in one commit.
+    An object lies at LAKE/STORE/OBJECT_PATH. The store is empty until a reset or a rewrite, such as a
+    compaction, gives the dataset a new one in a single commit. The newest file in LAKE/catalog/ lists the
+    `stores` by prefix, of which the longest match counts, and the folders that its commit has `superseded`.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = Folder(spark, root)
-        self._journal = Journal(spark, self._root / "_bronze")
+        self._journal = Journal(spark, self._root / CATALOG)
         self._lock = threading.Lock()
 
+    def exists(self) -> bool:
+        """Whether any dataset has ever been landed, copied or reset here."""
+        return self._journal.version() > 0
+
     def home(self, prefix: str) -> str:
-        """The folder that holds the dataset's lines, topic, state and checkpoints."""
-        with self._catalog() as catalog:
-            return (self._root / catalog["homes"].setdefault(prefix, "")).rstrip("/")
+        """The folder that holds the dataset's topic, state, checkpoints and ledgers."""
+        return (self._root / self._catalog()["homes"].get(prefix, "")).rstrip("/")
 
-    def reset(self, prefix: str) -> None:
-        """Give a dataset an empty home, which drops its lines, topic, state and checkpoints at once."""
-        with self._catalog() as catalog:
-            catalog["homes"][prefix] = f"reloads/{unique_name('home')}"
-            catalog["resets"][prefix] = datetime.now(timezone.utc).isoformat()
-            catalog["rewrites"].append({"prefix": prefix, "folder": None, "before": None})
+    def location(self, prefix: str) -> str:
+        """The folder that holds all of the dataset's current lines."""
+        return self._root / (_store_of(self._catalog(), prefix) + escaped(prefix))
+
+    def reset(self, prefix: str) -> list[str]:
+        """Drop a dataset's lines, topic, state and checkpoints at once; returns the folders that held its lines."""
+        with self._changing() as catalog:
+            home = f"reloads/{unique_name('home')}/"
+            catalog["homes"][prefix], catalog["resets"][prefix] = home, datetime.now(timezone.utc).isoformat()
+            self._move(catalog, prefix, home)
+        return catalog["superseded"]
 
     def last_reset(self, prefix: str) -> datetime | None:
-        time = self._journal.read().get("resets", {}).get(prefix)
+        time = self._catalog()["resets"].get(prefix)
         return datetime.fromisoformat(time) if time else None
 
     def lines(self, prefix: str = "") -> DataFrame:
         """The current lines under a prefix, as `read_objects` gives them, with paths from the lake's root."""
-        catalog = _EMPTY_CATALOG | self._journal.read()
-        return self._union([*self._rewritten(catalog, prefix), *self._landed(catalog, prefix)])
+        scans = list(self._scans(prefix))
+        return reduce(DataFrame.union, scans) if scans else local_frame(self.spark, [], OBJECT_LINE_SCHEMA)
 
     def numbered_lines(self, prefix: str = "") -> DataFrame:
-        """`lines` as the silver and audit jobs take them: object_path, line_no, line and landed_at."""
-        return with_line_numbers(self.lines(prefix))
-
-    def settled_lines(self, dataset: str) -> tuple[DataFrame, str | None]:
-        """The `numbered_lines` of one dataset that can be rewritten while it lands, and the time that they precede.
-
-        The newest objects are left out, because one that a stream has yet to commit may carry the same time.
+        """The lines as object_path, line_no, line, landed_at and `origin`, which no rewrite ever changes."""
+        lines = with_line_numbers(self.lines(prefix), "object_bytes")
+        tables = (self._origins(store) for store in set(_stores_under(self._catalog(), prefix).values()))
+        if recorded := [table.read() for table in tables if table.exists()]:
+            version = ["object_path", "object_bytes"]
+            objects = reduce(DataFrame.unionByName, recorded).dropDuplicates(version)
+            places = objects.select(*version, F.posexplode("origins"))
+            origins = places.selectExpr(*version, "pos + 1L AS line_no", "col")
+            known = lines.join(origins, [*version, "line_no"], "left")
+            lines = known.withColumn("origin", F.coalesce("col", origin_of(lines)))
+        return lines.select("object_path", "line_no", "line", "landed_at", origin_of(lines).alias("origin"))
+
+    def put(self, prefix: str, objects: DataFrame) -> DataFrame:
+        """Add objects to a dataset; see `put_objects`."""
+        if not any(map(prefix.startswith, self._catalog()["stores"])):
+            with self._changing() as catalog:
+                catalog["stores"].setdefault(prefix, "")
+        return put_objects(objects, self._root / _store_of(self._catalog(), prefix))
+
+    def rewrite(self, prefix: str, lines: DataFrame, expected: DataFrame) -> DataFrame:
+        """Make `lines`, each with its `origin` and its new `object_path`, all that lies under a prefix.
+
+        `expected` has the `line_count` of each `folder`. Nothing is replaced unless the new files hold just
+        these, and the prefix has either no lines yet or as many. Returns `describe_folders` of the new files.
         """
-        catalog = _EMPTY_CATALOG | self._journal.read()
-        landed = self._union(self._landed(catalog, dataset))
-        newest = landed.agg(F.max("landed_at").cast("string")).first()[0]
-        settled = self._union([*self._rewritten(catalog, dataset), landed.where(F.col("landed_at") < newest)])
-        return with_line_numbers(settled), newest
-
-    def rewrite(
-        self, prefix: str, lines: DataFrame, expected: DataFrame, lines_per_file: int, before: str | None = None
-    ) -> DataFrame:
-        """Put lines in place of the earlier rewrites under a prefix, and of the objects that landed `before` a time.
-
-        `lines` has each `line` with its `folder`, already divided into tasks. `expected` has one row
-        per folder, with its last `landed_at` and the `line_count` that the new files must hold before
-        they replace anything. Returns `describe_folders` of the new files.
+        store = f"rewrites/{unique_name('lines')}/"
+        self._root.create(store + escaped(prefix))
+        self._origins(store).append(put_objects(_as_objects(lines), self._root / store))
+
+        written = materialize(describe_folders(self._read(store, prefix)))
+        compared = written.join(expected.selectExpr("folder", "line_count AS expected"), "folder", "full")
+        total, wrong = compared.agg(F.sum("line_count"), F.expr("count_if(NOT line_count <=> expected)")).first()
+        if wrong or self.lines(prefix).count() not in (0, total):
+            raise CommitError(f"the files in {self._root / store} don't hold the expected lines; nothing was replaced")
+        with self._changing() as catalog:
+            self._move(catalog, prefix, store)
+        return written
+
+    def replace_objects(self, prefix: str, lines: DataFrame) -> None:
+        """Replace some objects of a dataset in place, each atomically, by `lines`; a null `line` is left out.
+
+        `lines` must not be read from those objects any more. Origins are kept by an object's size, and
+        recorded first, so that after a stop both the old and the new objects have theirs.
         """
-        target = f"rewrites/{unique_name('lines')}"
-        staging = f"{target}-staging"
-        writer = lines.select("line", F.md5("folder").alias("key")).write.option("maxRecordsPerFile", lines_per_file)
-        writer.partitionBy("key").text(self._root / staging)
-
-        # One row per day and dataset. Parents sort first, so every destination is still free.
-        folders = expected.selectExpr("folder", "md5(folder) AS key", "line_count", "string(landed_at)").collect()
-        for folder in sorted(folders):
-            escaped = _UNSAFE_IN_FOLDER.sub(lambda match: f"%{ord(match[0]):02X}", folder.folder)
-            destination = f"{target}/{escaped}".rstrip("/")
-            self._root.create(destination.rpartition("/")[0])
-            self._root.rename(f"{staging}/key={folder.key}", destination)
-        self._root.create(target)
-
-        described = describe_folders(self._read_rewrite(target))
-        written = described.collect()
-        if {row.folder: row.line_count for row in written} != {row.folder: row.line_count for row in folders}:
-            raise CommitError(f"the files in {self._root / target} don't hold the expected lines; nothing was replaced")
-        if folders:
-            landed_at = max(folder.landed_at for folder in folders)
-            with self._catalog() as catalog:
-                catalog["rewrites"] = [r for r in catalog["rewrites"] if not r["prefix"].startswith(prefix)]
-                catalog["rewrites"].append(dict(prefix=prefix, folder=target, landed_at=landed_at, before=before))
-        return local_frame(self.spark, written, described.schema)
-
-    def _rewritten(self, catalog: dict, prefix: str) -> Iterator[DataFrame]:
-        rewrites = catalog["rewrites"]
-        for number, rewrite in enumerate(rewrites):
-            if rewrite["folder"] and _overlap(prefix, rewrite["prefix"]):
-                scan = self._read_rewrite(rewrite["folder"])
-                for later in rewrites[number + 1 :]:
-                    scan = scan.where(~F.col("object_path").startswith(later["prefix"]))
-                # The files are new, but their lines must still count as older than all that landed since.
-                scan = scan.withColumn("landed_at", F.lit(rewrite["landed_at"]).cast("timestamp_ntz"))
-                yield _narrowed(scan, rewrite["prefix"], prefix)
-
-    def _landed(self, catalog: dict, prefix: str) -> Iterator[DataFrame]:
-        for dataset, home in catalog["homes"].items():
-            landing = f"{home}/{dataset}".lstrip("/")
-            if _overlap(prefix, dataset) and self._root.exists(landing):
-                scan = read_objects(self.spark, self._root / landing, dataset)
-                for rewrite in catalog["rewrites"]:
-                    if rewrite["before"] and rewrite["prefix"] == dataset:
-                        scan = scan.where(F.col("landed_at") >= rewrite["before"])
-                yield _narrowed(scan, dataset, prefix)
-
-    def _read_rewrite(self, folder: str) -> DataFrame:
-        objects = read_objects(self.spark, self._root / folder)
+        store, objects = _store_of(self._catalog(), prefix), _as_objects(lines)
+        self._origins(store).append(objects.withColumn("object_bytes", object_size(object_body())).drop("lines"))
+        put_objects(objects.drop("origins"), self._root / store, replace=True).count()
+
+    def _scans(self, prefix: str) -> Iterator[DataFrame]:
+        stores = _stores_under(self._catalog(), prefix)
+        for part, store in stores.items():
+            if self._root.exists(store + escaped(part)):
+                scan = self._read(store, part)
+                for inner in stores.keys() - {part}:
+                    scan = scan.where(~F.col("object_path").startswith(inner)) if inner.startswith(part) else scan
+                yield scan
+
+    def _read(self, store: str, prefix: str) -> DataFrame:
+        objects = read_objects(self.spark, self._root / (store + escaped(prefix)), escaped(prefix))
         return objects.withColumn("object_path", percent_decoded(F.col("object_path")))
 
-    def _union(self, scans: Iterable[DataFrame]) -> DataFrame:
-        scans = list(scans)
-        return reduce(DataFrame.union, scans) if scans else local_frame(self.spark, [], OBJECT_LINE_SCHEMA)
+    def _origins(self, store: str) -> Table:
+        return Table(self.spark, self._root / f"{store}_origins")
+
+    def _move(self, catalog: dict, prefix: str, store: str) -> None:
+        earlier = _stores_under(catalog, prefix)
+        catalog["superseded"] = [self._root / (old + escaped(part)) for part, old in earlier.items()]
+        others = {part: old for part, old in catalog["stores"].items() if part not in earlier}
+        catalog["stores"] = others | {prefix: store}
+
+    def _catalog(self) -> dict:
+        return {"version": 0, "stores": {}, "homes": {}, "resets": {}} | self._journal.read()
 
     @contextmanager
-    def _catalog(self) -> Iterator[dict]:
-        """The catalog for editing; changes are committed on leaving."""
+    def _changing(self) -> Iterator[dict]:
+        """The catalog for editing; it is committed on leaving."""
         with self._lock:
-            version = self._journal.version()
-            before = self._journal.read(version)
-            catalog = deepcopy(_EMPTY_CATALOG | before)
+            catalog = self._catalog() | {"superseded": []}
             yield catalog
-            if catalog != before:
-                self._journal.commit(catalog, after=version)
+            self._journal.commit(catalog | {"version": catalog["version"] + 1}, after=catalog["version"])
+
+
+def origin_of(lines: DataFrame) -> Column:
+    """When and where each line first landed. Of two lines, the later has the greater origin."""
+    return F.col("origin") if "origin" in lines.columns else F.struct("landed_at", "object_path", "line_no")
 
 
 def describe_folders(lines: DataFrame) -> DataFrame:
@@ -159,9 +163,17 @@ def describe_folders(lines: DataFrame) -> DataFrame:
     )
 
 
-def _overlap(prefix: str, other: str) -> bool:
-    return prefix.startswith(other) or other.startswith(prefix)
+def _as_objects(lines: DataFrame) -> DataFrame:
+    in_order = F.expr("sort_array(collect_list(struct(origin, line)) FILTER (WHERE line IS NOT NULL)) AS rows")
+    objects = lines.groupBy("object_path").agg(in_order)
+    return objects.selectExpr("object_path", "rows.origin AS origins", "rows.line AS lines")
+
+
+def _store_of(catalog: dict, prefix: str) -> str:
+    return catalog["stores"].get(max(filter(prefix.startswith, catalog["stores"]), key=len, default=None), "")
 
 
-def _narrowed(lines: DataFrame, covered: str, wanted: str) -> DataFrame:
-    return lines if covered.startswith(wanted) else lines.where(F.col("object_path").startswith(wanted))
+def _stores_under(catalog: dict, prefix: str) -> dict[str, str]:
+    """The store of a prefix itself, if it has one, and of every longer prefix."""
+    inner = {part: store for part, store in catalog["stores"].items() if part.startswith(prefix)}
+    return inner | {prefix: _store_of(catalog, prefix)} if any(map(prefix.startswith, catalog["stores"])) else inner

@@ -31,9 +31,9 @@ class Lake:
         self.root = (root or new_work_folder(spark, "lake")).rstrip("/")
         self.bronze = Bronze(spark, self.root)
 
-    def table(self, name: str, partition_by: str | None = None, partition_folders: bool = True) -> Table:
+    def table(self, name: str, partition_by: str | None = None) -> Table:
         """The table 'LAYER/NAME', which needn't exist yet."""
-        return Table(self.spark, f"{self.root}/{name}", partition_by, partition_folders)
+        return Table(self.spark, f"{self.root}/{name}", partition_by)
 
     def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table by `rows`, and return it as stored."""

@@ -2,37 +2,33 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Collection
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeferry.errors import SourceError
-from lakeferry.sources.literals import is_among, local_frame
-from lakeferry.storage.files import gathered, unique_name
+from lakeferry.operators.latest import latest
+from lakeferry.storage.files import Folder, gathered, unique_name
 from lakeferry.storage.journal import Journal
 
+# With more writes than this, the newer ones are rewritten as one.
+MAX_FOLDERS = 32
+
 
 class Table:
-    """Each write goes to a new folder; a commit then lists the folders and partitions that are current.
+    """Each write goes to a new folder, and a commit then lists the folders that are current.
 
     A job that stops before its commit leaves the previous table as it was, and a job can read the
     table that it is about to replace. `notes` are small values committed together with the data,
-    such as how far the input has been applied.
-
-    `partition_by` names the column by which parts are replaced; it should have few values, such as
-    days. Each value gets a folder of its own unless `partition_folders` is off, which suits
-    summary tables whose partitions hold only a few rows.
+    such as how far the input has been applied. `partition_by` divides each folder in Spark's usual way.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, partition_folders: bool = True):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self._partition_folders = partition_folders
         self._journal = Journal(spark, f"{path}/_commits")
 
     def version(self) -> int:
@@ -44,84 +40,69 @@ class Table:
     def notes(self) -> dict:
         return self._journal.read().get("notes", {})
 
-    def partitions(self) -> set[str]:
-        """The labels of the current partitions: their values as text."""
-        return {label for write in self._journal.read().get("writes", []) for label in write["current"]}
-
-    def last_written_partitions(self) -> list[str]:
-        return self._journal.read()["writes"][-1]["current"]
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The labels of the partitions that rows belong to."""
-        return set(rows.agg(F.collect_set(F.expr(_label(self.partition_by)))).first()[0])
-
-    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """The current table or an earlier version, optionally only some of its partitions."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current table or an earlier version."""
         commit = self._journal.read(version)
         if not commit:
             raise SourceError(f"there is no table at {self.path}")
-        schema = StructType.fromJson(commit["schema"])
-        reader = self.spark.read.schema(schema)
-        plain_folders, scans = [], []
-        for write in commit["writes"]:
-            folder = f"{self.path}/{write['folder']}"
-            wanted = [label for label in write["current"] if partitions is None or label in partitions]
-            whole = len(wanted) == write["written"]
-            if whole and not write["nested"]:
-                plain_folders.append(folder)
-            elif wanted:
-                scan = reader.parquet(folder).select(*schema.names)
-                scans.append(scan if whole else scan.where(is_among(_label(commit["partition_by"]), wanted)))
-        if plain_folders:
-            scans.append(reader.parquet(*plain_folders))
-        return reduce(DataFrame.union, scans) if scans else local_frame(self.spark, [], schema)
+        return self._scan(commit, commit["folders"])
 
     def replace(self, rows: DataFrame, **notes: object) -> Table:
         """Make `rows` the whole table."""
-        version = self.version()
-        return self._commit(rows, version, [self._write(rows, version)], notes)
+        return self._commit(rows, notes, keep=False)
 
     def append(self, rows: DataFrame, **notes: object) -> Table:
-        return self.replace_partitions(rows, (), **notes)
+        """Add rows. They may have further columns, which are null in the earlier ones."""
+        return self._commit(rows, notes, keep=True)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes: object) -> Table:
-        """Put `rows` in place of some partitions, by default their own; the files of all others stay untouched."""
-        version = self.version()
-        new = self._write(rows, version)
-        replaced = set(new["current"] if partitions is None else partitions)
-        kept = []
-        for write in self._journal.read(version).get("writes", []):
-            current = [label for label in write["current"] if label not in replaced]
-            if current or self.partition_by is None:
-                kept.append(write | {"current": current})
-        return self._commit(rows, version, [*kept, new], notes)
+    def merge(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **notes: object) -> Table:
+        """Keep for each key the row that is greatest by `order`, whether stored or new.
+
+        Only the new rows are written, and nothing stored is read: readers pick each key's winner. So a
+        batch costs what its size is, and one that comes twice or out of turn changes nothing.
+        """
+        return self._commit(latest(rows, keys, order), notes, keep=True, newest=[list(keys), list(order)])
 
     def compact(self) -> Table:
-        """Rewrite the table as a single write. Worth doing, between a stream's runs, once it has made very many."""
-        commit = self._journal.read()
-        same_layout = Table(self.spark, self.path, commit["partition_by"], commit["writes"][-1]["nested"])
-        return same_layout.replace(self.read(), **commit["notes"])
-
-    def _write(self, rows: DataFrame, version: int) -> dict:
-        folder = unique_name(f"v{version + 1}")
-        if self.partition_by is None:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return {"folder": folder, "nested": False, "current": [], "written": 0}
-        nesting = [self.partition_by] if self._partition_folders else []
-        if nesting:
-            rows = gathered(rows, *nesting)
-        written = Observation()
-        observed = rows.observe(written, F.expr(f"to_json(collect_set({_label(self.partition_by)})) AS labels"))
-        observed.write.partitionBy(*nesting).parquet(f"{self.path}/{folder}")
-        labels = sorted(json.loads(written.get["labels"]))
-        return {"folder": folder, "nested": bool(nesting), "current": labels, "written": len(labels)}
-
-    def _commit(self, rows: DataFrame, version: int, writes: list[dict], notes: dict) -> Table:
-        schema = rows.schema.toNullable().jsonValue()
-        commit = {"schema": schema, "partition_by": self.partition_by, "writes": writes, "notes": notes}
+        """Rewrite the table as a single folder, without the rows that merges have superseded."""
+        version = self.version()
+        self._journal.commit(self._compacted(self._journal.read(version), 0), after=version)
+        return self
+
+    def _commit(self, rows: DataFrame, notes: dict, keep: bool, newest: list | None = None) -> Table:
+        version = self.version()
+        earlier = self._journal.read(version).get("folders", []) if keep else []
+        commit = {
+            "schema": rows.schema.toNullable().jsonValue(),
+            "partition_by": self.partition_by,
+            "newest": newest,
+            "folders": [*earlier, self._write(rows, self.partition_by)],
+            "notes": notes,
+        }
+        if len(earlier) >= MAX_FOLDERS:
+            # A folder is rewritten only once as much has come after it, so a row is rewritten log n times at most.
+            sizes = [Folder(self.spark, f"{self.path}/{folder}").size() for folder in commit["folders"]]
+            outgrown = (first for first, size in enumerate(sizes) if size <= sum(sizes[first + 1 :]))
+            commit = self._compacted(commit, next(outgrown, len(sizes) - 2))
         self._journal.commit(commit, after=version)
         return self
 
+    def _compacted(self, commit: dict, first: int) -> dict:
+        folders = commit["folders"]
+        rewritten = self._write(self._scan(commit, folders[first:]), commit["partition_by"])
+        return commit | {"folders": [*folders[:first], rewritten]}
 
-def _label(column: str) -> str:
-    return f"coalesce(string({column}), '')"
+    def _scan(self, commit: dict, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(commit["schema"])
+        reader, paths = self.spark.read.schema(schema), [f"{self.path}/{folder}" for folder in folders]
+        if commit["partition_by"]:
+            rows = reduce(DataFrame.union, map(reader.parquet, paths)).select(*schema.names)
+        else:
+            rows = reader.parquet(*paths)
+        return latest(rows, *commit["newest"]) if commit["newest"] and len(folders) > 1 else rows
+
+    def _write(self, rows: DataFrame, partition_by: str | None) -> str:
+        folder = unique_name("rows")
+        writer = gathered(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+        writer.parquet(f"{self.path}/{folder}")
+        return folder

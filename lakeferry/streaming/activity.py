@@ -2,67 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.operators.reuse import materialize
+from lakeferry.operators.running import max_before, running_sum
 from lakeferry.shop import SALES
+from lakeferry.sources.tables import stream_table
 from lakeferry.sources.topics import PARTITION
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.replay import replay_table
+from lakeferry.streaming.replay import replay
 from lakeferry.streaming.runner import Writers, is_new_batch
 
-ACTIVITY_PERIODS = "audit/activity_periods"
+ACTIVITY_SLOTS = "audit/activity_slots"
 
 
 def activity_slots(messages: DataFrame, idle_seconds: int) -> DataFrame:
     """Messages summed per slot of the idle time. Those of one slot are too close to be in different periods."""
-    slots = messages.groupBy(*PARTITION, F.window("broker_ts", f"{idle_seconds} seconds"))
+    slots = messages.groupBy(*PARTITION, F.window("broker_ts", f"{idle_seconds} seconds")["start"].alias("slot"))
     return slots.agg(
         F.expr("min(broker_ts) AS started_at"),
         F.expr("max(broker_ts) AS ended_at"),
         F.expr("count(*) AS messages"),
         F.expr("coalesce(sum(length(msg_value)), 0) AS value_bytes"),
-    ).drop("window")
+    )
 
 
-def merge_periods(pieces: DataFrame, idle_seconds: int) -> DataFrame:
-    """Join the pieces that lie less than the idle time apart.
-
-    A session window would sort all of a partition's messages in one task; this window sees at most
-    two pieces per slot, however busy the partition is.
-    """
-    in_turn = Window.partitionBy(*PARTITION).orderBy("started_at")
-    reach = F.max("ended_at").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("opens", F.col("started_at") >= reach + F.expr(f"INTERVAL {idle_seconds} SECONDS"))
-        .withColumn("period", F.count_if("opens").over(in_turn))
-        .groupBy(*PARTITION, "period")
-        .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(messages) AS messages"),
-            F.expr("sum(value_bytes) AS value_bytes"),
-        )
-        .drop("period")
-    )
+def periods(slots: DataFrame, idle_seconds: int) -> DataFrame:
+    """Join the slots that lie less than the idle time apart. A partition's history is scanned a day to a task."""
+    scan = dict(keys=PARTITION, block=F.to_date("slot"), order=["slot"])
+    reached = materialize(max_before(_summed(slots, "slot"), {"reach": F.col("ended_at")}, **scan))
+    opens = F.expr(f"if(started_at < reach + INTERVAL {idle_seconds} SECONDS, 0, 1)")
+    return _summed(running_sum(reached, {"period": opens}, **scan), "period").drop("period")
 
 
 def track_activity(messages: DataFrame, lake: Lake, idle_seconds: int) -> Writers:
-    """Writers that fold each batch into the stored periods; a late message can extend one or merge two."""
-    table = lake.table(ACTIVITY_PERIODS)
+    """Writers that append each batch's slots to a table, and read nothing of it.
 
-    def fold(batch: DataFrame, batch_no: int) -> None:
+    `periods` of that table is then up to date, also where a late message has extended one or merged two.
+    """
+    table = lake.table(ACTIVITY_SLOTS)
+
+    def record(batch: DataFrame, batch_no: int) -> None:
         if is_new_batch(table, batch_no):
-            pieces = activity_slots(batch, idle_seconds)
-            pieces = pieces.unionByName(table.read()) if table.exists() else pieces
-            table.replace(merge_periods(pieces, idle_seconds), batch_no=batch_no)
+            table.append(activity_slots(batch, idle_seconds), batch_no=batch_no)
 
-    return [messages.writeStream.option("checkpointLocation", lake.checkpoint(ACTIVITY_PERIODS)).foreachBatch(fold)]
+    stamps = messages.select(*PARTITION, "broker_ts", "msg_value")
+    return [stamps.writeStream.option("checkpointLocation", lake.checkpoint(ACTIVITY_SLOTS)).foreachBatch(record)]
 
 
 def stream_activity_periods(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the topics and return each partition's periods of activity, which the ingestion timeout ends."""
     lake = Lake(spark, lake_dir)
-    replay = replay_table(lake, ACTIVITY_PERIODS, data_dir, "topic_messages", lambda rows: rows.drop("msg_key"))
-    replay.run(track_activity(replay.stream, lake, SALES.idle_seconds))
-    return lake.read(ACTIVITY_PERIODS)
+    replay(track_activity(stream_table(spark, data_dir, "topic_messages"), lake, SALES.idle_seconds))
+    return periods(lake.read(ACTIVITY_SLOTS), SALES.idle_seconds)
+
+
+def _summed(pieces: DataFrame, by: str) -> DataFrame:
+    return pieces.groupBy(*PARTITION, by).agg(
+        F.expr("min(started_at) AS started_at"),
+        F.expr("max(ended_at) AS ended_at"),
+        F.expr("sum(messages) AS messages"),
+        F.expr("sum(value_bytes) AS value_bytes"),
+    )

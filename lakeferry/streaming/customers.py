@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,17 +14,15 @@ from lakeferry.functions.json_values import (
     with_json,
     with_members,
 )
+from lakeferry.functions.paths import day_folder
 from lakeferry.functions.text import utf8_text
 from lakeferry.operators.conform import with_fields
-from lakeferry.operators.reuse import cached, materialize
-from lakeferry.operators.upsert import upsert
+from lakeferry.operators.reuse import materialize
 from lakeferry.shop import BUYER_ATTRIBUTES, CUSTOMER_ATTRIBUTES, CUSTOMERS, SALES, current_customers, on_topic
 from lakeferry.sources.json_files import array_elements, file_ledger, open_arrays
-from lakeferry.sources.tables import read_table
-from lakeferry.storage.files import gathered
+from lakeferry.sources.tables import read_table, stream_table
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.landing import file_run, line_writer
-from lakeferry.streaming.replay import replay_table
+from lakeferry.streaming.replay import WHOLE, Parts, replay
 from lakeferry.streaming.runner import Writers, is_new_batch
 
 LIVE_CUSTOMERS = "silver/live_customers"
@@ -34,9 +30,6 @@ UNUSABLE_CUSTOMER_MESSAGES = "quarantine/customer_messages"
 ENRICHED_SALES = "silver/enriched_sales"
 FILE_LEDGER = "audit/crm_file_ledger"
 
-# The customer table is rewritten in this many independent slices.
-_CUSTOMER_BUCKETS = 256
-
 
 def customer_changes(messages: DataFrame) -> DataFrame:
     """CRM messages with the id from their key, typed attributes, whether they delete, and a `reason` if unusable."""
@@ -52,34 +45,28 @@ def customer_changes(messages: DataFrame) -> DataFrame:
     )
 
 
-def keep_customers(messages: DataFrame, lake: Lake) -> Writers:
+def keep_customers(messages: DataFrame, lake: Lake, parts: Parts = WHOLE) -> Writers:
     """Writers that merge each batch of CRM messages into the stored customers, and quarantine unusable ones.
 
     A deleted customer stays as a row marked `deleted`, so that an older message can't revive them.
     """
-    table = lake.table(LIVE_CUSTOMERS, partition_by="bucket", partition_folders=False)
-    quarantine = lake.table(UNUSABLE_CUSTOMER_MESSAGES)
+    table, quarantine = lake.table(LIVE_CUSTOMERS), lake.table(UNUSABLE_CUSTOMER_MESSAGES)
     newest_last = ["msg_offset", "partition_id"]
-    bucket = f"pmod(xxhash64(customer_id), {_CUSTOMER_BUCKETS}) AS bucket"
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            if is_new_batch(quarantine, batch_no):
-                unusable = batch.where("reason IS NOT NULL").select(*messages.columns, "reason")
-                quarantine.append(unusable, batch_no=batch_no)
-            usable = batch.where("reason IS NULL").selectExpr(*CUSTOMERS.columns, *newest_last, "deleted", bucket)
-            upsert(table, usable, ["bucket", "customer_id"], newest_last)
+        if is_new_batch(quarantine, batch_no):
+            quarantine.append(batch.where("reason IS NOT NULL").select(*messages.columns, "reason"), batch_no=batch_no)
+        if is_new_batch(table, batch_no):
+            usable = batch.where("reason IS NULL").select(*CUSTOMERS.columns, *newest_last, "deleted")
+            table.merge(usable, ["customer_id"], newest_last, batch_no=batch_no)
 
-    writer = customer_changes(messages).writeStream.option("checkpointLocation", lake.checkpoint(LIVE_CUSTOMERS))
-    return [writer.foreachBatch(merge)]
+    return [parts.writer(customer_changes(messages), lake.checkpoint(LIVE_CUSTOMERS), merge)]
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the CRM topic into the customer table; returns the customers that aren't deleted."""
-    lake = Lake(spark, lake_dir)
-    crm_topic = partial(on_topic, contract=CUSTOMERS)
-    replay = replay_table(lake, LIVE_CUSTOMERS, data_dir, "topic_messages", crm_topic, deliveries=3)
-    replay.run(keep_customers(replay.stream, lake))
+    lake, parts = Lake(spark, lake_dir), Parts(3)
+    parts.replay(keep_customers(on_topic(stream_table(spark, data_dir, "topic_messages"), CUSTOMERS), lake, parts))
     return lake.read(LIVE_CUSTOMERS).where("NOT deleted").select(*CUSTOMERS.columns, "msg_offset")
 
 
@@ -101,25 +88,37 @@ def with_buyers(messages: DataFrame, crm: DataFrame) -> DataFrame:
 def stream_sales_enrichment(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the sales topic into a table of enriched messages, each exactly once, and return it."""
     lake = Lake(spark, lake_dir)
-    replay = replay_table(lake, ENRICHED_SALES, data_dir, "topic_messages", partial(on_topic, contract=SALES))
-    enriched = with_buyers(replay.stream, read_table(spark, data_dir, CUSTOMERS.entity))
-    replay.run([lake.append_stream(ENRICHED_SALES, enriched)])
+    sales = on_topic(stream_table(spark, data_dir, "topic_messages"), SALES)
+    replay([lake.append_stream(ENRICHED_SALES, with_buyers(sales, read_table(spark, data_dir, CUSTOMERS.entity)))])
     return lake.read(ENRICHED_SALES)
 
 
-def ingest_arrivals(files: DataFrame, lake: Lake) -> Writers:
-    """Writers that land each arriving file's objects by its date of arrival, and enter the file in the ledger."""
-    opened = open_arrays(files, CUSTOMERS.primary_keys)
-    objects = array_elements(opened).where("key IS NOT NULL")
-    salt = F.xxhash64("file_path", file_run("element_no", CUSTOMERS))
-    placed = objects.select(F.col("text").alias("line"), F.to_date("modified_at").alias("filed_on"), salt.alias("salt"))
-    lines = gathered(placed, "filed_on", "salt")
-    return [line_writer(lines, lake, CUSTOMERS), lake.append_stream(FILE_LEDGER, file_ledger(opened, "customer_id"))]
+def file_objects(opened: DataFrame, flush_count: int) -> DataFrame:
+    """Each file's records as objects of `flush_count` elements, filed by its date of arrival and named after it."""
+    part = F.expr(f"element_no div {flush_count}")
+    name = F.format_string("%s-%06d.jsonl", F.md5("file_path"), part)
+    path = F.concat(F.lit(CUSTOMERS.prefix), day_folder("modified_at"), name).alias("object_path")
+    in_order = F.expr("sort_array(collect_list(struct(element_no, text))).text AS lines")
+    return array_elements(opened).where("key IS NOT NULL").groupBy(path).agg(in_order)
+
+
+def ingest_arrivals(
+    files: DataFrame, lake: Lake, parts: Parts = WHOLE, flush_count: int = CUSTOMERS.flush_count
+) -> Writers:
+    """Writers that land each arriving file's objects, and then enter the file in the ledger."""
+    ledger = lake.table(FILE_LEDGER)
+
+    def ingest(opened: DataFrame, batch_no: int) -> None:
+        if is_new_batch(ledger, batch_no):
+            lake.bronze.put(CUSTOMERS.prefix, file_objects(opened, flush_count)).count()
+            ledger.append(file_ledger(opened, "customer_id"), batch_no=batch_no)
+
+    return [parts.writer(open_arrays(files, CUSTOMERS.primary_keys), lake.checkpoint(FILE_LEDGER), ingest)]
 
 
 def stream_file_arrivals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Ingest the CRM's files once each as they arrive, across restarts; returns the ledger."""
     lake = Lake(spark, lake_dir)
-    replay = replay_table(lake, FILE_LEDGER, data_dir, "crm_files", deliveries=3)
-    replay.run(ingest_arrivals(replay.stream, lake))
+    parts = Parts(3, lambda _, count: F.pmod(F.xxhash64("file_path"), F.lit(count)))
+    parts.replay(ingest_arrivals(stream_table(spark, data_dir, "crm_files"), lake, parts))
     return lake.read(FILE_LEDGER)

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.operators.reuse import materialize
-from lakeferry.operators.running import max_before
-from lakeferry.sources.tables import read_table
+from lakeferry.operators.running import max_before, offset_block
+from lakeferry.sources.tables import stream_table
 from lakeferry.sources.topics import PARTITION
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.replay import StagedReplay, by_offset
+from lakeferry.streaming.replay import advance, replay
 from lakeferry.streaming.runner import Writers, is_new_batch
 
 CLEAN_MESSAGES = "silver/clean_messages"
@@ -44,29 +44,32 @@ def find_replays(sightings: DataFrame) -> DataFrame:
     repeated = materialize(sightings.groupBy(*_TWINS).count().where("count > 1"))
     twin = {"twin": F.struct("msg_offset", "broker_ts")}
     twins = sightings.join(repeated, _TWINS, "left_semi")
-    compared = max_before(twins, twin, _TWINS, F.shiftright("msg_offset", 20), ["msg_offset"])
+    compared = max_before(twins, twin, _TWINS, offset_block("msg_offset"), ["msg_offset"])
     return compared.where(f"broker_ts <= twin.broker_ts + INTERVAL {MEMORY_DAYS} DAYS").select(*PARTITION, "msg_offset")
 
 
 def drop_replays(messages: DataFrame, lake: Lake) -> Writers:
     """Writers that append every message that is no replay, unchanged and exactly once, to the clean log."""
     clean = lake.table(CLEAN_MESSAGES)
-    seen = lake.table(SEEN_MESSAGES, partition_by="stream_day", partition_folders=False)
+    seen = lake.table(SEEN_MESSAGES)
 
     def sift(batch: DataFrame, batch_no: int) -> None:
         if not is_new_batch(seen, batch_no):
             return
         sightings = materialize(batch.select(*PARTITION, fingerprint().alias("fingerprint"), "msg_offset", "broker_ts"))
         horizon, newest = sightings.selectExpr(f"date(min(broker_ts)) - {MEMORY_DAYS}", "date(max(broker_ts))").first()
-        days = seen.partitions()
+        notes = seen.notes()
+        positions = advance(notes.get("positions", []), sightings)
         if is_new_batch(clean, batch_no):
-            recent = {day for day in days if horizon and day >= str(horizon)}
-            known = sightings.union(seen.read(recent).drop("stream_day")) if recent else sightings
+            known = sightings
+            if seen.exists():
+                known = known.union(seen.read().where(F.col("stream_day") >= F.lit(horizon)).drop("stream_day"))
             replays = materialize(find_replays(known))
             clean.append(batch.join(replays, [*PARTITION, "msg_offset"], "left_anti"), batch_no=batch_no)
         # Remembered last, so that a batch which runs again doesn't meet itself.
-        stream_day = max({str(newest or date.min), *days})
-        seen.append(sightings.withColumn("stream_day", F.lit(stream_day)), batch_no=batch_no)
+        day = max(str(newest or date.min), notes.get("stream_day", ""))
+        filed = sightings.withColumn("stream_day", F.lit(day).cast("date"))
+        seen.append(filed, batch_no=batch_no, stream_day=day, positions=positions)
 
     return [messages.writeStream.option("checkpointLocation", lake.checkpoint(CLEAN_MESSAGES)).foreachBatch(sift)]
 
@@ -74,6 +77,5 @@ def drop_replays(messages: DataFrame, lake: Lake) -> Writers:
 def stream_drop_replays(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the topics into a clean log without replays; returns the kept messages' positions and times."""
     lake = Lake(spark, lake_dir)
-    replay = StagedReplay(lake, CLEAN_MESSAGES, by_offset(read_table(spark, data_dir, "topic_messages")))
-    replay.run(drop_replays(replay.stream, lake))
+    replay(drop_replays(stream_table(spark, data_dir, "topic_messages", batch_bytes=None), lake))
     return lake.read(CLEAN_MESSAGES).select(*PARTITION, "msg_offset", "broker_ts")

@@ -1,42 +1,48 @@
 """Cut each topic partition's stream into batches by message count or by time, whichever comes first.
 
-Every deadline follows from the flush before it, so a partition has to be walked in order. The walk
-sees only offsets and times, steps from flush to flush, and keeps five numbers between micro-batches.
-Its memory is bounded by the source's limit on a micro-batch (maxOffsetsPerTrigger for Kafka).
+Every deadline follows from the flush before it, so messages have to be walked in order. But a message
+that comes two intervals or more after all before it is always flushed alone, whatever the buffer held.
+A partition is cut after each of these, and the stretches are walked side by side. A walk sees only
+offsets and times, which Spark sorts and hands over a few thousand at a time, so its memory is bounded.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakeferry.functions.text import micros
 from lakeferry.operators.latest import latest
+from lakeferry.operators.reuse import materialize
+from lakeferry.operators.running import max_before, offset_block
 from lakeferry.session import ship_with_tasks
 from lakeferry.shop import topic_setting
-from lakeferry.sources.tables import read_table
+from lakeferry.sources.literals import local_frame
+from lakeferry.sources.tables import stream_table
 from lakeferry.sources.topics import PARTITION
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.replay import StagedReplay, by_count
-from lakeferry.streaming.runner import Writers
+from lakeferry.streaming.replay import advance, replay
+from lakeferry.streaming.runner import Writers, is_new_batch
 
 ship_with_tasks(__name__)
 
 FLUSHED_BATCHES = "audit/flushed_batches"
+OPEN_BUFFERS = "audit/open_buffers"
 FINAL_BATCHES = "audit/final_batches"
 
-MOST_MESSAGES_PER_MICRO_BATCH = 2_000_000
+_BATCH = [*PARTITION, "min_offset", "max_offset", "messages"]
 
-_BATCH_SCHEMA = "min_offset bigint, max_offset bigint, messages bigint"
-_BUFFER_SCHEMA = f"{_BATCH_SCHEMA}, arrival bigint, deadline bigint"
-_FLUSH_SCHEMA = f"topic string, partition_id bigint, {_BATCH_SCHEMA}, flushed_at bigint, closed_by string"
+# A batch with the `time` of its flush; or, where `closed_by` is null, a buffer with its deadline and last arrival.
+_WALK_SCHEMA = (
+    "topic string, partition_id bigint, min_offset bigint, max_offset bigint, messages bigint, time bigint,"
+    " closed_by string, arrival bigint"
+)
 
 
 @dataclass
@@ -72,55 +78,81 @@ class Buffer:
         return batch
 
 
-def _buffer_partition(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    topic, partition_id, size, seconds = key
-    size, interval = int(size), int(seconds) * 1_000_000
-    messages = pd.concat(chunk[["msg_offset", "time"]] for chunk in chunks).sort_values("msg_offset")
-    offsets, times = messages["msg_offset"].to_numpy(), messages["time"].to_numpy()
-    buffer = Buffer(*state.get) if state.exists else Buffer(0, 0, 0, int(times[0]), int(times[0]) + interval)
-    batches = list(buffer.feed(offsets, times, size, interval))
-    if buffer.messages:
-        batches.append((buffer.min_offset, buffer.max_offset, buffer.messages, buffer.deadline, None))
-    state.update(astuple(buffer))
-    columns = ["min_offset", "max_offset", "messages", "flushed_at", "closed_by"]
-    yield pd.DataFrame(batches, columns=columns).assign(topic=topic, partition_id=partition_id)
+def walk_buffers(messages: DataFrame, buffers: DataFrame) -> DataFrame:
+    """Feed messages to their partitions' `buffers`, by each topic's own flush limits.
 
-
-def flushed_batches(messages: DataFrame) -> DataFrame:
-    """The stream of batches, by each topic's own flush limits.
-
-    After every micro-batch, a buffer that is still open is listed too, with its deadline and a null `closed_by`.
+    Returns the batches that they close, and states of the buffers, of which that with the highest offset is current.
     """
-    timed = messages.select(
+    stamps = messages.select(*PARTITION, "msg_offset", micros("broker_ts").alias("time"))
+    resumed = buffers.selectExpr(
         *PARTITION,
-        topic_setting("flush_count").alias("size"),
-        topic_setting("flush_seconds").alias("seconds"),
-        "msg_offset",
-        micros("broker_ts").alias("time"),
+        "max_offset AS msg_offset",
+        "struct(max_offset, min_offset, messages, arrival, time AS deadline) AS resumed",
+        "arrival AS time",
     )
-    closed = timed.groupBy(*PARTITION, "size", "seconds").applyInPandasWithState(
-        _buffer_partition, _FLUSH_SCHEMA, _BUFFER_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    scan = dict(keys=PARTITION, block=offset_block("msg_offset"), order=["msg_offset"])
+    rows = max_before(stamps.unionByName(resumed, allowMissingColumns=True), {"before": F.col("time")}, **scan)
+    limits = {"size": topic_setting("flush_count"), "span": topic_setting("flush_seconds").cast("bigint") * 1_000_000}
+    emptied = (
+        "struct(msg_offset AS max_offset, msg_offset AS min_offset, 0L AS messages, time AS arrival,"
+        " time + span AS deadline)"
     )
-    return closed.withColumn("flushed_at", F.timestamp_micros("flushed_at").cast("timestamp_ntz"))
+    known = F.expr(f"coalesce(resumed, if(time >= before + 2 * span, {emptied}, NULL))")
+    started = max_before(materialize(rows).withColumns(limits), {"buffer": known}, **scan).where("resumed IS NULL")
+    stretches = started.withColumn("stretch", F.xxhash64(*PARTITION, "buffer.max_offset")).drop("resumed", "before")
+    in_order = stretches.repartition("stretch").sortWithinPartitions(*PARTITION, "msg_offset")
+    return in_order.mapInArrow(_walk, _WALK_SCHEMA)
+
+
+def _walk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stretch = buffer = None
+    for chunk in chunks:
+        offsets, times, stretches = (chunk[name].to_numpy() for name in ("msg_offset", "time", "stretch"))
+        starts = [0, *np.flatnonzero(stretches[1:] != stretches[:-1]) + 1]
+        closed, states = [], {}
+        for head, start, end in zip(chunk.take(starts).to_pylist(), starts, [*starts[1:], len(chunk)]):
+            partition = head["topic"], head["partition_id"]
+            if head["stretch"] != stretch:
+                first = Buffer(0, 0, 0, head["time"], head["time"] + head["span"])
+                stretch, buffer = head["stretch"], Buffer(**head["buffer"]) if head["buffer"] else first
+            batches = buffer.feed(offsets[start:end], times[start:end], head["size"], head["span"])
+            closed += [(*partition, *batch, 0) for batch in batches]
+            held = buffer.min_offset, buffer.max_offset, buffer.messages
+            states[partition] = (*partition, *held, buffer.deadline, None, buffer.arrival)
+        topics, *numbers, reasons, arrivals = zip(*closed, *states.values())
+        columns = [topics, *numbers, pa.array(reasons, pa.string()), arrivals]
+        yield pa.record_batch(columns, names=[*_BATCH, "time", "closed_by", "arrival"])
 
 
 def record_flushes(messages: DataFrame, lake: Lake) -> Writers:
-    """Writers that log each flush exactly once; open buffers live on in the checkpoint."""
-    return [lake.append_stream(FLUSHED_BATCHES, flushed_batches(messages))]
+    """Writers that log each flush exactly once, and keep the open buffers in a table across restarts."""
+    flushed, buffers = lake.table(FLUSHED_BATCHES), lake.table(OPEN_BUFFERS)
+
+    def record(batch: DataFrame, batch_no: int) -> None:
+        if not is_new_batch(buffers, batch_no):
+            return
+        positions = advance(buffers.notes().get("positions", []), batch)
+        before = buffers.read() if buffers.exists() else local_frame(lake.spark, [], _WALK_SCHEMA)
+        walked = materialize(walk_buffers(batch, before))
+        if is_new_batch(flushed, batch_no):
+            flushed_at = "CAST(timestamp_micros(time) AS timestamp_ntz) AS flushed_at"
+            flushed.append(walked.dropna().selectExpr(*_BATCH, flushed_at, "closed_by"), batch_no=batch_no)
+        after = latest(walked.where("closed_by IS NULL").union(before), PARTITION, ["max_offset"])
+        buffers.replace(after, batch_no=batch_no, positions=positions)
+
+    stamps = messages.select(*PARTITION, "msg_offset", "broker_ts")
+    return [stamps.writeStream.option("checkpointLocation", lake.checkpoint(FLUSHED_BATCHES)).foreachBatch(record)]
 
 
 def flush_remaining(lake: Lake) -> DataFrame:
     """When the stream has ended: store what its buffers still hold as last batches, and return all batches."""
-    flushes = lake.read(FLUSHED_BATCHES)
-    still_open = latest(flushes, PARTITION, ["max_offset"]).where("closed_by IS NULL")
-    final = still_open.withColumns({"flushed_at": F.lit(None).cast("timestamp_ntz"), "closed_by": F.lit("end")})
-    return flushes.where("closed_by IS NOT NULL").unionByName(lake.store(FINAL_BATCHES, final))
+    still_open = lake.read(OPEN_BUFFERS).where("messages > 0")
+    final = still_open.selectExpr(*_BATCH, "CAST(NULL AS timestamp_ntz) AS flushed_at", "'end' AS closed_by")
+    return lake.read(FLUSHED_BATCHES).unionByName(lake.store(FINAL_BATCHES, final))
 
 
 def stream_flush_by_count_or_time(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the topics through their flush buffers; returns every batch and what closed it."""
     lake = Lake(spark, lake_dir)
-    stamps = read_table(spark, data_dir, "topic_messages").select(*PARTITION, "msg_offset", "broker_ts")
-    replay = StagedReplay(lake, FLUSHED_BATCHES, by_count(stamps, MOST_MESSAGES_PER_MICRO_BATCH))
-    replay.run(record_flushes(replay.stream, lake))
+    replay(record_flushes(stream_table(spark, data_dir, "topic_messages", batch_bytes=None), lake))
     return flush_remaining(lake)

@@ -1,4 +1,4 @@
-"""Land topics in the bronze layer as JSON lines, by year, month and day."""
+"""Land topics in the bronze layer as JSON-lines objects that name their partition and offsets."""
 
 from __future__ import annotations
 
@@ -6,28 +6,36 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from lakeferry.contracts import Contract
 from lakeferry.functions.encoding import EVENT_DATE_HEADER
-from lakeferry.functions.paths import DATE_PARTS, date_partitions, folder_of
+from lakeferry.functions.paths import folder_of, object_name
 from lakeferry.operators.conform import with_event_time
 from lakeferry.operators.latest import latest
 from lakeferry.operators.reuse import materialize
-from lakeferry.shop import SALES, topic_contract
-from lakeferry.sources.tables import read_table, stream_table
+from lakeferry.shop import SALES, on_topic, topic_contract
+from lakeferry.sources.literals import local_frame
+from lakeferry.sources.tables import MESSAGE_SCHEMA, SCHEMAS, read_table, stream_table
 from lakeferry.sources.topics import PARTITION
-from lakeferry.storage.files import gathered
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.replay import replay_table
-from lakeferry.streaming.runner import Writers, drain
+from lakeferry.storage.table import Table
+from lakeferry.streaming.replay import WHOLE, Parts
+from lakeferry.streaming.runner import drain, is_new_batch
 
-# The consumer group of the loader that this library takes over from.
+# The consumer group under which lines are landed.
 LANDING_GROUP = "s3_ingestion_group"
 
-_FILES_PER_RUN = 8
+_OBJECT_SCHEMA = (
+    "topic string, partition_id bigint, min_offset bigint, max_offset bigint, line_count bigint,"
+    " offsets array<bigint>, object_path string, object_bytes bigint"
+)
+_BATCH_COLUMNS = "first_offset bigint, last_offset bigint, consumed bigint, landed bigint, batch_no bigint"
+
+# Lines are cut into objects within stretches of offsets that fill about this many, so a hot day is many groups.
+_OBJECTS_PER_STRETCH = 64
 
 
 def line_defect() -> Column:
@@ -40,54 +48,149 @@ def line_defect() -> Column:
     )
 
 
-def line_writer(lines: DataFrame, lake: Lake, contract: Contract) -> DataStreamWriter:
-    """Writes each `line` of a stream exactly once, under its day `filed_on`, a flush count per file at most."""
-    home = lake.bronze.home(contract.prefix)
-    filed = lines.withColumns(date_partitions("filed_on")).select("line", *DATE_PARTS)
-    writer = filed.observe("landed", F.count("*").alias("lines")).writeStream.format("text").partitionBy(*DATE_PARTS)
-    return writer.options(
-        path=f"{home}/{contract.prefix}",
-        checkpointLocation=f"{home}/_checkpoints/{contract.prefix}lines",
-        maxRecordsPerFile=contract.flush_count,
-    )
-
+def defective(messages: DataFrame) -> DataFrame:
+    """The messages that can't land, with their original bytes and a `reason`."""
+    return messages.withColumn("reason", line_defect()).where("reason IS NOT NULL")
 
-def file_run(position: str, contract: Contract) -> Column:
-    """Numbers runs of consecutive positions that fill a few files each; a salt that leaves files full."""
-    return F.expr(f"{position} div {max(contract.flush_count, 1) * _FILES_PER_RUN}")
 
+def cut_objects(
+    messages: DataFrame, contract: Contract, event_time: str | None, apart: Sequence[str] = ("filed_on",)
+) -> DataFrame:
+    """Gather the values that can be lines into objects of one partition, in offset order, a flush count at most.
 
-def landing_writers(messages: DataFrame, lake: Lake, contract: Contract, event_time: str | None) -> Writers:
-    """Writers that land each message of a stream, or set it aside if it can't be one line.
-
-    A line is the unchanged value. It is filed by its own `event_time` member, or by the broker's
-    time if it has no usable one. Without an `event_time`, lines already come day by day and aren't shuffled.
+    A line's time is its `event_time` member, or the broker's time if it has no usable one; an object is
+    filed by that of its last line. Lines that differ in a column of `apart` never share an object, so by
+    default each lies under its own day. The same messages always give the same names.
     """
+    size = max(contract.flush_count, 1)
     lines = messages.where(line_defect().isNull()).withColumn("line", F.col("msg_value").cast("string"))
-    if event_time is None:
-        lines = lines.withColumn("filed_on", F.to_date("broker_ts"))
-    else:
-        # A dataset that declares no event time comes as whole exports, which make one hot day each.
-        salt = F.lit(0) if contract.event_time else file_run("msg_offset", contract)
-        dated = _with_filing_day(lines, event_time).select("line", "filed_on", salt.alias("salt"))
-        lines = gathered(dated, "filed_on", "salt")
-    defective = messages.withColumn("reason", line_defect()).where("reason IS NOT NULL")
-    set_aside = defective.writeStream.format("parquet").options(
-        path=set_aside_path(lake, contract),
-        checkpointLocation=f"{lake.bronze.home(contract.prefix)}/_checkpoints/{contract.prefix}set_aside",
+    timed = _with_filing_time(lines, event_time).withColumns(
+        {"filed_on": F.to_date("filed_at"), "stretch": F.expr(f"msg_offset div {size * _OBJECTS_PER_STRETCH}")}
+    )
+    group = [*PARTITION, *apart, "stretch"]
+    objects = (
+        timed.withColumn("position", F.row_number().over(Window.partitionBy(*group).orderBy("msg_offset")))
+        .groupBy(*group, F.expr(f"(position - 1) div {size}"))
+        .agg(
+            F.expr("min(msg_offset) AS min_offset"),
+            F.expr("max(msg_offset) AS max_offset"),
+            F.expr("count(*) AS line_count"),
+            F.expr("max_by(filed_at, msg_offset) AS filed_at"),
+            F.expr("sort_array(collect_list(struct(msg_offset, line))) AS rows"),
+        )
     )
-    return [line_writer(lines, lake, contract), set_aside]
+    content_id = F.regexp_replace(F.md5(F.hex(F.xxhash64("rows"))), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    name = object_name("filed_at", "partition_id", "min_offset", "max_offset", content_id)
+    return objects.withColumn("object_path", F.concat(F.lit(contract.prefix), name)).selectExpr(
+        *PARTITION,
+        *(column for column in apart if column != "filed_on"),
+        *("min_offset", "max_offset", "line_count", "rows.msg_offset AS offsets", "object_path", "rows.line AS lines"),
+    )
+
+
+class Landing:
+    """Lands one dataset's messages exactly once, and keeps account of what it wrote.
+
+    Each batch writes its objects, lists them, sets aside what can't be a line, and last commits the
+    group's position. A batch that fails commits nothing, and when it runs again it gives the same objects
+    the same names. With `consecutive`, an object holds consecutive lines rather than those of one day.
+    """
 
+    def __init__(
+        self,
+        lake: Lake,
+        contract: Contract,
+        event_time: str | None,
+        group: str = LANDING_GROUP,
+        consecutive: bool = False,
+    ):
+        self.lake, self.contract, self.group, self.consecutive = lake, contract, group, consecutive
+        self._event_time = event_time
+        home, name = lake.bronze.home(contract.prefix), contract.prefix.strip("/").replace("/", "_")
+        self._checkpoints = f"{home}/_checkpoints/{name}"
+        self._objects = Table(lake.spark, f"{home}/audit/{name}_objects")
+        self._commits = Table(lake.spark, f"{home}/audit/{name}_commits")
+        self._set_aside = Table(lake.spark, f"{home}/quarantine/{name}_unlanded")
+
+    def writer(self, messages: DataFrame, parts: Parts = WHOLE) -> DataStreamWriter:
+        """Lands every message of a stream, in whatever order they come; its checkpoint says where to go on."""
+        return parts.writer(messages, f"{self._checkpoints}/landing", self.land)
+
+    def consumer(self, messages: DataFrame, parts: Parts = WHOLE) -> DataStreamWriter:
+        """Lands a stream that is in offset order from the group's committed offsets on, even without a checkpoint."""
+
+        def land_unread(batch: DataFrame, _batch_no: int) -> None:
+            pending = unread(batch, self.positions())
+            if not pending.isEmpty():
+                self.land(pending, self.last_batch() + 1)
+
+        return parts.writer(messages, f"{self._checkpoints}/consumer", land_unread)
+
+    def land(self, batch: DataFrame, batch_no: int) -> None:
+        if not is_new_batch(self._commits, batch_no):
+            return
+        if is_new_batch(self._objects, batch_no):
+            objects = cut_objects(batch, self.contract, self._event_time, () if self.consecutive else ("filed_on",))
+            self._objects.append(self.lake.bronze.put(self.contract.prefix, objects), batch_no=batch_no)
+
+        counts = F.min("msg_offset"), F.max("msg_offset"), F.count("*"), F.count_if(line_defect().isNull())
+        partitions = batch.groupBy(*PARTITION).agg(*counts).collect()
+        if any(landed < consumed for *_, consumed, landed in partitions) and is_new_batch(self._set_aside, batch_no):
+            self._set_aside.append(defective(batch.drop("headers")), batch_no=batch_no)
+        self._commit(partitions, batch_no)
+
+    def last_batch(self) -> int:
+        return self._commits.notes().get("batch_no", -1)
+
+    def lines_landed(self) -> int:
+        """How many lines all committed batches wrote."""
+        return self._commits.notes().get("lines", 0)
+
+    def positions(self) -> DataFrame:
+        """The group's `next_offset` on each partition that it has read."""
+        known = self._commits.notes().get("positions", [])
+        return local_frame(self.lake.spark, known, "topic string, partition_id bigint, next_offset bigint")
+
+    def objects(self) -> DataFrame:
+        """Each written object with its topic, partition, offsets, lines and bytes."""
+        return self._read(self._objects, _OBJECT_SCHEMA)
+
+    def commits(self) -> DataFrame:
+        """The group's commits, as a broker logs them, each with the offset range and the counts of its batch."""
+        return self._read(self._commits, f"{SCHEMAS['consumer_commits']}, {_BATCH_COLUMNS}")
+
+    def set_aside(self) -> DataFrame:
+        return self._read(self._set_aside, f"{MESSAGE_SCHEMA}, reason string")
+
+    def _commit(self, partitions: list[tuple], batch_no: int) -> None:
+        notes = self._commits.notes()
+        positions = {(topic, partition): offset for topic, partition, offset in notes.get("positions", [])}
+        rows = []
+        for topic, partition, first, last, consumed, landed in partitions:
+            position = positions[topic, partition] = max(last + 1, positions.get((topic, partition), last))
+            rows.append((self.group, topic, partition, position, None, first, last, consumed, landed, batch_no))
+        commits = local_frame(self.lake.spark, rows, f"{SCHEMAS['consumer_commits']}, {_BATCH_COLUMNS}")
+        self._commits.append(
+            commits.withColumn("committed_at", F.localtimestamp()).coalesce(1),
+            batch_no=batch_no,
+            lines=notes.get("lines", 0) + sum(landed for *_, landed in partitions),
+            positions=[[*key, offset] for key, offset in positions.items()],
+        )
 
-def set_aside_path(lake: Lake, contract: Contract) -> str:
-    """The Parquet folder of a dataset's messages that couldn't land, with their original bytes and a `reason`."""
-    return f"{lake.bronze.home(contract.prefix)}/quarantine/{contract.entity}_unlanded"
+    def _read(self, table: Table, schema: str) -> DataFrame:
+        return table.read() if table.exists() else local_frame(self.lake.spark, [], schema)
 
 
-def lines_landed(queries: Sequence[StreamingQuery]) -> int:
-    """How many lines landing queries wrote in their last run."""
-    metrics = (progress.observedMetrics for query in queries for progress in query.recentProgress)
-    return sum(observed["landed"]["lines"] for observed in metrics if "landed" in observed)
+def unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The messages at or above their partition's `next_offset`, and all those of partitions without one."""
+    placed = messages.join(positions, PARTITION, "left")
+    return placed.where("next_offset IS NULL OR msg_offset >= next_offset").select(*messages.columns)
+
+
+def topic_contracts(rows: DataFrame) -> list[Contract]:
+    """One contract per topic in the rows; the sales topic is there even before its first message."""
+    topics = {SALES.topic, *rows.agg(F.collect_set("topic")).first()[0]}
+    return [topic_contract(topic) for topic in sorted(topics)]
 
 
 def landed_folders(lake: Lake, contracts: Sequence[Contract], event_time: str) -> DataFrame:
@@ -111,55 +214,45 @@ def landed_folders(lake: Lake, contracts: Sequence[Contract], event_time: str) -
 def topic_to_bronze_stream(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, flush_count: int | None = None
 ) -> DataFrame:
-    """Land the broker's whole log, with a stop and restart on the way; returns `landed_folders`.
+    """Land all that is new in the broker's log, with a stop and restart on the way; returns `landed_folders`.
 
     `flush_count` replaces the contracts' own limits on the lines of a file.
     """
-    lake = Lake(spark, lake_dir)
-    contracts = _contracts_of(read_table(spark, data_dir, "topic_messages"))
+    lake, parts = Lake(spark, lake_dir), Parts(2)
+    contracts = topic_contracts(read_table(spark, data_dir, "topic_messages"))
     contracts = [replace(contract, flush_count=flush_count or contract.flush_count) for contract in contracts]
-    replay = replay_table(lake, "landing", data_dir, "topic_messages")
-    replay.run(_writers_per_topic(replay.stream, lake, contracts))
+    stream = stream_table(spark, data_dir, "topic_messages")
+    parts.replay([Landing(lake, c, SALES.event_time).writer(on_topic(stream, c), parts) for c in contracts])
     return landed_folders(lake, contracts, SALES.event_time)
 
 
 def take_over_landing(log: DataFrame, stream: DataFrame, commits: DataFrame, group: str, lake: Lake) -> DataFrame:
-    """Land what a stopped consumer group has left unread, then commit the group's new positions in the lake.
+    """Land what a stopped consumer group has left unread, committing its new positions in the lake.
 
-    `log` and `stream` are the same topics as a table and as a stream. Returns per partition the
-    start_offset, the messages consumed and landed, and the new_offset. These are measured before
-    landing and stored after it, so a stored position is never ahead of the written lines.
+    `log` and `stream` are the same topics as a table, which only names the partitions, and as a stream.
+    Returns per partition the start_offset, and from the batches that this run wrote the messages consumed
+    and landed and the new_offset.
     """
-    own_commits = lake.table("audit/consumer_commits")
-    known = commits.withColumn("takeover_no", F.lit(0))
-    if own_commits.exists():
-        known = known.unionByName(own_commits.read())
-    newest_last = ["takeover_no", "committed_at", "next_offset"]
-    positions = latest(known.where(F.col("group_id") == group), PARTITION, newest_last)
-    starts = materialize(positions.selectExpr(*PARTITION, "next_offset AS start_offset"))
-
-    unread = F.expr("start_offset IS NULL OR msg_offset >= start_offset")
-    progress = materialize(
-        log.join(starts, PARTITION, "left")
-        .groupBy(*PARTITION, "start_offset")
+    partitions = materialize(log.select(*PARTITION).distinct())
+    last_commits = latest(commits.where(F.col("group_id") == group), PARTITION, ["committed_at", "next_offset"])
+    handed_over = materialize(last_commits.select(*PARTITION, "next_offset"))
+    landings = [Landing(lake, contract, SALES.event_time, group) for contract in topic_contracts(partitions)]
+    earlier = [landing.last_batch() for landing in landings]
+    drain([landing.writer(unread(on_topic(stream, landing.contract), handed_over)) for landing in landings])
+
+    own = (each.commits().withColumn("is_new", F.col("batch_no") > last) for each, last in zip(landings, earlier))
+    return (
+        reduce(DataFrame.union, own)
+        .join(partitions, PARTITION, "full")
+        .join(handed_over.withColumnRenamed("next_offset", "handed_over"), PARTITION, "left")
+        .groupBy(*PARTITION)
         .agg(
-            F.count_if(unread).alias("consumed"),
-            F.count_if(unread & line_defect().isNull()).alias("landed"),
-            F.expr("greatest(max(msg_offset) + 1, start_offset) AS new_offset"),
+            F.expr("coalesce(max(next_offset) FILTER (WHERE NOT is_new), max(handed_over)) AS start_offset"),
+            F.expr("sum(if(is_new, consumed, 0)) AS consumed"),
+            F.expr("sum(if(is_new, landed, 0)) AS landed"),
+            F.expr("coalesce(max(next_offset), max(handed_over)) AS new_offset"),
         )
     )
-    pending = stream.join(starts, PARTITION, "left").where(unread).drop("start_offset")
-    drain(_writers_per_topic(pending, lake, _contracts_of(progress)))
-    own_commits.append(
-        progress.select(
-            F.lit(group).alias("group_id"),
-            *PARTITION,
-            F.col("new_offset").alias("next_offset"),
-            F.localtimestamp().alias("committed_at"),
-            F.lit(own_commits.version() + 1).alias("takeover_no"),
-        )
-    )
-    return progress
 
 
 def topic_resume_from_commits(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -173,22 +266,11 @@ def topic_resume_from_commits(spark: SparkSession, data_dir: str, lake_dir: str
     )
 
 
-def _with_filing_day(lines: DataFrame, event_time: str) -> DataFrame:
-    """Add `filed_on`. Only the lines whose publisher didn't announce their date in a header are parsed."""
-    announced = (F.col("headers")[EVENT_DATE_HEADER] if "headers" in lines.columns else F.lit(None)).try_cast("date")
+def _with_filing_time(lines: DataFrame, event_time: str | None) -> DataFrame:
+    """Add `filed_at`. Only the lines whose publisher didn't announce their date in a header are parsed."""
+    if event_time is None:
+        return lines.withColumn("filed_at", F.col("broker_ts"))
+    header = F.col("headers")[EVENT_DATE_HEADER] if "headers" in lines.columns else F.lit(None)
+    announced = header.try_cast("timestamp_ntz")
     dated = with_event_time(lines, F.when(announced.isNull(), F.col("line")), event_time)
-    return dated.withColumn("filed_on", F.coalesce(announced, F.to_date("event_time"), F.to_date("broker_ts")))
-
-
-def _contracts_of(rows: DataFrame) -> list[Contract]:
-    """One contract per topic in the rows; the sales topic is there even before its first message."""
-    topics = {SALES.topic, *rows.agg(F.collect_set("topic")).first()[0]}
-    return [topic_contract(topic) for topic in sorted(topics)]
-
-
-def _writers_per_topic(stream: DataFrame, lake: Lake, contracts: Sequence[Contract]) -> Writers:
-    return [
-        writer
-        for contract in contracts
-        for writer in landing_writers(stream.where(F.col("topic") == contract.topic), lake, contract, SALES.event_time)
-    ]
+    return dated.withColumn("filed_at", F.coalesce(announced, "event_time", "broker_ts"))

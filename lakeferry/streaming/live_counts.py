@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.json_values import is_object, with_members
 from lakeferry.functions.text import utf8_text
-from lakeferry.operators.upsert import upsert
 from lakeferry.shop import SALES, money_sum, priced_lines
+from lakeferry.sources.tables import stream_table
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.replay import replay_table
+from lakeferry.streaming.replay import replay
 from lakeferry.streaming.runner import Writers
 
 HOURLY_SALES = "gold/hourly_sales"
@@ -25,16 +25,15 @@ MESSAGE_QUALITY = "audit/message_quality"
 ALERT_PERCENT = 1
 
 
-def keep_stored(aggregate: DataFrame, lake: Lake, name: str, time: str, groups: Sequence[str]) -> Writers:
-    """Writers that upsert the changed rows of a streaming aggregate, rewriting only the days they lie in.
+def keep_stored(aggregate: DataFrame, lake: Lake, name: str, keys: Sequence[str]) -> Writers:
+    """Writers that merge the changed rows of a streaming aggregate into a table, writing only those.
 
     Each row is a total so far rather than an increment, so a repeated batch counts nothing twice.
     """
-    table = lake.table(name, partition_by="day", partition_folders=False)
+    table = lake.table(name)
 
     def merge(changed: DataFrame, batch_no: int) -> None:
-        stamped = changed.withColumns({"day": F.to_date(time), "batch_no": F.lit(batch_no).cast("bigint")})
-        upsert(table, stamped, ["day", time, *groups], ["batch_no"])
+        table.merge(changed.withColumn("batch_no", F.lit(batch_no).cast("bigint")), keys, ["batch_no"])
 
     writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", lake.checkpoint(name))
     return [writer.foreachBatch(merge)]
@@ -54,10 +53,9 @@ def hourly_sales(sales: DataFrame) -> DataFrame:
 def stream_hourly_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the loaded sales into hourly figures per country, counting late rows apart."""
     lake = Lake(spark, lake_dir)
-    columns = ["invoicedate", "quantity", "unitprice", "country", "loaded_at"]
-    replay = replay_table(lake, HOURLY_SALES, data_dir, SALES.entity, lambda sales: sales.select(*columns))
-    replay.run(keep_stored(hourly_sales(replay.stream), lake, HOURLY_SALES, "hour_start", ["country"]))
-    return lake.read(HOURLY_SALES).drop("day", "batch_no")
+    sales = stream_table(spark, data_dir, SALES.entity)
+    replay(keep_stored(hourly_sales(sales), lake, HOURLY_SALES, ["hour_start", "country"]))
+    return lake.read(HOURLY_SALES).drop("batch_no")
 
 
 def message_quality(messages: DataFrame) -> DataFrame:
@@ -80,6 +78,6 @@ def message_quality(messages: DataFrame) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Watch the topics for unreadable or keyless messages in sliding hours, with an alert above 1%."""
     lake = Lake(spark, lake_dir)
-    replay = replay_table(lake, MESSAGE_QUALITY, data_dir, "topic_messages")
-    replay.run(keep_stored(message_quality(replay.stream), lake, MESSAGE_QUALITY, "window_start", ["topic"]))
-    return lake.read(MESSAGE_QUALITY).drop("day", "batch_no")
+    messages = stream_table(spark, data_dir, "topic_messages")
+    replay(keep_stored(message_quality(messages), lake, MESSAGE_QUALITY, ["topic", "window_start"]))
+    return lake.read(MESSAGE_QUALITY).drop("batch_no")

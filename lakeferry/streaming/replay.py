@@ -1,113 +1,105 @@
-"""Feed stored history to a streaming job, in several batches and with a restart between them.
+"""Run a stream over stored history: in batches of manageable size, with a stop and restart on the way.
 
-This runs the very writers of a live stream over history. Rows are only divided into deliveries;
-none is added, changed or left out.
+The source is always read in place, and Spark's checkpoint knows which of its files have been seen, so
+a later run picks up exactly the files that were added.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from lakeferry.functions.text import micros
-from lakeferry.operators.reuse import materialize
-from lakeferry.operators.running import numbered, offset_block
-from lakeferry.sources.tables import read_for_parsing, read_table, stream_table
+from lakeferry.errors import SourceError
+from lakeferry.operators.reuse import cached
 from lakeferry.sources.topics import PARTITION
-from lakeferry.storage.files import Folder, unique_name
-from lakeferry.storage.lake import Lake
-from lakeferry.streaming.runner import Writers, drain, run_one_batch
-
-# The column that says when a table's rows arrived.
-ARRIVAL = {"retail_transactions": "loaded_at", "topic_messages": "broker_ts", "crm_files": "modified_at"}
-
-
-def by_time(rows: DataFrame, arrival: str, deliveries: int = 2) -> DataFrame:
-    """Add `delivery`, which cuts the span of the `arrival` times into equal parts."""
-    first, last = rows.agg(F.min(micros(arrival)), F.max(micros(arrival))).first()
-    span = 1 if first is None else (last - first) // deliveries + 1
-    return rows.withColumn("delivery", F.floor((micros(arrival) - first) / span))
-
-
-def by_offset(messages: DataFrame, deliveries: int = 2) -> DataFrame:
-    """Add `delivery`, which cuts the offsets of each topic partition into equal ranges."""
-    ranges = messages.groupBy(*PARTITION).agg(
-        F.expr("min(msg_offset) AS _first"),
-        F.expr(f"(max(msg_offset) - min(msg_offset)) div {deliveries} + 1 AS _span"),
-    )
-    placed = messages.join(materialize(ranges), PARTITION)
-    return placed.selectExpr(*messages.columns, "(msg_offset - _first) div _span AS delivery")
-
-
-def by_count(messages: DataFrame, most_per_partition: int, deliveries: int = 2) -> DataFrame:
-    """Like `by_offset`, with as many more deliveries as it takes to keep each partition's share that small."""
-    shares = messages.groupBy(*PARTITION).agg(
-        F.expr(f"least((count(*) - 1) div {deliveries} + 1, {most_per_partition}) AS _share")
-    )
-    placed = numbered(messages, "_position", PARTITION, offset_block("msg_offset"), ["msg_offset"])
-    return placed.join(materialize(shares), PARTITION).selectExpr(
-        *messages.columns, "(_position - 1) div _share AS delivery"
-    )
-
-
-class StagedReplay:
-    """Rows with a `delivery` number as a stream. A replay that was cut short continues where it was."""
-
-    def __init__(self, lake: Lake, name: str, rows: DataFrame):
-        self._folder = _staging_folder(lake, name)
-        if not self._folder.exists("waiting"):
-            staging = unique_name("staging")
-            rows.write.partitionBy("delivery").parquet(self._folder / staging)
-            if not self._folder.names(f"{staging}/delivery=*"):
-                # One batch without rows still lets the job create its tables.
-                rows.drop("delivery").limit(0).write.parquet(self._folder / f"{staging}/delivery=0")
-            self._folder.rename(staging, "waiting")
-        self.stream = lake.spark.readStream.schema(rows.drop("delivery").schema).parquet(self._folder / "arrived-*")
-
-    def run(self, writers: Writers) -> None:
-        """Release the deliveries in turn. The writers stop after each, and restart from their checkpoints."""
-        if self._folder.names("arrived-*"):
-            drain(writers)
-        waiting = sorted(int(name.partition("=")[2]) for name in self._folder.names("waiting/delivery=*"))
-        for number in waiting:
-            self._folder.rename(f"waiting/delivery={number}", f"arrived-{number}")
-            drain(writers)
-
-
-@dataclass(frozen=True)
-class FileReplay:
-    """A table's own files as a stream, which copies nothing and picks up new files on a later run."""
-
-    stream: DataFrame
-
-    def run(self, writers: Writers) -> None:
-        """Stop after the first batch, and restart from the checkpoints for the rest."""
-        run_one_batch(writers)
-        drain(writers)
+from lakeferry.streaming.runner import Writers, drain, run_one_batch, started
+
+BatchHandler = Callable[[DataFrame, int], None]
+
+# Batch numbers leave room for this many parts, so they keep rising if a stream's number of parts changes.
+_MAX_PARTS = 1000
+
+
+class PausedBetweenParts(Exception):
+    """Ends a query in the middle of a micro-batch, which its next start repeats."""
+
 
+def offset_ranges(messages: DataFrame) -> list[tuple[str, int, int, int]]:
+    """The topic, number, lowest and highest offset of each topic partition."""
+    return sorted(map(tuple, messages.groupBy(*PARTITION).agg(F.min("msg_offset"), F.max("msg_offset")).collect()))
 
-def replay_table(
-    lake: Lake,
-    name: str,
-    data_dir: str,
-    table: str,
-    needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    deliveries: int = 2,
-) -> FileReplay | StagedReplay:
-    """The `needed` rows and columns of a table, for a job whose result doesn't depend on their order.
 
-    Only a table with fewer files than `deliveries` is staged, divided by its time of arrival.
+def advance(positions: list[list], batch: DataFrame) -> list[list]:
+    """The highest offset of each topic partition after a batch, for a job that needs its messages in order.
+
+    A log only grows at its end. Raises SourceError if the batch goes back behind the earlier `positions`.
+    """
+    reached = {(topic, partition): offset for topic, partition, offset in positions}
+    for topic, partition, first, last in offset_ranges(batch):
+        if first <= reached.get((topic, partition), first - 1):
+            raise SourceError(f"offset {first} of {topic}, partition {partition}, came after a higher one")
+        reached[topic, partition] = last
+    return [[*key, offset] for key, offset in reached.items()]
+
+
+def by_offset(messages: DataFrame, parts: int) -> Column:
+    """Cuts the offsets of each topic partition into equal ranges."""
+    cuts = [
+        literal
+        for topic, partition, first, last in offset_ranges(messages)
+        for literal in (F.lit(f"{topic} {partition}"), F.expr(f"array({first}L, {(last - first) // parts + 1}L)"))
+    ]
+    cut = F.create_map(*cuts)[F.concat_ws(" ", *PARTITION)]
+    return F.call_function("div", F.col("msg_offset") - cut[0], cut[1]) if cuts else F.lit(0)
+
+
+class Parts:
+    """Hands each micro-batch to its handler as `count` batches, which commit one after another.
+
+    A file stream can't take less than one file at a time, however much history that holds. `cut` gives
+    each row's part, and must do so alike whenever a micro-batch is repeated.
     """
-    spark = lake.spark
-    files = len(read_table(spark, data_dir, table).inputFiles())
-    if files >= deliveries and not _staging_folder(lake, name).exists():
-        return FileReplay(needed(stream_table(spark, data_dir, table, files // deliveries)))
-    rows = needed(read_for_parsing(spark, data_dir, table))
-    return StagedReplay(lake, name, by_time(rows, ARRIVAL[table], deliveries))
+
+    def __init__(self, count: int = 1, cut: Callable[[DataFrame, int], Column] = by_offset):
+        if not 1 <= count <= _MAX_PARTS:
+            raise ValueError(f"a micro-batch has between 1 and {_MAX_PARTS} parts")
+        self._count, self._cut, self._pausing = count, cut, False
+
+    def writer(self, stream: DataFrame, checkpoint: str, handle: BatchHandler) -> DataStreamWriter:
+        def handle_in_parts(batch: DataFrame, batch_no: int) -> None:
+            with cached(batch):
+                part_of = self._cut(batch, self._count) if self._count > 1 else F.lit(0)
+                for part in range(self._count):
+                    if part and self._pausing:
+                        raise PausedBetweenParts
+                    handle(batch.where(part_of == part), batch_no * _MAX_PARTS + part)
+
+        return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle_in_parts)
+
+    def replay(self, writers: Writers) -> None:
+        """Stop this object's writers after their first part, and restart them from their checkpoints for the rest."""
+        self._pausing = True
+        try:
+            with started(writers, availableNow=True) as queries:
+                for query in queries:
+                    try:
+                        query.awaitTermination()
+                    except StreamingQueryException as error:
+                        if PausedBetweenParts.__name__ not in str(error):
+                            raise
+        finally:
+            self._pausing = False
+        drain(writers)
+
+
+WHOLE = Parts()
 
 
-def _staging_folder(lake: Lake, name: str) -> Folder:
-    return Folder(lake.spark, f"{lake.root}/replays/{name}")
+def replay(writers: Writers) -> None:
+    """Stop after the first micro-batch, and restart from the checkpoints for the rest."""
+    run_one_batch(writers)
+    drain(writers)

@@ -6,16 +6,15 @@ sales and returns are summed per instant, and a running sum gives what lies in e
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.operators.reuse import materialize
+from lakeferry.operators.reuse import cached, materialize
 from lakeferry.operators.running import running_sum
 from lakeferry.shop import SALES
+from lakeferry.sources.tables import stream_table
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.replay import replay_table
+from lakeferry.streaming.replay import replay
 from lakeferry.streaming.runner import Writers, is_new_batch
 
 RETURN_CHECKS = "audit/return_checks"
@@ -64,31 +63,33 @@ def check_returns(moved: DataFrame) -> DataFrame:
     )
 
 
-def watch_returns(sales: DataFrame, lake: Lake) -> Writers:
-    """Writers that keep the stored checks right, also when a sale arrives after its return.
+def affected_history(history: DataFrame, moved: DataFrame) -> DataFrame:
+    """The movements that decide the returns which new movements can change: the same keys, within the span."""
+    first, last = (F.lit(day).cast("date") for day in moved.agg(F.min("day"), F.max("day")).first())
+    near = history.where(F.col("day").between(F.date_sub(first, RETURN_DAYS), F.date_add(last, RETURN_DAYS)))
+    # Earlier returns can't have changed, and their spans reach beyond what is read.
+    returned = F.when(F.col("day") >= first, F.col("returned")).otherwise(0)
+    return near.join(moved.select(*_KEYS), _KEYS, "left_semi").withColumn("returned", returned)
 
-    A batch can only affect returns from its own earliest day on, so only those days are checked
-    again, from the movements of those days and the 30 before.
-    """
-    history = lake.table(MOVEMENTS, partition_by="day", partition_folders=False)
-    checks = lake.table(RETURN_CHECKS, partition_by="day", partition_folders=False)
+
+def watch_returns(sales: DataFrame, lake: Lake) -> Writers:
+    """Writers that keep the stored checks right, also when a sale arrives after its return."""
+    history, checks = lake.table(MOVEMENTS), lake.table(RETURN_CHECKS)
 
     def recheck(batch: DataFrame, batch_no: int) -> None:
-        if is_new_batch(history, batch_no):
-            history.append(movements(batch), batch_no=batch_no)
-        first_day = min(map(date.fromisoformat, history.last_written_partitions()), default=date.max)
-        horizon = str(first_day - timedelta(days=RETURN_DAYS))
-        recent = history.read({day for day in history.partitions() if day >= horizon})
-        checked = check_returns(recent).withColumn("day", F.to_date("returned_at"))
-        checks.replace_partitions(checked.where(F.col("day") >= str(first_day)))
+        with cached(movements(batch)) as moved:
+            if is_new_batch(history, batch_no):
+                # Sorted files let a filter on the day skip all but a few.
+                history.append(moved.orderBy("day", *_KEYS, "invoicedate"), batch_no=batch_no)
+            checked = check_returns(affected_history(history.read(), moved))
+            checks.merge(checked.selectExpr("*", f"{batch_no}L AS batch_no"), [*_KEYS, "returned_at"], ["batch_no"])
 
-    return [sales.writeStream.option("checkpointLocation", lake.checkpoint(RETURN_CHECKS)).foreachBatch(recheck)]
+    needed = sales.select(*_KEYS, "invoicedate", "quantity", "loaded_at")
+    return [needed.writeStream.option("checkpointLocation", lake.checkpoint(RETURN_CHECKS)).foreachBatch(recheck)]
 
 
 def stream_return_check(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the loaded sales, and flag the returns that exceed recent purchases."""
     lake = Lake(spark, lake_dir)
-    columns = [*_KEYS, "invoicedate", "quantity", "loaded_at"]
-    replay = replay_table(lake, RETURN_CHECKS, data_dir, SALES.entity, lambda sales: sales.select(*columns))
-    replay.run(watch_returns(replay.stream, lake))
-    return lake.read(RETURN_CHECKS).drop("day")
+    replay(watch_returns(stream_table(spark, data_dir, SALES.entity), lake))
+    return lake.read(RETURN_CHECKS).drop("batch_no")

@@ -43,7 +43,7 @@ def run_one_batch(writers: Writers) -> None:
     # The first batch starts at once, and the second isn't due for a century.
     with started(writers, processingTime="36500 days") as queries:
         for query in queries:
-            while query.lastProgress is None and not query.awaitTermination(0.05):
+            while not query.awaitTermination(0.05) and not query.status["message"].startswith("Waiting"):
                 continue
 
 

@@ -426,3 +426,76 @@ def stream_sales_enrichment(data):
             buyer = (getattr(customers.get(key), name, None) for name in ("age", "city", "occupation"))
             line = plain.string(members.get("invoiceno")), plain.string(members.get("stockcode"))
             yield m.partition_id, m.msg_offset, *line, key, key in customers, *buyer
+
+
+@expected
+def stream_schema_evolution(data):
+    def cells(path, value):
+        if isinstance(value, dict):
+            for name, inner in value.items():
+                yield from cells(f"{path}/{name.replace('~', '~0').replace('/', '~1')}", inner)
+        elif isinstance(value, list):
+            yield path, "array", None, None, len(value)
+        elif isinstance(value, (str, bool)):
+            yield path, plain.kind(value), value if isinstance(value, str) else json.dumps(value), None, None
+        elif isinstance(value, int) and -(2**63) <= value < 2**63:
+            yield path, "bigint", str(value), None, None
+        elif value is not None:
+            yield path, "double", None, float(getattr(value, "text", value)), None
+
+    for topic, declared in (("raw_transactions", SALES_FIELDS), ("raw_customer_demographics", CRM_FIELDS)):
+        for m in messages(data, topic):
+            added = {name: value for name, value in (plain.record(m.msg_value) or {}).items() if name not in declared}
+            yield from ((topic, m.partition_id, m.msg_offset, *cell) for cell in cells("", added))
+
+
+@expected
+def topic_gap_redelivery(data):
+    logs = partitions(data)
+    for topic, prefix in (("raw_transactions", SALES_PREFIX), ("raw_customer_demographics", CRM_PREFIX)):
+        names = {row.object_path.rpartition("/")[2] for row in landed(data, f"{prefix}year=")}
+        stated = (re.fullmatch(r"\d+-(\d+)-(\d+)-(\d+)-.*\.jsonl", name) for name in names)
+        claims = sorted(claim for found in stated if found and (claim := [*map(int, found.groups())])[1] <= claim[2])
+        for partition, own in grouped(claims, lambda claim: claim[0]).items():
+            reach = own[0][2]
+            for _, low, high in own:
+                if low > reach + 1:
+                    inside = [m.msg_value for m in logs[topic, partition] if reach < m.msg_offset < low]
+                    sizes = [len(value) + 1 for value in inside if is_one_line(value)]
+                    counts = len(sizes), sum(sizes), len(inside) - len(sizes), low - reach - 1 - len(inside)
+                    yield topic, partition, reach + 1, low - 1, *counts
+                reach = max(reach, high)
+
+
+@expected
+def quarantine_reprocess(data):
+    def repaired(value):
+        members = plain.record(plain.utf8(value) or (value or b"").decode("latin-1")) or {}
+        if isinstance(members.get("unitprice"), str):
+            members["unitprice"] = members["unitprice"].replace("£", "")
+        members["quantity"] = plain.signed_integer(members.get("quantity"))
+        if time := plain.month_first_time(plain.string(members.get("invoicedate")) or ""):
+            members["invoicedate"] = time.isoformat()
+        return {name: read(members.get(name)) for name, read in plain.SALE_READERS.items()}
+
+    log = [(repaired(m.msg_value), m) for m in messages(data, "raw_transactions")]
+    usable = (entry for entry in log if all(entry[0][name] is not None for name in plain.REQUIRED))
+    for versions in grouped(usable, lambda entry: (entry[0]["invoiceno"], entry[0]["stockcode"])).values():
+        was_good, (sale, m) = [bool(plain.sale(m.msg_value)) for _, m in versions], versions[-1]
+        outcome = "kept" if was_good[-1] else "replaced" if any(was_good) else "inserted"
+        yield *sale.values(), m.partition_id, m.msg_offset, outcome
+
+
+@expected
+def customer_erasure(data):
+    def customer(payload, name):
+        value = (plain.record(payload) or {}).get(name)
+        return str(value).strip(" ").removesuffix(".0") if type(value) in (str, int) else ""
+
+    crm_log = messages(data, "raw_customer_demographics")
+    deleted = {customer(m.msg_key, "customer_id"): m.msg_value is None for m in crm_log}
+    erased = {name for name, is_deleted in deleted.items() if name and is_deleted}
+    for path, lines in grouped(landed(data, ""), lambda row: row.object_path).items():
+        removed = sum(path.startswith(CRM_PREFIX) and customer(row.line, "customer_id") in erased for row in lines)
+        detached = sum(path.startswith(SALES_PREFIX) and customer(row.line, "customerid") in erased for row in lines)
+        yield path, removed, detached, len(lines) - removed, sum(plain.record(row.line) is None for row in lines)

@@ -45,6 +45,17 @@ def files_below(folder: str | Path) -> list[Path]:
     return sorted(path for path in found if not any(part[0] in "_." for part in path.relative_to(folder).parts))
 
 
+def snapshot(folder: str | Path) -> dict[Path, int]:
+    """Every file below a folder, hidden or not, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def rows_in_new_files(folder: str | Path, before: dict[Path, int]) -> int:
+    """How many rows have been written to Parquet files since a snapshot."""
+    added = snapshot(folder).keys() - before
+    return sum(pq.read_metadata(path).num_rows for path in added if path.suffix == ".parquet")
+
+
 def lines_below(folder: str | Path) -> list[str]:
     return [line for path in files_below(folder) for line in path.read_bytes().decode().split("\n")[:-1]]
 

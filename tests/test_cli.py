@@ -5,7 +5,7 @@ import pytest
 from lakeferry.cli import main
 from lakeferry.jobs import JOBS
 from lakeferry.storage.lake import Lake
-from tests.compare import rows
+from tests.compare import lines_below, rows
 from tests.odd_shop import contract_text
 
 
@@ -28,6 +28,7 @@ def test_from_an_earlier_lake_and_a_contract_to_sql_and_back_to_nothing(spark, c
     assert main(["adopt", str(contract), str(tmp_path / "earlier"), *lake]) == 0
     assert main(["ingest", str(contract.parent), *lake]) == 0
     assert main(["adopt", str(contract), str(tmp_path / "earlier"), *lake]) == 2
+    assert main(["audit", str(contract), *lake]) == 0
     assert main(["silver", str(contract), *lake]) == 0
     assert main(["compact", str(contract), *lake]) == 0
     assert Lake(spark, lake_dir).bronze.lines().count() == 5
@@ -35,8 +36,9 @@ def test_from_an_earlier_lake_and_a_contract_to_sql_and_back_to_nothing(spark, c
     capsys.readouterr()
     assert main(["sql", "SELECT concat('ages ', sum(age)) FROM silver_people", *lake]) == 0
     assert main(["peek", str(contract), *lake]) == 0
+    assert main(["locate", str(contract), *lake]) == 0
     shown = capsys.readouterr().out
-    assert "ages 78" in shown and '{"id":"2"}' in shown
+    assert "ages 78" in shown and '{"id":"2"}' in shown and len(lines_below(shown.splitlines()[-1])) == 5
 
     assert main(["reset", str(contract), *lake]) == 0
     assert Lake(spark, lake_dir).bronze.lines().isEmpty()

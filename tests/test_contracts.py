@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 import yaml
 
-from lakeferry.contracts import SECTIONS, Field, Watermark, parse_contract, resolve_secret
+from lakeferry.contracts import SECTIONS, Field, Watermark, find_problems, parse_contract, resolve_secret
 from lakeferry.errors import ContractError
 from tests.odd_shop import by_watermark, contract_text
 
@@ -60,6 +60,14 @@ def test_every_section_is_required(section):
         parse_contract(yaml.safe_dump(document))
 
 
+def test_all_invalid_settings_are_named_at_once():
+    assert find_problems(ITEMS.replace("postgresql", "PostgreSQL")) == {}
+    faulty = ITEMS.replace("postgresql", "oracle").replace("jsonl", "' json'").replace("kafka_config", "kafka")
+    faulty = faulty.replace("entity_name: items", "entity_name: 7").replace("watermark_type: timestamp", "mode: null")
+    assert ",".join(sorted(find_problems(faulty))) == "data_format,db_type,entity_name,kafka_config,mode,watermark_type"
+    assert set(find_problems("- a list")) == {"yaml"} and set(find_problems("{}")) == set(SECTIONS)
+
+
 def test_field_types_keep_fractions_and_unknown_ones_are_rejected():
     assert Field("price", "decimal").spark_type == "decimal(38,18)"
     assert Field("price", "Decimal(10, 4)").spark_type == "decimal(10,4)"

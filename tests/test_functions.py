@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions import csv_fields, json_values, paths, text
 from lakeferry.functions.encoding import encode_messages
 from lakeferry.sources.csv_files import with_raw_fields
-from lakeferry.sources.literals import is_among, local_frame
+from lakeferry.sources.literals import local_frame, on_days
 from tests import plain
 from tests.compare import assert_same_rows, rows
 from tests.odd_shop import NOT_OBJECTS, ODD_MEMBERS
@@ -117,6 +117,9 @@ def test_object_names_state_the_offsets_that_they_were_made_from(spark):
     assert rows(parts) == [("month=07/day=25/", 0, 100, 2**40)]
 
 
-def test_texts_in_a_long_list_need_no_escaping_by_the_caller(spark):
-    awkward = ["it's", "back\\slash", str(date.min)]
-    assert rows(texts(spark, [*awkward, "other"]).where(is_among("line", awkward))) == [(value,) for value in awkward]
+def test_days_become_ranges_that_hold_exactly_their_times(spark):
+    times = [datetime(2024, 1, day, *clock) for day in range(1, 7) for clock in ((0,), (23, 59, 59, 999_999))]
+    table = local_frame(spark, [(None,), *((time,) for time in times)], "at timestamp_ntz")
+    days = [date(2024, 1, day) for day in (5, 2, 3)]
+    assert rows(table.where(on_days("at", days))) == [(time,) for time in times if time.date() in days]
+    assert rows(table.where(on_days("at", []))) == []

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import shutil
 import threading
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -23,10 +24,9 @@ from lakeferry.shop import CUSTOMERS, SALES
 from lakeferry.sources.catalog import StoredSources
 from lakeferry.sources.literals import local_frame
 from lakeferry.storage.lake import Lake
-from lakeferry.streaming.landing import landing_writers, lines_landed
 from lakeferry.streaming.runner import drain, run_one_batch, run_until_idle
 from tests import brute_force, odd_shop
-from tests.compare import assert_same_rows, files_below, lines_below, records, rows, stored
+from tests.compare import assert_same_rows, files_below, lines_below, records, rows, snapshot, stored
 
 START = datetime(2023, 1, 1)
 
@@ -83,8 +83,8 @@ def test_tasks_that_die_halfway_and_run_again_count_and_land_every_row_once(spar
     spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     assert numbers.publish_table(up_to(spark, 200).mapInArrow(dying_once, "id long")) == 200
     stream = numbers.topic.stream()
-    landing = landing_writers(stream.mapInArrow(dying_once, stream.schema), numbers.lake, NUMBERS, event_time=None)
-    assert lines_landed(drain(landing)) == 200
+    drain([numbers.landed.writer(stream.mapInArrow(dying_once, stream.schema))])
+    assert numbers.landed.lines_landed() == 200
     assert (landed_ids(numbers), numbers.mark()) == ([*range(1, 201)], 200)
 
 
@@ -128,6 +128,22 @@ def test_a_stop_while_landing_loses_and_repeats_nothing(spark, numbers):
         numbers.land(expected=1)
 
 
+def test_landed_lines_are_counted_over_more_batches_than_spark_remembers(spark, numbers, spark_settings, monkeypatch):
+    spark_settings({"spark.sql.streaming.numRecentProgressUpdates": "2"})
+    monkeypatch.setattr("lakeferry.sources.topics.BATCH_BYTES", 1)
+    assert numbers.land(expected=numbers.publish_table(up_to(spark, 50)), exactly=True) == 50
+    assert numbers.landed.commits().select("batch_no").distinct().count() == 6
+
+
+def test_a_landing_query_that_fails_in_the_background_ends_the_polling(spark, numbers, monkeypatch):
+    def fail(*_):
+        raise OSError("bucket gone")
+
+    monkeypatch.setattr(numbers.landed, "land", fail)
+    with pytest.raises(PySparkException, match="bucket gone"):
+        poll_until_quiet(numbers, lambda *_: up_to(spark, 4), wall_clock(0.1, threading.Event()))
+
+
 def test_damaged_state_stops_a_resume_before_anything_lands(spark, tmp_path, lake_dir):
     # This cut-off state file is made up for the test.
     contents = odd_shop.tables() | {"state_files": [("retail_transactions_load_state.json", '{"last_water')]}
@@ -176,11 +192,28 @@ def test_following_a_topic_ends_after_the_idle_time(spark, numbers):
     assert landed_ids(numbers) == [1, 2, 3, 4] and not spark.streams.active
 
 
-def test_the_service_catches_up_and_stops_after_five_empty_polls(spark, shop_dir, lake_dir):
-    polls = records(jobs.continuous_ingestion_service(spark, shop_dir, lake_dir))
-    assert [poll.empty_polls for poll in polls[-5:]] == [1, 2, 3, 4, 5] and polls[-1].stopped_by == "empty_polls"
-    assert polls[0].mark_before == odd_shop.SAVED_MARK and polls[1].poll_at - polls[0].poll_at == timedelta(seconds=30)
-    assert sum(poll.rows_landed for poll in polls) == len(lines_below(f"{lake_dir}/{SALES.prefix}")) > 0
+def test_the_service_lands_all_rows_above_the_mark_and_finds_files_added_between_polls(spark, tmp_path, lake_dir):
+    class NoWaiting(threading.Event):
+        def wait(self, timeout=None):
+            waits.append(timeout)
+            if len(waits) == 2:
+                add_sales("later", [("9", "A1", None, 1, datetime(2025, 1, 1), None, None, None, START)])
+
+    def add_sales(name, sales):
+        written = Path(odd_shop.write(tmp_path / name, {SALES.entity: sales}), f"{SALES.entity}.parquet")
+        shutil.copy(written, Path(data, written.name, f"{name}.parquet"))
+
+    contents, waits = odd_shop.tables(), []
+    sales = contents.pop(SALES.entity)
+    data = odd_shop.write(tmp_path / "data", contents)
+    Path(data, f"{SALES.entity}.parquet").mkdir()
+    add_sales("first", sales)
+
+    polls = records(jobs.continuous_ingestion_service(spark, data, lake_dir, NoWaiting()))
+    above = sum(bool(row[4] and row[4] > odd_shop.SAVED_MARK) for row in sales)
+    assert [poll.rows_landed for poll in polls] == [above, 0, 1, 0, 0, 0, 0, 0] and waits == [30] * 7
+    assert polls[0].mark_before == odd_shop.SAVED_MARK and polls[-1].stopped_by == "empty_polls"
+    assert len(lines_below(f"{lake_dir}/{SALES.prefix}")) == above + 1
 
 
 def test_each_contract_succeeds_or_fails_alone(spark, shop_dir, lake_dir):
@@ -203,6 +236,28 @@ def test_each_contract_succeeds_or_fails_alone(spark, shop_dir, lake_dir):
     assert sorted(path.name for path in Path(lake_dir, "state").iterdir()) == ["events", "retail_transactions"]
 
 
+def test_only_invalid_choices_and_missing_sections_skip_a_contract(spark, shop_dir, lake_dir):
+    def variant(name, old, new):
+        text = odd_shop.contract_text("events", {"event_id": "integer"}, ["event_id"], topic=name, prefix=f"{name}/")
+        return f"{name}.yaml", text.replace(old, new)
+
+    lake = Lake(spark, lake_dir)
+    files = [
+        variant("a", "db_type: postgresql", "url: jdbc:other"),
+        variant("b", "fetch_size: 2", "fetch_size: '2'"),
+        variant("c", "entity_name: events", "entity_name: no such"),
+        variant("d", "mode: full", "mode: delta"),
+    ]
+    report = ingest_contracts(spark, dict(files), StoredSources(spark, shop_dir), lambda c: Ingestion(c, lake))
+    assert [row[1:3] for row in rows(report)] == [("done", 8), ("done", 8), ("failed", 0), ("skipped", 0)]
+
+
+def test_the_validation_report_names_each_contracts_problems(spark, shop_dir):
+    report = {row.file_name: row.problems for row in records(jobs.contract_validation_report(spark, shop_dir))}
+    faulty = {"no_file.yaml": "file_path", "unreadable.yaml": "yaml", "bad_format.yaml": "data_format"}
+    assert len(report) == 11 and {name: problems for name, problems in report.items() if problems} == faulty
+
+
 def test_without_a_usable_contract_the_service_refuses_to_start(spark, shop_dir, numbers):
     with pytest.raises(ContractError, match="no usable"):
         ingest_contracts(spark, {"a.yaml": "[", "b.txt": ""}, StoredSources(spark, shop_dir), lambda _: numbers)
@@ -217,7 +272,12 @@ def test_the_backlog_shows_the_next_run_without_making_it(spark, shop_dir, lake_
     assert (sales.unreachable_rows, sales.undeclared_columns) == (times.count(None), "loaded_at")
     assert (report["state_files"].pending_rows, report["state_files"].missing_columns) == (3, "owner")
     assert {name for name, row in report.items() if row.problem} == {"cards", "consumer_commits"}
-    assert not Path(lake_dir, "topics").exists()
+    assert snapshot(lake_dir) == {}
+
+    jobs.integer_watermark_ingest(spark, shop_dir, lake_dir)
+    before = snapshot(lake_dir)
+    assert jobs.ingestion_backlog(spark, shop_dir, lake_dir).where("entity_name = 'events'").first().pending_rows == 0
+    assert snapshot(lake_dir) == before
 
 
 def test_a_backfill_leaves_the_mark_and_a_second_one_appends_nothing(spark, shop_dir, lake_dir):
@@ -232,7 +292,7 @@ def test_a_reset_clears_one_dataset_and_no_other(spark, numbers):
     for ingestion in (numbers, other):
         ingestion.land(ingestion.publish_table(up_to(spark, 5)))
 
-    numbers.lake.bronze.reset(NUMBERS.prefix)
+    assert numbers.lake.bronze.reset(NUMBERS.prefix) == [f"{numbers.lake.root}/{NUMBERS.prefix}"]
     fresh = Ingestion(NUMBERS, numbers.lake)
     fresh.adopt_state({"numbers_load_state.json": '{"last_watermark_value": 99}'})
     assert (landed_ids(fresh), fresh.mark(), fresh.topic.read().count()) == ([], 0, 0)
@@ -240,12 +300,17 @@ def test_a_reset_clears_one_dataset_and_no_other(spark, numbers):
     assert landed_ids(fresh) == [1, 2, 3]
     assert (landed_ids(other), other.mark()) == ([1, 2, 3, 4, 5], 5)
 
+    root = numbers.lake.root
+    catalog = spark.read.schema("version long, stores map<string,string>").json(f"{root}/catalog")
+    stores = catalog.orderBy("version", ascending=False).first().stores
+    by_plain_spark = spark.read.json(f"{root}/{stores[NUMBERS.prefix]}{NUMBERS.prefix}")
+    assert_same_rows(by_plain_spark.select("id"), [(1,), (2,), (3,)])
+
 
 def test_compacting_between_landings_keeps_every_line_once(spark, numbers):
     for last in (20, 40, 60):
         numbers.land(numbers.publish_table(up_to(spark, last)))
-        lines, before = numbers.lake.bronze.settled_lines(NUMBERS.prefix)
-        compact(lines, numbers.lake, NUMBERS.prefix, before)
+        compact(numbers.lake.bronze.numbered_lines(NUMBERS.prefix), numbers.lake, NUMBERS.prefix)
         assert landed_ids(numbers) == [*range(1, last + 1)]
     sizes = numbers.lake.bronze.lines().groupBy("object_path").count()
     assert max(count for _, count in rows(sizes)) >= 40

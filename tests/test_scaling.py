@@ -1,6 +1,6 @@
 """Properties of the plans that matter on large data: what is read, what is shuffled, and how hot keys are split."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from lakeferry.functions.encoding import encode_messages
 from lakeferry.operators.running import numbered, offset_block
 from lakeferry.plans import analytics, bronze, topics
+from lakeferry.plans.gold.daily import revenue_on
 from lakeferry.plans.gold.facts import sales_facts
 from lakeferry.plans.ingestion.dataset import above_mark
 from lakeferry.shop import CUSTOMERS, SALES
 from lakeferry.sources.tables import read_table
 from lakeferry.storage.lake import Lake
 from lakeferry.streaming.customers import with_buyers
+from lakeferry.streaming.landing import cut_objects
+from lakeferry.streaming.returns import affected_history, movements
 from lakeferry.streaming.runner import drain
 from tests.compare import files_below, plan_of, rows
 
@@ -57,6 +60,21 @@ def test_extraction_pushes_the_mark_to_the_scan_and_shuffles_nothing(spark, shop
     assert "loaded_at" not in plan and "Exchange" not in plan
 
 
+def test_a_refresh_pushes_its_days_to_the_scan_even_with_a_row_of_1970(spark, shop_dir, spark_settings):
+    spark_settings({"spark.sql.maxMetadataStringLength": "2000"})
+    days = [date(1970, 1, 1), date(2024, 12, 1), date(2024, 12, 2)]
+    pushed = plan_of(revenue_on(read_table(spark, shop_dir, SALES.entity), days)).partition("PushedFilters")[2]
+    assert "LessThanOrEqual(invoicedate,1970-01-01T23" in pushed
+    assert "GreaterThanOrEqual(invoicedate,2024-12-01" in pushed
+    assert pushed.count("GreaterThanOrEqual") == 2
+
+
+def test_a_batch_of_returns_reads_only_the_days_around_it(spark, shop_dir, lake_dir):
+    history = Lake(spark, lake_dir).store("silver/moved", movements(read_table(spark, shop_dir, SALES.entity)))
+    plan = plan_of(affected_history(history, history.where("day = '2024-10-01'")))
+    assert "GreaterThanOrEqual(day,2024-09-01), LessThanOrEqual(day,2024-10-31)" in plan
+
+
 def test_a_line_is_parsed_once_and_only_if_it_belongs_to_the_dataset(spark, shop_dir):
     plan = plan_of(bronze.bronze_contract_cast(spark, shop_dir).where("quantity > 0 AND failed_fields = ''"))
     assert plan.count("parseJson") == 1
@@ -96,3 +114,14 @@ def test_a_hot_customer_is_split_in_a_stream_too(spark, shop_dir, lake_dir, tmp_
 def test_a_hot_day_is_written_by_several_tasks(spark, lake_dir, as_if_large):
     Lake(spark, lake_dir).store("gold/sales", hot_sales(spark).withColumn("day", F.to_date("invoicedate")), "day")
     assert sum(path.parent.name == "day=2024-11-01" for path in files_below(lake_dir)) >= 4
+
+
+def test_identical_messages_of_one_day_and_partition_are_landed_by_many_tasks(spark, as_if_large):
+    messages = spark.range(ROWS).selectExpr(
+        "'t' AS topic",
+        "0L AS partition_id",
+        "id AS msg_offset",
+        "binary('{}') AS msg_value",
+        "localtimestamp() AS broker_ts",
+    )
+    assert largest_share(cut_objects(messages, CUSTOMERS, None), F.spark_partition_id()) < 0.2

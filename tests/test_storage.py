@@ -1,3 +1,4 @@
+import re
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,14 +10,15 @@ from pyspark.sql import functions as F
 from lakeferry.contracts import Watermark
 from lakeferry.errors import CommitError, LakeError, StateError
 from lakeferry.plans.bronze.rewrite import bronze_compaction, bronze_refile_by_event_date, compact, refile
+from lakeferry.plans.silver.typed import build_silver
 from lakeferry.shop import SALES
 from lakeferry.sources.literals import local_frame
-from lakeferry.sources.tables import SCHEMAS
+from lakeferry.sources.tables import SCHEMAS, read_table
 from lakeferry.storage.files import new_work_folder
 from lakeferry.storage.journal import Journal
 from lakeferry.storage.lake import Lake
 from lakeferry.storage.state import WatermarkStore
-from tests.compare import assert_same_rows, files_below, lines_below, rows, stored
+from tests.compare import assert_same_rows, files_below, lines_below, plan_of, rows, rows_in_new_files, snapshot, stored
 
 BY_TIME = Watermark("at", "timestamp", "2009-12-01 00:00:00")
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -68,23 +70,35 @@ def test_damaged_state_is_an_error_and_never_a_fresh_start(spark, lake_dir, text
         state.load()
 
 
-@pytest.mark.parametrize("folders", [True, False])
-def test_replacing_partitions_keeps_the_others_and_the_earlier_version(spark, lake_dir, folders):
-    table = Lake(spark, lake_dir).table("gold/days", partition_by="day", partition_folders=folders)
-    table.replace(days(spark, (MONDAY, 1), (TUESDAY, 1), (None, 1)))
-    table.replace_partitions(days(spark, (TUESDAY, 2)), loaded="tuesday")
+@pytest.mark.parametrize("partition_by", ["day", None])
+def test_a_merge_writes_only_its_batch_and_keeps_each_keys_newest_row(spark, lake_dir, partition_by):
+    table = Lake(spark, lake_dir).table("gold/days", partition_by)
+    table.merge(days(spark, (MONDAY, 1), (TUESDAY, 1), (None, 1)), ["day"], ["n"])
+    before = snapshot(lake_dir)
+    table.merge(days(spark, (TUESDAY, 2), (TUESDAY, 2), (None, 0)), ["day"], ["n"], loaded="tuesday")
+    assert rows_in_new_files(lake_dir, before) == 2
     current = [(MONDAY, 1), (TUESDAY, 2), (None, 1)]
     assert_same_rows(table.read(), current)
-    assert_same_rows(table.read({"", str(TUESDAY)}), current[1:])
     assert_same_rows(table.read(version=1), [(MONDAY, 1), (TUESDAY, 1), (None, 1)])
+    assert re.search(r"(Partition|Pushed)Filters: .*2024-01-02", plan_of(table.read().where(F.col("day") == TUESDAY)))
 
     Lake(spark, lake_dir).table("gold/days").compact()
     assert_same_rows(table.read(), current)
-    assert all("/v3-" in path for path in table.read().inputFiles())
-    assert table.notes() == {"loaded": "tuesday"}
+    assert "Aggregate" not in plan_of(table.read()) and table.notes() == {"loaded": "tuesday"}
     assert rows(table.replace(days(spark)).read()) == []
 
 
+def test_many_small_writes_are_joined_without_rewriting_the_large_one(spark, lake_dir, monkeypatch):
+    monkeypatch.setattr("lakeferry.storage.table.MAX_FOLDERS", 3)
+    table = Lake(spark, lake_dir).table("gold/numbers").append(spark.range(100, 50_000))
+    before = snapshot(lake_dir)
+    for number in range(6):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert table.read().distinct().count() == table.read().count() == 49_906
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
+    assert rows_in_new_files(lake_dir, before) < 20
+
+
 def test_a_write_that_stops_halfway_leaves_the_previous_table(spark, lake_dir):
     table = Lake(spark, lake_dir).table("gold/numbers").replace(spark.range(3))
     with pytest.raises(PySparkException):
@@ -108,22 +122,31 @@ def test_a_hot_folder_gets_the_fewest_files_of_the_allowed_size(spark, lake_dir)
     lines = [(f"hot/{n % 37}.jsonl", n, f"line {n % 5}", datetime(2024, 1, 1)) for n in range(1001)]
     result = compact(local_frame(spark, lines, SCHEMAS["bronze_lines"]), Lake(spark, lake_dir), lines_per_file=100)
     assert rows(result) == [("hot/", 37, 11, 1001, 7007)]
-    assert sorted(path.read_text().count("\n") for path in files_below(lake_dir)) == [1] + [100] * 10
+    assert sorted(path.read_text().count("\n") for path in files_below(f"{lake_dir}/rewrites")) == [1] + [100] * 10
 
 
 def test_a_rewrite_with_missing_lines_replaces_nothing(spark, lake_dir):
     lake = Lake(spark, lake_dir)
     compact(local_frame(spark, [("a/1", 1, "old", datetime(2024, 1, 1))], SCHEMAS["bronze_lines"]), lake)
-    lines = local_frame(spark, [("a/", "new")], "folder string, line string")
-    expected = lines.select("folder", F.lit(2).alias("line_count"), F.localtimestamp().alias("landed_at"))
-    with pytest.raises(CommitError):
-        lake.bronze.rewrite("", lines, expected, lines_per_file=10)
+    new = lake.bronze.numbered_lines().withColumn("line", F.lit("new"))
+    for lines in (new, new.union(new)):
+        with pytest.raises(CommitError):
+            lake.bronze.rewrite("", lines, spark.sql("SELECT 'a/' AS folder, 2 AS line_count"))
     assert rows(lake.bronze.lines().select("line")) == [("old",)]
 
 
 def test_refiling_keeps_all_lines_and_a_second_time_moves_none(spark, shop_dir, lake_dir):
     bronze_refile_by_event_date(spark, shop_dir, lake_dir)
     sales = [row.line for row in stored(shop_dir, "bronze_lines") if row.object_path.startswith(SALES.prefix)]
-    assert sorted(lines_below(lake_dir)) == sorted(sales)
+    assert sorted(lines_below(f"{lake_dir}/rewrites")) == sorted(sales)
     lake = Lake(spark, lake_dir)
     assert refile(lake.bronze.numbered_lines(), lake, SALES).where("moved").isEmpty()
+
+
+def test_silver_is_the_same_after_compacting_and_refiling(spark, shop_dir, lake_dir):
+    lake = Lake(spark, lake_dir)
+    before = rows(build_silver(read_table(spark, shop_dir, "bronze_lines"), lake, SALES))
+    bronze_compaction(spark, shop_dir, lake_dir)
+    assert_same_rows(build_silver(lake.bronze.numbered_lines(), lake, SALES), before)
+    refile(lake.bronze.numbered_lines(), lake, SALES)
+    assert_same_rows(build_silver(lake.bronze.numbered_lines(), lake, SALES), before)

@@ -1,5 +1,7 @@
 """Streams must give the same tables however their input is batched, and when a batch runs twice."""
 
+import shutil
+from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
 
@@ -10,26 +12,45 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeferry import streaming
+from lakeferry.errors import SourceError
 from lakeferry.jobs import JOBS, stated_sql
 from lakeferry.shop import CUSTOMERS, SALES
+from lakeferry.sources.tables import stream_table
 from lakeferry.storage.lake import Lake
 from lakeferry.streaming.customers import UNUSABLE_CUSTOMER_MESSAGES
 from lakeferry.streaming.deduplication import CLEAN_MESSAGES
+from lakeferry.streaming.evolution import widening_table
 from lakeferry.streaming.flushing import Buffer
-from lakeferry.streaming.landing import set_aside_path
-from tests import brute_force, plain
-from tests.compare import assert_same_rows, files_below, lines_below, records, rows, run_sql
-
-
-@pytest.fixture(scope="module")
-def scattered_dir(shop_dir, tmp_path_factory):
-    """The odd shop with each table in three files, in no order at all."""
-    folder = tmp_path_factory.mktemp("scattered")
+from lakeferry.streaming.landing import Landing
+from lakeferry.streaming.replay import Parts, advance
+from tests import brute_force, odd_shop, plain
+from tests.compare import (
+    assert_same_rows,
+    files_below,
+    lines_below,
+    records,
+    rows,
+    rows_in_new_files,
+    run_sql,
+    snapshot,
+)
+
+STREAMED = ("topic_messages.parquet", "retail_transactions.parquet", "crm_files.parquet")
+
+
+def deliver(shop_dir, folder, half, files):
+    """Add one half of the odd shop's streamed tables as files that are in no order among themselves."""
     for path in Path(shop_dir).iterdir():
         table = pq.read_table(path)
-        (folder / path.name).mkdir()
-        for part in range(3):
-            pq.write_table(table[part::3], folder / path.name / f"part-{part}.parquet")
+        if path.name in STREAMED:
+            # A log only grows at its end; the other tables are shuffled.
+            table = table.sort_by("msg_offset") if "msg_offset" in table.column_names else table
+            table = table[len(table) // 2 :] if half else table[: len(table) // 2]
+        elif half:
+            continue
+        (folder / path.name).mkdir(parents=True, exist_ok=True)
+        for part in range(files):
+            pq.write_table(table[part::files], folder / path.name / f"part-{half}-{part}.parquet")
     return str(folder)
 
 
@@ -41,32 +62,94 @@ def lose_last_commits(lake_dir):
             (commits / name).unlink(missing_ok=True)
 
 
+def expected_of(name, data_dir):
+    statement = stated_sql(JOBS[name])
+    return rows(run_sql(data_dir, statement)) if statement else brute_force.EXPECTED[name](data_dir)
+
+
 @pytest.fixture(scope="module")
-def disturbed_runs(spark, scattered_dir, tmp_path_factory, side_by_side):
-    lakes = tmp_path_factory.mktemp("lakes")
+def disturbed_runs(spark, shop_dir, tmp_path_factory, side_by_side):
+    root = tmp_path_factory.mktemp("disturbed")
 
-    def run(name):
-        JOBS[name](spark, scattered_dir, str(lakes / name))
-        lose_last_commits(lakes / name)
-        return rows(JOBS[name](spark, scattered_dir, str(lakes / name)))
+    def run(name, files):
+        data, lake = root / f"{name}-{files}-data", str(root / f"{name}-{files}-lake")
+        first = rows(JOBS[name](spark, deliver(shop_dir, data, 0, files), lake))
+        lose_last_commits(lake)
+        return first, rows(JOBS[name](spark, deliver(shop_dir, data, 1, 1), lake)), lake
 
     return side_by_side("disturbed_runs", run)
 
 
+@pytest.mark.parametrize("files", [1, 3])
 @pytest.mark.parametrize("name", sorted(set(streaming.__all__) - {"topic_resume_from_commits"}))
-def test_disorder_and_a_repeated_batch_change_nothing(request, disturbed_runs, shop_dir, name):
-    statement = stated_sql(JOBS[name])
-    expected = rows(run_sql(shop_dir, statement)) if statement else brute_force.EXPECTED[name](shop_dir)
-    assert_same_rows(disturbed_runs[request.node.name].result(), expected)
+def test_a_rerun_after_a_repeated_batch_and_a_new_file_gives_the_result_of_all_rows(
+    request, disturbed_runs, shop_dir, name, files
+):
+    _, second, _ = disturbed_runs[request.node.name].result()
+    assert_same_rows(second, expected_of(name, shop_dir))
+
+
+@pytest.mark.parametrize(("name", "files"), [("topic_resume_from_commits", 3)])
+def test_two_takeovers_with_a_repeated_batch_between_them_add_up_to_one(request, disturbed_runs, shop_dir, name, files):
+    first, second, lake = disturbed_runs[request.node.name].result()
+    runs = brute_force.grouped(first + second, lambda row: row[:2]).values()
+    totals = [(*own[0][:3], sum(row[3] for row in own), sum(row[4] for row in own), own[-1][5]) for own in runs]
+    assert_same_rows(totals, expected_of(name, shop_dir))
+    assert len(lines_below(f"{lake}/bronze")) == sum(row[4] for row in totals)
+
+
+def test_one_file_is_handled_in_several_batches_with_a_restart_between_them(spark, shop_dir, lake_dir):
+    parts, seen = Parts(3), []
+    stream = stream_table(spark, shop_dir, "topic_messages")
+    parts.replay([parts.writer(stream, lake_dir, lambda batch, number: seen.append((number, batch.count())))])
+    assert [number for number, _ in seen] == [0, 0, 1, 2] and seen[0] == seen[1]
+    assert all(count for _, count in seen) and sum(dict(seen).values()) == len(brute_force.messages(shop_dir))
+
+
+def test_a_log_that_goes_back_is_an_error_where_order_matters(spark):
+    batch = spark.sql("SELECT 't' AS topic, 0L AS partition_id, explode(array(5L, 9L)) AS msg_offset")
+    assert advance([["t", 0, 4], ["t", 1, 7]], batch) == [["t", 0, 9], ["t", 1, 7]]
+    with pytest.raises(SourceError, match="offset 5"):
+        advance([["t", 0, 5]], batch)
+
+
+@pytest.mark.parametrize("name", ["stream_customer_upsert", "stream_activity_periods", "stream_quality_monitor"])
+def test_one_more_message_writes_only_a_few_rows(spark, shop_dir, tmp_path, lake_dir, name):
+    data = deliver(shop_dir, tmp_path / "data", 0, 1)
+    JOBS[name](spark, data, lake_dir)
+    before = snapshot(lake_dir)
+    late = (CUSTOMERS.topic, 0, 2**40, b'{"customer_id": "1"}', b"{}", datetime(2024, 10, 1))
+    written = odd_shop.write(tmp_path / "late", {"topic_messages": [late]})
+    shutil.copy(f"{written}/topic_messages.parquet", f"{data}/topic_messages.parquet/late.parquet")
+    JOBS[name](spark, data, lake_dir)
+    assert 1 <= rows_in_new_files(lake_dir, before) <= 4
+
+
+def test_tables_widen_by_path_and_type_and_earlier_rows_read_null(spark, tmp_path, lake_dir):
+    deep = '{"a":' * 9 + "true" + "}" * 9
+    values = ['{"age": "7"}', "[]", '{"x": 1, "X": "1", "a/b~": {"": [[], 2], "none": {}}}', '{"x": 1.0}', deep]
+    log = [(CUSTOMERS.topic, 0, n * n, None, value.encode(), datetime(2024, 1, 1)) for n, value in enumerate(values)]
+    data = odd_shop.write(tmp_path / "data", {"topic_messages": log})
+    cells = streaming.stream_schema_evolution(spark, data, lake_dir)
+    assert_same_rows(cells, brute_force.stream_schema_evolution(data))
+
+    lake = Lake(spark, lake_dir)
+    first_row = widening_table(lake, CUSTOMERS).read().where("msg_offset = 0").first()
+    assert first_row.age == 7 and first_row[10:] == (None,) * 5
+    changes = lake.read(f"audit/{CUSTOMERS.entity}_schema_changes").select("member_path", "column_type", "batch_no")
+    added = [("/x", "bigint", 0), ("/X", "string", 0), ("/a~1b~0/", "array", 0)]
+    added += [("/x", "double", 1), ("/a" * 9, "boolean", 1)]
+    assert_same_rows(changes, added)
+    assert rows(lake.read(f"quarantine/{CUSTOMERS.entity}_non_objects")) == [log[1]]
 
 
 def test_every_message_lands_unchanged_or_is_set_aside(spark, shop_dir, lake_dir):
-    streaming.topic_to_bronze_stream(spark, shop_dir, lake_dir, flush_count=30)
+    streaming.topic_to_bronze_stream(spark, shop_dir, lake_dir, flush_count=5)
     values = [m.msg_value for m in brute_force.messages(shop_dir, SALES.topic)]
     folder = f"{lake_dir}/{SALES.prefix}"
     assert sorted(lines_below(folder)) == sorted(v.decode() for v in values if brute_force.is_one_line(v))
-    assert max(path.read_bytes().count(b"\n") for path in files_below(folder)) == 30
-    set_aside = spark.read.parquet(set_aside_path(Lake(spark, lake_dir), SALES))
+    assert max(path.read_bytes().count(b"\n") for path in files_below(folder)) == 5
+    set_aside = Landing(Lake(spark, lake_dir), SALES, None).set_aside()
     assert_same_rows(set_aside.select("msg_value"), [(v,) for v in values if not brute_force.is_one_line(v)])
 
 
