@@ -65,7 +65,7 @@ def test_the_report_on_sample_documents(spark, tokenizer):
 
     encoded = [(doc_id, tokenizer.encode(text, add_special_tokens=False).ids) for doc_id, text in sample_rows()]
     expected = [
-        (doc_id, len(ids), checksum(" ".join(map(str, ids))), checksum(tokenizer.decode(ids, skip_special_tokens=False)))
-        for doc_id, ids in encoded
+        (key, len(ids), checksum(" ".join(map(str, ids))), checksum(tokenizer.decode(ids, skip_special_tokens=False)))
+        for key, ids in encoded
     ]
     assert_same_rows(queries.token_round_trip(spark, sample_dir()), expected)

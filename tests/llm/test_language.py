@@ -27,7 +27,8 @@ def labelled_rows(count=330):
 def test_unseen_texts_are_identified_despite_some_wrong_labels(spark):
     rows = labelled_rows(440)
     training = [(n, text, "l0" if n % 29 == 0 else lang) for n, text, lang in rows[:330]] + [(None, "quux", None)]
-    identified = identify_languages(documents(spark, rows[330:], SCHEMA), learn_languages(documents(spark, training, SCHEMA)))
+    filters = learn_languages(documents(spark, training, SCHEMA))
+    identified = identify_languages(documents(spark, rows[330:], SCHEMA), filters)
     found = results(identified, "lang", "lang_pred", "score")
     assert len(found) == 110 and all(lang == predicted and 0.8 < score <= 1 for lang, predicted, score in found)
 

@@ -73,7 +73,8 @@ def test_scores_depend_on_the_text_alone_and_tell_prose_from_noise(spark, model)
     found = results(score_texts(documents(spark, table), model), "doc_id", "text", "score", "bits_per_byte")
     assert len(found) == len(table)
     for _, text, score, _ in found:
-        assert score < 0 and score == pytest.approx(-code_lengths(model, (text or "").encode() + b"\xff")[0] / np.log(10))
+        (nats,) = code_lengths(model, (text or "").encode() + b"\xff")
+        assert score < 0 and score == pytest.approx(-nats / np.log(10))
     bits = {doc_id: value for doc_id, _, _, value in found}
     assert bits[1] == bits[3] < 2.2 and bits[2] > 2 * bits[1]
 

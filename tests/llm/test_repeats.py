@@ -83,7 +83,8 @@ def test_texts_of_two_letters_with_many_overlapping_repeats(spark):
 
 def test_shortened_documents_keep_whole_characters_and_emptied_ones_go(spark):
     passage = "-".join(map(str, range(30)))
-    rows = [(1, f"ä{passage}é"), (2, f"start Ť{passage}è end"), (3, f" {passage}\n"), (4, None), (5, ""), (None, passage)]
+    rows = [(1, f"ä{passage}é"), (2, f"start Ť{passage}è end"), (3, f" {passage}\n")]
+    rows += [(4, None), (5, ""), (None, passage)]
     docs = documents(spark, rows)
     shortened = without_repeats(docs)
     assert shortened.columns == docs.columns

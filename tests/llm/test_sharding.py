@@ -14,7 +14,7 @@ def by_splitting_in_turn(entries, limit, prefix=""):
     """Each entry (id, size, bits of the hash) with its shard and depth."""
     if sum(size for _, size, _ in entries) <= limit or len({bits for *_, bits in entries}) == 1:
         return [(doc_id, size, f"s{prefix}", len(prefix)) for doc_id, size, _ in entries]
-    halves = ((half, [entry for entry in entries if entry[2].startswith(half)]) for half in (f"{prefix}0", f"{prefix}1"))
+    halves = ((half, [entry for entry in entries if entry[2].startswith(half)]) for half in (prefix + b for b in "01"))
     return [row for half, members in halves for row in by_splitting_in_turn(members, limit, half)]
 
 
