@@ -106,12 +106,13 @@ def continuous_ingestion_service(
     data_dir: str,
     lake_dir: str | None = None,
     stop: threading.Event | None = None,
-    poll_seconds: float | None = None,
+    poll_seconds: float | None = 2,
 ) -> DataFrame:
     """Poll the sales table on the wall clock from its saved state; returns the polls and why the service stopped.
 
-    Each poll reads the table afresh, so it finds files added meanwhile. Polls are `poll_seconds` apart, by
-    default the contract's flush interval; on a table that doesn't grow the service waits five of these.
+    Each poll reads the table afresh, so it finds files added meanwhile. Polls are `poll_seconds` apart. The
+    default suits catching up on a stored table, which ends with five waits; for a table that is still being
+    loaded, None takes the contract's interval of 30 seconds, as `ingest --follow` does.
     """
     contract = read_contract(spark, data_dir, "retail_transactions.yaml")
     ingestion = Ingestion(contract, Lake(spark, lake_dir))

@@ -209,7 +209,7 @@ def test_the_service_lands_all_rows_above_the_mark_and_finds_files_added_between
     Path(data, f"{SALES.entity}.parquet").mkdir()
     add_sales("first", sales)
 
-    polls = records(jobs.continuous_ingestion_service(spark, data, lake_dir, NoWaiting()))
+    polls = records(jobs.continuous_ingestion_service(spark, data, lake_dir, NoWaiting(), poll_seconds=None))
     above = sum(bool(row[4] and row[4] > odd_shop.SAVED_MARK) for row in sales)
     assert [poll.rows_landed for poll in polls] == [above, 0, 1, 0, 0, 0, 0, 0] and waits == [30] * 7
     assert polls[0].mark_before == odd_shop.SAVED_MARK and polls[-1].stopped_by == "empty_polls"
