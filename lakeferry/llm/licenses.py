@@ -80,8 +80,16 @@ def scan_licenses(
 
     spelled = as_lists(wordings.spellings.to_binary(), wordings.offsets).to_pylist()
     labels = [template.label for template in templates]
-    verify = partial(_verify, wordings=spelled, labels=labels, min_similarity=min_similarity)
-    verified = bands.select(*key, sliced_udf(verify, _SPAN_TYPE)("hits.word", "hits", "template").alias("span"))
+
+    @F.arrow_udf(_SPAN_TYPE)
+    def verify(band_hits: pa.Array, numbers: pa.Array) -> pa.Array:
+        found = []
+        for own_hits, number in zip(band_hits.to_pylist(), numbers.to_pylist()):
+            first, last, similarity = _aligned(own_hits, spelled[number])
+            found.append((first, last, number, labels[number], similarity) if similarity >= min_similarity else None)
+        return pa.array(found, _SPAN)
+
+    verified = bands.select(*key, verify("hits", "template").alias("span"))
     spans = verified.groupBy(*key).agg(F.array_sort(F.collect_list("span")).alias("spans"))
 
     count, found = private("count"), private("found")
@@ -142,23 +150,16 @@ def _words_and_grams(column: pa.Array, widths: list[int]) -> pa.Array:
     )
 
 
-def _verify(
-    _: pa.Array, bands: pa.Array, templates: pa.Array, wordings: list, labels: list[str], min_similarity: float
-) -> pa.Array:
-    """The span of each band, or null if too few of the template's words really stand there in order."""
-    spans = []
-    for hits, template in zip(bands.to_pylist(), templates.to_pylist()):
-        wording = wordings[template]
-        agreeing = {
-            (hit["word"] + step, hit["place"] + step)
-            for hit in hits
-            for step, word in enumerate(hit["spelled"])
-            if word == wording[hit["place"] + step]
-        }
-        matched, first, last = _longest_chain(agreeing)
-        similarity = matched / max(len(wording), last - first + 1)
-        spans.append((first, last, template, labels[template], similarity) if similarity >= min_similarity else None)
-    return pa.array(spans, _SPAN)
+def _aligned(hits: list[dict], wording: list[bytes]) -> tuple[int, int, float]:
+    """The first word, last word and similarity of a band's span, from the words that really are the template's."""
+    agreeing = {
+        (hit["word"] + step, hit["place"] + step)
+        for hit in hits
+        for step, word in enumerate(hit["spelled"])
+        if word == wording[hit["place"] + step]
+    }
+    matched, first, last = _longest_chain(agreeing)
+    return first, last, matched / max(len(wording), last - first + 1)
 
 
 def _longest_chain(pairs: set[tuple[int, int]]) -> tuple[int, int, int]:
