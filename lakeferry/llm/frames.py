@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ CORPUS_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_MAX_FILTER_WORDS = 1 << 21
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -84,6 +86,20 @@ def with_match(rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, na
     return keyed.join(found, list(own.values()), "left").drop(*own.values())
 
 
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in `table`, and those whose keys surely aren't; this keeps texts out of a shuffle.
+
+    The keys are hashed into a bit set of at most 16 MB, which is broadcast. A fuller set only rules out fewer rows.
+    """
+    key, word, bits = F.xxhash64(*keys), private("word"), private("bits")
+    words = F.lit(min(table.count() + 1, _MAX_FILTER_WORDS))
+    own_word = F.pmod(F.shiftright(key, 6), words)
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int"))
+    bit_set = F.broadcast(table.groupBy(own_word.alias(word)).agg(F.bit_or(own_bit).alias(bits)))
+    is_set = (own_word == F.col(word)) & (own_bit.bitwiseAND(F.col(bits)) != 0)
+    return rows.join(bit_set, is_set, "left_semi"), rows.join(bit_set, is_set, "left_anti")
+
+
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most `limit` rows: those whose count `n` lies above a cut.
 

@@ -10,8 +10,9 @@ the smallest hash, so equal windows have equal anchors. Consecutive windows with
    `suffix_sort`. Equal windows are then neighbours, and all but the earliest document's are covered.
 3. The covered spans are joined back to the documents and cut out.
 
-Hot passages never meet in one task. Each task settles the copies among its own rows and sends on only
-the first; and the windows of a *crowded* anchor, which may have countless contexts, are dealt out one by one.
+Hot passages never meet in one task. Equal texts have equal suffixes, so only the earliest of them is
+sorted. Each task settles the repeats among its own rows and sends on only the first. And the windows
+of a *crowded* anchor, which may have countless contexts, are dealt out one by one.
 """
 
 from __future__ import annotations
@@ -28,7 +29,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.batches import CACHE_BYTES, MIB, Batches, merged, sliced, sliced_udf, whole_groups
-from lakeferry.llm.frames import most_frequent, named, private, stored, text_bytes, total_bytes, with_fields, with_match
+from lakeferry.llm.frames import (
+    most_frequent,
+    named,
+    private,
+    sift,
+    stored,
+    text_bytes,
+    total_bytes,
+    with_fields,
+    with_match,
+)
 from lakeferry.llm.hashing import PrefixHashes, mixed
 from lakeferry.llm.ragged import Ragged, as_lists, as_struct, ranges, run_offsets, smallest_by
 from lakeferry.llm.suffix_sort import rank_suffixes
@@ -92,14 +103,25 @@ def _with_cut(
     key = {"id": F.col(id_column).cast("bigint"), "text_hash": F.xxhash64(text)}
     corpus = docs.select(*named(key), text.alias("text")).where(f"id IS NOT NULL AND length(text) >= {min_bytes}")
 
-    shared = stored(_shared_anchors(corpus, min_bytes, crowd))
-    spans = stored(_covered_spans(corpus, shared, min_bytes, crowd))
+    originals, copied_spans = _without_copies(corpus)
+    shared = stored(_shared_anchors(originals, min_bytes, crowd))
+    by_document = _covered_spans(originals, shared, min_bytes, crowd).union(copied_spans).repartition(*key)
+    spans = stored(by_document.groupBy(*key).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     result_type = "n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
     cut = sliced_udf(partial(_cut, whole_characters=whole_characters), result_type, MIB)
     return with_match(docs, key, spans, name).withColumn(name, cut(text, F.col(name)["spans"]))
 
 
+def _without_copies(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct text with its smallest id, and one span over the whole of each later copy."""
+    repeated = stored(corpus.groupBy("text_hash").count().where("count > 1"))
+    suspects, single = sift(corpus, repeated, ["text_hash"])
+    firsts = stored(suspects.groupBy("text_hash", "text").agg(F.min("id").alias("id")))
+    copies = suspects.join(firsts.withColumnRenamed("id", "first_id"), ["text_hash", "text"]).where("id > first_id")
+    return single.unionByName(firsts), copies.selectExpr("id", "text_hash", "0L", "bigint(length(text))")
+
+
 def _shared_anchors(corpus: DataFrame, min_bytes: int, crowd: int) -> DataFrame:
     """The `id` of each document with each 32-bit `anchor` that another may share; some rows give its count `n`."""
     # About four anchors start in any stretch of a window's length.
@@ -113,7 +135,7 @@ def _shared_anchors(corpus: DataFrame, min_bytes: int, crowd: int) -> DataFrame:
 
 
 def _covered_spans(corpus: DataFrame, shared: DataFrame, min_bytes: int, crowd: int) -> DataFrame:
-    """For each document that loses bytes, the `spans` to remove, which may overlap."""
+    """The spans that documents lose, which may overlap."""
     counts = shared.where(F.col("n") > crowd).groupBy("anchor").agg(F.max("n").alias("n"))
     crowded = np.sort(most_frequent(counts, _MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy())
     marks = shared.repartition("id").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
@@ -121,9 +143,7 @@ def _covered_spans(corpus: DataFrame, shared: DataFrame, min_bytes: int, crowd:
         partial(_deal_segments, min_bytes=min_bytes, crowded=crowded), _SEGMENT_SCHEMA
     )
     by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor", "id")
-    spans = by_anchor.mapInArrow(partial(_sort_segments, min_bytes=min_bytes), _SPAN_SCHEMA)
-    by_document = spans.repartition("id", "text_hash").groupBy("id", "text_hash")
-    return by_document.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return by_anchor.mapInArrow(partial(_sort_segments, min_bytes=min_bytes), _SPAN_SCHEMA)
 
 
 def _in_repeatable_order(corpus: DataFrame) -> DataFrame:
