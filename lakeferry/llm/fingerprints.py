@@ -8,7 +8,7 @@ tables of twice the size.
 
 A paragraph is a line that isn't blank, without the spaces, tabs and carriage returns at its ends.
 Neither the order of paragraphs nor their repetition matters. A null text is empty, and two texts
-without paragraphs are wholly alike. These are column functions: they judge each row alone and shuffle nothing.
+without paragraphs are wholly alike. These are column functions: they take each row alone and shuffle nothing.
 """
 
 from __future__ import annotations
@@ -129,7 +129,7 @@ def _peel(tables: np.ndarray) -> tuple[np.ndarray, ...]:
     """Take digests out of cells that hold just one, for as long as there are any: their rows, values and signs."""
     counts, lows, highs, checks = tables.reshape(_FIELDS, -1)
     cells, found = np.arange(len(counts)), []
-    # Each round empties a cell of every table that isn't stuck.
+    # Each pass empties a cell of every table that isn't stuck.
     for _ in range(tables.shape[2]):
         cells = cells[np.abs(counts[cells].view(np.int32)) == 1]
         signs = counts[cells]

@@ -103,9 +103,9 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, text_column: s
     """Add `lang_pred` and `score`, the share of the whole text's n-grams that this language has. Nothing is shuffled.
 
     A text that is null or has no letter gets 'und' and 0, as does every text if no language was learned.
-    A tie goes to the language with the most training text. Each row is judged alone, repeated or not.
+    A tie goes to the language with the most training text. Each row is taken alone, repeated or not.
     """
-    return with_fields(docs, _verdict(filters, text_column))
+    return with_fields(docs, _prediction(filters, text_column))
 
 
 def keep_known_languages(
@@ -119,10 +119,10 @@ def keep_known_languages(
     with_letters = docs.where(_has_letter(text_column))
     if not filters.languages:
         return with_letters
-    return with_letters.where(_verdict(filters, text_column)["score"] >= min_score)
+    return with_letters.where(_prediction(filters, text_column)["score"] >= min_score)
 
 
-def _verdict(filters: LanguageFilters, text_column: str) -> Column:
+def _prediction(filters: LanguageFilters, text_column: str) -> Column:
     def decide(column: pa.Array, has_letter: pa.Array) -> pa.Array:
         if not filters.languages:
             return as_struct(lang_pred=pa.repeat(UNDETERMINED, len(column)), score=np.zeros(len(column)))
