@@ -7,7 +7,7 @@ back with topic, partition_id, msg_offset and broker_ts added.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from typing import Protocol
 
@@ -118,14 +118,21 @@ class KafkaTopic:
     row per key, and `stream_drop_replays` removes the copies from the topic itself.
 
     Spark can't empty a Kafka topic. After a reset, `since` makes readers skip its older messages.
+    With `positions`, a group's next offset on every partition (-2 for the earliest), they start there instead.
     """
 
-    def __init__(self, spark: SparkSession, contract: Contract, since: datetime | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        contract: Contract,
+        since: datetime | None = None,
+        positions: Mapping[int, int] | None = None,
+    ):
         if not contract.brokers:
             raise ContractError("bootstrap_servers is missing")
         self.spark = spark
         self._contract = contract
-        self._since = since
+        self._since, self._positions = since, positions
         self._connection = {"kafka.bootstrap.servers": resolve_secret(contract.brokers)}
 
     def publish(self, messages: DataFrame, memo: Callable[[], dict] = dict) -> int:
@@ -151,6 +158,8 @@ class KafkaTopic:
             # Cuts a busy partition into several offset ranges, so that no single task has to read it.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
+        if self._positions:
+            return options | {"startingOffsets": json.dumps({self._contract.topic: dict(self._positions)})}
         if self._since is None:
             return options | {"startingOffsets": "earliest"}
         millis = str(int(self._since.timestamp() * 1000))

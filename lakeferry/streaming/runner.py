@@ -30,12 +30,11 @@ def started(writers: Writers, **trigger: object) -> Iterator[list[StreamingQuery
         yield queries
 
 
-def drain(writers: Writers) -> list[StreamingQuery]:
+def drain(writers: Writers) -> None:
     """Process all that is waiting, the last partial batch included, then stop."""
     with started(writers, availableNow=True) as queries:
         for query in queries:
             query.awaitTermination()
-        return queries
 
 
 def run_one_batch(writers: Writers) -> None:

@@ -168,6 +168,13 @@ def test_kafka_batches_by_the_contracts_count_or_interval_and_skips_what_precede
     assert after_reset["startingTimestamp"] == "7000" and "startingOffsets" not in after_reset
 
 
+def test_kafka_can_start_at_a_groups_offsets_and_takes_a_backlog_in_bounded_batches(spark):
+    contract = replace(SALES, brokers="broker.invalid:9092")
+    options = KafkaTopic(spark, contract, positions={0: 17, 1: -2}).stream_options()
+    assert json.loads(options["startingOffsets"]) == {SALES.topic: {"0": 17, "1": -2}}
+    assert int(options["maxOffsetsPerTrigger"]) > SALES.flush_count
+
+
 def test_messages_survive_the_conversion_to_kafkas_columns_and_back(spark):
     sent = to_kafka(spark.sql("SELECT 'k' AS msg_key, 'v' AS msg_value, map('file', 'a.csv') AS headers"))
     assert dict(sent.dtypes) == dict(key="binary", value="binary", headers="array<struct<key:string,value:binary>>")
