@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.batches import KIB, MIB, sliced_udf
-from lakeferry.llm.frames import digest, private, stored, text_bytes, with_fields, with_match
+from lakeferry.llm.frames import digest, private, sift, stored, text_bytes, with_fields, with_match
 from lakeferry.llm.hashing import mixed, odd_numbers
 from lakeferry.llm.links import PairTest, describe_groups, link_within_buckets
 from lakeferry.llm.ragged import Ragged, as_struct, ranges, run_offsets
@@ -151,8 +151,9 @@ def _clusters(plausible: DataFrame, nodes: DataFrame, corpus: DataFrame) -> Data
     load = F.greatest(F.count("*") / _NODES_PER_PART, F.sum("n_bytes") / _BYTES_PER_PART)
     parts = stored(members.groupBy("bucket").agg(F.least(F.ceil(load), F.count("*")).alias("parts")))
     # With the id in the key, a large group of exact copies is spread over all tasks.
-    texts = corpus.selectExpr("node", "xxhash64(id) AS id_hash", "text")
-    return texts.join(members.join(parts, "bucket"), ["node", "id_hash"]).dropDuplicates(["node", "id_hash"])
+    key = ["node", "id_hash"]
+    texts, _ = sift(corpus.selectExpr("node", "xxhash64(id) AS id_hash", "text"), members, key)
+    return texts.join(members.join(parts, "bucket"), key).dropDuplicates(key)
 
 
 def _shingles(texts: Ragged, shingle_words: int) -> Ragged:
