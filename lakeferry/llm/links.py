@@ -65,12 +65,14 @@ def describe_groups(nodes: DataFrame, linked: DataFrame) -> DataFrame:
     members = stored(nodes.join(linked, "node"))
     leader = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node")).alias("leader")
     led = members.join(stored(members.groupBy("component").agg(leader)), "component").select("node", "links", "leader")
-    return nodes.join(led, "node", "left").selectExpr(
+    described = nodes.join(led, "node", "left").selectExpr(
         "node",
         "copies - 1 + coalesce(links, 0) AS n_links",
         "coalesce(leader.first_id, first_id) AS group_id",
         "coalesce(leader.node = node, true) AS leads",
     )
+    # Stored, it joins back to the rows as a plain shuffle, in which Spark can split a node with many copies.
+    return stored(described)
 
 
 def _link_tiles(
