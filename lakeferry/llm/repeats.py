@@ -119,14 +119,16 @@ def _without_copies(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
     suspects, single = sift(corpus, repeated, ["text_hash"])
     firsts = stored(suspects.groupBy("text_hash", "text").agg(F.min("id").alias("id")))
     copies = suspects.join(firsts.withColumnRenamed("id", "first_id"), ["text_hash", "text"]).where("id > first_id")
-    return single.unionByName(firsts), copies.selectExpr("id", "text_hash", "0L", "bigint(length(text))")
+    spans = copies.selectExpr("id", "text_hash", "0L AS start", "bigint(length(text)) AS end")
+    return single.unionByName(firsts), stored(spans)
 
 
 def _shared_anchors(corpus: DataFrame, min_bytes: int, crowd: int) -> DataFrame:
     """The `id` of each document with each 32-bit `anchor` that another may share; some rows give its count `n`."""
     # About four anchors start in any stretch of a window's length.
     buckets = max(1, ceil(4 * total_bytes(corpus, "text") / min_bytes / _ANCHORS_PER_BUCKET))
-    blocks = _in_repeatable_order(corpus).mapInArrow(
+    # What a task sends depends on which rows share a batch, so a task that runs again must see the same order.
+    blocks = corpus.sortWithinPartitions("id", "text_hash").mapInArrow(
         partial(_deal_anchors, min_bytes=min_bytes, buckets=buckets),
         "bucket bigint, anchors array<int>, ids array<bigint>, counts array<int>",
     )
@@ -139,18 +141,14 @@ def _covered_spans(corpus: DataFrame, shared: DataFrame, min_bytes: int, crowd:
     counts = shared.where(F.col("n") > crowd).groupBy("anchor").agg(F.max("n").alias("n"))
     crowded = np.sort(most_frequent(counts, _MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy())
     marks = shared.repartition("id").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-    segments = _in_repeatable_order(corpus.join(marks, "id")).mapInArrow(
+    segments = corpus.join(marks, "id").mapInArrow(
         partial(_deal_segments, min_bytes=min_bytes, crowded=crowded), _SEGMENT_SCHEMA
     )
-    by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor", "id")
+    # Neighbouring segments overlap and so take little room, and once they are stored the shuffled texts can go.
+    by_anchor = stored(segments).repartition("anchor").sortWithinPartitions("anchor", "id")
     return by_anchor.mapInArrow(partial(_sort_segments, min_bytes=min_bytes), _SPAN_SCHEMA)
 
 
-def _in_repeatable_order(corpus: DataFrame) -> DataFrame:
-    """What a task sends depends on which rows share a batch, so a rerun task must see the same batches."""
-    return corpus.sortWithinPartitions("id", "text_hash")
-
-
 class _Segments(NamedTuple):
     """Segments of a batch of texts; `lead` is the distance from a segment's start to its anchor."""
 
