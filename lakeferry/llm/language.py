@@ -109,12 +109,12 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, text_column: s
 
 
 def keep_known_languages(
-    docs: DataFrame, filters: LanguageFilters, min_score: float = 0.65, text_column: str = "text"
+    docs: DataFrame, filters: LanguageFilters, min_score: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, to which `identify_languages` gives a language with at least `min_score`.
 
-    Prose in a learned language scores above 0.9; the default rejects other languages, balanced mixtures
-    of two, and mere codes. If no language was learned, all texts with a letter stay.
+    Prose in a learned language scores above 0.9, and by default may quote any amount of one other.
+    Unknown languages and mere codes go. If no language was learned, all texts with a letter stay.
     """
     with_letters = docs.where(_has_letter(text_column))
     if not filters.languages:

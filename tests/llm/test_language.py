@@ -53,7 +53,8 @@ def test_false_positives_of_an_overfull_filter_are_taken_off():
 
 def test_the_filter_drops_foreign_and_letterless_texts_only(spark):
     clean = labelled_rows()
-    clean += [clean[0], (None, clean[1][1], None)]
+    with_long_quote = f"{clean[1][1]} {clean[2][1][:400]}"
+    clean += [clean[0], (None, clean[1][1], None), (800, with_long_quote, None)]
     others = [(900, "漢字かな交じり文 " * 9, None), (901, None, "l1"), (902, "12 + 34", "l1")]
     docs = documents(spark, clean + others, SCHEMA)
     kept = keep_known_languages(docs, learn_languages(docs))
