@@ -106,7 +106,9 @@ class ChosenPathJoin:
         paths = tokens.selectExpr("*", f"explode(sequence(1L, {self.runs}L)) AS bucket", "bigint(NULL) AS size")
         all_entries, all_leaves = [], []
         for depth in range(1, MAX_DEPTH + 1):
-            entries = stored(self._children(paths))
+            # Most sets end at the first level. The others fetch their tokens once, and then carry them along.
+            children = self._children(paths)
+            entries = stored(children.drop("tokens") if depth == 1 else children)
             buckets = stored(entries.groupBy("bucket", "parent_size").agg(F.count("*").alias("size")).where("size > 1"))
             # A bucket that kept most of its parent's sets holds near copies, which no split can part.
             is_dense = F.coalesce(F.col("size") >= self.threshold * F.col("parent_size"), F.lit(False))
@@ -116,8 +118,11 @@ class ChosenPathJoin:
             large = buckets.where(~is_leaf).select("bucket", "size")
             if large.isEmpty():
                 break
-            paths = entries.select("bucket", "node").join(large, "bucket").join(tokens, "node")
-        return reduce(DataFrame.union, all_entries).join(reduce(DataFrame.union, all_leaves), "bucket")
+            paths = entries.join(large, "bucket")
+            paths = paths.join(tokens, "node") if depth == 1 else paths
+        leaves = reduce(DataFrame.union, all_leaves)
+        in_leaves, _ = sift(reduce(DataFrame.union, all_entries), leaves, ["bucket"])
+        return in_leaves.join(leaves, "bucket")
 
     def _children(self, paths: DataFrame) -> DataFrame:
         """Extend each path by the set's tokens at the positions that its bucket picks."""
@@ -126,7 +131,7 @@ class ChosenPathJoin:
         position = F.pmod(F.xxhash64("bucket", "branch"), F.lit(TOKENS)).cast("int")
         child = F.xxhash64("bucket", "branch", F.substring("tokens", 4 * position + 1, 4))
         return paths.withColumn("branch", branches).select(
-            "node", child.alias("bucket"), F.col("size").alias("parent_size")
+            "node", "tokens", child.alias("bucket"), F.col("size").alias("parent_size")
         )
 
 

@@ -87,7 +87,7 @@ def with_match(rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, na
 
 
 def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose keys may be in `table`, and those whose keys surely aren't; this keeps texts out of a shuffle.
+    """The rows whose keys may be in `table`, and those whose keys surely aren't; this keeps them out of a shuffle.
 
     The keys are hashed into a bit set of at most 16 MB, which is broadcast. A fuller set only rules out fewer rows.
     """
