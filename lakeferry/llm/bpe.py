@@ -22,7 +22,9 @@ from lakeferry.llm.ragged import Ragged, as_lists, ranges, run_offsets
 from lakeferry.llm.tokenizer import Vocabulary, concatenated, encode_words, split_for_encoding
 from lakeferry.llm.words import LOOKUP_BYTES, common_words, count_words, ranks_among
 
-_PIECES_AT_ONCE = 200_000
+# Handing a row to Python costs far more than a join does, so a row joins this many consecutive ids.
+_IDS_PER_ROW = 8
+_ROWS_AT_ONCE = 30_000
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
@@ -105,25 +107,27 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids")
     pieces = encoded.sparkSession.createDataFrame(table)
 
     def join_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(merged(batches, _PIECES_AT_ONCE), ["row"]):
+        for batch in whole_groups(merged(batches, _ROWS_AT_ONCE), ["row"]):
             rows = run_offsets(batch["row"].to_numpy())
-            if not np.array_equal(batch["position"].fill_null(0).to_numpy(), ranges(0, np.diff(rows))):
+            if not np.array_equal(batch["start"].to_numpy(), _IDS_PER_ROW * ranges(0, np.diff(rows))):
                 raise RuntimeError("the pieces of a text came out of order")
-            found = np.flatnonzero(batch["piece"].is_valid().to_numpy(zero_copy_only=False))
-            lists = as_lists(batch["piece"].drop_null(), np.searchsorted(found, rows))
+            in_turn = batch["pieces"].flatten()
+            found = np.flatnonzero(in_turn.is_valid().to_numpy(zero_copy_only=False))
+            lists = as_lists(in_turn.drop_null(), np.searchsorted(found, _IDS_PER_ROW * rows))
             texts = pa.array(map(decoder.decode, lists.to_pylist())) if decoder else pc.binary_join(lists, " ")
             yield pa.record_batch({"others": batch["others"].take(rows[:-1]), "decoded": texts})
 
-    # A row's other columns ride along with its first piece.
     others = encoded.drop(ids_column, "decoded").columns
     packed = F.struct(F.lit(True), *(encoded[encoded.columns.index(name)] for name in others))
-    joined = (
-        encoded.select(F.monotonically_increasing_id(), packed, F.col(ids_column))
-        .toDF("row", "others", "ids")
-        .select("row", "others", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(pieces), "id", "left")
-        .selectExpr("row", "position", "piece", "if(position > 0, NULL, others) AS others")
-    )
+    runs = encoded.select(F.monotonically_increasing_id(), packed, F.col(ids_column)).toDF("row", "others", "ids")
+    runs = runs.selectExpr("*", f"explode(sequence(0, greatest(size(ids) - 1, 0), {_IDS_PER_ROW})) AS start")
+    for step in range(_IDS_PER_ROW):
+        own_id = F.get("ids", F.col("start") + step)
+        runs = runs.join(F.broadcast(pieces.toDF(f"id_{step}", f"piece_{step}")), own_id == F.col(f"id_{step}"), "left")
+
+    # A text's other columns ride along with its first pieces.
+    in_run = F.array(*(f"piece_{step}" for step in range(_IDS_PER_ROW))).alias("pieces")
+    joined = runs.select("row", "start", in_run, F.expr("if(start > 0, NULL, others) AS others"))
     texts = joined.mapInArrow(join_pieces, StructType([joined.schema["others"], StructField("decoded", StringType())]))
     unpacked = texts.select("others.*", "decoded")
     return unpacked.select(*(unpacked[number] for number in range(1, len(others) + 2)))

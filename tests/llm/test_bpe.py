@@ -43,7 +43,7 @@ def test_the_word_table_has_each_word_once(spark, vocabulary, tokenizer):
 
 
 def test_decoding_skips_unknown_ids_and_keeps_long_rows_whole(spark, as_if_large, monkeypatch, vocabulary, tokenizer):
-    monkeypatch.setattr(bpe, "_PIECES_AT_ONCE", 50)
+    monkeypatch.setattr(bpe, "_ROWS_AT_ONCE", 50)
     lists = [None, [], [49406, 320, 49407], [None, 5, 10**6, 6], [10**6], list(range(1000, 3000)), [7], [7]]
     decoded = bpe.decode(documents(spark, [(None, ids) for ids in lists], "doc_id bigint, ids array<int>"), vocabulary)
     expected = [(None, tokenizer.decode(list(filter(None, ids or [])), skip_special_tokens=False)) for ids in lists]
