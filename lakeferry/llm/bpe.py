@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lakeferry.llm.batches import CACHE_BYTES, Batches, merged, sliced, sliced_udf, whole_groups
+from lakeferry.llm.batches import MIB, Batches, merged, sliced, sliced_udf, whole_groups
 from lakeferry.llm.frames import document_key, named, private, stored, text_bytes, with_match
 from lakeferry.llm.ragged import Ragged, as_lists, ranges, run_offsets
 from lakeferry.llm.tokenizer import Vocabulary, concatenated, encode_words, split_for_encoding
@@ -71,13 +71,13 @@ def encode(
 
     def rank_words(column: pa.Array) -> pa.Array:
         words = split_for_encoding(Ragged.of(column))
-        return Ragged(ranks_among(words.spellings.to_binary(), spellings), words.offsets).to_lists()
+        return _to_varints(Ragged(ranks_among(words.spellings.to_binary(), spellings) + 1, words.offsets)).to_binary()
 
     def assemble(ranks: pa.Array, rare: pa.Array) -> pa.Array:
-        words = Ragged.of(ranks)
+        words = _from_varints(Ragged.of(ranks))
         positions, rare_ids = rare.flatten().flatten()
         places = np.repeat(words.starts, rare.value_lengths().fill_null(0).to_numpy()) + positions.to_numpy()
-        indexes = words.values.copy()
+        indexes = words.values - 1
         indexes[places] = len(common_ids) + np.arange(len(places))
         return concatenated(pa.concat_arrays([common_ids, rare_ids]), Ragged(indexes, words.offsets)).to_lists()
 
@@ -87,10 +87,10 @@ def encode(
     by_document = occurrences.join(table, "word").repartition(*key).groupBy(*key)
     rare_ids = stored(by_document.agg(F.collect_set(F.struct("position", "ids")).alias("words")))
 
-    # Documents enter the last join as their words' ranks, which are half the size of their texts.
+    # Documents enter the last join as their words' ranks, which are a third of the size of their texts.
     ranks, found = private("ranks"), private("rare")
-    ranked = docs.withColumn(ranks, sliced_udf(rank_words, "array<int>", LOOKUP_BYTES)(text))
-    ids = sliced_udf(assemble, "array<int>", 4 * CACHE_BYTES)(ranks, F.col(found)["words"])
+    ranked = docs.withColumn(ranks, sliced_udf(rank_words, "binary", LOOKUP_BYTES)(text))
+    ids = sliced_udf(assemble, "array<int>", MIB)(ranks, F.col(found)["words"])
     return with_match(ranked, key, rare_ids, found).withColumn("ids", ids).drop(ranks, found)
 
 
@@ -117,8 +117,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids")
             texts = pa.array(map(decoder.decode, lists.to_pylist())) if decoder else pc.binary_join(lists, " ")
             yield pa.record_batch({"others": batch["others"].take(rows[:-1]), "decoded": texts})
 
-    others = encoded.drop(ids_column, "decoded").columns
-    packed = F.struct(F.lit(True), *(encoded[encoded.columns.index(name)] for name in others))
+    others = ("`" + name.replace("`", "``") + "`" for name in encoded.drop(ids_column, "decoded").columns)
+    packed = F.struct(*others, F.lit("").alias("decoded"))
     runs = encoded.select(F.monotonically_increasing_id(), packed, F.col(ids_column)).toDF("row", "others", "ids")
     runs = runs.selectExpr("*", f"explode(sequence(0, greatest(size(ids) - 1, 0), {_IDS_PER_ROW})) AS start")
     for step in range(_IDS_PER_ROW):
@@ -129,5 +129,18 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids")
     in_run = F.array(*(f"piece_{step}" for step in range(_IDS_PER_ROW))).alias("pieces")
     joined = runs.select("row", "start", in_run, F.expr("if(start > 0, NULL, others) AS others"))
     texts = joined.mapInArrow(join_pieces, StructType([joined.schema["others"], StructField("decoded", StringType())]))
-    unpacked = texts.select("others.*", "decoded")
-    return unpacked.select(*(unpacked[number] for number in range(1, len(others) + 2)))
+    return texts.select(F.col("others").withField("decoded", F.col("decoded")).alias("row")).select("row.*")
+
+
+def _to_varints(numbers: Ragged) -> Ragged:
+    """Numbers from 0 as bytes of seven bits each, lowest first; the eighth bit marks a number's last byte."""
+    sizes = 1 + sum(numbers.values >= 1 << bits for bits in (7, 14, 21, 28))
+    digits = Ragged.by_lengths((np.repeat(numbers.values, sizes) >> 7 * ranges(0, sizes)).astype(np.uint8) & 127, sizes)
+    digits.values[digits.ends - 1] |= 128
+    return Ragged(digits.values, digits.offsets[numbers.offsets])
+
+
+def _from_varints(digits: Ragged) -> Ragged:
+    offsets = np.append(0, np.flatnonzero(digits.values >= 128) + 1)
+    shifted = (digits.values & 127) << 7 * ranges(0, np.diff(offsets))
+    return Ragged(np.add.reduceat(shifted, offsets[:-1]), np.searchsorted(offsets, digits.offsets))

@@ -36,6 +36,13 @@ def test_ids_are_joined_back_to_their_positions(spark, spark_settings, vocabular
     assert_same_rows(results(encoded, "doc_id", "ids"), expected)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2**31 - 1) | st.sampled_from([127, 128, 2**14, 2**21])), max_size=4))
+def test_word_ranks_survive_their_packing(lists):
+    packed = bpe._to_varints(Ragged.of(pa.array(lists, pa.list_(pa.int32())))).to_binary()
+    assert bpe._from_varints(Ragged.of(packed)).to_lists().to_pylist() == lists
+
+
 def test_the_word_table_has_each_word_once(spark, vocabulary, tokenizer):
     table = bpe.word_table(documents(spark, [(1, "Ferry, ferry"), (2, "ferry\tlakeferry"), (3, None)]), vocabulary)
     counts = {"ferry": 3, ",": 1, "lakeferry": 1}
