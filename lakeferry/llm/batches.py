@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -19,12 +20,21 @@ CACHE_BYTES = 128 * KIB
 Batches = Iterable[pa.RecordBatch]
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Spark keeps idle Python workers, and each would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def sliced_udf(kernel: Callable[..., pa.Array], result_type: str, limit: int = CACHE_BYTES) -> Callable[..., Column]:
     """A column function that calls `kernel` on rows whose first argument has at most `limit` bytes or items."""
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         cuts = Ragged.of(columns[0]).cuts(limit)
-        return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in cuts])
+        result = pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in cuts])
+        release_memory()
+        return result
 
     return F.arrow_udf(in_slices, result_type)
 
@@ -34,6 +44,7 @@ def sliced(batches: Batches, limit: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in Ragged.of(batch["text"]).cuts(limit):
             yield batch[rows]
+    release_memory()
 
 
 def merged(batches: Batches, min_rows: int) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lakeferry.llm.batches import MIB, Batches, merged, sliced, sliced_udf, whole_groups
+from lakeferry.llm.batches import KIB, Batches, merged, release_memory, sliced, sliced_udf, whole_groups
 from lakeferry.llm.frames import document_key, named, private, stored, text_bytes, with_match
 from lakeferry.llm.ragged import Ragged, as_lists, ranges, run_offsets
 from lakeferry.llm.tokenizer import Vocabulary, concatenated, encode_words, split_for_encoding
@@ -35,6 +35,8 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text
         for batch in batches:
             tokenizer = tokenizer or vocabulary.load()
             yield batch.append_column("ids", encode_words(tokenizer, batch["word"]))
+        del tokenizer
+        release_memory()
 
     counts = count_words(docs, text_column, split_for_encoding)
     return counts.mapInArrow(add_ids, "word binary, n bigint, ids array<int>")
@@ -90,7 +92,7 @@ def encode(
     # Documents enter the last join as their words' ranks, which are a third of the size of their texts.
     ranks, found = private("ranks"), private("rare")
     ranked = docs.withColumn(ranks, sliced_udf(rank_words, "binary", LOOKUP_BYTES)(text))
-    ids = sliced_udf(assemble, "array<int>", MIB)(ranks, F.col(found)["words"])
+    ids = sliced_udf(assemble, "array<int>", 256 * KIB)(ranks, F.col(found)["words"])
     return with_match(ranked, key, rare_ids, found).withColumn("ids", ids).drop(ranks, found)
 
 
