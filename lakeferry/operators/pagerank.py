@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.operators.reuse import cached, materialize
@@ -12,26 +12,40 @@ from lakeferry.session import shuffle_tasks
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
-def pagerank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def pagerank(links: DataFrame, iterations: int, damping: float = 0.85, slice_arcs: int = 100_000) -> DataFrame:
     """From links `a`, `b` and `weight`, each given once: every `node` with its `neighbours`, `strength` and `score`.
 
-    Scores start equal and sum to 1. The links are shuffled once and stay where they are. Each
-    iteration is then a single stage, which sums the contributions within a task before it
-    shuffles them to the task that holds their target's links.
+    Scores start equal and sum to 1. The links are dealt to tasks once, a hub's in slices of about
+    `slice_arcs`, and stay where they are. Each iteration sends a node's score to its slices, and sums the
+    contributions within a task before it shuffles them.
     """
-    tasks = shuffle_tasks(links.sparkSession)
     both_ways = materialize(links).selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
-    with cached(both_ways.repartition(tasks, "node")) as arcs:
-        totals = F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
-        nodes = materialize(arcs.groupBy("node").agg(*totals))
-        count = max(nodes.count(), 1)
-
-        # Iterating on score / strength needs one join a step: a node's incoming weights add up to its strength.
-        shares = nodes.select("node", (F.lit(1 / count) / F.col("strength")).alias("share"))
-        new_score = (1 - damping) / count + damping * F.expr("sum(share * weight)")
-        target, new_share = F.col("target").alias("node"), (new_score / F.sum("weight")).alias("share")
+    neighbours = F.count("*").alias("neighbours")
+    nodes = materialize(both_ways.groupBy("node").agg(neighbours, F.sum("weight").alias("strength")))
+    count = max(nodes.count(), 1)
+
+    # Iterating on score / strength needs one join a step: a node's incoming weights add up to its strength.
+    shares = nodes.select("node", "neighbours", (F.lit(1 / count) / F.col("strength")).alias("share"))
+    new_score = (1 - damping) / count + damping * F.expr("sum(share * weight)")
+    target, new_share = F.col("target").alias("node"), (new_score / F.sum("weight")).alias("share")
+    each_slice = F.explode(F.sequence(F.lit(0), _slice_count(slice_arcs) - 1)).alias("slice")
+    with cached(sliced_arcs(both_ways, nodes, slice_arcs)) as arcs:
         for done in range(1, iterations + 1):
-            shares = arcs.join(shares.hint("shuffle_hash"), "node").groupBy(target).agg(new_share)
+            offered = shares.select("node", each_slice, "share").hint("shuffle_hash")
+            shares = arcs.join(offered, ["node", "slice"]).groupBy(target).agg(neighbours, new_share)
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 shares = materialize(shares)
-    return nodes.join(shares, "node").selectExpr("node", "neighbours", "strength", "share * strength AS score")
+    ranked = nodes.join(shares.drop("neighbours"), "node")
+    return ranked.selectExpr("node", "neighbours", "strength", "share * strength AS score")
+
+
+def sliced_arcs(arcs: DataFrame, nodes: DataFrame, slice_arcs: int) -> DataFrame:
+    """Arcs from `node` to `target`, partitioned by node and `slice`; `nodes` gives the numbers of `neighbours`."""
+    hubs = materialize(nodes.select("node", _slice_count(slice_arcs).alias("slices")).where("slices > 1"))
+    own_slice = F.pmod(F.xxhash64("target"), F.coalesce("slices", F.lit(1)))
+    sliced = arcs.join(hubs, "node", "left").withColumn("slice", own_slice).drop("slices")
+    return sliced.repartition(shuffle_tasks(arcs.sparkSession), "node", "slice")
+
+
+def _slice_count(slice_arcs: int) -> Column:
+    return F.ceil(F.col("neighbours") / slice_arcs)

@@ -14,6 +14,7 @@ from lakeferry.operators.components import connected_components
 from lakeferry.operators.cooccurrence import shared_baskets
 from lakeferry.operators.itemsets import frequent_itemsets
 from lakeferry.operators.latest import latest
+from lakeferry.operators.pagerank import pagerank
 from lakeferry.operators.quantiles import cumulative_counts, percentiles
 from lakeferry.operators.reuse import materialize
 from lakeferry.operators.running import max_before, running_sum
@@ -110,3 +111,16 @@ def test_components_join_long_chains_and_stars_that_span_many_tasks(spark):
     members = grouped(rows(result), lambda row: row[1]).values()
     components = sorted(sorted(node for node, _ in own) for own in members)
     assert components == [[*range(301)], [*range(1000, 1301)], [5000, 5001]]
+
+
+def test_pagerank_is_exact_when_hubs_are_sliced(spark):
+    links = [(0, n, n % 4 + 1) for n in range(1, 90)] + [(1, n, 2) for n in range(2, 30)] + [(200, 201, 5)]
+    arcs = grouped(links + [(b, a, weight) for a, b, weight in links], lambda arc: arc[0])
+    strength = {node: sum(weight for *_, weight in own) for node, own in arcs.items()}
+    score = dict.fromkeys(arcs, 1 / len(arcs))
+    for _ in range(6):
+        incoming = {node: sum(score[b] * weight / strength[b] for _, b, weight in own) for node, own in arcs.items()}
+        score = {node: 0.15 / len(arcs) + 0.85 * incoming[node] for node in arcs}
+
+    result = pagerank(local_frame(spark, links, "a long, b long, weight long"), iterations=6, slice_arcs=7)
+    assert_same_rows(result, [(node, len(own), strength[node], score[node]) for node, own in arcs.items()])

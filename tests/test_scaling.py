@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.functions.encoding import encode_messages
+from lakeferry.operators.pagerank import sliced_arcs
 from lakeferry.operators.running import numbered, offset_block
 from lakeferry.plans import analytics, bronze, topics
 from lakeferry.plans.gold.daily import revenue_on
@@ -125,3 +126,9 @@ def test_identical_messages_of_one_day_and_partition_are_landed_by_many_tasks(sp
         "localtimestamp() AS broker_ts",
     )
     assert largest_share(cut_objects(messages, CUSTOMERS, None), F.spark_partition_id()) < 0.2
+
+
+def test_the_arcs_of_a_hub_are_spread_over_tasks(spark, as_if_large):
+    arcs = spark.range(ROWS, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS node", "id AS target")
+    sliced = sliced_arcs(arcs, arcs.groupBy("node").agg(F.count("*").alias("neighbours")), slice_arcs=500)
+    assert largest_share(sliced.withColumn("task", F.spark_partition_id()), "task") < 0.1
