@@ -74,6 +74,7 @@ def pack(
     end_id: int = 1,
     hidden_size: int = 1024,
     pool_bytes: int = 2 * MIB,
+    task_bytes: int = 32 * MIB,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -82,6 +83,7 @@ def pack(
     Returns one row per piece: the document's id, `start` and `length` among its `doc_tokens` ids,
     `sequence_id`, the `offset` there, the piece's `cost`, and its `ids` as little-endian unsigned 32-bit
     numbers. Each pool leaves less than one sequence of padding. Sequence ids are unique but not consecutive.
+    A task takes pools of about `task_bytes` in all, however large the corpus; the result doesn't depend on that.
 
     A null text is empty, which leaves the end id. Every row is packed, also if its id is null or the row
     is repeated. Ties in length go by id and then text. Other columns are ignored. An empty table gives no rows.
@@ -112,12 +114,14 @@ def pack(
             )
             sequences[pool] += sequence.max() + 1
 
-    pools = max(1, ceil(total_bytes(docs, text_column) / pool_bytes))
+    size = total_bytes(docs, text_column)
+    pools = max(1, ceil(size / pool_bytes))
+    tasks = min(pools, max(ceil(size / task_bytes), docs.sparkSession.sparkContext.defaultParallelism))
     rows = docs.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"))
     pooled = rows.withColumn("pool", F.pmod(F.xxhash64("id", "text"), F.lit(pools)))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, {_PIECE_COLUMNS}, ids binary"
-    pieces = pooled.repartition("pool").sortWithinPartitions("pool", "id", "text").mapInArrow(pack_pools, schema)
-    return pieces.withColumnRenamed("id", id_column)
+    dealt = pooled.repartition(tasks, "pool").sortWithinPartitions("pool", "id", "text")
+    return dealt.mapInArrow(pack_pools, schema).withColumnRenamed("id", id_column)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
