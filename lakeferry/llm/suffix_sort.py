@@ -38,9 +38,10 @@ def rank_suffixes(
     while len(inner):
         _merge_sort(order, bounds[:-1], bounds[1:], _hash_comparison(text, starts, lengths, base))
         steps[inner] = _byte_comparison(text, starts, lengths, order[inner - 1], order[inner])
-        if steps.min() >= 0:
+        # Comparisons that contradict each other can make two stretches take the same suffix, and lose another.
+        if steps.min() >= 0 and np.bincount(order).max() == 1:
             break
-        base = random.Random(base).getrandbits(64) | 1
+        order, base = np.argsort(groups), random.Random(base).getrandbits(64) | 1
     ranks = np.empty_like(steps)
     ranks[order] = np.cumsum(steps) - 1
     return ranks

@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from lakeferry.llm import queries, repeats
@@ -56,6 +56,7 @@ def planted_rows():
 
 @settings(deadline=None, max_examples=60)
 @given(st.text("ab\0", max_size=150), st.integers(1, 40), st.integers(1, 3), st.booleans())
+@example("aaaaaaa\0b\0", 3, 1, True)
 def test_suffixes_get_the_ranks_of_their_bytes_even_if_hashes_collide(letters, width, group_count, colliding):
     text = letters.encode()
     starts = np.arange(len(text))
