@@ -12,13 +12,17 @@ text, always from bits already predicted, so a score is a true code length that
 
 One table entry serves the four bits of a nibble. Its key is a 1 followed by the context's bytes and, for
 a low nibble, by the high one.
+
+Every context of the training corpus keeps its entry. The common ones are sent to all tasks, which takes the
+hot keys out of the join that brings each text the rare ones it has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 from math import log
 
 import numpy as np
@@ -27,15 +31,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.batches import MIB, Batches, sliced, sliced_udf
-from lakeferry.llm.frames import most_frequent, stored, text_bytes, with_fields
+from lakeferry.llm.frames import (
+    document_key,
+    most_frequent,
+    named,
+    private,
+    stored,
+    text_bytes,
+    with_fields,
+    with_match,
+)
 from lakeferry.llm.hashing import GOLDEN
-from lakeferry.llm.ragged import Ragged, as_struct, ranges
+from lakeferry.llm.ragged import Ragged, as_struct, ranges, run_offsets
 
 MAX_ORDER = 5
 
-# A slot holds a key above the number of its entry. The last entry is the empty one.
+# A slot holds a common context's key above the number of its entry.
 _ENTRY_BITS = 18
-MAX_CONTEXTS = (1 << _ENTRY_BITS) - 1
+MAX_COMMON_CONTEXTS = (1 << _ENTRY_BITS) - 1
 
 # UTF-8 never has this byte. It is the context of a text's first bytes, and is predicted at its end.
 _BOUNDARY = b"\xff"
@@ -44,66 +57,100 @@ _LEAD_IN = 7
 _COUNT_PRIOR = 0.2
 _STEPS_PER_NAT = 12
 
+# The bits of a nibble are a path through a binary tree with this many forks.
+_FORKS = 15
+
 # Weights are updated after each block of a text, and this many texts advance together.
 _BLOCK_BYTES = 256
 _LANES = 24
 _MAP_BINS = 8
 _MIXER_RATE, _MAP_RATE, _DAMPING = 0.06, 0.02, 100.0
 
+# A window that recurs within this many blocks is looked up once.
+_LOOKUP_BLOCKS = 256
+
 
 @dataclass(frozen=True)
 class ContextModel:
-    """`odds[16 * entry + nibble]` packs, for each of the nibble's bits, the log-odds in favour of it, as four bytes."""
+    """`odds[16 * entry + nibble]` packs, for each of the nibble's bits, the log-odds in favour of it, as four bytes.
+
+    A context without a slot of its own is among the sorted `overflow_keys`, and an unknown one has the entry
+    `empty`. `rare` is the table of all contexts that these arrays don't hold, with their `key` and `forks`.
+    """
 
     orders: tuple[int, ...]
     slots: np.ndarray
     odds: np.ndarray
+    empty: int
+    overflow_keys: np.ndarray
+    overflow_entries: np.ndarray
+    rare: DataFrame | None
 
     @classmethod
-    def build(cls, orders: tuple[int, ...], keys: np.ndarray, counts: np.ndarray) -> ContextModel:
-        """From each context's counts of the sixteen nibbles. A contested slot goes to the more frequent context."""
-        odds = np.zeros((len(keys) + 1, 16, 4), np.int8)
-        for bit in range(4):
-            logs = np.log(counts.reshape(-1, 1 << bit, 2, 8 >> bit).sum(axis=3) + np.float32(_COUNT_PRIOR))
-            steps = np.rint((logs - logs[:, :, ::-1]) * _STEPS_PER_NAT).clip(-127, 127)
-            odds[:-1, :, bit] = np.repeat(steps.reshape(-1, 2 << bit), 8 >> bit, axis=1)
+    def build(cls, orders: tuple[int, ...], common: pa.Table, rare: DataFrame) -> ContextModel:
+        """A contested slot goes to the more frequent context, and the others overflow."""
+        keys = common["key"].to_numpy().view(np.uint64)
+        odds = np.append(_nibble_odds(common["forks"].combine_chunks()), np.zeros(16, np.uint32))
 
         slots = np.zeros(4 << len(keys).bit_length(), np.uint64)
-        by_count = np.lexsort((keys, -counts.sum(axis=1)))
+        by_count = np.lexsort((keys, -common["n"].to_numpy()))
         taken, first = np.unique(_slots_of(keys[by_count], len(slots)), return_index=True)
         slots[taken] = keys[by_count[first]] << np.uint64(_ENTRY_BITS) | by_count[first].view(np.uint64)
-        return cls(orders, slots, odds.view(np.uint32).ravel())
+
+        others = np.delete(by_count, first)
+        others = others[np.argsort(keys[others])]
+        # A last key above all real ones gives every search a place to end.
+        overflow = np.append(keys[others], ~np.uint64(0)), np.append(others, len(keys))
+        return cls(orders, slots, odds, len(keys), *overflow, rare)
+
+    def including(self, contexts: pa.StructArray) -> ContextModel:
+        """The model with these rows of `rare`, which may repeat, in its arrays."""
+        added, first = np.unique(contexts.field("key").to_numpy().view(np.uint64), return_index=True)
+        keys = np.append(self.overflow_keys, added)
+        entries = np.append(self.overflow_entries, len(self.odds) // 16 + np.arange(len(added)))
+        odds = np.append(self.odds, _nibble_odds(contexts.field("forks").take(first)))
+        by_key = np.argsort(keys, kind="stable")
+        return replace(self, odds=odds, overflow_keys=keys[by_key], overflow_entries=entries[by_key])
+
+    def entries(self, keys: np.ndarray) -> np.ndarray:
+        found = self.slots.take(_slots_of(keys, len(self.slots))) ^ keys << np.uint64(_ENTRY_BITS)
+        entries = np.minimum(found, np.uint64(self.empty)).view(np.int64)
+        missed = np.flatnonzero(entries == self.empty)
+        sought = keys[missed]
+        places = self.overflow_keys.searchsorted(sought)
+        entries[missed] = np.where(self.overflow_keys[places] == sought, self.overflow_entries[places], self.empty)
+        return entries
 
     def predictions(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For the last byte of each window: the log-odds by order, bit and nibble, and each nibble's gate.
+        """For the last byte of each window: the log-odds in steps by order, bit and nibble, and each nibble's gate.
 
         All high nibbles come before all low ones.
         """
-        empty = len(self.odds) // 16 - 1
-        halves = np.concatenate([windows >> np.uint64(4), windows])
-        nibbles, contexts = halves.view(np.int64) & 15, (halves >> np.uint64(4)).reshape(2, -1)
-        inputs = np.empty((len(self.orders), 4, len(halves)), np.float32)
-        gates = np.zeros(len(halves), np.uint8)
-        for number, order in enumerate(self.orders):
-            top = np.array([[1 << 8 * order], [1 << 8 * order + 4]], np.uint64)
-            keys = (contexts & (top - np.uint64(1)) | top).ravel()
-            found = self.slots.take(_slots_of(keys, len(self.slots))) ^ keys << np.uint64(_ENTRY_BITS)
-            entries = np.minimum(found, np.uint64(empty)).view(np.int64)
-            gates += (entries != empty).view(np.uint8) * np.uint8(1 << number)
+        nibbles = np.concatenate([windows >> np.uint64(4), windows]).view(np.int64) & 15
+        inputs = np.empty((len(self.orders), 4, len(nibbles)), np.int8)
+        gates = np.zeros(len(nibbles), np.uint8)
+        for number, keys in enumerate(_context_keys(windows, self.orders)):
+            entries = self.entries(keys.ravel())
+            gates += (entries != self.empty).view(np.uint8) * np.uint8(1 << number)
             inputs[number] = self.odds.take(entries << 4 | nibbles).view(np.int8).reshape(-1, 4).T
-        inputs *= np.float32(1 / _STEPS_PER_NAT)
         return inputs, gates
 
 
 def learn_contexts(
-    training: DataFrame, orders: Sequence[int] = (1, 2, 3, 4), *, min_count: int = 8, text_column: str = "text"
+    training: DataFrame,
+    orders: Sequence[int] = (1, 2, 3, 4),
+    *,
+    max_common_contexts: int = MAX_COMMON_CONTEXTS,
+    text_column: str = "text",
 ) -> ContextModel:
     """Count what follows each context in all training texts.
 
-    The model knows the contexts seen at least `min_count` times, or the `MAX_CONTEXTS` most frequent of
-    them, which bounds it at 25 MB; for others the lower orders predict. A null text is empty, and repeated
-    rows count each time. Without training rows, every bit has even odds.
+    The model knows every context, even one seen once. Tasks look up `max_common_contexts` themselves, in
+    about 25 MB at most, and the rest stay in a stored table; no score depends on that number. A null text is
+    empty, and repeated rows count each time. Without training rows, every bit has even odds.
     """
+    if not 0 <= max_common_contexts <= MAX_COMMON_CONTEXTS:
+        raise ValueError(f"max_common_contexts must lie between 0 and {MAX_COMMON_CONTEXTS}")
     orders = tuple(sorted(set(orders)))
     if not orders or orders[0] < 0 or orders[-1] > MAX_ORDER:
         raise ValueError(f"orders must lie between 0 and {MAX_ORDER}")
@@ -121,26 +168,40 @@ def learn_contexts(
             F.sum("n").alias("n"),
             F.array(*(F.expr(f"float(sum(if(event & 15 = {nibble}, n, 0)))") for nibble in range(16))).alias("counts"),
         )
-        .where(F.col("n") >= min_count)
+        .select("key", "n", sliced_udf(_fork_odds, "binary")("counts").alias("forks"))
     )
-    kept = most_frequent(contexts, MAX_CONTEXTS).toArrow()
-    counts = Ragged.of(kept["counts"].combine_chunks()).values.reshape(-1, 16)
-    return ContextModel.build(orders, kept["key"].to_numpy().view(np.uint64), counts)
+    common = most_frequent(contexts, max_common_contexts).toArrow()
+    rare = contexts.where(F.col("n") < int(common["n"].to_numpy().min())) if len(common) else contexts
+    return ContextModel.build(orders, common, rare.drop("n"))
 
 
-def score_texts(docs: DataFrame, model: ContextModel, text_column: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: ContextModel, text_column: str = "text", *, id_column: str = "doc_id"
+) -> DataFrame:
     """Add `score`, the log10 probability of the whole text and its end, and `bits_per_byte`, counting the end as one.
 
-    Nothing is shuffled. A null text is empty, which leaves the end. Equal texts get equal scores,
-    and an empty table gives no rows.
+    Each text is shuffled once, to meet the list of its rare contexts. A null text is empty, which leaves the
+    end. Equal texts get equal scores. Ids may be null or repeat. An empty table gives no rows.
     """
+    common = replace(model, rare=None)
+    key, framed = document_key(id_column, text_column), _framed(text_column)
+    missing = sliced_udf(partial(_missing_keys, model=common), "array<bigint>")
+    wanted = docs.select(*named(key), missing(framed).alias("keys")).dropDuplicates(list(key))
+    rare_parts = (
+        stored(wanted.select(*key, F.explode("keys").alias("key")).join(model.rare, "key"))
+        .repartition(*key)
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("key", "forks")).alias("contexts"))
+    )
 
-    def score(column: pa.Array) -> pa.Array:
+    def score(column: pa.Array, contexts: pa.Array) -> pa.Array:
         texts = Ragged.of(column)
-        nats = _code_lengths(texts, model)
+        nats = _code_lengths(texts, common.including(contexts.flatten()))
         return as_struct(score=-nats / log(10), bits_per_byte=nats / log(2) / (texts.lengths - _LEAD_IN))
 
-    return with_fields(docs, sliced_udf(score, "score double, bits_per_byte double", 8 * MIB)(_framed(text_column)))
+    found = private("rare")
+    scores = sliced_udf(score, "score double, bits_per_byte double", 8 * MIB)(framed, F.col(found)["contexts"])
+    return with_fields(with_match(docs, key, rare_parts, found), scores).drop(found)
 
 
 class _Mixer:
@@ -159,13 +220,16 @@ class _Mixer:
         the same as predicting a 1 and then looking at the bit.
         """
         selected = lanes * self.gates + gates
-        mixed = np.einsum("obn,on->bn", inputs, self.weights.take(selected, axis=1))
-        bins = np.minimum(np.abs(mixed), _MAP_BINS - 1).astype(np.int32) + lanes * _MAP_BINS
+        runs = run_offsets(selected)
+        sets = selected[runs[:-1]]
+        mixed = np.einsum("obn,on->bn", inputs, self.weights.take(sets, axis=1).repeat(np.diff(runs), axis=1))
+        bins = np.minimum(np.abs(mixed), _MAP_BINS - 1).astype(np.intp)
+        bins += lanes * _MAP_BINS
         against = np.exp(np.minimum(-mixed * self.gains.take(bins), 60))
         errors = against / (1 + against)
 
-        slopes = np.einsum("obn,bn->on", inputs, errors)
-        pull = np.stack([np.bincount(selected, slope, self.weights.shape[1]) for slope in slopes])
+        slopes = np.add.reduceat(np.einsum("obn,bn->on", inputs, errors), runs[:-1], axis=1, dtype=float)
+        pull = np.stack([np.bincount(sets, slope, self.weights.shape[1]) for slope in slopes])
         self.weight_energy += pull**2
         self.weights += _MIXER_RATE * pull / np.sqrt(self.weight_energy)
         pull = np.bincount(bins.ravel(), (errors * mixed).ravel(), len(self.gains))
@@ -182,18 +246,31 @@ def _starting_weights(orders: int) -> np.ndarray:
 
 
 def _code_lengths(texts: Ragged, model: ContextModel) -> np.ndarray:
+    weights, nats = _starting_weights(len(model.orders)), np.zeros(len(texts))
+    for blocks in batched(_blocks(texts, model.orders[-1] + 1), _LOOKUP_BLOCKS):
+        coded = pa.chunked_array([windows for *_, windows in blocks]).dictionary_encode().chunks
+        steps, gates = model.predictions(coded[-1].dictionary.to_numpy())
+        steps, gates = steps.reshape(8 * len(model.orders), -1).T.copy(), gates.reshape(2, -1)
+        for (rows, done, sizes, _), block in zip(blocks, coded, strict=True):
+            if not done:
+                mixer = _Mixer(weights, len(rows))
+            lanes, own = np.repeat(np.arange(len(rows)), sizes), block.indices.to_numpy()
+            inputs = steps.take(own, axis=0).T.astype(np.float32, order="C").reshape(len(model.orders), 4, -1)
+            inputs *= np.float32(1 / _STEPS_PER_NAT)
+            costs = mixer.code(inputs, gates.take(own, axis=1).ravel(), np.tile(lanes, 2))
+            nats[rows] += np.bincount(lanes, costs.reshape(2, -1).sum(axis=0), len(rows))
+    return nats
+
+
+def _blocks(texts: Ragged, width: int) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
+    """Texts of like length, block by block: their rows, the bytes done, their sizes in the block and its windows."""
     windows, lengths = _windows(texts), texts.lengths - _LEAD_IN
-    by_length, weights, nats = np.argsort(lengths), _starting_weights(len(model.orders)), np.zeros(len(texts))
+    by_length, mask = np.argsort(lengths), np.uint64((1 << 8 * width) - 1)
     for first in range(0, len(texts), _LANES):
         rows = by_length[first : first + _LANES]
-        mixer = _Mixer(weights, len(rows))
         for done in range(0, lengths[rows[-1]], _BLOCK_BYTES):
             sizes = np.clip(lengths[rows] - done, 0, _BLOCK_BYTES)
-            lanes = np.repeat(np.arange(len(rows)), sizes)
-            block = windows[ranges(texts.starts[rows] + done, sizes)].astype(np.uint64)
-            costs = mixer.code(*model.predictions(block), np.tile(lanes, 2))
-            nats[rows] += np.bincount(lanes, costs.reshape(2, -1).sum(axis=0), len(rows))
-    return nats
+            yield rows, done, sizes, windows[ranges(texts.starts[rows] + done, sizes)] & mask
 
 
 def _framed(text_column: str) -> Column:
@@ -205,6 +282,50 @@ def _windows(texts: Ragged) -> np.ndarray:
     return np.ndarray(len(texts.values) - _LEAD_IN, ">u8", texts.values, strides=1)
 
 
+def _context_keys(windows: np.ndarray, orders: Sequence[int]) -> Iterator[np.ndarray]:
+    """For each order, the keys that predict each window's last byte: a row for its high nibble and one for its low."""
+    contexts = windows >> np.array([[8], [4]], np.uint64)
+    for order in orders:
+        top = np.array([[1 << 8 * order], [1 << 8 * order + 4]], np.uint64)
+        yield contexts & (top - np.uint64(1)) | top
+
+
+def _missing_keys(column: pa.Array, model: ContextModel) -> pa.Array:
+    """Each text's distinct contexts that aren't common."""
+    texts = Ragged.of(column)
+    windows = _windows(texts).astype(np.uint64)
+    # A part of a context is at least as frequent as the whole, so where the longest is common, all are.
+    _, longest = next(_context_keys(windows, model.orders[-1:]))
+    places = np.flatnonzero(model.entries(longest) == model.empty)
+    rows = np.searchsorted(texts.ends, places, "right")
+    inside = places + _LEAD_IN < texts.ends[rows]
+
+    keys = np.concatenate(list(_context_keys(windows[places[inside]], model.orders))).ravel()
+    missing = model.entries(keys) == model.empty
+    keys, rows = keys[missing].view(np.int64), np.tile(rows[inside], 2 * len(model.orders))[missing]
+    in_order = np.lexsort((keys, rows))
+    distinct = in_order[run_offsets(rows[in_order], keys[in_order])[:-1]]
+    return Ragged.by_lengths(keys[distinct], np.bincount(rows[distinct], minlength=len(texts))).to_lists()
+
+
+def _fork_odds(column: pa.Array) -> pa.Array:
+    """From each context's counts of the sixteen nibbles, a byte for each fork: the log-odds of a 0 there."""
+    counts = Ragged.of(column).values
+    sums = np.concatenate([counts.reshape(-1, 1 << bit, 2, 8 >> bit).sum(axis=3) for bit in range(4)], axis=1)
+    logs = np.log(sums + np.float32(_COUNT_PRIOR))
+    steps = np.rint((logs[:, :, 0] - logs[:, :, 1]) * _STEPS_PER_NAT).clip(-127, 127).astype(np.int8)
+    return Ragged.by_lengths(steps.ravel(), np.full(len(steps), _FORKS)).to_binary()
+
+
+def _nibble_odds(forks: pa.Array) -> np.ndarray:
+    """Entries in the layout of `ContextModel.odds`."""
+    nibbles, bits = np.ogrid[:16, :4]
+    passed = (1 << bits) - 1 + (nibbles >> 4 - bits)
+    odds = Ragged.of(forks).values.view(np.int8).reshape(-1, _FORKS).take(passed, axis=1)
+    odds *= (1 - 2 * (nibbles >> 3 - bits & 1)).astype(np.int8)
+    return odds.ravel().view(np.uint32)
+
+
 def _slots_of(keys: np.ndarray, size: int) -> np.ndarray:
     return (keys * np.uint64(GOLDEN) >> np.uint64(65 - size.bit_length())).view(np.int64)
 

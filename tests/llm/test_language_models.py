@@ -79,6 +79,30 @@ def test_scores_depend_on_the_text_alone_and_tell_prose_from_noise(spark, model)
     assert bits[1] == bits[3] < 2.2 and bits[2] > 2 * bits[1]
 
 
+@pytest.mark.parametrize("copies", [1, 8])
+def test_no_context_is_lost_for_being_rare_or_for_sharing_a_slot(spark, copies):
+    text = prose(503, 2000)
+    learned = learn_contexts(documents(spark, [(1, text)] * copies))
+    framed = np.frombuffer(b"\xff" * 7 + text.encode() + b"\xff", np.uint8)
+    windows = context_mixing._windows(Ragged.by_lengths(framed, [len(framed)])).astype(np.uint64)
+    _, gates = learned.predictions(windows)
+    assert (gates == 0b1111).all()
+
+
+@pytest.mark.parametrize("max_common_contexts", [0, 500])
+def test_joined_contexts_score_like_those_that_the_tasks_hold(spark, as_if_large, max_common_contexts):
+    table = [(number, prose(number, 50)) for number in range(100)] + odd_rows()
+    training = documents(spark, table[30:])
+    whole, divided = learn_contexts(training), learn_contexts(training, max_common_contexts=max_common_contexts)
+    assert whole.rare.isEmpty() and divided.empty <= max_common_contexts
+    assert divided.empty + divided.rare.count() == whole.empty
+
+    found = results(score_texts(documents(spark, table), divided), "doc_id", "text", "score")
+    assert Counter(row[:2] for row in found) == Counter(table)
+    nats = code_lengths(whole, *((text or "").encode() + b"\xff" for _, text, _ in found))
+    assert [score for *_, score in found] == pytest.approx(-nats / np.log(10))
+
+
 def test_without_training_rows_all_is_equally_likely_and_an_empty_table_gives_no_rows(spark):
     empty, docs = documents(spark, []), documents(spark, [(1, "a b")])
     blank = learn_contexts(empty)
