@@ -3,17 +3,17 @@
 Every run of k words in every document is hashed and joined to the places where templates have it. A
 hit at word i of a document and word j of a template votes for the diagonal i - j. A copy puts all its
 votes on one diagonal, and each inserted or dropped word moves the rest to a neighbouring one, so
-neighbours are merged into bands. Bands with enough votes are verified on the words themselves.
+neighbours are merged into bands. Bands with enough votes are verified by aligning the template with all
+words in their reach. A template's k and its number of votes are such that no similar enough span can lack them.
 
-Only hits are shuffled, by document, so neither texts travel nor does a common license make a hot key.
+Hits are shuffled by document, so a common license makes no hot key. Only texts that may have a band travel.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from math import ceil
+from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.llm.batches import sliced_udf
-from lakeferry.llm.frames import document_key, named, private, text_bytes, with_match
+from lakeferry.llm.frames import document_key, named, private, sift, stored, text_bytes, with_match
 from lakeferry.llm.license_templates import TEMPLATES, Template
-from lakeferry.llm.ragged import Ragged, as_lists, as_struct, ranges
+from lakeferry.llm.ragged import Ragged, as_lists, ranges
 from lakeferry.llm.words import Words, byte_class, lowered, split_words
 
 MAX_TEMPLATE_WORDS = 1_000_000
@@ -54,9 +54,10 @@ def scan_licenses(
     """Add `n_words` and `licenses`, the list of all spans that match a template, in the order of the text.
 
     A span has its `first_word` and `last_word` (from 0), the `template`'s index and `label`, and a
-    `similarity`: the words that agree, in order, over the length of the longer of span and template. So
-    by default a template of up to four words must match exactly. Words are runs of ASCII letters, digits
-    and all that isn't ASCII, with A to Z in lower case.
+    `similarity`: the words that agree, in order, over the length of the longer of span and template. A
+    template that can't spare a word, by default one of up to four, must match exactly. Words are runs of ASCII
+    letters, digits and all that isn't ASCII, with A to Z in lower case. An edited span gives way to a more
+    similar one of the same template that overlaps it. `gram_words` is the greatest k; no result depends on it.
 
     A null text is empty and has no spans. Ids may be null or repeat, and so may whole rows: each row gets
     the spans of its own text. Spans of different templates may overlap. An empty table gives no rows.
@@ -64,33 +65,39 @@ def scan_licenses(
     wordings = _words(Ragged.of(pa.array([template.wording for template in templates], pa.string())))
     if not (templates and wordings.counts.all() and wordings.counts.sum() <= MAX_TEMPLATE_WORDS):
         raise ValueError(f"each template needs a word, and all together at most {MAX_TEMPLATE_WORDS}")
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     key, text = document_key(id_column, text_column), text_bytes(text_column)
+    corpus = docs.select(*named(key), text.alias("text"))
+    matchers = [_Matcher(wording, min_similarity) for wording in _spelled(wordings).to_pylist()]
+    labels = [template.label for template in templates]
 
-    hits = _hits(docs.select(*named(key), text.alias("text")), wordings, gram_words, min_similarity)
+    hits = _hits(corpus, wordings, matchers, gram_words)
     per_template = [*key, "template", "slack", "votes_needed"]
-    diagonals = hits.repartition(*key).groupBy(*per_template, "diagonal").agg(F.collect_set("hit").alias("hits"))
+    diagonals = hits.repartition(*key).groupBy(*per_template, "diagonal").agg(F.count("*").alias("votes"))
     in_order = Window.partitionBy(*per_template).orderBy("diagonal")
     starts_band = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("slack")
-    bands = (
+    bands = stored(
         diagonals.withColumn("band", F.count_if(starts_band).over(in_order))
         .groupBy(*per_template, "band")
-        .agg(F.flatten(F.collect_list("hits")).alias("hits"))
-        .where(F.size("hits") >= F.col("votes_needed"))
+        .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("low"), F.max("diagonal").alias("high"))
+        .where(F.col("votes") >= F.col("votes_needed"))
+        .groupBy(*key, "template")
+        .agg(F.collect_list(F.array("low", "high")).alias("bands"))
     )
 
-    spelled = as_lists(wordings.spellings.to_binary(), wordings.offsets).to_pylist()
-    labels = [template.label for template in templates]
-
-    @F.arrow_udf(_SPAN_TYPE)
-    def verify(band_hits: pa.Array, numbers: pa.Array) -> pa.Array:
+    def verify(column: pa.Array, numbers: pa.Array, own_bands: pa.Array) -> pa.Array:
         found = []
-        for own_hits, number in zip(band_hits.to_pylist(), numbers.to_pylist()):
-            first, last, similarity = _aligned(own_hits, spelled[number])
-            found.append((first, last, number, labels[number], similarity) if similarity >= min_similarity else None)
-        return pa.array(found, _SPAN)
+        for words, number, own in zip(_spelled(_words(Ragged.of(column))), numbers.to_pylist(), own_bands.to_pylist()):
+            matches = matchers[number].best_spans(words.values, own)
+            found.append([(first, last, number, labels[number], similarity) for first, last, similarity in matches])
+        return pa.array(found, pa.list_(_SPAN))
 
-    verified = bands.select(*key, verify("hits", "template").alias("span"))
-    spans = verified.groupBy(*key).agg(F.array_sort(F.collect_list("span")).alias("spans"))
+    candidates, _ = sift(corpus, bands, list(key))
+    own_spans = sliced_udf(verify, f"array<struct<{_SPAN_TYPE}>>")("text", "template", "bands")
+    verified = candidates.join(bands, list(key)).select(*key, "template", own_spans.alias("spans"))
+    once = verified.dropDuplicates([*key, "template"])
+    spans = once.groupBy(*key).agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
 
     count, found = private("count"), private("found")
     counted = docs.withColumn(count, sliced_udf(_count_words, "bigint")(text))
@@ -98,12 +105,70 @@ def scan_licenses(
     return with_match(counted, key, spans, found).withColumns(results).drop(count, found)
 
 
-def _hits(corpus: DataFrame, wordings: Words, gram_words: int, min_similarity: float) -> DataFrame:
-    """Join all k-grams of the corpus to the templates'. A template of fewer than k words is one shorter gram."""
+class _Matcher:
+    """What a span must have to be similar to one template: at least `needed` of its words, among `longest` at most."""
+
+    def __init__(self, wording: list[bytes], min_similarity: float):
+        self.length, self.min_similarity = len(wording), min_similarity
+        self.needed = ceil(round(self.length * min_similarity, 9))
+        self.longest = self._room(self.length) if self.needed < self.length else self.length
+        self.slack = self.longest - self.length
+        self.places: dict[bytes, int] = {}
+        for place, word in enumerate(wording):
+            self.places[word] = self.places.get(word, 0) | 1 << place
+
+    def sure_votes(self, gram_words: int) -> tuple[int, int]:
+        """The widest gram of which every similar span has a hit, and the fewest hits that such a span can have.
+
+        Each dropped or inserted word may start a new run of agreeing words, and a run of r has r - k + 1 hits.
+        """
+        runs = {
+            agreeing: 1 + self.length + min(self._room(agreeing), self.longest) - 2 * agreeing
+            for agreeing in range(self.needed, self.length + 1)
+        }
+        for width in range(min(gram_words, self.length), 1, -1):
+            votes = min(agreeing - count * (width - 1) for agreeing, count in runs.items())
+            if votes > 0:
+                return width, votes
+        return 1, self.needed
+
+    def best_spans(self, words: pa.Array, bands: list[list[int]]) -> list[tuple[int, int, float]]:
+        """The first word, last word and similarity of the matches in bands, given by their outer diagonals."""
+        similar = set()
+        for low, high in bands:
+            start = max(low - self.slack, 0)
+            similar.update(self._similar_spans(words[start : high + self.longest].to_pylist(), start))
+        best, taken = [], set()
+        for first, last, similarity in sorted(similar, key=lambda span: (-span[2], span[1] - span[0], span[0])):
+            if similarity == 1 or taken.isdisjoint(range(first, last + 1)):
+                best.append((first, last, similarity))
+                taken.update(range(first, last + 1))
+        return best
+
+    def _similar_spans(self, words: list[bytes], start: int) -> Iterator[tuple[int, int, float]]:
+        """By bit-parallel longest common subsequences (Hyyrö, 2004): `row` has a 0 for each word that agrees."""
+        places, ones = [self.places.get(word, 0) for word in words], (1 << self.length) - 1
+        opening = ones >> self.needed - 1
+        for first in range(len(words) - self.needed + 1):
+            if not places[first] & opening:
+                continue
+            row = ones
+            for last, own in enumerate(places[first : first + self.longest], first):
+                if gained := row & own:
+                    row = (row + gained | row - gained) & ones
+                    similarity = (self.length - row.bit_count()) / max(self.length, last - first + 1)
+                    if similarity >= self.min_similarity:
+                        yield start + first, start + last, similarity
+
+    def _room(self, agreeing: int) -> int:
+        return floor(round(agreeing / self.min_similarity, 9))
+
+
+def _hits(corpus: DataFrame, wordings: Words, matchers: list[_Matcher], gram_words: int) -> DataFrame:
+    """Join all k-grams of the corpus to the templates'."""
     lengths = wordings.counts
-    widths = np.minimum(lengths, gram_words)
+    widths, votes_needed = np.array([matcher.sure_votes(gram_words) for matcher in matchers]).T
     all_widths = np.unique(widths).tolist()
-    needed = np.array([ceil(round(length * min_similarity, 9)) for length in lengths])
     gram_counts = lengths - widths + 1
     template, place = np.repeat(np.arange(len(lengths)), gram_counts), ranges(0, gram_counts)
     index = pa.table(
@@ -111,32 +176,30 @@ def _hits(corpus: DataFrame, wordings: Words, gram_words: int, min_similarity: f
             "gram": wordings.hasher().of(wordings.offsets[template] + place, widths[template]).view(np.int64),
             "template": template.astype(np.int32),
             "place": place.astype(np.int32),
-            "width": widths[template].astype(np.int32),
-            "slack": (lengths - needed)[template],
-            "votes_needed": -(-needed // widths)[template],
+            "slack": np.array([matcher.slack for matcher in matchers])[template],
+            "votes_needed": votes_needed[template],
         }
     )
-    read = sliced_udf(partial(_words_and_grams, widths=all_widths), "words array<binary>, grams array<bigint>")
-    grams = corpus.withColumn("text", read("text")).select("*", F.posexplode_outer("text.grams").alias("at", "gram"))
-    word = F.expr(f"int(at div {len(all_widths)})")
-    hit = F.struct(word.alias("word"), "place", F.slice("text.words", word + 1, F.col("width")).alias("spelled"))
-    return (
-        grams.join(F.broadcast(corpus.sparkSession.createDataFrame(index)), "gram")
-        .withColumns({"diagonal": word - F.col("place"), "hit": hit})
-        .drop("text")
-    )
+    read = sliced_udf(partial(_grams, widths=all_widths), "array<bigint>")
+    grams = corpus.select("*", F.posexplode_outer(read("text")).alias("at", "gram")).drop("text")
+    hits = grams.join(F.broadcast(corpus.sparkSession.createDataFrame(index)), "gram")
+    return hits.withColumn("diagonal", F.expr(f"int(at div {len(all_widths)}) - place"))
 
 
 def _words(texts: Ragged) -> Words:
     return split_words(lowered(texts), _LETTERS)
 
 
+def _spelled(words: Words) -> pa.Array:
+    return as_lists(words.spellings.to_binary(), words.offsets)
+
+
 def _count_words(column: pa.Array) -> pa.Array:
     return pa.array(_words(Ragged.of(column)).counts)
 
 
-def _words_and_grams(column: pa.Array, widths: list[int]) -> pa.Array:
-    """Each text's words and, word by word, the hash of the gram of each width that starts there (0 if it can't)."""
+def _grams(column: pa.Array, widths: list[int]) -> pa.Array:
+    """For each text, word by word, the hash of the gram of each width that starts there (0 if it can't)."""
     words = _words(Ragged.of(column))
     hasher, total = words.hasher(), len(words.spellings)
     words_left = np.repeat(words.offsets[1:], words.counts) - np.arange(total)
@@ -144,31 +207,4 @@ def _words_and_grams(column: pa.Array, widths: list[int]) -> pa.Array:
     for number, width in enumerate(widths):
         rolling = hasher.rolling(width).view(np.int64)
         grams[: len(rolling), number] = rolling * (words_left[: len(rolling)] >= width)
-    return as_struct(
-        words=as_lists(words.spellings.to_binary(), words.offsets),
-        grams=Ragged(grams.ravel(), len(widths) * words.offsets).to_lists(),
-    )
-
-
-def _aligned(hits: list[dict], wording: list[bytes]) -> tuple[int, int, float]:
-    """The first word, last word and similarity of a band's span, from the words that really are the template's."""
-    agreeing = {
-        (hit["word"] + step, hit["place"] + step)
-        for hit in hits
-        for step, word in enumerate(hit["spelled"])
-        if word == wording[hit["place"] + step]
-    }
-    matched, first, last = _longest_chain(agreeing)
-    return first, last, matched / max(len(wording), last - first + 1)
-
-
-def _longest_chain(pairs: set[tuple[int, int]]) -> tuple[int, int, int]:
-    """The most pairs of word and place that rise in both: their number, first word and last word."""
-    last_places: list[int] = []
-    extents: list[tuple[int, int]] = []
-    for word, place in sorted(pairs, key=lambda pair: (pair[0], -pair[1])):
-        before = bisect_left(last_places, place)
-        if last_places[before : before + 1] != [place]:
-            last_places[before : before + 1] = [place]
-            extents[before : before + 1] = [(extents[before - 1][0] if before else word, word)]
-    return (len(extents), *extents[-1]) if extents else (0, 0, 0)
+    return Ragged(grams.ravel(), len(widths) * words.offsets).to_lists()

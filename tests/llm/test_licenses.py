@@ -1,3 +1,4 @@
+import random
 import re
 
 import pyarrow as pa
@@ -5,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakeferry.llm import queries, words
-from lakeferry.llm.license_templates import Template
+from lakeferry.llm.license_templates import TEMPLATES, Template
 from lakeferry.llm.licenses import scan_licenses
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpus import documents, odd_rows, prose, results, sample_rows
@@ -29,6 +30,19 @@ def by_every_place(doc_id, text):
     return doc_id, len(found), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
+def by_every_span(found, wording):
+    """The greatest similarity of any span."""
+    best = 0
+    for first in range(len(found)):
+        row = [0] * (len(wording) + 1)
+        for size, word in enumerate(found[first:], 1):
+            above, row = row, [0]
+            for place, own in enumerate(wording):
+                row.append(above[place] + 1 if word == own else max(row[-1], above[place + 1]))
+            best = max(best, row[-1] / max(size, len(wording)))
+    return best
+
+
 def spans_in(spark, texts, templates=(Template("ferry", WORDING),)):
     found = sorted(results(scan_licenses(documents(spark, enumerate(texts)), templates), "doc_id", "licenses"))
     return [[(span["first_word"], span["last_word"], span["similarity"]) for span in spans] for _, spans in found]
@@ -69,6 +83,28 @@ def test_edited_wordings_are_found_across_neighbouring_diagonals(spark, as_if_la
     assert spans_in(spark, texts) == expected
 
 
+def test_agreeing_words_outside_the_hits_count(spark):
+    text = "This is gratis and unencumbered software released into the public domain"
+    assert spans_in(spark, [text, f"{text} {text}"], TEMPLATES) == [
+        [(0, 10, 10 / 11)],
+        [(0, 10, 10 / 11), (11, 21, 10 / 11)],
+    ]
+
+
+@pytest.mark.parametrize("length", [5, 20])
+def test_every_similar_enough_edit_is_found(spark, length):
+    chance, wording, edits = random.Random(length), WORDING.split()[:length], []
+    for _ in range(600):
+        parts = list(wording)
+        for _ in range(chance.randint(1, 2 * length // 5)):
+            place = chance.randrange(len(parts))
+            parts[place : place + 1] = chance.choice([[], ["other"], [parts[place], chance.choice(wording)]])
+        edits.append(["before"] * chance.randrange(8) + parts + ["after"] * chance.randrange(8))
+    found = spans_in(spark, map(" ".join, edits), [Template("ferry", " ".join(wording))])
+    expected = [best if (best := by_every_span(parts, wording)) >= 0.8 else None for parts in edits]
+    assert [max((similarity for *_, similarity in spans), default=None) for spans in found] == expected
+
+
 def test_votes_of_colliding_hashes_fail_verification(spark, monkeypatch):
     monkeypatch.setattr(words, "mixed", lambda hashes: hashes * 0 + 1)
     found = spans_in(spark, ["one two three", "a ferry license"], [Template("ferry", "ferry license")])
