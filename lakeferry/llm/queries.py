@@ -20,9 +20,10 @@ from lakeferry.llm.license_templates import BASE_PHRASES
 from lakeferry.llm.licenses import scan_licenses
 from lakeferry.llm.packing import pack
 from lakeferry.llm.repeats import remove_repeats
-from lakeferry.llm.sharding import assign_shards
+from lakeferry.llm.sharding import assign_shards, write_shards
 from lakeferry.llm.tokenizer import Vocabulary
 from lakeferry.llm.unigrams import score_unigrams
+from lakeferry.storage.files import new_work_folder
 
 # DuckDB SQL that compares all pairs to state the result of `near_duplicate_vectors`.
 NEAR_DUPLICATE_VECTORS_SQL = (files(__package__) / "near_duplicate_vectors.sql").read_text(encoding="utf-8")
@@ -93,10 +94,15 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")
 
 
-def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document its shard of at most 64 MiB of text."""
+def document_shards(spark: SparkSession, data_dir: str, shards_dir: str | None = None) -> DataFrame:
+    """Write the documents as shards of at most 64 MiB of text, and list what the shards hold.
+
+    `shards_dir` must not exist yet; by default it is a new folder in the shared checkpoint folder.
+    """
     sharded = assign_shards(read_corpus(spark, data_dir), max_bytes=64 * 1024 * 1024)
-    return sharded.select("doc_id", "n_bytes", "shard", "depth")
+    folder = shards_dir or new_work_folder(spark, "shards")
+    write_shards(sharded, folder)
+    return spark.read.schema(sharded.schema).parquet(folder).select("doc_id", "n_bytes", "shard", "depth")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

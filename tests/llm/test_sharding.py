@@ -58,3 +58,15 @@ def test_the_report_runs_without_python(spark):
     report = queries.document_shards(spark, sample_dir())
     assert not re.search("Python|Arrow|Pandas", plan_of(report))
     assert_same_rows(report, [(doc_id, len(text.encode()), "s", 0) for doc_id, text in sample_rows()])
+
+
+def test_the_report_comes_from_written_shards_that_hold_the_texts(spark):
+    (shard,) = queries.document_shards(spark, sample_dir()).inputFiles()
+    assert "/shard=s/" in shard
+    assert_same_rows(spark.read.parquet(shard).select("doc_id", "text"), sample_rows())
+
+
+def test_the_report_on_an_empty_table_has_no_rows_and_no_shards(spark, tmp_path):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(queries.document_shards(spark, str(tmp_path), str(tmp_path / "shards"))) == []
+    assert not list((tmp_path / "shards").glob("shard=*"))
