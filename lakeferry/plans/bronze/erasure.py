@@ -17,6 +17,7 @@ from lakeferry.operators.reuse import materialize
 from lakeferry.plans.bronze.rewrite import copy_objects
 from lakeferry.shop import CUSTOMERS, SALES, on_topic
 from lakeferry.sources.tables import read_table
+from lakeferry.sources.text_files import with_line_numbers
 from lakeferry.storage.lake import Lake
 
 UNREADABLE_LINES = "audit/unreadable_lines"
@@ -56,7 +57,7 @@ def erase_customers(lake: Lake, customers: DataFrame) -> DataFrame:
             edited = own.where("erased IS NULL").union(own.where("erased").withColumn("line", change))
             lake.bronze.replace_objects(contract.prefix, edited)
 
-    after = materialize(_with_customer(lake.bronze.numbered_lines()).drop("line", "landed_at", "origin"))
+    after = materialize(_with_customer(with_line_numbers(lake.bronze.lines())).drop("line", "landed_at"))
     if not after.select("customer").distinct().join(customers, "customer").isEmpty():
         raise CommitError("some lines still name an erased customer; run the erasure again")
     lake.store(UNREADABLE_LINES, after.where("NOT readable").select("object_path", "line_no"))

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from lakeferry import streaming
 from lakeferry.plans import bronze, silver
 from lakeferry.plans.bronze.erasure import UNREADABLE_LINES
+from lakeferry.plans.bronze.rewrite import copy_objects
 from lakeferry.plans.bronze.traceable import LANDING_AUDIT, audit_landing
 from lakeferry.plans.silver.reprocess import REPAIRABLE_MESSAGES
 from lakeferry.shop import CUSTOMERS, SALES, on_topic
@@ -21,7 +22,7 @@ from lakeferry.storage.table import Table
 from lakeferry.streaming.landing import Landing
 from lakeferry.streaming.runner import drain
 from tests import brute_force, odd_shop, plain
-from tests.compare import assert_same_rows, lines_below, records, rows, snapshot
+from tests.compare import assert_same_rows, lines_below, plan_of, records, rows, snapshot
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -178,3 +179,9 @@ def test_erasure_edits_only_the_customers_member_and_keeps_the_order_of_landing(
     before = snapshot(f"{lake_dir}/rewrites")
     assert bronze.customer_erasure(spark, data, lake_dir).where("removed + detached > 0").isEmpty()
     assert snapshot(f"{lake_dir}/rewrites") == before
+
+
+def test_the_origins_of_all_lines_are_never_broadcast(spark, shop_dir, lake_dir):
+    lake = Lake(spark, lake_dir)
+    copy_objects(read_table(spark, shop_dir, "bronze_lines"), lake)
+    assert "Broadcast" not in plan_of(lake.bronze.numbered_lines())
