@@ -63,12 +63,12 @@ def refile(lines: DataFrame, lake: Lake, contract: Contract) -> DataFrame:
 
 
 def _in_files(lines: DataFrame, lines_per_file: int) -> DataFrame:
-    """Give each line its new `object_path` in its `folder`. No task holds more of a large folder than one file."""
+    """Give each line its new `object_path` in its `folder`. A large folder is numbered by many tasks."""
     block = F.expr(f"pmod(xxhash64(origin.object_path, shiftright(origin.line_no, 10)), {_BLOCKS_PER_FOLDER})")
     # The order is total, so a task that runs again puts every line into the same file.
     placed = numbered(lines, "position", ["folder"], block, ["origin", "line"])
     name = F.format_string("part-%06d.jsonl", F.expr(f"(position - 1) div {lines_per_file}"))
-    return placed.select(F.concat("folder", name).alias("object_path"), "origin", "line").repartition("object_path")
+    return placed.select(F.concat("folder", name).alias("object_path"), "origin", "line")
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

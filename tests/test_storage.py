@@ -17,6 +17,7 @@ from lakeferry.sources.tables import SCHEMAS, read_table
 from lakeferry.storage.files import new_work_folder
 from lakeferry.storage.journal import Journal
 from lakeferry.storage.lake import Lake
+from lakeferry.storage.objects import put_objects
 from lakeferry.storage.state import WatermarkStore
 from tests.compare import assert_same_rows, files_below, lines_below, plan_of, rows, rows_in_new_files, snapshot, stored
 
@@ -150,3 +151,23 @@ def test_silver_is_the_same_after_compacting_and_refiling(spark, shop_dir, lake_
     assert_same_rows(build_silver(lake.bronze.numbered_lines(), lake, SALES), before)
     refile(lake.bronze.numbered_lines(), lake, SALES)
     assert_same_rows(build_silver(lake.bronze.numbered_lines(), lake, SALES), before)
+
+
+def test_a_large_file_is_written_in_pieces_and_keeps_its_order_and_origins(spark, lake_dir, spark_settings):
+    spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    lines = [("a/1", n, f"line {n}", datetime(2024, 1, 1)) for n in range(1, 5001)]
+    lake = Lake(spark, lake_dir)
+    compact(local_frame(spark, lines[::-1], SCHEMAS["bronze_lines"]), lake)
+    assert lines_below(f"{lake_dir}/rewrites") == [line for _, _, line, _ in lines]
+    origins = lake.bronze.numbered_lines().select("origin.object_path", "origin.line_no", "line", "origin.landed_at")
+    assert_same_rows(origins, lines)
+    (recorded,) = Path(lake_dir).glob("rewrites/*/_origins")
+    sizes = lake.table(str(recorded.relative_to(lake_dir))).read().select(F.size("origins"))
+    assert_same_rows(sizes, [(1024,)] * 4 + [(904,)])
+
+
+def test_an_object_that_lacks_a_piece_never_appears(spark, lake_dir):
+    piece = spark.sql("SELECT 'a/1' AS object_path, 4L AS object_bytes, 0L AS lines_before, array('x') AS lines")
+    with pytest.raises(PySparkException, match="don't add up"):
+        put_objects(piece, lake_dir).count()
+    assert files_below(lake_dir) == []
