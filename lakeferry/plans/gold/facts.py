@@ -9,21 +9,24 @@ from lakeferry.operators.latest import latest
 from lakeferry.operators.reuse import materialize
 from lakeferry.shop import BUYER_ATTRIBUTES, CUSTOMERS, MONEY, SALES, amount, money_sum
 from lakeferry.sources.tables import read_table
+from lakeferry.storage.files import dealt
 from lakeferry.storage.lake import Lake
 
 
-def sales_facts(sales: DataFrame, crm: DataFrame) -> DataFrame:
+def sales_facts(sales: DataFrame, crm: DataFrame, task_rows: int = 500_000) -> DataFrame:
     """Every sales line with its buyer's attributes from the last CRM export at or before the sale.
 
     A customer has at most one interval per export, so the lines pass through a single join on the
-    customer and are never sorted by time.
+    customer and are never sorted by time. A task joins about `task_rows`: the lines of a busy customer,
+    and those without one, are cut into slices, each of which gets the customer's intervals.
     """
     records = crm.where("customer_id IS NOT NULL").select("customer_id", "exported_at", "record_no", *BUYER_ATTRIBUTES)
     intervals = latest(records, ["customer_id", "exported_at"], ["record_no"]).withColumn(
         "until", F.lead("exported_at").over(Window.partitionBy("customer_id").orderBy("exported_at"))
     )
+    lines, versions = _in_slices(sales, materialize(intervals.drop("record_no")), task_rows)
     known_then = "customerid = customer_id AND invoicedate >= exported_at AND (until IS NULL OR invoicedate < until)"
-    return sales.join(materialize(intervals.drop("record_no")), F.expr(known_then), "left").select(
+    return lines.join(versions, F.expr(f"{known_then} AND slice = for_slice"), "left").select(
         "invoiceno",
         "stockcode",
         "invoicedate",
@@ -35,6 +38,22 @@ def sales_facts(sales: DataFrame, crm: DataFrame) -> DataFrame:
     )
 
 
+def _in_slices(sales: DataFrame, intervals: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The sales with their `slice`, and the intervals once `for_slice` of their customer, both dealt alike."""
+    buyers = materialize(sales.groupBy(F.col("customerid").alias("buyer")).count())
+    tasks = ((buyers.agg(F.sum("count")).first()[0] or 0) + intervals.count()) / task_rows
+    # Several slices may meet in one task, so each is a quarter of its size. That bounds the busy buyers to four a task.
+    busy = materialize(buyers.selectExpr("buyer", f"ceil(4 * count / {task_rows}) AS slices").where("slices > 1"))
+    slices = F.coalesce("slices", F.lit(1))
+    lines = sales.join(F.broadcast(busy), F.expr("customerid <=> buyer"), "left").select(
+        *sales.columns, F.pmod(F.xxhash64("invoiceno", "stockcode", "invoicedate"), slices).alias("slice")
+    )
+    versions = intervals.join(F.broadcast(busy), F.expr("customer_id = buyer"), "left").select(
+        *intervals.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("for_slice")
+    )
+    return dealt(lines, tasks, "customerid", "slice"), dealt(versions, tasks, "customer_id", "for_slice")
+
+
 def sales_fact_as_of(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rebuild the sales fact table, divided by invoice date."""
     facts = sales_facts(read_table(spark, data_dir, SALES.entity), read_table(spark, data_dir, CUSTOMERS.entity))

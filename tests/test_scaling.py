@@ -101,6 +101,19 @@ def test_a_hot_customer_is_split_in_a_join_that_is_too_large_to_broadcast(spark,
     assert "skew=true" in plan_of(facts)
 
 
+@pytest.mark.parametrize("buyer", ["70001", None])
+def test_the_tasks_of_the_fact_join_stay_small_with_a_hot_or_missing_buyer(spark, spark_settings, buyer):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sales = hot_sales(spark).replace({"70001": buyer}, subset="customerid").where("invoiceno != '70001'")
+    crm = spark.sql(
+        "SELECT '70001' AS customer_id, TIMESTAMP_NTZ'2024-01-01' AS exported_at, 1L AS record_no,"
+        " 40 AS age, 'Leeds' AS city, 'Baker' AS occupation"
+    )
+    facts = sales_facts(sales, crm, task_rows=4000)
+    assert dict(rows(facts.groupBy("age").count())) == ({40: 40_000, None: 79_999} if buyer else {None: 119_999})
+    assert largest_share(facts.withColumn("task", F.spark_partition_id()), "task") < 0.1
+
+
 def test_a_hot_customer_is_split_in_a_stream_too(spark, shop_dir, lake_dir, tmp_path, as_if_large):
     messages = hot_sales(spark).selectExpr(
         "0L AS partition_id", "bigint(invoiceno) AS msg_offset", "binary(to_json(struct(*))) AS msg_value"
