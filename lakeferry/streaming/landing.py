@@ -20,6 +20,7 @@ from lakeferry.shop import SALES, on_topic, topic_contract
 from lakeferry.sources.literals import local_frame
 from lakeferry.sources.tables import MESSAGE_SCHEMA, SCHEMAS, read_table, stream_table
 from lakeferry.sources.topics import PARTITION
+from lakeferry.storage.files import dealt
 from lakeferry.storage.lake import Lake
 from lakeferry.storage.table import Table
 from lakeferry.streaming.replay import WHOLE, Parts
@@ -37,6 +38,9 @@ _BATCH_COLUMNS = "first_offset bigint, last_offset bigint, consumed bigint, land
 # Lines are cut into objects within stretches of offsets that fill about this many, so a hot day is many groups.
 _OBJECTS_PER_STRETCH = 64
 
+# A large batch is landed by one task for about this many bytes of lines.
+TASK_BYTES = 64 * 1024**2
+
 
 def line_defect() -> Column:
     """Why `msg_value` can't be one line of text; null if it can."""
@@ -54,13 +58,17 @@ def defective(messages: DataFrame) -> DataFrame:
 
 
 def cut_objects(
-    messages: DataFrame, contract: Contract, event_time: str | None, apart: Sequence[str] = ("filed_on",)
+    messages: DataFrame,
+    contract: Contract,
+    event_time: str | None,
+    apart: Sequence[str] = ("filed_on",),
+    tasks: float = 1,
 ) -> DataFrame:
     """Gather the values that can be lines into objects of one partition, in offset order, a flush count at most.
 
     A line's time is its `event_time` member, or the broker's time if it has no usable one; an object is
     filed by that of its last line. Lines that differ in a column of `apart` never share an object, so by
-    default each lies under its own day. The same messages always give the same names.
+    default each lies under its own day. The same messages always give the same names, with any number of `tasks`.
     """
     size = max(contract.flush_count, 1)
     lines = messages.where(line_defect().isNull()).withColumn("line", F.col("msg_value").cast("string"))
@@ -69,7 +77,8 @@ def cut_objects(
     )
     group = [*PARTITION, *apart, "stretch"]
     objects = (
-        timed.withColumn("position", F.row_number().over(Window.partitionBy(*group).orderBy("msg_offset")))
+        dealt(timed, tasks, *group)
+        .withColumn("position", F.row_number().over(Window.partitionBy(*group).orderBy("msg_offset")))
         .groupBy(*group, F.expr(f"(position - 1) div {size}"))
         .agg(
             F.expr("min(msg_offset) AS min_offset"),
@@ -94,6 +103,8 @@ class Landing:
     Each batch writes its objects, lists them, sets aside what can't be a line, and last commits the
     group's position. A batch that fails commits nothing, and when it runs again it gives the same objects
     the same names. With `consecutive`, an object holds consecutive lines rather than those of one day.
+
+    A batch is read again for each pass: cached, it would take many times the size of its compressed files.
     """
 
     def __init__(
@@ -114,7 +125,7 @@ class Landing:
 
     def writer(self, messages: DataFrame, parts: Parts = WHOLE) -> DataStreamWriter:
         """Lands every message of a stream, in whatever order they come; its checkpoint says where to go on."""
-        return parts.writer(messages, f"{self._checkpoints}/landing", self.land)
+        return parts.writer(messages, f"{self._checkpoints}/landing", self.land, cache=False)
 
     def consumer(self, messages: DataFrame, parts: Parts = WHOLE) -> DataStreamWriter:
         """Lands a stream that is in offset order from the group's committed offsets on, even without a checkpoint."""
@@ -124,17 +135,19 @@ class Landing:
             if not pending.isEmpty():
                 self.land(pending, self.last_batch() + 1)
 
-        return parts.writer(messages, f"{self._checkpoints}/consumer", land_unread)
+        return parts.writer(messages, f"{self._checkpoints}/consumer", land_unread, cache=False)
 
     def land(self, batch: DataFrame, batch_no: int) -> None:
         if not is_new_batch(self._commits, batch_no):
             return
+        counts = F.min("msg_offset"), F.max("msg_offset"), F.count("*"), F.count_if(line_defect().isNull())
+        measured = batch.groupBy(*PARTITION).agg(*counts, F.sum(F.octet_length("msg_value"))).collect()
+        partitions, size = [row[:-1] for row in measured], sum(row[-1] or 0 for row in measured)
         if is_new_batch(self._objects, batch_no):
-            objects = cut_objects(batch, self.contract, self._event_time, () if self.consecutive else ("filed_on",))
+            apart = () if self.consecutive else ("filed_on",)
+            objects = cut_objects(batch, self.contract, self._event_time, apart, size / TASK_BYTES)
             self._objects.append(self.lake.bronze.put(self.contract.prefix, objects), batch_no=batch_no)
 
-        counts = F.min("msg_offset"), F.max("msg_offset"), F.count("*"), F.count_if(line_defect().isNull())
-        partitions = batch.groupBy(*PARTITION).agg(*counts).collect()
         if any(landed < consumed for *_, consumed, landed in partitions) and is_new_batch(self._set_aside, batch_no):
             self._set_aside.append(defective(batch.drop("headers")), batch_no=batch_no)
         self._commit(partitions, batch_no)

@@ -7,6 +7,7 @@ a later run picks up exactly the files that were added.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
@@ -69,9 +70,11 @@ class Parts:
             raise ValueError(f"a micro-batch has between 1 and {_MAX_PARTS} parts")
         self._count, self._cut, self._pausing = count, cut, False
 
-    def writer(self, stream: DataFrame, checkpoint: str, handle: BatchHandler) -> DataStreamWriter:
+    def writer(self, stream: DataFrame, checkpoint: str, handle: BatchHandler, cache: bool = True) -> DataStreamWriter:
+        """Without `cache`, each pass of the handler reads the micro-batch from its source again."""
+
         def handle_in_parts(batch: DataFrame, batch_no: int) -> None:
-            with cached(batch):
+            with cached(batch) if cache else nullcontext():
                 part_of = self._cut(batch, self._count) if self._count > 1 else F.lit(0)
                 for part in range(self._count):
                     if part and self._pausing:

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from lakeferry import streaming
 from lakeferry.errors import SourceError
 from lakeferry.jobs import JOBS, stated_sql
+from lakeferry.operators.reuse import materialize
 from lakeferry.shop import CUSTOMERS, SALES
 from lakeferry.sources.tables import stream_table
 from lakeferry.storage.lake import Lake
@@ -195,3 +196,20 @@ def test_the_flush_buffer_equals_taking_one_message_at_a_time(steps, size, cuts)
     if buffer.messages:
         batches.append((buffer.min_offset, buffer.max_offset, buffer.messages, None, "end"))
     assert batches == list(brute_force.flushes(zip(offsets, times), size, 5))
+
+
+def test_a_larger_batch_is_landed_by_more_tasks_as_the_same_objects(spark, tmp_path, monkeypatch):
+    messages = spark.range(4000).selectExpr(
+        "'t' AS topic",
+        "id % 200 AS partition_id",
+        "id div 200 AS msg_offset",
+        "binary(lpad(string(id), 10, '1')) AS msg_value",
+        "TIMESTAMP_NTZ'2024-05-01' AS broker_ts",
+    )
+    batch = materialize(messages)
+    few, many = (Landing(Lake(spark, str(tmp_path / name)), CUSTOMERS, None) for name in ("few", "many"))
+    few.land(batch, 0)
+    monkeypatch.setattr("lakeferry.streaming.landing.TASK_BYTES", 2000)
+    many.land(batch, 0)
+    assert len(few.objects().inputFiles()) <= 8 and len(many.objects().inputFiles()) == 20
+    assert_same_rows(many.objects(), rows(few.objects()))
