@@ -27,6 +27,9 @@ PARTITION = ["topic", "partition_id"]
 # A failure repeats one micro-batch, so a broker's backlog is taken this many messages at a time.
 BATCH_MESSAGES = 100_000_000
 
+# A publishing task buffers one Parquet row group for each partition of the topic.
+_ROW_GROUP_BYTES = 16 * 1024**2
+
 
 class Topic(Protocol):
     def publish(self, messages: DataFrame, memo: Callable[[], dict] = dict) -> int:
@@ -76,9 +79,8 @@ class FolderTopic:
         written = Observation()
         counted = log.observe(written, F.expr("count(*) AS messages"), F.expr("max(msg_offset) + 1 AS end_offset"))
         staging = unique_name("_staging")
-        counted.withColumn("partition", F.col("partition_id")).write.partitionBy("partition").parquet(
-            self._folder / staging
-        )
+        writer = counted.withColumn("partition", F.col("partition_id")).write.partitionBy("partition")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._folder / staging)
         segment = last["segment"] + 1
         receipt = {"segment": segment, "end_offset": written.get["end_offset"] or last["end_offset"], "memo": memo()}
         self._folder.write_text(f"{staging}/{self._RECEIPT}", json.dumps(receipt))

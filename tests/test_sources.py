@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lakeferry.contracts import parse_contract
@@ -19,7 +20,7 @@ from lakeferry.sources.text_files import read_file_lines
 from lakeferry.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from lakeferry.storage.files import unique_name
 from lakeferry.storage.lake import Lake, connect_bucket
-from tests.compare import assert_same_rows, lines_below, plan_of, records, rows
+from tests.compare import assert_same_rows, files_below, lines_below, plan_of, records, rows
 from tests.odd_shop import by_watermark, contract_text
 
 START = datetime(2023, 1, 1)
@@ -182,3 +183,18 @@ def test_messages_survive_the_conversion_to_kafkas_columns_and_back(spark):
         "*", "'t' AS topic", "2 AS partition", "5L AS offset", "TIMESTAMP'2023-01-01' AS timestamp"
     )
     assert rows(from_kafka(received)) == [("t", 2, 5, b"k", b"v", START, [("file", "a.csv")])]
+
+
+def test_publishing_divides_messages_by_partition_without_sorting_them(spark, lake_dir, monkeypatch):
+    table, plans, write = unique_name("divided").replace("-", "_"), [], DataFrameWriter.parquet
+    spark.sql(f"CREATE TABLE {table} (n bigint, part bigint) USING parquet PARTITIONED BY (part)")
+
+    def explain_and_write(writer, path):
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {table} SELECT id, id % 3 FROM range(9)").first().plan)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    messages = spark.range(100, numPartitions=1).selectExpr("string(id) AS msg_key", "'{}' AS msg_value")
+    assert FolderTopic(spark, "t", lake_dir).publish(messages) == 100
+    assert "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    assert [path.parent.name for path in files_below(lake_dir)] == [f"partition={n}" for n in range(3)]
