@@ -1,8 +1,9 @@
 """Exact counts of the baskets that two items share.
 
 Items that are too rare by themselves are dropped first, and the others get integer ids. A basket's
-ids are gathered in chunks of bounded size, so a large basket is spread over many tasks. Pairs exist only
-inside generated code: each task adds up its own, and shuffles one row per distinct pair.
+ids are gathered in chunks of bounded size, so a large basket is spread over many tasks. Most pairs are too
+rare to be kept, so they are never shuffled as rows: the lists of an item's more common partners meet in one
+task, which counts them. A busy item would be a hot key there; each task adds up its own pairs of those.
 
 A pair that shares k baskets shares one outside any k - 1 chosen baskets. So the largest baskets,
 whose cost would be quadratic, aren't paired at all: each is one bit in the ids of its items.
@@ -10,19 +11,29 @@ whose cost would be quadratic, aren't paired at all: each is one bit in the ids
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.operators.reuse import materialize
 from lakeferry.operators.running import numbered
-from lakeferry.session import shuffle_tasks
+from lakeferry.session import ship_with_tasks, shuffle_tasks
+from lakeferry.storage.files import dealt
+
+ship_with_tasks(__name__)
 
 _LARGE_BASKET_BITS = 4
 _LARGE_BASKET_MASK = 2**_LARGE_BASKET_BITS - 1
 
+_LISTS_PER_TASK = 500_000
+_PAIR_SCHEMA = "a bigint, b bigint, shared bigint"
+
 
 class SharedBaskets(NamedTuple):
     """`pairs` has each pair once, as ids a > b with the number of baskets `shared`.
@@ -38,7 +49,9 @@ class SharedBaskets(NamedTuple):
     threshold: int
 
 
-def shared_baskets(lines: DataFrame, at_least: int, percent: int = 0, chunk_items: int = 512) -> SharedBaskets:
+def shared_baskets(
+    lines: DataFrame, at_least: int, percent: int = 0, chunk_items: int = 512, busy_baskets: int = 100_000
+) -> SharedBaskets:
     """The pairs of items that share `at_least` so many baskets and `percent` of all, from non-null basket and item."""
     members = materialize(lines.select("basket", "item").distinct())
     sizes = materialize(members.groupBy("basket").count())
@@ -55,11 +68,16 @@ def shared_baskets(lines: DataFrame, at_least: int, percent: int = 0, chunk_item
         .join(items, "item")
         .join(divided, "basket", "left")
         .groupBy("basket", F.pmod(F.xxhash64("id"), F.col("chunks")).alias("chunk"))
-        .agg(F.collect_list("id").alias("ids"))
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
     )
     shared = F.expr(f"count(*) + bit_count(a & b & {_LARGE_BASKET_MASK}) AS shared")
-    pairs = _pairs(chunks).groupBy("a", "b").agg(shared).where(F.col("shared") >= at_least)
-    return SharedBaskets(pairs, items, members, basket_count, at_least)
+    busy_id = F.when(F.col("baskets") > busy_baskets, F.col("id"))
+    last_busy, list_count = items.agg(F.max(busy_id), F.sum("baskets")).first()
+    partners, is_busy = _partners(chunks), F.col("a") <= (last_busy or 0)
+    busy = partners.where(is_busy).selectExpr("a", "explode(others) AS b").groupBy("a", "b").agg(shared)
+    lists = dealt(partners.where(~is_busy).repartition("a"), (list_count or 0) / _LISTS_PER_TASK, "a")
+    pairs = lists.sortWithinPartitions("a").mapInArrow(partial(_count_partners, at_least=at_least), _PAIR_SCHEMA)
+    return SharedBaskets(pairs.union(busy.where(F.col("shared") >= at_least)), items, members, basket_count, at_least)
 
 
 def _ranked(items: DataFrame) -> DataFrame:
@@ -69,11 +87,38 @@ def _ranked(items: DataFrame) -> DataFrame:
     return ranked.selectExpr("item", "baskets", f"shiftleft(rank, {_LARGE_BASKET_BITS}) + bits AS id")
 
 
-def _pairs(chunks: DataFrame) -> DataFrame:
-    """The pairs a > b within each basket. The `chunk` of an undivided basket is null."""
-    whole = chunks.where("chunk IS NULL").selectExpr("ids", "ids AS others")
+def _partners(chunks: DataFrame) -> DataFrame:
+    """Each id `a` of a basket with lists of the lower `others` there. The `chunk` of an undivided basket is null."""
+    placed = chunks.where("chunk IS NULL").selectExpr("ids", "posexplode(ids) AS (position, a)")
+    whole = placed.where("position > 0").selectExpr("a", "slice(ids, 1, position) AS others")
     parts = chunks.where("chunk IS NOT NULL")
     tiles = parts.join(parts.toDF("basket", "other_chunk", "others"), "basket")
     spread = tiles.repartition(shuffle_tasks(chunks.sparkSession), "basket", "chunk", "other_chunk")
-    firsts = whole.union(spread.select("ids", "others")).selectExpr("explode(ids) AS a", "others")
-    return firsts.selectExpr("a", "explode(others) AS b").where("a > b")
+    firsts = spread.selectExpr("explode(ids) AS a", "others")
+    return whole.union(firsts.selectExpr("a", "filter(others, b -> b < a) AS others"))
+
+
+def _count_partners(batches: Iterable[pa.RecordBatch], at_least: int) -> Iterator[pa.RecordBatch]:
+    """From lists sorted by `a`, the pairs that reach the threshold. Only one item's counts outlast a batch."""
+    held = np.empty((3, 0), np.int64)
+    for batch in filter(len, batches):
+        firsts, places = np.unique(batch["a"].to_numpy(), return_inverse=True)
+        others, last = batch["others"], firsts[-1]
+        keys = np.repeat(places * last, others.value_lengths().to_numpy()) + others.flatten().to_numpy()
+        keys, counts = np.unique(keys, return_counts=True)
+        pairs = np.stack([firsts[keys // last], keys % last, counts])
+        if held.size:
+            continued, pairs = np.hsplit(pairs, [pairs[0].searchsorted(held[0, 0], "right")])
+            a, b, counts = np.hstack([held, continued])
+            b, places = np.unique(b, return_inverse=True)
+            pairs = np.hstack([[a[: len(b)], b, np.bincount(places, counts).astype(np.int64)], pairs])
+        complete, held = np.hsplit(pairs, [pairs[0].searchsorted(last)])
+        yield _reaching(complete, at_least)
+    yield _reaching(held, at_least)
+
+
+def _reaching(pairs: np.ndarray, at_least: int) -> pa.RecordBatch:
+    a, b, counts = pairs
+    bit_counts = np.array([bits.bit_count() for bits in range(_LARGE_BASKET_MASK + 1)])
+    shared = counts + bit_counts[a & b & _LARGE_BASKET_MASK]
+    return pa.record_batch({"a": a, "b": b, "shared": shared}).filter(shared >= at_least)

@@ -11,13 +11,15 @@ from lakeferry.session import shuffle_tasks
 # A lost executor costs at most this many iterations, and plans stay small.
 _ITERATIONS_PER_CHECKPOINT = 5
 
+_ARCS_PER_TASK = 5_000_000
+
 
 def pagerank(links: DataFrame, iterations: int, damping: float = 0.85, slice_arcs: int = 100_000) -> DataFrame:
     """From links `a`, `b` and `weight`, each given once: every `node` with its `neighbours`, `strength` and `score`.
 
     Scores start equal and sum to 1. The links are dealt to tasks once, a hub's in slices of about
-    `slice_arcs`, and stay where they are. Each iteration sends a node's score to its slices, and sums the
-    contributions within a task before it shuffles them.
+    `slice_arcs`, and stay where they are, as one row for each slice. Each iteration joins a node's score
+    to these rows rather than to every link, and sums the contributions within a task before it shuffles them.
     """
     both_ways = materialize(links).selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
     neighbours = F.count("*").alias("neighbours")
@@ -29,10 +31,11 @@ def pagerank(links: DataFrame, iterations: int, damping: float = 0.85, slice_arc
     new_score = (1 - damping) / count + damping * F.expr("sum(share * weight)")
     target, new_share = F.col("target").alias("node"), (new_score / F.sum("weight")).alias("share")
     each_slice = F.explode(F.sequence(F.lit(0), _slice_count(slice_arcs) - 1)).alias("slice")
-    with cached(sliced_arcs(both_ways, nodes, slice_arcs)) as arcs:
+    with cached(adjacency_lists(sliced_arcs(both_ways, nodes, slice_arcs))) as lists:
         for done in range(1, iterations + 1):
             offered = shares.select("node", each_slice, "share").hint("shuffle_hash")
-            shares = arcs.join(offered, ["node", "slice"]).groupBy(target).agg(neighbours, new_share)
+            arcs = lists.join(offered, ["node", "slice"]).selectExpr("*", "posexplode(targets) AS (place, target)")
+            shares = arcs.withColumn("weight", F.expr("weights[place]")).groupBy(target).agg(neighbours, new_share)
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 shares = materialize(shares)
     ranked = nodes.join(shares.drop("neighbours"), "node")
@@ -44,7 +47,14 @@ def sliced_arcs(arcs: DataFrame, nodes: DataFrame, slice_arcs: int) -> DataFrame
     hubs = materialize(nodes.select("node", _slice_count(slice_arcs).alias("slices")).where("slices > 1"))
     own_slice = F.pmod(F.xxhash64("target"), F.coalesce("slices", F.lit(1)))
     sliced = arcs.join(hubs, "node", "left").withColumn("slice", own_slice).drop("slices")
-    return sliced.repartition(shuffle_tasks(arcs.sparkSession), "node", "slice")
+    tasks = (nodes.agg(F.sum("neighbours")).first()[0] or 0) // _ARCS_PER_TASK
+    return sliced.repartition(max(tasks, shuffle_tasks(arcs.sparkSession)), "node", "slice")
+
+
+def adjacency_lists(sliced: DataFrame) -> DataFrame:
+    """One row for each node and slice, with the `targets` of its arcs and their `weights` in the same order."""
+    lists = sliced.groupBy("node", "slice").agg(F.collect_list(F.struct("target", "weight")).alias("arcs"))
+    return lists.selectExpr("node", "slice", "arcs.target AS targets", "arcs.weight AS weights")
 
 
 def _slice_count(slice_arcs: int) -> Column:

@@ -14,7 +14,7 @@ from lakeferry.operators.components import connected_components
 from lakeferry.operators.cooccurrence import shared_baskets
 from lakeferry.operators.itemsets import frequent_itemsets
 from lakeferry.operators.latest import latest
-from lakeferry.operators.pagerank import pagerank
+from lakeferry.operators.pagerank import adjacency_lists, pagerank
 from lakeferry.operators.quantiles import cumulative_counts, percentiles
 from lakeferry.operators.reuse import materialize
 from lakeferry.operators.running import max_before, running_sum
@@ -98,6 +98,21 @@ def test_shared_baskets_are_exact_with_hot_items_and_huge_baskets(spark, at_leas
     assert_same_rows(found, [(*pair, shared) for pair, shared in counted.items() if shared >= at_least])
 
 
+@pytest.mark.parametrize("busy_baskets", [0, 40, 1000])
+def test_pairs_are_exact_whether_an_item_is_busy_or_its_lists_span_batches(spark, spark_settings, busy_baskets):
+    spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    random = Random(2)
+    baskets = [set(random.choices(range(40), range(40, 0, -1), k=1 + number % 12)) for number in range(200)]
+    lines = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    table = local_frame(spark, lines, "basket int, item int")
+    result = shared_baskets(table, 2, chunk_items=8, busy_baskets=busy_baskets)
+
+    item_of = dict(rows(result.items.select("id", "item")))
+    found = [(*sorted((item_of[a], item_of[b])), shared) for a, b, shared in rows(result.pairs)]
+    counted = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    assert_same_rows(found, [(*pair, shared) for pair, shared in counted.items() if shared >= 2])
+
+
 def test_frequent_sets_count_a_basket_that_holds_every_frequent_item(spark):
     triples = [(f"{item // 3}-{copy}", item) for item in range(1500) for copy in range(2)]
     lines = local_frame(spark, triples + [("everything", item) for item in range(1500)], "basket string, item int")
@@ -124,3 +139,9 @@ def test_pagerank_is_exact_when_hubs_are_sliced(spark):
 
     result = pagerank(local_frame(spark, links, "a long, b long, weight long"), iterations=6, slice_arcs=7)
     assert_same_rows(result, [(node, len(own), strength[node], score[node]) for node, own in arcs.items()])
+
+
+def test_the_arcs_of_a_slice_are_one_row(spark):
+    arcs = spark.range(100).selectExpr("0L AS node", "id % 2 AS slice", "id AS target", "3 * id AS weight")
+    lists = {part: dict(zip(targets, weights)) for _, part, targets, weights in rows(adjacency_lists(arcs))}
+    assert lists == {part: {target: 3 * target for target in range(part, 100, 2)} for part in (0, 1)}
