@@ -27,6 +27,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,12 +63,13 @@ _FORKS = 15
 
 # Weights are updated after each block of a text, and this many texts advance together.
 _BLOCK_BYTES = 256
-_LANES = 24
+_LANES = 48
 _MAP_BINS = 8
 _MIXER_RATE, _MAP_RATE, _DAMPING = 0.06, 0.02, 100.0
 
-# A window that recurs within this many blocks is looked up once.
+# A window that recurs within this many blocks is mostly looked up once.
 _LOOKUP_BLOCKS = 256
+_LOOKUP_SLOTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -122,18 +124,15 @@ class ContextModel:
         return entries
 
     def predictions(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For the last byte of each window: the log-odds in steps by order, bit and nibble, and each nibble's gate.
-
-        All high nibbles come before all low ones.
-        """
+        """For the last byte of each window: the log-odds in steps by order and bit, and its two nibbles' gates."""
         nibbles = np.concatenate([windows >> np.uint64(4), windows]).view(np.int64) & 15
-        inputs = np.empty((len(self.orders), 4, len(nibbles)), np.int8)
+        odds = np.empty((len(windows), len(self.orders), 2), np.uint32)
         gates = np.zeros(len(nibbles), np.uint8)
         for number, keys in enumerate(_context_keys(windows, self.orders)):
             entries = self.entries(keys.ravel())
             gates += (entries != self.empty).view(np.uint8) * np.uint8(1 << number)
-            inputs[number] = self.odds.take(entries << 4 | nibbles).view(np.int8).reshape(-1, 4).T
-        return inputs, gates
+            odds[:, number, 0], odds[:, number, 1] = self.odds.take(entries << 4 | nibbles).reshape(2, -1)
+        return odds.view(np.int8), np.column_stack(tuple(gates.reshape(2, -1)))
 
 
 def learn_contexts(
@@ -205,37 +204,55 @@ def score_texts(
 
 
 class _Mixer:
-    """The gated weights and the refining map of several texts, learned by AdaGrad."""
+    """The gated weights and the refining map of several texts, one in each lane, learned by AdaGrad."""
 
     def __init__(self, starting_weights: np.ndarray, lanes: int):
-        self.gates = starting_weights.shape[1]
-        self.weights = np.tile(starting_weights, lanes)
-        self.gains = np.ones(lanes * _MAP_BINS, np.float32)
+        self.weights = starting_weights[:, None].repeat(lanes, axis=1)
+        self.gains = np.ones((lanes, _MAP_BINS), np.float32)
         self.weight_energy, self.gain_energy = np.full_like(self.weights, _DAMPING), np.full_like(self.gains, _DAMPING)
 
-    def code(self, inputs: np.ndarray, gates: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-        """The cost of each nibble in nats; afterwards, learn from them.
+    def code(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        """The cost in nats of a block in each of the last lanes; afterwards, learn from it.
 
+        `inputs` are by order, lane and bit, and are overwritten; `gates` are by lane and nibble.
         Inputs are signed in favour of the bit that came. Mixer and map are odd functions, so this is
         the same as predicting a 1 and then looking at the bit.
         """
-        selected = lanes * self.gates + gates
-        runs = run_offsets(selected)
-        sets = selected[runs[:-1]]
-        mixed = np.einsum("obn,on->bn", inputs, self.weights.take(sets, axis=1).repeat(np.diff(runs), axis=1))
-        bins = np.minimum(np.abs(mixed), _MAP_BINS - 1).astype(np.intp)
-        bins += lanes * _MAP_BINS
-        against = np.exp(np.minimum(-mixed * self.gains.take(bins), 60))
-        errors = against / (1 + against)
-
-        slopes = np.add.reduceat(np.einsum("obn,bn->on", inputs, errors), runs[:-1], axis=1, dtype=float)
-        pull = np.stack([np.bincount(sets, slope, self.weights.shape[1]) for slope in slopes])
-        self.weight_energy += pull**2
-        self.weights += _MIXER_RATE * pull / np.sqrt(self.weight_energy)
-        pull = np.bincount(bins.ravel(), (errors * mixed).ravel(), len(self.gains))
-        self.gain_energy += pull**2
-        self.gains += _MAP_RATE * pull / np.sqrt(self.gain_energy)
-        return np.log1p(against).sum(axis=0)
+        orders, lanes, _ = inputs.shape
+        weights, gains = self.weights[:, -lanes:], self.gains[-lanes:]
+
+        # Mostly all orders know their context, which is the last gate. Other nibbles are taken out and mixed apart.
+        apart = np.flatnonzero(gates != weights.shape[2] - 1)
+        sets = apart // gates.shape[1] * weights.shape[2] + gates.take(apart)
+        by_nibble = inputs.reshape(orders, -1, 4)
+        inputs_apart = by_nibble.take(apart, axis=1)
+        by_nibble[:, apart] = 0
+        mixed = np.einsum("olb,ol->lb", inputs, weights[:, :, -1])
+        mixed.reshape(-1, 4)[apart] = (inputs_apart * weights.reshape(orders, -1, 1).take(sets, axis=1)).sum(axis=0)
+
+        bins = np.abs(mixed).clip(0, _MAP_BINS - 1).astype(np.int32)
+        bins += np.arange(0, gains.size, _MAP_BINS, dtype=np.int32)[:, None]
+        bins = bins.astype(np.intp)
+        against = (-gains).take(bins, mode="wrap")
+        against *= mixed
+        np.exp(against.clip(-np.inf, 60, out=against), out=against)
+        surprise = 1 + against
+        errors = np.divide(against, surprise, out=against)
+
+        slopes = np.einsum("onb,nb->on", inputs_apart, errors.reshape(-1, 4).take(apart, axis=0))
+        pull = np.array([np.bincount(sets, slope, weights[0].size) for slope in slopes], float).reshape(weights.shape)
+        pull[:, :, -1] = np.vecdot(inputs, errors)
+        _adapt(weights, self.weight_energy[:, -lanes:], pull, _MIXER_RATE)
+        mixed *= errors
+        pull = np.bincount(bins.ravel(), mixed.ravel(), gains.size).reshape(gains.shape)
+        _adapt(gains, self.gain_energy[-lanes:], pull, _MAP_RATE)
+        # One logarithm serves eight bits, whose product still fits a double.
+        return np.log(surprise.reshape(lanes, 8, -1).astype(float).prod(axis=1)).sum(axis=1)
+
+
+def _adapt(values: np.ndarray, energy: np.ndarray, pull: np.ndarray, rate: float) -> None:
+    energy += pull**2
+    values += rate * pull / np.sqrt(energy)
 
 
 def _starting_weights(orders: int) -> np.ndarray:
@@ -246,31 +263,62 @@ def _starting_weights(orders: int) -> np.ndarray:
 
 
 def _code_lengths(texts: Ragged, model: ContextModel) -> np.ndarray:
-    weights, nats = _starting_weights(len(model.orders)), np.zeros(len(texts))
+    orders = len(model.orders)
+    weights, nats = _starting_weights(orders), np.zeros(len(texts))
     for blocks in batched(_blocks(texts, model.orders[-1] + 1), _LOOKUP_BLOCKS):
-        coded = pa.chunked_array([windows for *_, windows in blocks]).dictionary_encode().chunks
-        steps, gates = model.predictions(coded[-1].dictionary.to_numpy())
-        steps, gates = steps.reshape(8 * len(model.orders), -1).T.copy(), gates.reshape(2, -1)
-        for (rows, done, sizes, _), block in zip(blocks, coded, strict=True):
+        distinct, places = _without_most_repeats([windows for *_, windows in blocks])
+        steps, gates = model.predictions(distinct)
+        for (rows, done, sizes, _), own in zip(blocks, places, strict=True):
             if not done:
                 mixer = _Mixer(weights, len(rows))
-            lanes, own = np.repeat(np.arange(len(rows)), sizes), block.indices.to_numpy()
-            inputs = steps.take(own, axis=0).T.astype(np.float32, order="C").reshape(len(model.orders), 4, -1)
+            # The eight steps of a byte move as one number.
+            by_order = steps.take(own, axis=0).view(np.uint64).reshape(-1, orders).T.copy()
+            inputs = by_order.view(np.int8).astype(np.float32).reshape(orders, len(rows), -1)
             inputs *= np.float32(1 / _STEPS_PER_NAT)
-            costs = mixer.code(inputs, gates.take(own, axis=1).ravel(), np.tile(lanes, 2))
-            nats[rows] += np.bincount(lanes, costs.reshape(2, -1).sum(axis=0), len(rows))
+            own_gates = gates.take(own, axis=0).reshape(len(rows), -1)
+            # Past a text's end the inputs are 0: nothing is learned there, and each bit costs the same.
+            for lane in np.flatnonzero(sizes < _BLOCK_BYTES):
+                inputs[:, lane, 8 * sizes[lane] :], own_gates[lane, 2 * sizes[lane] :] = 0, (1 << orders) - 1
+            nats[rows] += mixer.code(inputs, own_gates) - 8 * (_BLOCK_BYTES - sizes) * log(2)
     return nats
 
 
+def _without_most_repeats(blocks: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A short list that has all the blocks' windows, and each block's places in it.
+
+    Of the windows that hash to one slot, one is listed once, and the others each time they come.
+    """
+    owners, slots = np.zeros(_LOOKUP_SLOTS, np.uint64), [_slots_of(windows, _LOOKUP_SLOTS) for windows in blocks]
+    for windows, own in zip(blocks, slots, strict=True):
+        owners[own] = windows
+    # The window 0 has the slot 0, and looks like none.
+    taken = np.append(0, np.flatnonzero(owners[1:] != 0) + 1)
+    numbers = np.zeros(_LOOKUP_SLOTS, np.int32)
+    numbers[taken] = np.arange(len(taken))
+    listed, count = [owners[taken]], len(taken)
+    for windows, own in zip(blocks, slots, strict=True):
+        own[:] = numbers.take(own)
+        displaced = np.flatnonzero(listed[0].take(own) != windows)
+        own[displaced] = np.arange(count, count := count + len(displaced))
+        listed.append(windows[displaced])
+    return np.concatenate(listed), slots
+
+
 def _blocks(texts: Ragged, width: int) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
-    """Texts of like length, block by block: their rows, the bytes done, their sizes in the block and its windows."""
-    windows, lengths = _windows(texts), texts.lengths - _LEAD_IN
+    """Texts of like length, block by block: the unfinished rows, the bytes done, their sizes there and its windows.
+
+    Every row has the windows of a full block, of which only its size counts.
+    """
+    padded = np.append(texts.values, np.zeros(_BLOCK_BYTES, np.uint8))
+    windows = sliding_window_view(_windows(Ragged(padded, texts.offsets)), _BLOCK_BYTES)
+    lengths = texts.lengths - _LEAD_IN
     by_length, mask = np.argsort(lengths), np.uint64((1 << 8 * width) - 1)
     for first in range(0, len(texts), _LANES):
         rows = by_length[first : first + _LANES]
         for done in range(0, lengths[rows[-1]], _BLOCK_BYTES):
-            sizes = np.clip(lengths[rows] - done, 0, _BLOCK_BYTES)
-            yield rows, done, sizes, windows[ranges(texts.starts[rows] + done, sizes)] & mask
+            rows = rows[lengths[rows] > done]
+            sizes = np.minimum(lengths[rows] - done, _BLOCK_BYTES)
+            yield rows, done, sizes, (windows[texts.starts[rows] + done] & mask).ravel()
 
 
 def _framed(text_column: str) -> Column:

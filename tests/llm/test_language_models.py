@@ -118,3 +118,18 @@ def test_the_report_on_sample_documents(spark):
     found = rows(queries.document_likelihoods(spark, sample_dir()))
     assert_same_rows([row[:6] for row in found], [(doc_id, doc_id in held_out, *rest) for doc_id, *rest in baseline])
     assert np.median([row[-1] for row in found if row[1]]) < 2.8
+
+
+def test_finished_texts_leave_their_lanes_and_colliding_windows_change_no_score(model, monkeypatch):
+    texts = [prose(504, 300).encode()[:size] + bytes(6) for size in (0, 249, 250, 251, 900)]
+    alone = [code_lengths(model, text)[0] for text in texts]
+    lanes, code = [], context_mixing._Mixer.code
+
+    def counting(mixer, inputs, gates):
+        lanes.append(len(gates))
+        return code(mixer, inputs, gates)
+
+    monkeypatch.setattr(context_mixing._Mixer, "code", counting)
+    monkeypatch.setattr(context_mixing, "_LOOKUP_SLOTS", 16)
+    assert code_lengths(model, *texts).tolist() == alone
+    assert lanes == [5, 2, 1, 1]
