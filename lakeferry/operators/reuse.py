customer_erasure: stop reading the same lines again

Symptom: An erasure scanned the lake five times, numbered and shuffled every line to edit a few objects, and read its working copies over and over.
Evidence: On 798,274 landed lines it read 13,651,580 rows in 28 scans and 58 stages and shuffled 409 MB; numbering read each file twice, and every probe, count and union branch reread a copy of the lines.
Fix: Each pass keeps what later steps need: counts per object from the search and the read-back, and only the affected lines, filed by dataset and edit; numbering rereads only files large enough to be split.
Effect: at 1 GB of input CPU 1861 -> 1444 s, shuffle 4.86 -> 3.42 GB, spill 0.01 -> 0.01 GB, read 13.23 -> 8.43 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 688 -> 688 MB; at 6 GB of input CPU 8962 -> 6521 s, shuffle 31.17 -> 22.59 GB, spill 7.10 -> 4.42 GB, read 87.08 -> 53.79 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 1612 -> 1242 MB; with hot keys, at 1 GB of input CPU 1814 -> 1413 s, shuffle 4.86 -> 3.42 GB, spill 0.01 -> 0.01 GB, read 13.23 -> 8.43 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 688 -> 688 MB.

@@ -35,6 +35,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Like `materialize`, in a folder for each of the few values of `columns`: a filter on them reads only its rows."""
+    spark = rows.sparkSession
+    folder = new_work_folder(spark, "step")
+    rows.write.partitionBy(*columns).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several outputs are written from them; lost parts are recomputed."""

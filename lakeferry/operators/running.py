@@ -36,15 +36,25 @@ def with_range_blocks(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def running_sum(
-    rows: DataFrame, values: Mapping[str, Column], keys: Sequence[str], block: Column, order: Order
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    keys: Sequence[str],
+    block: Column,
+    order: Order,
+    leading: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the sum of each value over the group's rows up to and including this one."""
-    return _scan(rows, values, keys, block, order, F.sum, Window.currentRow)
+    """Add the sum of each value over the group's rows up to and including this one.
+
+    The blocks' summaries take a second pass over the rows, or over `leading`, which may lack any group's last block.
+    """
+    return _scan(rows, values, keys, block, order, F.sum, Window.currentRow, leading)
 
 
-def numbered(rows: DataFrame, name: str, keys: Sequence[str], block: Column, order: Order) -> DataFrame:
-    """Add each row's position in its group, from 1."""
-    return running_sum(rows, {name: F.lit(1)}, keys, block, order)
+def numbered(
+    rows: DataFrame, name: str, keys: Sequence[str], block: Column, order: Order, leading: DataFrame | None = None
+) -> DataFrame:
+    """Add each row's position in its group, from 1; `leading` is as for `running_sum`."""
+    return running_sum(rows, {name: F.lit(1)}, keys, block, order, leading)
 
 
 def max_before(
@@ -65,11 +75,13 @@ def _scan(
     order: Order,
     combine: Callable[[str], Column],
     last_row: int,
+    leading: DataFrame | None = None,
 ) -> DataFrame:
     blocked = rows.withColumns({"_block": block, **values})
+    summarised = blocked if leading is None else leading.withColumns({"_block": block, **values})
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        blocked.groupBy(*keys, "_block")
+        summarised.groupBy(*keys, "_block")
         .agg(*(combine(name).alias(name) for name in values))
         .withColumns({"_carried": F.lit(True), **{name: combine(name).over(earlier_blocks) for name in values}})
     )

@@ -13,7 +13,7 @@ from lakeferry.functions.json_text import with_null_member
 from lakeferry.functions.json_values import MEMBERS, is_object, json_identifier, member, with_members
 from lakeferry.functions.text import utf8_text
 from lakeferry.operators.latest import latest
-from lakeferry.operators.reuse import materialize
+from lakeferry.operators.reuse import materialize, materialize_by
 from lakeferry.plans.bronze.rewrite import copy_objects
 from lakeferry.shop import CUSTOMERS, SALES, on_topic
 from lakeferry.sources.tables import read_table
@@ -46,32 +46,40 @@ def erase_customers(lake: Lake, customers: DataFrame) -> DataFrame:
     and `detached`, and its `lines_after` and `unreadable` lines. After a stop, a rerun does the rest.
     """
     customers = materialize(customers.select("customer", F.lit(True).alias("erased")).distinct())
-    mentions = _with_customer(lake.bronze.lines()).where("customer IS NOT NULL").select("object_path", "customer")
-    affected = materialize(mentions.distinct().join(customers, "customer").select("object_path").distinct())
-    lines = lake.bronze.numbered_lines().join(affected, "object_path")
-    marked = materialize(_with_customer(lines).join(customers, "customer", "left"))
-
-    for contract, change in ((CUSTOMERS, F.lit(None)), (SALES, with_null_member("line", "customerid"))):
-        own = marked.where(F.col("object_path").startswith(contract.prefix))
-        if not own.isEmpty():
-            edited = own.where("erased IS NULL").union(own.where("erased").withColumn("line", change))
-            lake.bronze.replace_objects(contract.prefix, edited)
-
-    after = materialize(_with_customer(with_line_numbers(lake.bronze.lines())).drop("line", "landed_at"))
-    if not after.select("customer").distinct().join(customers, "customer").isEmpty():
+    path = F.col("object_path")
+    is_crm, is_sale = path.startswith(CUSTOMERS.prefix), path.startswith(SALES.prefix)
+    found = _count_lines(_with_customer(lake.bronze.lines().where(is_crm | is_sale)), customers, "object_path")
+    affected = materialize(found.where("erased_lines > 0"))
+    crm_lines, sales_lines = affected.agg(_sum_if(is_crm, "line_count"), _sum_if(is_sale, "line_count")).first()
+
+    if crm_lines or sales_lines:
+        lines = _with_customer(lake.bronze.numbered_lines(objects=affected)).join(customers, "customer", "left")
+        marked = lines.select("object_path", "origin", "line", is_crm.alias("crm"), "erased")
+        marked = materialize_by(marked, "crm", "erased")
+        for contract, own, line_count, change in (
+            (CUSTOMERS, marked.where("crm"), crm_lines, F.lit(None)),
+            (SALES, marked.where("NOT crm"), sales_lines, with_null_member("line", "customerid")),
+        ):
+            if line_count:
+                edited = own.where("erased IS NULL").union(own.where("erased").withColumn("line", change))
+                lake.bronze.replace_objects(contract.prefix, edited, line_count)
+
+    read_back = with_line_numbers(lake.bronze.lines(), "readable", "customer", prepare=_with_customer)
+    # Each unreadable line keeps a row of its own; an object's other lines are counted together.
+    read_back = read_back.withColumn("line_no", F.when(~F.col("readable"), F.col("line_no")))
+    after = materialize(_count_lines(read_back, customers, "object_path", "readable", "line_no"))
+    if not after.where("erased_lines > 0").isEmpty():
         raise CommitError("some lines still name an erased customer; run the erasure again")
     lake.store(UNREADABLE_LINES, after.where("NOT readable").select("object_path", "line_no"))
 
-    is_crm = F.col("object_path").startswith(CUSTOMERS.prefix)
-    changes = marked.where("erased").select("object_path", is_crm.alias("removed"))
     return (
-        after.unionByName(changes, allowMissingColumns=True)
+        after.unionByName(affected.select("object_path", "erased_lines"), allowMissingColumns=True)
         .groupBy("object_path")
         .agg(
-            F.expr("count_if(removed) AS removed"),
-            F.expr("count_if(NOT removed) AS detached"),
-            F.expr("count(line_no) AS lines_after"),
-            F.expr("count_if(NOT readable) AS unreadable"),
+            _sum_if(is_crm, "erased_lines").alias("removed"),
+            _sum_if(is_sale, "erased_lines").alias("detached"),
+            _sum_if(F.isnotnull("readable"), "line_count").alias("lines_after"),
+            _sum_if(~F.col("readable"), "line_count").alias("unreadable"),
         )
     )
 
@@ -92,3 +100,16 @@ def _with_customer(lines: DataFrame) -> DataFrame:
     )
     parsed = with_members(lines, F.col("line"), ["customer_id", "customerid"])
     return parsed.withColumns({"readable": is_object(), "customer": customer_id(named)}).drop(MEMBERS)
+
+
+def _count_lines(lines: DataFrame, customers: DataFrame, *group: str) -> DataFrame:
+    """Each group's `line_count`, and its `erased_lines`, which name one of the `customers`."""
+    # Counting comes first, so that a hot or missing customer reaches the join as one row per group.
+    counts = lines.groupBy(*group, "customer").count().join(customers, "customer", "left")
+    return counts.groupBy(*group).agg(
+        F.sum("count").alias("line_count"), _sum_if(F.col("erased"), "count").alias("erased_lines")
+    )
+
+
+def _sum_if(condition: Column, count: str) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col(count))), F.lit(0))

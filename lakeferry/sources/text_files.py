@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,13 +56,26 @@ def read_multiline_records(spark: SparkSession, pattern: str) -> DataFrame:
     return split.selectExpr("file_path AS file_name", "position + 1L AS line_no", "line")
 
 
-def with_line_numbers(lines: DataFrame, *others: str) -> DataFrame:
-    """Freshly read lines as object_path, line_no, line, landed_at and `others`. A large file stays in its splits."""
-    as_read = lines.withColumn("read_order", F.monotonically_increasing_id())
-    counted = numbered(as_read, "line_no", ["object_path"], F.col("split_start"), ["read_order"])
+def with_line_numbers(
+    lines: DataFrame, *others: str, prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
+    """Freshly read lines as object_path, line_no, line, landed_at and `others`. A large file stays in its splits.
+
+    Only files that are large enough to be split are read a second time, to count their splits' lines.
+    `prepare` may add columns, or leave out whole objects, before the lines are shuffled.
+    """
+    as_read = prepare(lines.withColumn("read_order", F.monotonically_increasing_id()))
+    splittable = lines.where(F.col("object_bytes") > _least_split_bytes(lines.sparkSession))
+    counted = numbered(as_read, "line_no", ["object_path"], F.col("split_start"), ["read_order"], splittable)
     return counted.select("object_path", "line_no", "line", "landed_at", *others)
 
 
+def _least_split_bytes(spark: SparkSession) -> int:
+    """Spark reads a file of up to this size in one split, however many cores there are."""
+    settings = spark._jsparkSession.sessionState().conf()
+    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+
+
 def _lines(scan: DataFrame, path: Column) -> DataFrame:
     return scan.select(
         path.alias("object_path"),

@@ -71,13 +71,20 @@ class Bronze:
         scans = list(self._scans(prefix))
         return reduce(DataFrame.union, scans) if scans else local_frame(self.spark, [], OBJECT_LINE_SCHEMA)
 
-    def numbered_lines(self, prefix: str = "") -> DataFrame:
-        """The lines as object_path, line_no, line, landed_at and `origin`, which no rewrite ever changes."""
-        lines = with_line_numbers(self.lines(prefix), "object_bytes")
+    def numbered_lines(self, prefix: str = "", objects: DataFrame | None = None) -> DataFrame:
+        """The lines as object_path, line_no, line, landed_at and `origin`, which no rewrite ever changes.
+
+        With `objects`, only the lines whose `object_path` is listed there are numbered and returned.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if objects is None else rows.join(objects, "object_path", "left_semi")
+
+        lines = with_line_numbers(self.lines(prefix), "object_bytes", prepare=wanted)
         tables = (self._origins(store) for store in set(_stores_under(self._catalog(), prefix).values()))
         if recorded := [table.read() for table in tables if table.exists()]:
             version = ["object_path", "object_bytes"]
-            pieces = reduce(DataFrame.unionByName, map(_origins_in_pieces, recorded))
+            pieces = wanted(reduce(DataFrame.unionByName, map(_origins_in_pieces, recorded)))
             places = pieces.dropDuplicates([*version, "lines_before"]).select("*", F.posexplode("origins"))
             origins = places.selectExpr(*version, "lines_before + pos + 1 AS line_no", "col")
             key, tasks = [*version, "line_no"], sum(map(_line_count, recorded)) / _LINES_PER_TASK
@@ -113,13 +120,14 @@ class Bronze:
             self._move(catalog, prefix, store)
         return written
 
-    def replace_objects(self, prefix: str, lines: DataFrame) -> None:
+    def replace_objects(self, prefix: str, lines: DataFrame, line_count: int | None = None) -> None:
         """Replace some objects of a dataset in place, each atomically, by `lines`; a null `line` is left out.
 
         `lines` must not be read from those objects any more. Origins are kept by an object's size, and
-        recorded first, so that after a stop both the old and the new objects have theirs.
+        recorded first, so that after a stop both the old and the new objects have theirs. A known
+        `line_count` saves the pass that counts the lines to choose the number of tasks.
         """
-        store, pieces = _store_of(self._catalog(), prefix), _as_pieces(lines, lines.count())
+        store, pieces = _store_of(self._catalog(), prefix), _as_pieces(lines, line_count or lines.count())
         self._origins(store).append(pieces.drop("lines"))
         put_objects(pieces.drop("origins"), self._root / store, replace=True).count()
 

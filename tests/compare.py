@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
@@ -39,6 +39,11 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """How many bytes a local session has read from files so far."""
+    return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+
 def files_below(folder: str | Path) -> list[Path]:
     """The data files that a reader who knows nothing of Spark would find."""
     found = (path for path in Path(folder).rglob("*") if path.is_file())

@@ -10,19 +10,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lakeferry import streaming
+from lakeferry.errors import CommitError
 from lakeferry.plans import bronze, silver
-from lakeferry.plans.bronze.erasure import UNREADABLE_LINES
+from lakeferry.plans.bronze.erasure import UNREADABLE_LINES, erase_customers
 from lakeferry.plans.bronze.rewrite import copy_objects
 from lakeferry.plans.bronze.traceable import LANDING_AUDIT, audit_landing
 from lakeferry.plans.silver.reprocess import REPAIRABLE_MESSAGES
 from lakeferry.shop import CUSTOMERS, SALES, on_topic
-from lakeferry.sources.tables import read_table, stream_table
+from lakeferry.sources.literals import local_frame
+from lakeferry.sources.tables import SCHEMAS, read_table, stream_table
 from lakeferry.storage.lake import Lake
 from lakeferry.storage.table import Table
 from lakeferry.streaming.landing import Landing
 from lakeferry.streaming.runner import drain
 from tests import brute_force, odd_shop, plain
-from tests.compare import assert_same_rows, lines_below, plan_of, records, rows, snapshot
+from tests.compare import assert_same_rows, bytes_read, lines_below, plan_of, records, rows, snapshot
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -181,6 +183,50 @@ def test_erasure_edits_only_the_customers_member_and_keeps_the_order_of_landing(
     assert snapshot(f"{lake_dir}/rewrites") == before
 
 
+def lake_of(spark, lake_dir, objects):
+    lines = [(path, *line, NOON) for path, own in objects.items() for line in own]
+    lake = Lake(spark, lake_dir)
+    copy_objects(local_frame(spark, lines, SCHEMAS["bronze_lines"]), lake)
+    return lake
+
+
+def erase(lake, *customers):
+    return rows(erase_customers(lake, local_frame(lake.spark, [(name,) for name in customers], "customer string")))
+
+
+def test_erasure_reads_the_lake_once_to_search_once_to_edit_and_once_to_verify(spark, lake_dir):
+    # The padding makes the lines far larger as text than in any intermediate table.
+    lines = [f'{{"customerid":{customer},"note":"{" " * 5000}"}}' for customer in range(10)]
+    objects = {f"{SALES.prefix}{k}.jsonl": enumerate([line] * 100, start=1) for k, line in enumerate(lines)}
+    lake, size = lake_of(spark, lake_dir, objects), 100 * sum(map(len, lines))
+    for passes, detached in ((3, 100), (2, 0)):
+        before = bytes_read(spark)
+        assert (f"{SALES.prefix}7.jsonl", 0, detached, 100, 0) in erase(lake, "7")
+        assert round((bytes_read(spark) - before) / size) == passes
+
+
+@pytest.mark.parametrize("splits", [{"maxPartitionBytes": "300"}, {"openCostInBytes": "300", "minPartitionNum": "50"}])
+def test_erasure_keeps_odd_and_repeated_lines_in_order_across_splits(spark, lake_dir, spark_settings, splits):
+    sales, crm, other = f"{SALES.prefix}a.jsonl", f"{CUSTOMERS.prefix}b.jsonl", "other/c.jsonl"
+    lines = ['{"customerid":7}', '{"customerid":null}', "", "{}", '{"customerid":" "}', "[7]", '{"customerid":8}'] * 12
+    objects = {sales: enumerate(lines, start=1), crm: [(1, '{"customer_id":7}'), (2, "null")] * 2, other: [(1, "")]}
+    lake = lake_of(spark, lake_dir, objects)
+    spark_settings({f"spark.sql.files.{name}": value for name, value in splits.items()})
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    assert_same_rows(erase(lake, "7", "7", None), [(sales, 0, 12, 84, 24), (crm, 2, 0, 2, 2), (other, 0, 0, 1, 1)])
+    assert lines_below(lake.bronze.location(SALES.prefix)) == [line.replace(":7", ":null") for line in lines]
+    unreadable = [(sales, line_no) for line_no, line in enumerate(lines, start=1) if line in ("", "[7]")]
+    assert_same_rows(lake.read(UNREADABLE_LINES), [*unreadable, (crm, 1), (crm, 2), (other, 1)])
+
+
+def test_erasure_fails_if_a_line_still_names_the_customer(spark, lake_dir, monkeypatch):
+    lake = lake_of(spark, lake_dir, {f"{SALES.prefix}a.jsonl": [(1, '{"customerid": 7}')]})
+    monkeypatch.setattr(lake.bronze, "replace_objects", lambda *_: None)
+    with pytest.raises(CommitError, match="still name"):
+        erase(lake, "7")
+
+
 def test_the_origins_of_all_lines_are_never_broadcast(spark, shop_dir, lake_dir):
     lake = Lake(spark, lake_dir)
     copy_objects(read_table(spark, shop_dir, "bronze_lines"), lake)
