@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from lakeferry.contracts import Contract, Field, Watermark
 from lakeferry.errors import CommitError, ContractError, SourceError, StateError
@@ -135,6 +136,44 @@ def test_landed_lines_are_counted_over_more_batches_than_spark_remembers(spark,
     assert numbers.landed.commits().select("batch_no").distinct().count() == 6
 
 
+def assert_commits_match_topic(ingestion, unlandable=()):
+    log, expected = records(ingestion.topic.read()), []
+    for partition in {m.partition_id for m in log}:
+        own = {m.msg_offset: m.msg_value not in unlandable for m in log if m.partition_id == partition}
+        expected.append((NUMBERS.topic, partition, min(own), max(own) + 1, len(own), sum(own.values())))
+    columns = "topic", "partition_id", "first_offset", "next_offset", "consumed", "landed"
+    assert_same_rows(ingestion.landed.commits().select(*columns), expected)
+
+
+def test_landing_reads_each_message_of_the_lakes_topic_once(spark, numbers, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: reads.add(1) or True, "boolean")
+    numbers.publish_table(up_to(spark, 50))
+    stream = numbers.topic.stream().where(counted("msg_offset"))
+    monkeypatch.setattr(numbers.topic, "stream", lambda _: stream)
+    assert (numbers.land(), reads.value) == (50, 50)
+    assert_commits_match_topic(numbers)
+
+
+@pytest.mark.parametrize("good", [[], [b"{}", b"{}"]])
+def test_messages_that_cannot_land_are_still_counted_and_set_aside(spark, numbers, good):
+    # These damaged values are made up for the test.
+    bad = [None, b"", b"\xff", b"{\n}"]
+    messages = [(key, value) for key in (None, b"1") for value in good + bad]
+    numbers.topic.publish(local_frame(spark, messages, "msg_key binary, msg_value binary"))
+    assert (numbers.land(), numbers.landed.set_aside().count()) == (2 * len(good), 2 * len(bad))
+    assert_commits_match_topic(numbers, bad)
+
+
+def test_landing_takes_as_many_tasks_as_the_waiting_messages_need(spark, numbers, monkeypatch):
+    tasks = []
+    monkeypatch.setattr("lakeferry.streaming.landing.TASK_BYTES", len('{"id":1}'))
+    monkeypatch.setattr("lakeferry.streaming.landing.dealt", lambda lines, count, *_: tasks.append(count) or lines)
+    numbers.land(numbers.publish_table(up_to(spark, 4)) + numbers.publish_table(up_to(spark, 7)))
+    numbers.land(numbers.publish_table(up_to(spark, 9)))
+    assert tasks == [7, 2]
+
+
 def test_a_landing_query_that_fails_in_the_background_ends_the_polling(spark, numbers, monkeypatch):
     def fail(*_):
         raise OSError("bucket gone")
