@@ -65,18 +65,26 @@ def dataset_reset_reload(spark: SparkSession, data_dir: str, lake_dir: str | Non
     """
     lake = Lake(spark, lake_dir)
     if not lake.bronze.exists():
-        compact(read_table(spark, data_dir, "bronze_lines"), lake)
+        # A compaction reads its new files back, so it has already counted each folder's lines.
+        before = compact(read_table(spark, data_dir, "bronze_lines"), lake)
         Ingestion(SALES, lake).adopt_state(read_settings_files(spark, data_dir, "state_files"))
-    before = lake.bronze.lines().selectExpr("object_path", "true AS before")
+    else:
+        before = _lines_by_folder(lake)
 
     superseded = lake.bronze.reset(SALES.prefix)
     log.info("the sales now land in %s; no longer read: %s", lake.bronze.location(SALES.prefix), ", ".join(superseded))
     ingestion = Ingestion(SALES, lake)
     ingestion.land(expected=ingestion.publish_table(read_table(spark, data_dir, SALES.entity)))
 
-    after = lake.bronze.lines().selectExpr("object_path", "false AS before")
+    before = before.selectExpr("folder", "line_count AS lines_before", "0L AS lines_after")
+    after = _lines_by_folder(lake).selectExpr("folder", "0L AS lines_before", "line_count AS lines_after")
     return (
         before.union(after)
-        .groupBy(folder_of("object_path").alias("folder"))
-        .agg(F.expr("count_if(before) AS lines_before"), F.expr("count_if(NOT before) AS lines_after"))
+        .groupBy("folder")
+        .agg(F.sum("lines_before").alias("lines_before"), F.sum("lines_after").alias("lines_after"))
     )
+
+
+def _lines_by_folder(lake: Lake) -> DataFrame:
+    """The `folder` of each line that the lake holds now, with a `line_count` of 1 to add up."""
+    return lake.bronze.lines().select(folder_of("object_path").alias("folder"), F.lit(1).alias("line_count"))

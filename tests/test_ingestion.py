@@ -27,7 +27,7 @@ from lakeferry.sources.literals import local_frame
 from lakeferry.storage.lake import Lake
 from lakeferry.streaming.runner import drain, run_one_batch, run_until_idle
 from tests import brute_force, odd_shop
-from tests.compare import assert_same_rows, files_below, lines_below, records, rows, snapshot, stored
+from tests.compare import assert_same_rows, bytes_read, files_below, lines_below, records, rows, snapshot, stored
 
 START = datetime(2023, 1, 1)
 
@@ -346,6 +346,24 @@ def test_a_reset_clears_one_dataset_and_no_other(spark, numbers):
     assert_same_rows(by_plain_spark.select("id"), [(1,), (2,), (3,)])
 
 
+def test_a_reload_counts_the_lines_it_takes_over_without_reading_them_again(spark, tmp_path, lake_dir):
+    # These lines are made up for the test; the padding makes them far larger as text than in any table.
+    old, padded, day = f"{SALES.prefix}old/", " " * 500_000, f"{SALES.prefix}year=2023/month=01/day=01/"
+    lines = [(f"{old}a.jsonl", 1, padded)] * 4 + [("bronze/_100%/b.jsonl", 1, ""), ("c.jsonl", 1, "{")]
+    sale = (None, None, None, None, START, None, None, None, START)
+    contents = odd_shop.tables() | {
+        "bronze_lines": [(*line, START) for line in lines],
+        "retail_transactions": [sale, sale, (None,) * 8 + (START,)],
+    }
+    data, others = odd_shop.write(tmp_path / "data", contents), [("bronze/_100%/", 1, 1), ("", 1, 1)]
+
+    report = jobs.dataset_reset_reload(spark, data, lake_dir)
+    before = bytes_read(spark)
+    assert_same_rows(report, [(old, 4, 0), (day, 0, 2), *others])
+    assert bytes_read(spark) - before < len(padded)
+    assert_same_rows(jobs.dataset_reset_reload(spark, data, lake_dir), [(day, 2, 2), *others])
+
+
 def test_compacting_between_landings_keeps_every_line_once(spark, numbers):
     for last in (20, 40, 60):
         numbers.land(numbers.publish_table(up_to(spark, last)))
